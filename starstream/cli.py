@@ -1,0 +1,395 @@
+"""Run the jobs from the command line.
+
+The exit status is 0 on success, 1 if a check or gate fails, and 2 for invalid settings.
+"""
+
+import argparse
+import inspect
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starstream.functions import times
+from starstream.model import SERVING_TABLES
+from starstream.operators.rows import summarize
+from starstream.plans import (
+    acceptance,
+    dashboard,
+    governance,
+    history,
+    load,
+    purge,
+    quality,
+    replay,
+    saved_snapshots,
+)
+from starstream.plans.checks import CHECKS, QualitySettings, Telemetry
+from starstream.plans.consumer import Transformer
+from starstream.queries.catalog import all_queries
+from starstream.session import build_session
+from starstream.settings import PAYMENTS_TOPIC, REFERENCE_MODES, SUBSCRIBED_TOPICS, LoadSettings
+from starstream.sources import files, inputs, streams
+from starstream.sources.archive import LogArchive
+from starstream.sources.warehouse import Warehouse
+from starstream.streaming import runner, star
+
+ROWS_SHOWN = 20
+
+# An option adds itself to a command's parser. A command returns the report to print, if any.
+Option = Callable[[argparse.ArgumentParser], Any]
+Command = Callable[[SparkSession, Namespace], dict[str, Any] | None]
+
+_COMMANDS: dict[str, tuple[Command, tuple[Option, ...]]] = {}
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+def _option(flag: str, description: str, **details: Any) -> Option:
+    return lambda parser: parser.add_argument(flag, help=description, **details)
+
+
+def _switch(flag: str, description: str) -> Option:
+    return _option(flag, description, action="store_true")
+
+
+def _number(flag: str, description: str, default: int) -> Option:
+    return _option(flag, f"{description} (default {default})", type=int, default=default)
+
+
+def _repeated(flag: str, description: str, **details: Any) -> Option:
+    return _option(flag, f"{description}; repeatable", action="append", default=[], **details)
+
+
+def _either(*options: Option) -> Option:
+    def add(parser: argparse.ArgumentParser) -> None:
+        group = parser.add_mutually_exclusive_group(required=True)
+        for option in options:
+            option(group)
+
+    return add
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+_DATA_HELP = "folder of input tables, each named <table>.parquet"
+DATA = _option("--data", _DATA_HELP, required=True)
+LOG = _either(_option("--data", _DATA_HELP), _option("--archive", "log archive to read instead"))
+WAREHOUSE = _option("--warehouse", "folder of the tables, reports and job state", required=True)
+LOADING = (
+    WAREHOUSE,
+    _repeated("--topic", "a topic to take instead of all subscribed ones"),
+    _number("--max-payment-cents", "largest plausible payment", LoadSettings.max_payment_cents),
+    _number("--overpay-tolerance-cents", "how far a payment may exceed its order", 0),
+    _option(
+        "--reference-mode",
+        "whether a payment's order and customer have to be known",
+        choices=REFERENCE_MODES,
+        default=LoadSettings.reference_mode,
+    ),
+    _switch("--keep-payloads", "keep keys and values in dead letters"),
+)
+JUDGING = (
+    _option("--as-of", "UTC time to judge at (default now)", type=datetime.fromisoformat),
+    _number("--max-event-age-seconds", "freshness window", QualitySettings.max_event_age_seconds),
+    _number("--max-dead-letters", "dead letters tolerated", 0),
+    _number("--max-rejects", "validation rejects tolerated", 0),
+    _repeated("--warn-only", "a check that warns instead of failing", choices=CHECKS),
+)
+METRICS = _option("--metrics", "folder with metric_samples.parquet (default: the live job's totals)")
+PURGING = (
+    _repeated("--prefix", "business ids to delete", type=_pair, metavar="FACT_TABLE=PREFIX"),
+    _repeated("--position", "a source position whose facts to delete"),
+    _switch("--yes", "confirm the deletion"),
+)
+
+
+def _load_settings(args: Namespace, topics: tuple[str, ...] = SUBSCRIBED_TOPICS) -> LoadSettings:
+    return LoadSettings(
+        topics=tuple(args.topic) or topics,
+        max_payment_cents=args.max_payment_cents,
+        overpay_tolerance_cents=args.overpay_tolerance_cents,
+        reference_mode=args.reference_mode,
+        keep_payloads=args.keep_payloads,
+    )
+
+
+def _quality_settings(args: Namespace) -> QualitySettings:
+    return QualitySettings(
+        as_of=times.as_utc(args.as_of),
+        max_event_age_seconds=args.max_event_age_seconds,
+        max_dead_letters=args.max_dead_letters,
+        max_rejects=args.max_rejects,
+        warning_checks=tuple(args.warn_only),
+    )
+
+
+def _purge_scope(args: Namespace) -> purge.PurgeScope:
+    if len(dict(args.prefix)) < len(args.prefix):
+        raise ValueError("give at most one prefix per fact table")
+    return purge.PurgeScope(prefixes=dict(args.prefix), positions=tuple(args.position))
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archive:
+        return LogArchive(spark, args.archive).read()
+    return inputs.read_change_log(spark, args.data)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse)
+
+
+def _telemetry(spark: SparkSession, args: Namespace) -> Callable[[], Telemetry]:
+    def read() -> Telemetry:
+        if args.metrics:
+            samples = inputs.read_table(spark, args.metrics, inputs.METRIC_SAMPLES)
+            return quality.telemetry_of_samples(samples)
+        progress = Transformer(_warehouse(spark, args)).progress()
+        return quality.telemetry_of_load(progress.counters) if progress.batch else quality.no_telemetry()
+
+    return read
+
+
+@_command(
+    "query",
+    _option("name", "one of the names that `queries` lists", choices=all_queries(), metavar="NAME"),
+    DATA,
+    _option("--output", "new folder for the whole result as Parquet"),
+)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query and show its first rows, or write them all."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(ROWS_SHOWN)
+
+
+@_command("adopt", DATA, WAREHOUSE)
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from existing serving tables, without copying or changing them."""
+    _warehouse(spark, args).adopt(args.data, SERVING_TABLES)
+
+
+@_command("load", LOG, *LOADING, _switch("--bulk", "leave each table as one compact folder"))
+def _load(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Apply the whole log to the serving tables in one run."""
+    settings = _load_settings(args)
+    return load.load(_log(spark, args), _warehouse(spark, args), settings, args.bulk).counters
+
+
+@_command("consume", LOG, *LOADING, _number("--max-messages", "stop after this many; 0 for all", 0))
+def _consume(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Load the messages that earlier runs have not, and remember how far this one got."""
+    transformer = Transformer(_warehouse(spark, args), _load_settings(args))
+    return transformer.consume(_log(spark, args), args.max_messages).counters
+
+
+@_command(
+    "stream",
+    _either(
+        _option("--kafka", "bootstrap servers"),
+        _option("--folder", "folder into which Parquet files of the log are dropped"),
+    ),
+    _repeated("--kafka-option", "an option of the Kafka source", type=_pair, metavar="NAME=VALUE"),
+    *LOADING,
+    _switch("--drain", "stop when caught up instead of running for ever"),
+)
+def _stream(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Keep the serving tables up to date from the live change stream."""
+    settings, warehouse = _load_settings(args), _warehouse(spark, args)
+    if args.kafka:
+        log = streams.read_kafka_stream(spark, args.kafka, settings.topics, dict(args.kafka_option))
+    else:
+        log = streams.read_folder_stream(spark, args.folder, inputs.CHANGE_LOG)
+    runner.await_all(star.load_stream(log, warehouse, settings, args.drain))
+    return Transformer(warehouse).progress().counters
+
+
+@_command(
+    "replay",
+    LOG,
+    *LOADING,
+    _option("--since", "first arrival time, UTC", type=datetime.fromisoformat),
+    _option("--until", "arrival time to stop before, UTC", type=datetime.fromisoformat),
+    _option("--key", "only messages with this key", type=str.encode),
+)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load some topics, a time range or one key again, and compare the tables before and after."""
+    scope = replay.ReplayScope(since=args.since, until=args.until, msg_key=args.key)
+    settings = _load_settings(args)
+    comparison = replay.replay_and_compare(_log(spark, args), _warehouse(spark, args), scope, settings)
+    comparison.show(truncate=False)
+
+
+@_command("resnapshot", DATA, *LOADING, _repeated("--collection", "such as public.order_items"))
+def _resnapshot(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Load exported source rows as snapshot events."""
+    rows = inputs.read_for_parsing(spark, args.data, inputs.SOURCE_ROWS)
+    settings = _load_settings(args)
+    return replay.resnapshot(rows, _warehouse(spark, args), args.collection, settings).counters
+
+
+@_command("rebuild", LOG, *LOADING, *JUDGING)
+def _rebuild(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Fill an empty warehouse from the log alone and verify the result."""
+    settings = _quality_settings(args), _load_settings(args)
+    return acceptance.rebuild_and_verify(_log(spark, args), _warehouse(spark, args), *settings)
+
+
+@_command("probe", LOG, *LOADING)
+def _probe(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Load a log that holds deliberately bad test rows, and prove that they were kept out."""
+    settings = _load_settings(args)
+    return acceptance.run_anomaly_probes(_log(spark, args), _warehouse(spark, args), settings)[0]
+
+
+@_command("purge", WAREHOUSE, *PURGING, _switch("--dry-run", "only write the plan"), *JUDGING)
+def _purge(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Delete bad facts by business-id prefix or source position."""
+    return purge.purge_and_report(
+        _warehouse(spark, args),
+        _purge_scope(args),
+        _quality_settings(args),
+        confirm=args.yes,
+        dry_run=args.dry_run,
+    )
+
+
+@_command("repair-payments", LOG, *LOADING, *PURGING)
+def _repair_payments(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Purge payment facts, replay their topic and check the result."""
+    scope, settings = _purge_scope(args), _load_settings(args, (PAYMENTS_TOPIC,))
+    warehouse = _warehouse(spark, args)
+    return purge.repair_payments(_log(spark, args), warehouse, scope, settings, confirm=args.yes)
+
+
+@_command("dedupe", WAREHOUSE, _switch("--yes", "confirm dropping the older versions"))
+def _dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Reduce the fact tables to one version per source row."""
+    if not args.yes:
+        raise ValueError("dropping versions has to be confirmed with --yes")
+    purge.keep_current_facts(_warehouse(spark, args))
+
+
+@_command("compact", WAREHOUSE)
+def _compact(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Fold each serving table into one folder, and list the folders that can be expired."""
+    tables = [_warehouse(spark, args).table(spec) for spec in SERVING_TABLES]
+    for table in tables:
+        table.compact()
+    return {each.spec.name: {"used": each.folders(), "unused": each.unused_folders()} for each in tables}
+
+
+@_command("quality", WAREHOUSE, METRICS, *JUDGING)
+def _quality(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Run the eight quality checks."""
+    settings = _quality_settings(args)
+    report = quality.write_quality_report(_warehouse(spark, args), settings, _telemetry(spark, args))
+    return {"status": "failed" if report["overallStatus"] == "fail" else "passed", **report}
+
+
+@_command("dashboard", WAREHOUSE, METRICS, *JUDGING)
+def _dashboard(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Write the dashboard document."""
+    warehouse = _warehouse(spark, args)
+    snapshot = dashboard.write_snapshot(warehouse, _quality_settings(args), _telemetry(spark, args))
+    return {"path": warehouse.report_paths("dashboard")[-1], "summary": snapshot["summary"]}
+
+
+@_command(
+    "gate",
+    _either(
+        _option("--snapshot", "dashboard documents to judge now", nargs="+"),
+        _option("--data", "folder with dashboard_snapshots.parquet"),
+    ),
+    _number("--max-age-seconds", "oldest snapshot accepted", saved_snapshots.MAX_SNAPSHOT_AGE_SECONDS),
+    _switch("--allow-warnings", "accept checks that only warn"),
+)
+def _gate(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Refuse dashboard snapshots that are stale, malformed or of bad quality."""
+    if args.snapshot:
+        snapshots = saved_snapshots.read_snapshot_files(spark, args.snapshot, times.as_utc())
+    else:
+        snapshots = inputs.read_table(spark, args.data, inputs.DASHBOARD_SNAPSHOTS)
+    judged = saved_snapshots.gate(snapshots, args.max_age_seconds, args.allow_warnings)
+    total, refused = summarize(judged, total="count(*)", refused="count_if(NOT passed)").first()
+    return {
+        "status": "passed" if total and not refused else "failed",
+        "snapshots": total,
+        "refused": refused,
+        "examples": [row.asDict() for row in judged.where("NOT passed").take(ROWS_SHOWN)],
+    }
+
+
+@_command("history", LOG, WAREHOUSE, _option("--contracts", _DATA_HELP, required=True))
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the log into the change-history and current-state tables."""
+    contracts = inputs.read_table(spark, args.contracts, inputs.SOURCE_CONTRACTS)
+    history.record_history(_log(spark, args), contracts, _warehouse(spark, args))
+    history.merge_current_state(_log(spark, args), contracts, _warehouse(spark, args))
+
+
+@_command("archive", DATA, _option("--archive", "folder of the archive", required=True))
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive the raw log by topic and day."""
+    LogArchive(spark, args.archive).write(inputs.read_table(spark, args.data, inputs.CHANGE_LOG))
+
+
+@_command(
+    "export",
+    WAREHOUSE,
+    _option("--contracts", _DATA_HELP, required=True),
+    _option("--to", "warehouse for the exports", required=True),
+)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export facts with masked customer ids; the salt is a setting of the Spark session."""
+    governance.export_masked_facts(
+        _warehouse(spark, args).read,
+        inputs.read_table(spark, args.contracts, inputs.SOURCE_CONTRACTS),
+        spark.conf.get(governance.SALT_SETTING, ""),
+        Warehouse(spark, args.to),
+    )
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starstream", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("queries", help="List the named queries.")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            option(command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name:32}{inspect.getdoc(query)}")
+        return 0
+    run, _ = _COMMANDS[args.command]
+    try:
+        report = run(SparkSession.getActiveSession() or build_session(), args) or {}
+    except ValueError as refusal:
+        print(f"starstream {args.command}: {refusal}", file=sys.stderr)
+        return 2
+    if report:
+        print(files.to_json(report))
+    return 1 if report.get("status") == "failed" else 0

@@ -6,8 +6,8 @@ WHITE_SPACE = r"\p{IsWhite_Space}*+"
 
 
 def quote(value: str) -> str:
-    """``value`` as a string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """``value`` as a string literal, in which Spark substitutes no ``${variable}``."""
+    escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
     return f"'{escaped}'"
 
 

@@ -22,6 +22,12 @@ from starstream.operators.rows import (
 )
 from starstream.settings import LoadSettings
 
+# The typed columns of a checked message that the guardrails and the reports on them use.
+GUARDED_COLUMNS = {
+    **strings("order_item_id", "order_id", "customer_id", "payment_id", "payment_status"),
+    "gross_amount_cents": "bigint",
+    "amount_cents": "bigint",
+}
 # One row per item (with its order and amount), per order (amount 0) and per customer seen so far.
 KNOWLEDGE = TableSpec(
     name="knowledge",

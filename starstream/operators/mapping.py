@@ -241,11 +241,14 @@ def row_versions(messages: DataFrame, mapping: Mapping) -> DataFrame:
     """The serving row of each message that is accepted for one table, beside its arrival.
 
     A fact's id is a digest of its business id and source position: a resent change lands on the
-    same row, while each update, delete or snapshot adds a version.
+    same row, while each update, delete or snapshot adds a version. A time in the primary key
+    that the source left open is the time of the event.
     """
     table = mapping.target
     identity = f"{quote(mapping.fact_prefix)}, {table.business_id}, source_position"
+    key_times = [name for name in table.key if table.columns[name] != "string"]
     from_event = {
+        **{name: f"coalesce({name}, event_ts)" for name in key_times},
         "fact_id": f"sha2(concat_ws(':', {identity}), 256)",
         "source_topic": "topic",
         "deleted": "op = 'd'",

@@ -133,7 +133,7 @@ class Consumer:
 
     def _positions(self, progress: Progress) -> DataFrame:
         rows = [
-            {**each, "last_arrived_at": datetime.fromisoformat(str(each["last_arrived_at"]))}
+            {**each, "last_arrived_at": datetime.fromisoformat(each["last_arrived_at"])}
             for each in progress.positions
         ]
         return small_frame(self._spark, rows, _POSITIONS)
@@ -154,7 +154,7 @@ class Consumer:
             "topic",
             "msg_partition",
             max_offset="max(max_offset)",
-            last_arrived_at="max(last_arrived_at)",
+            last_arrived_at="CAST(max(last_arrived_at) AS STRING)",
             last_offset="max_by(last_offset, (last_arrived_at, last_offset))",
         )
         return [row.asDict() for row in positions.collect()]

@@ -24,18 +24,7 @@ from starstream.settings import LoadSettings
 from starstream.sources.scratch import stage
 from starstream.sources.warehouse import Warehouse
 
-_VERDICT = ("source_table", "target_table", "stage", "mapping_error", "issues")
-_EVENT = ("op", "event_ts", "source_position")
-# The typed columns that the guardrails and the reports on them use.
-_GUARDED = (
-    "order_item_id",
-    "order_id",
-    "customer_id",
-    "gross_amount_cents",
-    "payment_id",
-    "payment_status",
-    "amount_cents",
-)
+_VERDICT = ("source_table", "op", "target_table", "stage", "mapping_error", "issues")
 
 
 def subscribed(log: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -50,11 +39,16 @@ def check_messages(log: DataFrame, settings: LoadSettings, whole_rows: bool = Tr
     """
     mapped = map_messages(subscribed(log, settings), settings.mappings)
     checked = validate(mapped, settings.mappings, settings.max_payment_cents)
-    typed = dict.fromkeys(name for each in settings.mappings for name in each.target.source_columns)
-    kept = [*_EVENT, *typed] if whole_rows else ["op", *(name for name in typed if name in _GUARDED)]
-    may_fail = f"({IS_DEAD_LETTER} OR {is_accepted(PAYMENTS)})" if settings.keep_payloads else "false"
+    typed = [name for each in settings.mappings for name in each.target.source_columns]
+    kept = {
+        name: name if name in typed else f"CAST(NULL AS {data_type})"
+        for name, data_type in guardrails.GUARDED_COLUMNS.items()
+    }
+    if whole_rows:
+        kept |= {name: name for name in ("event_ts", "source_position", *typed)}
+    may_fail = f"({settings.keep_payloads} AND ({IS_DEAD_LETTER} OR {is_accepted(PAYMENTS)}))"
     payloads = {name: kept_payload(name, may_fail) for name in ("msg_key", "msg_value")}
-    return project(checked, *ARRIVAL_ORDER, *_VERDICT, *kept, **payloads)
+    return project(checked, *ARRIVAL_ORDER, *_VERDICT, **kept, **payloads)
 
 
 def without_repeats(checked: DataFrame) -> DataFrame:

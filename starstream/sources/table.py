@@ -49,12 +49,14 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Start as a copy of existing Parquet data, which is shared and never modified."""
-        self._commit(lambda now: replace(now, base=parquet_path, changes=[]))
+        if self.folders():
+            raise ValueError(f"{self.spec.name} already has rows")
+        self._commit(lambda now: replace(now, base=parquet_path))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
         folder = self._write(rows.selectExpr(*self.spec.columns))
-        self.adopt(folder)
+        self._commit(lambda now: replace(now, base=folder, changes=[]))
         return self._rows(_Contents(folder))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
