@@ -134,7 +134,7 @@ def _read_time(value: str, from_text: str) -> str:
     ``from_text`` is SQL over ``iso``, the text.
     """
     unwrapped = f"""IF({is_string("sent")}, sent, try_variant_get(sent, '$["$date"]'))"""
-    in_millis = times.from_epoch_millis("try_cast(time AS BIGINT)")
+    in_millis = bind("millis", "try_cast(time AS BIGINT)", times.from_epoch_millis("millis"))
     in_text = bind("iso", as_text("time"), from_text)
     time = bind("time", unwrapped, f"IF({is_number('time')}, {in_millis}, {in_text})")
     return bind("sent", value, time)

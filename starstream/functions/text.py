@@ -21,10 +21,9 @@ def is_blank(text: str) -> str:
     return rf"coalesce({text} RLIKE r'(?i)^{WHITE_SPACE}(none|null)?{WHITE_SPACE}\z', true)"
 
 
-def first_non_empty(*texts: str) -> str:
-    """The first of ``texts`` that is neither null nor empty, or else the last as it is."""
-    candidates = [f"nullif({text}, '')" for text in texts[:-1]]
-    return f"coalesce({', '.join(candidates)}, {texts[-1]})"
+def first_non_empty(text: str, otherwise: str) -> str:
+    """``text``, unless it is null or empty."""
+    return f"IF({text} != '', {text}, {otherwise})"
 
 
 def strict_utf8(binary: str) -> str:

@@ -2,8 +2,6 @@
 
 from datetime import datetime, timezone
 
-from starstream.functions.text import bind
-
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Epoch milliseconds at the start of year 1 and at the end of year 9999.
@@ -24,8 +22,8 @@ def literal(moment: datetime) -> str:
 
 def from_epoch_millis(millis: str) -> str:
     """The timestamp of whole epoch milliseconds; null outside the years 1 to 9999."""
-    in_range = f"millis >= {_FIRST_MILLIS} AND millis <= {_LAST_MILLIS}"
-    return bind("millis", millis, f"IF({in_range}, timestampadd(MILLISECOND, millis, {EPOCH}), NULL)")
+    in_range = f"{millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}"
+    return f"IF({in_range}, timestampadd(MILLISECOND, {millis}, {EPOCH}), NULL)"
 
 
 def from_epoch_seconds(seconds: str) -> str:

@@ -19,7 +19,7 @@ def with_required_fields(contracts: DataFrame) -> DataFrame:
 
 def covered_topics(contracts: DataFrame) -> DataFrame:
     """Each contract once per ``topic`` that it covers: a prefix, a dot and its collection."""
-    topics = f"transform({as_set('topic_prefixes')}, prefix -> concat(prefix, '.', data_collection))"
+    topics = f"transform({as_set('topic_prefixes')}, prefix -> prefix || '.' || data_collection)"
     return with_required_fields(contracts).selectExpr("*", f"explode({topics}) AS topic")
 
 

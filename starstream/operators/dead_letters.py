@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame
 
 from starstream.functions.text import all_matches, first_match, lossy_utf8
-from starstream.model import MESSAGE_ID, TableSpec
+from starstream.model import ARRIVAL_COLUMNS, MESSAGE_ID, TableSpec
 from starstream.operators.rows import extend, project, summarize
 from starstream.operators.validation import IS_DEAD_LETTER
 
 REDACTED = "[redacted]"
 ISSUES_IN_TEXT = 3
 
-# Key and JSON value, which is also what Spark's Kafka sink takes.
-DEAD_LETTERS = TableSpec(name="dead_letters", columns={"key": "binary", "value": "string"})
+# One record per failed message, however often it is loaded. Spark's Kafka sink takes `key` and
+# `value` as they are.
+DEAD_LETTERS = TableSpec(
+    name="dead_letters",
+    columns={
+        **{name: ARRIVAL_COLUMNS[name] for name in MESSAGE_ID},
+        "key": "binary",
+        "value": "string",
+    },
+    key=MESSAGE_ID,
+)
 
 _RECORD = {
     "error_code": "string",
@@ -29,9 +38,9 @@ _RECORD = {
 }
 
 
-def kept_payload(column: str, keep: str) -> str:
-    """SQL for the bytes of a key or value where ``keep`` holds, else for their placeholder."""
-    return f"IF({column} IS NULL OR {keep}, {column}, CAST('{REDACTED}' AS BINARY))"
+def redacted(is_null: str) -> str:
+    """SQL for the bytes that stand in for a key or value; only its being null shows."""
+    return f"IF({is_null}, NULL, CAST('{REDACTED}' AS BINARY))"
 
 
 def _error_text() -> str:
@@ -39,7 +48,8 @@ def _error_text() -> str:
     more = f"size(issues) - {ISSUES_IN_TEXT}"
     preview = f"""concat_ws('; ', slice(issues, 1, {ISSUES_IN_TEXT}),
         IF({more} > 0, concat('+', {more}, ' more'), NULL))"""
-    unmappable = "concat(mapping_error.error_code, ' ', source_table, '.', mapping_error.field_name)"
+    unmappable = """concat(
+        mapping_error.error_code, ' ', source_table, '.', mapping_error.field_name)"""
     return first_match(
         [
             ("msg_value IS NULL", "'tombstone: the message has no value'"),
@@ -62,13 +72,14 @@ def dead_letter_records(messages: DataFrame, keep_payloads: bool = False) -> Dat
         "error_text": _error_text(),
         "failed_at": "current_timestamp()",
         "field_name": "first_issue.field_name",
-        "msg_key": lossy_utf8(kept_payload("msg_key", str(keep_payloads))),
-        "msg_value": lossy_utf8(kept_payload("msg_value", str(keep_payloads))),
         "target_table": "IF(first_issue IS NULL, NULL, target_table)",
     }
+    for name in ("msg_key", "msg_value"):
+        members[name] = lossy_utf8(name if keep_payloads else redacted(f"{name} IS NULL"))
     record = ", ".join(f"{members.get(name, name)} AS {name}" for name in sorted(_RECORD))
     return project(
         failed,
+        *MESSAGE_ID,
         key="msg_key" if keep_payloads else "CAST(NULL AS BINARY)",
         value=f"to_json(struct({record}), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))",
     )
@@ -82,23 +93,24 @@ def open_records(records: DataFrame) -> DataFrame:
     return opened.select(*MESSAGE_ID, *others)
 
 
-def _counter(metric_name: str, label: str, total: str = "1") -> str:
-    return f"struct('{metric_name}' AS metric_name, {label} AS label_text, {total} AS total)"
+def _counter(metric_name: str, label: str) -> str:
+    return f"struct('{metric_name}' AS metric_name, {label} AS label_text, 1 AS total)"
 
 
 def count_outcomes(messages: DataFrame) -> DataFrame:
     """The ``total`` per ``metric_name`` and ``label_text``, from one pass over the messages."""
-    per_message = all_matches(
+    processed, written = "messages_processed_total", "rows_written_total"
+    of_message = all_matches(
         [
-            ("true", _counter("messages_processed_total", f"IF({IS_DEAD_LETTER}, 'dlq', 'success')")),
-            ("stage = 'write'", _counter("rows_written_total", "''")),
+            ("true", _counter(processed, f"IF({IS_DEAD_LETTER}, 'dlq', 'success')")),
+            ("stage = 'write'", _counter(written, "''")),
             (IS_DEAD_LETTER, _counter("dlq_records_total", "topic")),
         ]
     )
-    reject = _counter("validation_rejects_total", "concat_ws('|', topic, target_table, i.error_code)")
-    counted = messages.selectExpr(f"inline(concat({per_message}, transform(issues, i -> {reject})))")
+    reason = "concat_ws('|', topic, target_table, issue.error_code)"
+    of_issues = f"transform(issues, issue -> {_counter('validation_rejects_total', reason)})"
+    counted = messages.selectExpr(f"inline(concat({of_message}, {of_issues}))")
     always_present = messages.sparkSession.sql(
-        """VALUES ('messages_processed_total', 'success', 0), ('messages_processed_total', 'dlq', 0),
-            ('rows_written_total', '', 0)"""
+        f"VALUES ('{processed}', 'success', 0), ('{processed}', 'dlq', 0), ('{written}', '', 0)"
     )
     return summarize(counted.union(always_present), "metric_name", "label_text", total="sum(total)")

@@ -1,10 +1,12 @@
 """Decoding the change envelopes of all source engines into one event shape."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from starstream.functions import json_values as js
 from starstream.functions import times
-from starstream.functions.text import first_match, first_non_empty, strict_utf8
+from starstream.functions.text import bind, first_match, first_non_empty, quote, strict_utf8
 from starstream.model import strings
 from starstream.operators.rows import extend, fence
 
@@ -31,13 +33,42 @@ _BODY = js.struct_of({**strings("before", "after", "op"), "source": _SOURCE, "ts
 _IMAGE = "IF(body.op = 'd', body.before, body.after)"
 OTHER_IMAGE = "IF(body.op = 'd', body.after, body.before)"
 
-# Spares bare bodies a search for the wrapper; only an escape could hide its name.
-_MAY_BE_WRAPPED = r"(contains(_text, 'payload') OR contains(_text, r'\u00'))"
 
+def _may_hold(text: str, names: Iterable[str]) -> str:
+    """False only if JSON text cannot hold any of the plain ``names``, not even escaped."""
+    traces = (f"contains({text}, {quote(trace)})" for trace in (*names, r"\u"))
+    return f"({' OR '.join(traces)})"
+
+
+def may_name_table(tables: Iterable[str]) -> str:
+    """SQL that rules out most messages about other tables at a fraction of the cost of parsing."""
+    return bind("lowered", "lower(CAST(msg_value AS STRING))", _may_hold("lowered", tables))
 
-def _payload(shape: str) -> str:
-    wrapper = js.parse("_text", js.struct_of({"payload": shape}))
-    return f"IF({_MAY_BE_WRAPPED}, {wrapper}.payload, NULL)"
+
+def _envelope() -> str:
+    """The message's ``body``, wrapped or bare, and whether it ``is_empty``, that is, null.
+
+    A sound message is parsed once, whichever form it has.
+    """
+
+    def payload(shape: str) -> str:
+        return f"{js.parse('text', js.struct_of({'payload': shape}))}.payload"
+
+    def opened(body: str, is_empty: str = "false") -> str:
+        return f"struct({body} AS body, {is_empty} AS is_empty)"
+
+    may_be_wrapped = _may_hold("text", ["payload"])
+    bare_or_odd = bind(
+        "odd",
+        f"IF({may_be_wrapped}, {payload('VARIANT')}, NULL)",
+        opened(f"IF(odd IS NULL, {js.parse('text', _BODY)}, NULL)", "is_variant_null(odd)"),
+    )
+    envelope = bind(
+        "wrapped",
+        f"IF({may_be_wrapped}, {payload(_BODY)}, NULL)",
+        f"IF(wrapped IS NULL, {bare_or_odd}, {opened('wrapped')})",
+    )
+    return bind("text", strict_utf8("msg_value"), envelope)
 
 
 def _position() -> str:
@@ -48,9 +79,10 @@ def _position() -> str:
     return first_non_empty(f"concat_ws('|', {parts})", "'unknown'")
 
 
-def stated_millis(value: str) -> str:
-    """A ``ts_ms`` value, if it is a non-zero JSON integer."""
-    return f"nullif({js.as_strict_integer(value)}, 0)"
+def _stated_time(value: str) -> str:
+    """The time of a ``ts_ms`` value, if it is a non-zero JSON integer."""
+    stated = f"IF(millis != 0, {times.from_epoch_millis('millis')}, NULL)"
+    return bind("millis", js.as_strict_integer(value), stated)
 
 
 def _kind() -> str:
@@ -58,8 +90,8 @@ def _kind() -> str:
         AND ({OTHER_IMAGE} IS NULL OR {js.is_object(OTHER_IMAGE)})"""
     return first_match(
         [
-            ("msg_value IS NULL", "'tombstone'"),
-            ("is_variant_null(_odd_payload)", "'empty'"),
+            ("_is_tombstone", "'tombstone'"),
+            ("is_empty", "'empty'"),
             (f"source_table != '' AND {readable}", "'event'"),
         ],
         default="'undecodable'",
@@ -75,16 +107,10 @@ def decode(log: DataFrame, image_shape: str = js.NO_MEMBERS) -> DataFrame:
     and ``fields`` (the image parsed as ``image_shape``). An event without a time of its own takes
     its arrival time, so that a replay gives the same result.
     """
-    captured = times.from_epoch_millis(stated_millis("body.ts_ms"))
-    committed = times.from_epoch_millis(stated_millis("body.source.ts_ms"))
-    is_bare = "body IS NULL AND _odd_payload IS NULL"
-
-    rows = extend(log, _text=strict_utf8("msg_value"))
-    rows = extend(rows, body=_payload(_BODY))
-    rows = extend(rows, _odd_payload=f"IF(body IS NULL, {_payload('VARIANT')}, NULL)")
-    rows = extend(rows, body=f"IF({is_bare}, {js.parse('_text', _BODY)}, body)")
-    rows = extend(
-        rows,
+    captured, committed = _stated_time("body.ts_ms"), _stated_time("body.source.ts_ms")
+    opened = extend(log, _is_tombstone="msg_value IS NULL", _envelope=_envelope())
+    parts = extend(
+        opened.selectExpr("* EXCEPT (_envelope)", "_envelope.*"),
         source_table=f"lower({first_non_empty('body.source.table', 'body.source.collection')})",
         op=first_non_empty("body.op", "'u'"),
         event_ts=f"coalesce({captured}, {committed}, arrived_at)",
@@ -92,7 +118,8 @@ def decode(log: DataFrame, image_shape: str = js.NO_MEMBERS) -> DataFrame:
         image=_IMAGE,
         fields=js.parse(_IMAGE, image_shape),
     )
-    return fence(extend(rows, kind=_kind()), "kind", "source_table").drop("_text", "_odd_payload")
+    decoded = parts.selectExpr("* EXCEPT (_is_tombstone, is_empty)", f"{_kind()} AS kind")
+    return fence(decoded, "kind", "source_table")
 
 
 def decode_events(log: DataFrame, image_shape: str = js.NO_MEMBERS) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from starstream.functions import money
 from starstream.functions.text import all_matches
-from starstream.model import ARRIVAL_ORDER, CUSTOMERS, ORDER_LINES, PAYMENTS, TableSpec, strings
+from starstream.model import (
+    ARRIVAL_ORDER,
+    CUSTOMERS,
+    ORDER_LINES,
+    PAYMENTS,
+    SERVING_TABLES,
+    TableSpec,
+    strings,
+)
 from starstream.operators.mapping import is_accepted, issue
 from starstream.operators.rows import (
     extend,
@@ -35,6 +43,9 @@ KNOWLEDGE = TableSpec(
     key=("kind", "id"),
 )
 
+_OF_OTHER_TABLES = sorted(
+    {name for table in SERVING_TABLES for name in table.source_columns} - set(PAYMENTS.columns)
+)
 _NAMES_CUSTOMER = f"{is_accepted(ORDER_LINES)} OR ({is_accepted(CUSTOMERS)} AND op != 'd')"
 
 
@@ -82,7 +93,7 @@ def running_order_totals(checked: DataFrame) -> DataFrame:
 
 def payments_with_order_totals(checked: DataFrame, knowledge: DataFrame | None = None) -> DataFrame:
     """The valid payments with ``order_total_cents`` at their arrival; null for unknown orders."""
-    payments = checked.where(is_accepted(PAYMENTS))
+    payments = checked.where(is_accepted(PAYMENTS)).drop(*_OF_OTHER_TABLES)
     timeline = [payments, order_changes(checked, knowledge)]
     if knowledge is not None:
         held = knowledge.join(payments.select("order_id").distinct(), "order_id", "left_semi")
@@ -130,7 +141,7 @@ def judge_payments(
 def with_verdicts(checked: DataFrame, judged_payments: DataFrame) -> DataFrame:
     """All messages, the valid payments being replaced by their judged form."""
     others = checked.where(f"NOT {is_accepted(PAYMENTS)}")
-    return others.unionByName(judged_payments.selectExpr(*checked.columns))
+    return union_all([others, judged_payments.drop("order_total_cents", "customer_known")])
 
 
 def learn(checked: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from starstream import model
 from starstream.functions import json_values as js
-from starstream.functions.text import first_match, is_one_of, quote
+from starstream.functions.text import all_matches, first_match, is_one_of, quote
 from starstream.model import ARRIVAL_ORDER, ServingTable, strings
 from starstream.operators.envelope import decode
-from starstream.operators.rows import extend, fence, latest_per_key, project
+from starstream.operators.rows import extend, latest_per_key, project
 
 
 def issue(error_code: str, field_name: str) -> str:
@@ -94,7 +94,7 @@ class Mapping:
 
     ``reads`` are the fields that can make an event unmappable; the first that does is reported.
     The target's other text columns are copied from the fields of the same name. ``computed``
-    columns are SQL over those, and ``minimums`` are the least values that validation accepts.
+    columns are SQL over other ``{columns}``, and ``minimums`` the least values that are valid.
     """
 
     source_table: str
@@ -116,10 +116,10 @@ class Mapping:
         columns = {name: f"fields.{name}" for name in self.target.text_columns}
         for read in self.reads:
             columns.update(read.columns(self.target))
-        return columns
+        return columns | {name: sql.format(**columns) for name, sql in self.computed.items()}
 
     def first_error(self) -> str:
-        return first_match(error for read in self.reads for error in read.errors())
+        return f"get({all_matches(error for read in self.reads for error in read.errors())}, 0)"
 
 
 CUSTOMERS = Mapping(source_table="customers", target=model.CUSTOMERS, reads=(Id("customer_id"),))
@@ -137,7 +137,7 @@ ORDER_ITEMS = Mapping(
         Id("order_id"),
         Id("product_id"),
     ),
-    computed={"gross_amount_cents": "try_multiply(quantity, unit_price_cents)"},
+    computed={"gross_amount_cents": "try_multiply({quantity}, {unit_price_cents})"},
     minimums={"quantity": 1, "unit_price_cents": 0, "gross_amount_cents": 0},
 )
 PAYMENTS = Mapping(
@@ -223,13 +223,11 @@ def map_messages(log: DataFrame, mappings: Sequence[Mapping] = STAR_MAPPINGS) ->
     route = first_match(
         (f"source_table = {quote(each.source_table)}", quote(each.target.name)) for each in mappings
     )
-    derived = {each: {**each.computed, "mapping_error": each.first_error()} for each in mappings}
-
     rows = decode(log, js.struct_of(members))
     rows = extend(rows, target_table=f"IF(kind = 'event' AND image IS NOT NULL, {route}, NULL)")
-    rows = fence(rows, "target_table")
     rows = extend(rows, **by_target({each: each.columns() for each in mappings}))
-    return extend(rows, **by_target(derived))
+    errors = by_target({each: {"mapping_error": each.first_error()} for each in mappings})
+    return extend(rows, **errors)
 
 
 def is_accepted(table: ServingTable) -> str:

@@ -79,22 +79,25 @@ def with_preceding(
     value: str,
     keys: Sequence[str],
     order: Sequence[str] = ARRIVAL_ORDER,
+    slice_by: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum, least or greatest ``value`` over the earlier rows of the same key.
 
-    A plain window would sort a key's whole history in one task. Here the history is cut into time
+    A plain window would sort a key's whole history in one task. Here the history is cut into
     slices. Each slice is scanned on its own, starting from one extra row that carries the
     aggregate of all slices before it.
 
-    ``order`` starts with a timestamp. Rows where that is null are opening balances: they count
-    before all others and are left out of the result.
+    A slice is five minutes of the first ``order`` column, unless ``slice_by`` gives other SQL that
+    ascends with it. Rows where that column is null are opening balances: they count before all
+    others and are left out of the result.
     """
 
     def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by)
         return aggregate("_value").over(frame.rowsBetween(Window.unboundedPreceding, -1))
 
-    sliced = extend(rows, _slice=times.period_number(order[0], SLICE_SECONDS), _value=value)
+    slice_by = slice_by or times.period_number(order[0], SLICE_SECONDS)
+    sliced = extend(rows, _slice=slice_by, _value=value)
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(aggregate("_value").alias("_value"))

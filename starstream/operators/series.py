@@ -70,10 +70,11 @@ def step(previous: str, value: str = "sample_value") -> str:
 
 
 def values_at_ticks(samples: DataFrame, every: int = 1) -> DataFrame:
-    """Per series and ``tick``, its ``value``: the latest usable sample in range, if there is one."""
+    """Per series and ``tick``, its ``value``: the latest usable sample in range, if any."""
     usable = extend(samples.where(IS_USABLE), sample_tick=SAMPLE_TICK)
     latest = summarize(usable, *SERIES, "sample_tick", value="max_by(sample_value, scraped_at)")
-    followed = extend(_in_blocks(latest), next_tick=f"lead(sample_tick) {_along_series('sample_tick')}")
+    next_tick = f"lead(sample_tick) {_along_series('sample_tick')}"
+    followed = extend(_in_blocks(latest), next_tick=next_tick)
     last = f"least(next_tick, sample_tick + {RANGE_TICKS}) - 1"
     return _at_ticks(followed, last, every).select(*SERIES, "tick", "value")
 
@@ -136,7 +137,7 @@ def evaluate(samples: DataFrame, expressions: Sequence[Expression], every: int =
 
 
 def unbroken_runs(ticks: DataFrame, keys: Sequence[str], peaks: Sequence[str] = ()) -> DataFrame:
-    """``first_tick`` and ``last_tick`` of each run of consecutive ticks, and the greatest ``peaks``.
+    """``first_tick`` and ``last_tick`` of each run of consecutive ticks, and its ``peaks``.
 
     Runs are found block by block. Only the pieces that touch a block's edge, at most two per
     block, then meet the other pieces of their key to be joined up.

@@ -10,8 +10,8 @@ from starstream.operators.mapping import Mapping, by_target, issue
 from starstream.operators.rows import extend, fence
 
 # The stage at which a message's journey ends decides its outcome.
-OUTCOME = "CASE stage WHEN 'write' THEN 'written' WHEN 'routing' THEN 'ignored' ELSE 'dead_letter' END"
 IS_DEAD_LETTER = "stage NOT IN ('write', 'routing')"
+OUTCOME = f"IF({IS_DEAD_LETTER}, 'dead_letter', IF(stage = 'write', 'written', 'ignored'))"
 
 _STAGE = first_match(
     [
@@ -53,6 +53,9 @@ def validate(mapped: DataFrame, mappings: Sequence[Mapping], max_payment_cents:
     broken = by_target(
         {each: {"issues": all_matches(_rules(each, max_payment_cents))} for each in mappings}
     )
-    is_mapped = "target_table IS NOT NULL AND mapping_error IS NULL"
-    checked = extend(mapped, issues=f"IF({is_mapped}, {broken['issues']}, array())")
-    return fence(extend(checked, stage=_STAGE), "stage", "issues")
+    checked = extend(
+        extend(mapped, **broken),
+        stage=_STAGE,
+        issues="IF(issues IS NOT NULL AND mapping_error IS NULL, issues, array())",
+    )
+    return fence(checked, "target_table", "stage", "issues")

@@ -40,7 +40,7 @@ def row_counts(warehouse: Warehouse, *names: str) -> dict[str, int]:
     """The rows of the named ``COUNTED_TABLES``, or of all of them."""
 
     def count(table: TableSpec) -> int:
-        return warehouse.read(table).count()
+        return warehouse.table(table).read().count()
 
     counts = {name: partial(count, COUNTED_TABLES[name]) for name in names or COUNTED_TABLES}
     return run_together(warehouse.spark, counts)

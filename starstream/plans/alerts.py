@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from starstream.functions.text import first_match, quote
 from starstream.operators import series
-from starstream.operators.rows import extend, project, summarize
+from starstream.operators.rows import extend, project
 from starstream.operators.series import TICK_SECONDS, TICKS_PER_MINUTE, Expression, tick_time
+from starstream.plans.monitoring import write_times
 from starstream.plans.saved_snapshots import MAX_SNAPSHOT_AGE_SECONDS
 
 MAX_CONSUMER_LAG = 1_000
@@ -146,17 +147,8 @@ def growth_alerts(samples: DataFrame) -> DataFrame:
 
 def write_latency_alerts(samples: DataFrame) -> DataFrame:
     """Alerts for a slow serving store, with ``peak_seconds``, the worst average write time."""
-    seconds, writes = "write_latency_seconds_sum", "write_latency_seconds_count"
-    paired = summarize(
-        series.increases_at_ticks(series.of_metrics(samples, [seconds, writes])),
-        "deployment",
-        "label_json",
-        "tick",
-        seconds=f"max(increase) FILTER (WHERE metric_name = '{seconds}')",
-        writes=f"max(increase) FILTER (WHERE metric_name = '{writes}')",
-    )
     slow = extend(
-        paired.where(f"writes > 0 AND seconds > writes * {MAX_WRITE_LATENCY_SECONDS}"),
+        write_times(samples).where(f"seconds > writes * {MAX_WRITE_LATENCY_SECONDS}"),
         alert_name="'write_latency_high'",
         label_text="label_json",
         peak_seconds="seconds / writes",

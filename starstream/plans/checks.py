@@ -53,7 +53,7 @@ class Figures(dict):
 
 @dataclass(frozen=True)
 class Telemetry:
-    """The loader's running totals of dead letters and validation rejects, or why they are not had."""
+    """The load's running totals of dead letters and validation rejects, or why there are none."""
 
     dead_letters: float = 0
     rejects: float = 0

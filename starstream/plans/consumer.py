@@ -38,7 +38,11 @@ class Progress:
     pending: bool = False
     positions: list[dict[str, Any]] = field(default_factory=list)
     counters: dict[str, dict[str, int]] = field(default_factory=dict)
-    write_latency_seconds: dict[str, float] = field(default_factory=lambda: load.latency_summary([]))
+    write_latency_seconds: dict[str, float] = field(default_factory=dict)
+
+    def totals(self) -> dict[str, Any]:
+        """What there is to monitor."""
+        return {name: vars(self)[name] for name in ("batch", "counters", "write_latency_seconds")}
 
 
 def first_messages(log: DataFrame, count: int) -> DataFrame:
@@ -89,7 +93,7 @@ class Consumer:
             fresh = first_messages(fresh, max_messages)
 
         number = progress.batch + 1
-        journal = f"{self.folder}/journal/{number:010d}-{uuid.uuid4().hex}"
+        journal = f"journal/{number:010d}-{uuid.uuid4().hex}"
         checked = load.without_repeats(load.check_messages(fresh, self.settings))
         checked = self._store(checked, f"{journal}/messages")
         knowledge = self._knowledge.read() if progress.batch else None
@@ -109,11 +113,12 @@ class Consumer:
         """Every valid payment so far, with what was known when it arrived."""
         return union_all(self._read_journal(done)[1] for done in self._finished_batches())
 
-    def write(self, messages: DataFrame, batch: int) -> list[float]:
+    def write(self, messages: DataFrame) -> list[float]:
         """Store a judged batch, repeatably, and return the seconds that each write took."""
         return []
 
     def _save(self, progress: Progress) -> Progress:
+        """Each batch has two documents: an odd one when it is begun, an even one when finished."""
         self._progress.write(2 * progress.batch - progress.pending, asdict(progress))
         return progress
 
@@ -123,13 +128,14 @@ class Consumer:
             raise LookupError(f"job {self.job!r} has not finished a batch yet")
         return [Progress(**self._progress.read(number)) for number in numbers]
 
-    def _store(self, rows: DataFrame, path: str) -> DataFrame:
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _read_journal(self, progress: Progress) -> tuple[DataFrame, DataFrame]:
-        read = self._spark.read.parquet
-        return read(f"{progress.journal}/messages"), read(f"{progress.journal}/verdicts")
+        read, journal = self._spark.read.parquet, f"{self.folder}/{progress.journal}"
+        return read(f"{journal}/messages"), read(f"{journal}/verdicts")
 
     def _positions(self, progress: Progress) -> DataFrame:
         rows = [
@@ -164,7 +170,7 @@ class Consumer:
         done = run_together(
             self._spark,
             {
-                "seconds": partial(self.write, messages, begun.batch),
+                "seconds": partial(self.write, messages),
                 "knowledge": lambda: self._knowledge.upsert(guardrails.learn(checked)),
                 "counters": partial(load.collect_counters, messages),
                 "positions": partial(self._advance_positions, begun, checked),
@@ -173,12 +179,13 @@ class Consumer:
         counters = {name: Counter(totals) for name, totals in begun.counters.items()}
         for name, totals in done["counters"].items():
             counters.setdefault(name, Counter()).update(totals)
+        latency = load.latency_summary(done["seconds"], begun.write_latency_seconds)
         finished = replace(
             begun,
             pending=False,
             positions=done["positions"],
             counters={name: dict(totals) for name, totals in counters.items()},
-            write_latency_seconds=load.latency_summary(done["seconds"], begun.write_latency_seconds),
+            write_latency_seconds=latency,
         )
         return self._save(finished)
 
@@ -186,5 +193,5 @@ class Consumer:
 class Transformer(Consumer):
     """The consumer that keeps the serving tables and the dead letters up to date."""
 
-    def write(self, messages: DataFrame, batch: int) -> list[float]:
-        return load.write_messages(messages, self.warehouse, self.settings, (self.job, batch))
+    def write(self, messages: DataFrame) -> list[float]:
+        return load.write_messages(messages, self.warehouse, self.settings)

@@ -18,7 +18,7 @@ from starstream.model import (
 from starstream.operators.contracts import covered_topics
 from starstream.operators.rows import extend, project, summarize, union_all
 from starstream.operators.versions import side_by_side
-from starstream.session import run_together
+from starstream.session import run_together, small_frame
 from starstream.sources.inputs import TableReader
 from starstream.sources.warehouse import Warehouse
 
@@ -117,13 +117,15 @@ def export_masked_facts(
         raise ValueError(f"masking needs a salt; set {SALT_SETTING}")
     personal = contracts.where(f"array_contains(pii_classes, '{MASKED_CLASS}')")
     masked = {name for (name,) in personal.select("target_table").collect()}
-    token = f"sha2(concat({quote(salt)}, customer_id), 256)"
+    # As data rather than a literal, the salt does not show up in logged query plans either.
+    hidden_salt = small_frame(destination.spark, [{"salt": salt}], "salt string").scalar()
+    token = "sha2(concat(salt, customer_id), 256)"
     known_method = is_one_of("payment_method", ALLOWED_VALUES["payment_method"])
 
     def export(table: ServingTable) -> DataFrame:
         method = f"IF({known_method}, payment_method, NULL)" if table is PAYMENTS else "NULL"
         rows = project(
-            read(table),
+            read(table).withColumn("salt", hidden_salt),
             "fact_id",
             **table.common_columns,
             customer_token=token if table.name in masked else "customer_id",

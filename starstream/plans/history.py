@@ -1,13 +1,22 @@
 """The history and the latest state of every source row, unvalidated, for audits and rebuilds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstream.functions import json_values as js
 from starstream.functions.text import bind, first_match
 from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, TableSpec, strings
 from starstream.operators.contracts import covered_events, with_required_fields
 from starstream.operators.envelope import OTHER_IMAGE
-from starstream.operators.rows import extend, fence, latest_per_key, project, summarize, union_all
+from starstream.operators.rows import (
+    extend,
+    fence,
+    latest_per_key,
+    project,
+    summarize,
+    union_all,
+    with_preceding,
+)
 from starstream.sources.scratch import stage
 from starstream.sources.warehouse import Warehouse
 
@@ -71,6 +80,39 @@ def record_history(log: DataFrame, contracts: DataFrame, warehouse: Warehouse) -
     return table.read().drop(*ARRIVAL_ORDER)
 
 
+def broken_chains(log: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The changes whose old row is not what the row's previous change left: one was lost between.
+
+    A row's changes are taken in order of event time, a resent one only once. Only the contract's
+    required fields are compared. Sources that send no old rows cannot be checked this way.
+    """
+
+    def required(image: str) -> str:
+        values = "transform(required_after_fields, name -> members[name])"
+        return bind("members", js.parse(image, js.ALL_AS_TEXT), f"nvl2(members, {values}, NULL)")
+
+    changes = project(
+        _row_changes(log, contracts),
+        *CHANGE_HISTORY.key,
+        *ARRIVAL_ORDER,
+        found=required("body.before"),
+        left_behind=required("body.after"),
+    )
+    order = ("event_ts", *ARRIVAL_ORDER)
+    link = f"struct({', '.join(order)}, source_position, left_behind)"
+    once = latest_per_key(changes, CHANGE_HISTORY.key)
+    chained = with_preceding(once, "previous", F.max, link, _ROW, order)
+    names = with_required_fields(contracts).select("source_id", "required_after_fields")
+    return project(
+        chained.where("found != previous.left_behind").join(names, "source_id"),
+        *CHANGE_HISTORY.key,
+        previous_event_ts="previous.event_ts",
+        previous_position="previous.source_position",
+        differing_fields="""filter(required_after_fields,
+            (name, place) -> NOT found[place] <=> previous.left_behind[place])""",
+    )
+
+
 def _newest(states: DataFrame) -> DataFrame:
     """Reduce to one state per row. The result can be reduced again, together with later ones."""
     order = ("event_ts", *ARRIVAL_ORDER)

@@ -14,9 +14,10 @@ from starstream.operators.dead_letters import (
     DEAD_LETTERS,
     count_outcomes,
     dead_letter_records,
-    kept_payload,
+    redacted,
 )
-from starstream.operators.mapping import Mapping, is_accepted, map_messages, serving_rows
+from starstream.operators.envelope import may_name_table
+from starstream.operators.mapping import Mapping, is_accepted, map_messages, row_versions
 from starstream.operators.rows import project
 from starstream.operators.validation import IS_DEAD_LETTER, validate
 from starstream.session import run_together
@@ -46,9 +47,21 @@ def check_messages(log: DataFrame, settings: LoadSettings, whole_rows: bool = Tr
     }
     if whole_rows:
         kept |= {name: name for name in ("event_ts", "source_position", *typed)}
-    may_fail = f"({settings.keep_payloads} AND ({IS_DEAD_LETTER} OR {is_accepted(PAYMENTS)}))"
-    payloads = {name: kept_payload(name, may_fail) for name in ("msg_key", "msg_value")}
-    return project(checked, *ARRIVAL_ORDER, *_VERDICT, **kept, **payloads)
+    may_fail = f"{settings.keep_payloads} AND ({IS_DEAD_LETTER} OR {is_accepted(PAYMENTS)})"
+    return project(
+        checked,
+        *ARRIVAL_ORDER,
+        *_VERDICT,
+        **kept,
+        msg_key=f"IF({may_fail}, msg_key, {redacted('msg_key IS NULL')})",
+        msg_value=f"""IF({may_fail}, msg_value, {redacted("kind = 'tombstone'")})""",
+    )
+
+
+def about_mapped_tables(log: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The log less messages that cannot be accepted, for jobs that need not account for those."""
+    tables = [mapping.source_table for mapping in settings.mappings]
+    return subscribed(log, settings).where(may_name_table(tables))
 
 
 def without_repeats(checked: DataFrame) -> DataFrame:
@@ -63,7 +76,8 @@ def stage_messages(log: DataFrame, settings: LoadSettings, whole_rows: bool = Tr
 
 def stage_accepted(log: DataFrame, settings: LoadSettings) -> DataFrame:
     """Like :func:`stage_messages`, but only the rows and columns that the guardrails look at."""
-    checked = check_messages(log, settings, whole_rows=False).where("stage = 'write'")
+    candidates = about_mapped_tables(log, settings)
+    checked = check_messages(candidates, settings, whole_rows=False).where("stage = 'write'")
     return stage(without_repeats(checked.drop("msg_key", "msg_value", "mapping_error", "issues")))
 
 
@@ -90,7 +104,6 @@ def write_messages(
     messages: DataFrame,
     warehouse: Warehouse,
     settings: LoadSettings,
-    batch: tuple[str, int] | None = None,
     bulk: bool = False,
 ) -> list[float]:
     """Write the serving rows and dead letters of judged messages, all tables side by side.
@@ -101,11 +114,12 @@ def write_messages(
 
     def write_rows(mapping: Mapping) -> None:
         table = warehouse.table(mapping.target)
-        (table.bulk_upsert if bulk else table.upsert)(serving_rows(messages, mapping))
+        upsert = table.bulk_upsert if bulk else table.upsert
+        upsert(row_versions(messages, mapping), ARRIVAL_ORDER)
 
     def write_dead_letters() -> None:
         records = dead_letter_records(messages, settings.keep_payloads)
-        warehouse.table(DEAD_LETTERS).append(records, batch)
+        warehouse.table(DEAD_LETTERS).upsert(records)
 
     writes = {each: partial(_timed, partial(write_rows, each)) for each in settings.mappings}
     results = run_together(warehouse.spark, {**writes, DEAD_LETTERS: write_dead_letters})

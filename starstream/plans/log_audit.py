@@ -9,7 +9,7 @@ from starstream.functions import json_values as js
 from starstream.functions import times
 from starstream.functions.text import first_non_empty
 from starstream.model import ARRIVAL_DAY, ARRIVAL_ORDER, MESSAGE_ID
-from starstream.operators.envelope import decode, decode_events, stated_millis
+from starstream.operators.envelope import decode, decode_events
 from starstream.operators.rows import (
     count_messages,
     extend,
@@ -26,6 +26,7 @@ from starstream.sources.warehouse import Warehouse
 
 COMPACTED_LOG = replace(CHANGE_LOG, name="compacted_log")
 
+OFFSETS_PER_SLICE = 50_000
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 # 2^14 registers give a standard error of 0.8 percent.
@@ -110,9 +111,36 @@ def delivery_audit(log: DataFrame) -> DataFrame:
     return summarize(both, "topic", **totals)
 
 
+def offset_gaps(log: DataFrame) -> DataFrame:
+    """The ranges of offsets that a partition skips, and the arrival times on either side.
+
+    Transaction markers and compaction leave gaps too, so a gap is a place to look rather than
+    proof of loss. Its two times are the scope for a replay from another copy of the log.
+    """
+    placed = with_preceding(
+        log.select(*ARRIVAL_ORDER).distinct(),
+        "previous",
+        F.max,
+        "struct(msg_offset, arrived_at)",
+        keys=["topic", "msg_partition"],
+        order=["msg_offset"],
+        slice_by=f"msg_offset DIV {OFFSETS_PER_SLICE}",
+    )
+    return project(
+        placed.where("msg_offset > previous.msg_offset + 1"),
+        "topic",
+        "msg_partition",
+        first_missing_offset="previous.msg_offset + 1",
+        last_missing_offset="msg_offset - 1",
+        arrived_before="previous.arrived_at",
+        arrived_after="arrived_at",
+    )
+
+
 def capture_lag(log: DataFrame) -> DataFrame:
     """Per topic and day, percentiles and maximum of the milliseconds from commit to arrival."""
-    lag = f"try_subtract({times.epoch_millis('arrived_at')}, {stated_millis('body.source.ts_ms')})"
+    committed = f"nullif({js.as_strict_integer('body.source.ts_ms')}, 0)"
+    lag = f"try_subtract({times.epoch_millis('arrived_at')}, {committed})"
     lags = project(decode_events(log), *MESSAGE_ID, arrival_day=ARRIVAL_DAY, lag_ms=lag)
     percentiles = f"approx_percentile(lag_ms, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"
     return summarize(

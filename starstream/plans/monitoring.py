@@ -60,6 +60,31 @@ def counter_totals(samples: DataFrame) -> DataFrame:
     )
 
 
+def write_times(samples: DataFrame, every: int = 1) -> DataFrame:
+    """Per writer and tick with any ``writes`` in range, their number and the ``seconds`` taken."""
+    seconds, writes = "write_latency_seconds_sum", "write_latency_seconds_count"
+    return summarize(
+        series.increases_at_ticks(series.of_metrics(samples, [seconds, writes]), every),
+        "deployment",
+        "label_json",
+        "tick",
+        seconds=f"max(increase) FILTER (WHERE metric_name = '{seconds}')",
+        writes=f"max(increase) FILTER (WHERE metric_name = '{writes}')",
+    ).where("writes > 0 AND seconds IS NOT NULL")
+
+
+def mean_write_latency(samples: DataFrame) -> DataFrame:
+    """The average seconds per serving write over five minutes, at each whole minute."""
+    return project(
+        write_times(samples, TICKS_PER_MINUTE),
+        "deployment",
+        "label_json",
+        tick_at=series.tick_time("tick"),
+        writes="writes",
+        mean_seconds="seconds / writes",
+    )
+
+
 def panels(samples: DataFrame) -> DataFrame:
     """The operations dashboard's time series, one point per whole minute."""
     return project(

@@ -193,11 +193,14 @@ def keep_current_facts(
     warehouse: Warehouse, tables: Sequence[ServingTable] = FACT_TABLES
 ) -> dict[ServingTable, DataFrame]:
     """Reduce fact tables to one version per source row; return what is kept, with ``versions``."""
+    kept = {}
 
-    def reduce(spec: ServingTable) -> DataFrame:
-        table = warehouse.table(spec)
-        kept = stage(current_facts(table.read(), spec))
-        table.rewrite(kept)
-        return kept
+    def keep_current(table: ServingTable, facts: DataFrame) -> DataFrame:
+        kept[table] = stage(current_facts(facts, table))
+        return kept[table]
+
+    def reduce(table: ServingTable) -> DataFrame:
+        warehouse.table(table).transform(partial(keep_current, table))
+        return kept[table]
 
     return run_together(warehouse.spark, {table: partial(reduce, table) for table in tables})

@@ -111,7 +111,7 @@ def inspect(
     def isolated(name: str, action: Callable[[], Any]) -> Any:
         try:
             return action()
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
             cause = error.java_exception if isinstance(error, Py4JJavaError) else error
             errors[name] = f"{name}: {str(cause).strip().splitlines()[0]}"
             return None

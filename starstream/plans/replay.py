@@ -60,8 +60,8 @@ def replay(
 
 
 def _measures(warehouse: Warehouse, tables: Iterable[ServingTable], when: str) -> DataFrame:
-    rows = side_by_side({each: warehouse.read(each) for each in tables}, "target_table", "measure")
-    return extend(rows, seen=quote(when))
+    stored = {table: warehouse.table(table).read() for table in tables}
+    return extend(side_by_side(stored, "target_table", "measure"), seen=quote(when))
 
 
 def replay_and_compare(

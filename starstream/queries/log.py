@@ -27,6 +27,12 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.merge_current_state(log, contracts, Warehouse.sandbox(spark))
 
 
+def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in a source row's chain of changes where one must have been lost."""
+    log, contracts = read_change_log(spark, data_dir), read_table(spark, data_dir, SOURCE_CONTRACTS)
+    return history.broken_chains(log, contracts)
+
+
 def source_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on which the source databases and the log disagree."""
     return history.reconcile_with_sources(
@@ -60,6 +66,11 @@ def late_and_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.delivery_audit(read_change_log(spark, data_dir))
 
 
+def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that are missing from each partition of the log."""
+    return log_audit.offset_gaps(read_table(spark, data_dir, CHANGE_LOG))
+
+
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst delay from source commit to arrival, per topic and day."""
     return log_audit.capture_lag(read_change_log(spark, data_dir))

@@ -16,3 +16,12 @@ SELECT topic, arrived_at::DATE AS arrival_day, msg_partition, count(*) AS messag
 FROM (SELECT DISTINCT * FROM change_log)
 GROUP BY 1, 2, 3
 """
+
+LOG_OFFSET_GAPS = """
+SELECT topic, msg_partition, lag(msg_offset) OVER along + 1 AS first_missing_offset,
+    msg_offset - 1 AS last_missing_offset,
+    lag(arrived_at) OVER along AS arrived_before, arrived_at AS arrived_after
+FROM change_log
+WINDOW along AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
+QUALIFY first_missing_offset <= last_missing_offset
+"""

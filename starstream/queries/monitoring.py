@@ -25,6 +25,11 @@ def monitoring_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.panels(_samples(spark, data_dir))
 
 
+def mean_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average time that a write to the serving store takes, minute by minute."""
+    return monitoring.mean_write_latency(_samples(spark, data_dir))
+
+
 def counter_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which dead letters or validation rejects were growing."""
     return alerts.growth_alerts(_samples(spark, data_dir))

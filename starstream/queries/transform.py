@@ -24,7 +24,8 @@ _STRICT = LoadSettings(
 
 def _unguarded_rows(spark: SparkSession, data_dir: str, source: Mapping) -> DataFrame:
     settings = LoadSettings(mappings=(source,))
-    return serving_rows(load.check_messages(read_change_log(spark, data_dir), settings), source)
+    log = load.about_mapped_tables(read_change_log(spark, data_dir), settings)
+    return serving_rows(load.check_messages(log, settings), source)
 
 
 def _upsert_dimension(spark: SparkSession, data_dir: str, source: Mapping) -> DataFrame:
@@ -45,7 +46,7 @@ def _judged(spark: SparkSession, data_dir: str, keep_payloads: bool = False) ->
 def _written_dead_letters(spark: SparkSession, data_dir: str, keep_payloads: bool) -> DataFrame:
     queue = Warehouse.sandbox(spark).table(dead_letters.DEAD_LETTERS)
     messages = _judged(spark, data_dir, keep_payloads)
-    queue.append(dead_letters.dead_letter_records(messages, keep_payloads))
+    queue.upsert(dead_letters.dead_letter_records(messages, keep_payloads))
     return dead_letters.open_records(queue.read())
 
 
@@ -98,8 +99,8 @@ def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment facts of the log, without invalid, oversized and overpaid payments."""
-    judged = load.judge_messages(read_change_log(spark, data_dir), _LINES_AND_PAYMENTS)
-    return serving_rows(judged, mapping.PAYMENTS)
+    log = load.about_mapped_tables(read_change_log(spark, data_dir), _LINES_AND_PAYMENTS)
+    return serving_rows(load.judge_messages(log, _LINES_AND_PAYMENTS), mapping.PAYMENTS)
 
 
 def refund_facts(spark: SparkSession, data_dir: str) -> DataFrame:

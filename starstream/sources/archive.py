@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starstream.model import ARRIVAL_DAY
 from starstream.operators.rows import extend, summarize
-from starstream.session import small_frame
 from starstream.sources.files import DocumentLog
 from starstream.sources.inputs import CHANGE_LOG
 
@@ -34,11 +33,11 @@ class LogArchive:
 
     def read(self) -> DataFrame:
         """The archive in the log's own columns, plus ``arrival_day`` to prune by."""
-        schema = f"{CHANGE_LOG.schema}, arrival_day date"
         runs = self._runs(self._versions.last_number())
         if not runs:
-            return small_frame(self._spark, [], schema)
-        reader = self._spark.read.schema(f"{schema}, run string").option("basePath", self._data)
+            raise FileNotFoundError(f"nothing is archived in {self._data}")
+        schema = f"{CHANGE_LOG.schema}, arrival_day date, run string"
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
         messages = reader.parquet(*(f"{self._data}/{run}" for run in runs))
         if len(runs) > 1:
             newest = summarize(messages, *_FOLDERS, run="max(run)")

@@ -14,16 +14,6 @@ def read_folder_stream(spark: SparkSession, folder: str, table: TableSpec) -> Da
     return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def kafka_options(servers: str, topics: Sequence[str]) -> dict[str, str]:
-    """Read committed messages only, from the earliest one on a first start."""
-    return {
-        "kafka.bootstrap.servers": servers,
-        "kafka.isolation.level": "read_committed",
-        "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
-    }
-
-
 def from_kafka(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source in the columns of the change log."""
     return project(
@@ -45,7 +35,14 @@ def read_kafka_stream(
 ) -> DataFrame:
     """The topics as one change-log stream; needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    Only committed messages are read, from the earliest one on a first start. ``options`` go to the
+    connector, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
-    reader = spark.readStream.format("kafka")
-    return from_kafka(reader.options(**{**kafka_options(servers, topics), **(options or {})}).load())
+    standard = {
+        "kafka.bootstrap.servers": servers,
+        "kafka.isolation.level": "read_committed",
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+    }
+    reader = spark.readStream.format("kafka").options(**standard).options(**(options or {}))
+    return from_kafka(reader.load())

@@ -1,9 +1,12 @@
-"""Upserts, deletes and appends on plain Parquet."""
+"""Upserts and deletes on plain Parquet.
+
+Every job writes through this class, so it is the one place to change for a table format with MERGE.
+"""
 
 import threading
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +25,10 @@ _committing = threading.Lock()
 
 @dataclass(frozen=True)
 class _Contents:
-    """The folders that make up a table, and the last batch that each writer has appended."""
+    """The folders that make up a table: its own by name, an adopted one by its whole path."""
 
     base: str | None = None
     changes: list[str] = field(default_factory=list)
-    appended: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -51,103 +53,100 @@ class Table:
         """Start as a copy of existing Parquet data, which is shared and never modified."""
         if self.folders():
             raise ValueError(f"{self.spec.name} already has rows")
-        self._commit(lambda now: replace(now, base=parquet_path))
+        base = files.absolute(self._spark, parquet_path)
+        self._commit(lambda now: _Contents(base))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
         folder = self._write(rows.selectExpr(*self.spec.columns))
-        self._commit(lambda now: replace(now, base=folder, changes=[]))
-        return self._rows(_Contents(folder))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Let ``rows``, one per key, replace or add to the stored ones; return them as written."""
-        folder = self._write(rows.selectExpr(*self.spec.columns))
-        self._add_changes(folder)
-        return self._rows(_Contents(folder))
+        return self._rows(self._commit(lambda now: _Contents(folder)))
 
-    def bulk_upsert(self, rows: DataFrame) -> None:
-        """Upsert rows that are a large share of the table, leaving it as a single folder."""
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the table as a function of its rows, keeping what others write meanwhile."""
         start = self._contents()
-        pending = project(rows, *self.spec.columns, _removed="false")
-        folder = self._write(self._rows(start, pending))
-        if not self._fold(start, base=folder):
+        folder = self._write(change(self._rows(start)).selectExpr(*self.spec.columns))
+        if not self._fold(start, _Contents(folder)):
             raise RuntimeError(f"{self.spec.name} was rewritten by another job meanwhile")
 
+    def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Let ``rows`` replace or add to the stored ones.
+
+        A key may occur in several rows only if there is an ``order``, in which the last wins.
+        """
+        latest = latest_per_key(rows, self.spec.key, order) if order else rows
+        self._add_changes(self._write(latest.selectExpr(*self.spec.columns)))
+
+    def bulk_upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Upsert rows that are a large share of the table, leaving it as a single folder."""
+        new, ranking = extend(rows, _is_new="true"), (*self.spec.precedence, "_is_new", *order)
+        self.transform(lambda old: latest_per_key(union_all([new, old]), self.spec.key, ranking))
+
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows with the given distinct primary keys."""
+        kept = (*self.spec.key, *self.spec.precedence)
         markers = {
-            name: name if name in self.spec.key else f"CAST(NULL AS {data_type})"
+            name: name if name in kept else f"CAST(NULL AS {data_type})"
             for name, data_type in self.spec.columns.items()
         }
         self._add_changes(self._write(project(keys, **markers, _removed="true")))
 
-    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
-        """Add rows to a table without a key, at most once per ``batch``: (writer, number)."""
-        appended = dict([batch]) if batch else {}
-        before = self._contents().appended
-        if all(number > before.get(writer, -1) for writer, number in appended.items()):
-            self._add_changes(self._write(rows.selectExpr(*self.spec.columns)), appended)
-
     def compact(self) -> None:
         """Fold all changes into a new base, which any Parquet reader can use as it is."""
         start = self._contents()
         if start.changes:
-            self._fold(start, base=self._write(self._rows(start)))
+            self._fold(start, _Contents(self._write(self._rows(start))))
 
     def folders(self) -> list[str]:
         """The folders that the table consists of now, oldest first."""
         now = self._contents()
-        return [folder for folder in (now.base, *now.changes) if folder]
+        return [self._path(folder) for folder in (now.base, *now.changes) if folder]
 
     def unused_folders(self) -> list[str]:
         """Folders that an operator may expire while no job is using the table."""
-        used = {folder.rpartition("/")[2] for folder in self.folders()}
-        names = files.list_names(self._spark, self._data)
-        return [f"{self._data}/{name}" for name in names if name not in used]
+        stored = map(self._path, files.list_names(self._spark, self._data))
+        return sorted(set(stored) - set(self.folders()))
+
+    def _path(self, folder: str) -> str:
+        return folder if "/" in folder else f"{self._data}/{folder}"
+
+    def _size(self, *folders: str) -> int:
+        return sum(files.size_in_bytes(self._spark, self._path(folder)) for folder in folders)
 
     def _contents(self) -> _Contents:
         return _Contents(**self._versions.read(self._versions.last_number()))
 
-    def _scan(self, folder: str, more_columns: str = "") -> DataFrame:
-        return self._spark.read.schema(self.spec.schema + more_columns).parquet(folder)
-
-    def _rows(self, contents: _Contents, *pending: DataFrame) -> DataFrame:
-        parts = [*self._change_parts(contents), *pending]
-        if not contents.base:
-            if not parts:
-                return small_frame(self._spark, [], self.spec.schema)
-            return self._standing(parts)
-        base, key = self._scan(contents.base), list(self.spec.key)
-        if not parts:
-            return base.selectExpr(*self.spec.columns)
-        if key:
-            changed = union_all(parts).selectExpr(*key)
-            if self.spec.precedence:
-                parts.insert(0, base.join(changed, key, "left_semi"))
-            base = base.join(changed, key, "left_anti")
-        return self._standing(parts).unionByName(base)
-
-    def _change_parts(self, contents: _Contents) -> list[DataFrame]:
-        return [self._scan(folder, ", _removed boolean") for folder in contents.changes]
-
-    def _net_changes(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1 or not self.spec.key:
-            return union_all(parts)
+    def _scan(self, folder: str) -> DataFrame:
+        """A folder's rows; ``_removed`` is true for the markers of deleted keys."""
+        reader = self._spark.read.schema(f"{self.spec.schema}, _removed boolean")
+        return reader.parquet(self._path(folder))
+
+    def _net(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
         numbered = union_all(extend(part, _part=str(number)) for number, part in enumerate(parts))
         order = (*self.spec.precedence, "_part")
         return latest_per_key(numbered, self.spec.key, order).drop("_part")
 
-    def _standing(self, parts: list[DataFrame]) -> DataFrame:
-        kept = self._net_changes(parts).where("_removed IS NOT TRUE")
-        return kept.selectExpr(*self.spec.columns)
+    def _rows(self, contents: _Contents) -> DataFrame:
+        """Only changed keys are sorted out; while they are few, the base is not even shuffled."""
+        parts, key = [self._scan(folder) for folder in contents.changes], list(self.spec.key)
+        if contents.base and parts:
+            base, changed = self._scan(contents.base), union_all(parts).selectExpr(*key)
+            contested = [base.join(changed, key, "left_semi")] if self.spec.precedence else []
+            rows = self._net(contested + parts).unionByName(base.join(changed, key, "left_anti"))
+        elif contents.base or parts:
+            rows = self._net(parts or [self._scan(contents.base)])
+        else:
+            return small_frame(self._spark, [], self.spec.schema)
+        return rows.where("_removed IS NULL").selectExpr(*self.spec.columns)
 
     def _write(self, rows: DataFrame) -> str:
-        spec, folder = self.spec, f"{self._data}/{uuid.uuid4().hex}"
+        spec, folder = self.spec, uuid.uuid4().hex
         if together := (*spec.partition_by, *spec.cluster_by):
             newest_first = [F.desc(spec.newest_first)] if spec.newest_first else []
             # Unlike repartitioning, rebalancing splits a crowded day or product over many tasks.
             rows = rows.hint("rebalance", *together).sortWithinPartitions(*together, *newest_first)
-        rows.write.partitionBy(*spec.partition_by).parquet(folder)
+        rows.write.partitionBy(*spec.partition_by).parquet(self._path(folder))
         return folder
 
     def _commit(self, change: Callable[[_Contents], _Contents | None]) -> _Contents | None:
@@ -158,26 +157,23 @@ class Table:
                 self._versions.write(number + 1, asdict(changed))
             return changed
 
-    def _fold(self, start: _Contents, base: str | None, changes: tuple[str, ...] = ()) -> bool:
-        """Put new folders in place of those of ``start``, keeping changes made since then."""
-        folded = len(start.changes)
+    def _fold(self, start: _Contents, folded: _Contents) -> bool:
+        """Put ``folded`` in place of ``start``, unless another job has already replaced that."""
+        count = len(start.changes)
 
         def swap(now: _Contents) -> _Contents | None:
-            if (now.base, now.changes[:folded]) != (start.base, start.changes):
+            if _Contents(now.base, now.changes[:count]) != start:
                 return None
-            return replace(now, base=base, changes=[*changes, *now.changes[folded:]])
+            return _Contents(folded.base, folded.changes + now.changes[count:])
 
         return self._commit(swap) is not None
 
-    def _add_changes(self, folder: str, appended: dict[str, int] | None = None) -> None:
-        now = self._commit(
-            lambda old: _Contents(old.base, [*old.changes, folder], old.appended | (appended or {}))
-        )
+    def _add_changes(self, folder: str) -> None:
+        now = self._commit(lambda old: _Contents(old.base, [*old.changes, folder]))
         if len(now.changes) <= MAX_CHANGE_FOLDERS:
             return
-        changed_bytes = sum(files.size_in_bytes(self._spark, each) for each in now.changes)
-        if now.base and changed_bytes < REBASE_SHARE * files.size_in_bytes(self._spark, now.base):
-            merged = self._write(self._net_changes(self._change_parts(now)))
-            self._fold(now, base=now.base, changes=(merged,))
+        if now.base and self._size(*now.changes) < REBASE_SHARE * self._size(now.base):
+            merged = self._write(self._net([self._scan(each) for each in now.changes]))
+            self._fold(now, _Contents(now.base, [merged]))
         else:
             self.compact()

@@ -37,7 +37,11 @@ class Warehouse:
         return Table(self.spark, self.table_folder(spec), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        """A table that has to exist, so that a mistyped path cannot pass for clean data."""
+        table = self.table(spec)
+        if not table.folders():
+            raise FileNotFoundError(f"{self.root} has no table {spec.name}")
+        return table.read()
 
     def job_folder(self, job: str) -> str:
         """Where a resumable job keeps its checkpoint and state."""

@@ -7,8 +7,8 @@ from starstream.functions import times
 from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, MESSAGE_ID, ORDER_LINES, TableSpec
 from starstream.operators.envelope import decode_events
 from starstream.operators.mapping import ORDER_ITEMS, row_versions
-from starstream.operators.rows import latest_per_key, project, summarize
-from starstream.plans.load import check_messages
+from starstream.operators.rows import project, summarize
+from starstream.plans.load import about_mapped_tables, check_messages
 from starstream.plans.reports import revenue_by_day
 from starstream.settings import LoadSettings
 from starstream.sources.table import Table
@@ -66,13 +66,17 @@ def revenue_stream(
     counted = Table(warehouse.spark, f"{warehouse.job_folder(job)}/lines", _COUNTED_LINES)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        written = counted.upsert(latest_per_key(batch, _COUNTED_LINES.key))
-        days = [day for (day,) in written.select("order_day").distinct().collect()]
+        batch.persist()
+        try:
+            counted.upsert(batch, ARRIVAL_ORDER)
+            days = [day for (day,) in batch.select("order_day").distinct().collect()]
+        finally:
+            batch.unpersist()
         facts = counted.read()
         touched = facts.where(facts.order_day.isin(days))
         warehouse.table(DAILY_REVENUE).upsert(revenue_by_day(touched))
 
-    lines = row_versions(check_messages(log, settings), ORDER_ITEMS)
+    lines = row_versions(check_messages(about_mapped_tables(log, settings), settings), ORDER_ITEMS)
     writer = lines.selectExpr(*_COUNTED_LINES.columns).writeStream.foreachBatch(update)
     return runner.start(writer, warehouse, job, drain)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, TableSpec, strings
-from starstream.operators.rows import latest_per_key
 from starstream.plans.legacy import PRODUCT_TYPES, product_versions, user_versions
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import runner
@@ -38,7 +37,7 @@ def product_streams(
     """Start one stream per type of product, side by side, all writing to the product history."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table(PRODUCT_HISTORY).upsert(latest_per_key(batch, PRODUCT_HISTORY.key))
+        warehouse.table(PRODUCT_HISTORY).upsert(batch, ARRIVAL_ORDER)
 
     def start(product_type: str) -> StreamingQuery:
         writer = product_versions(log, product_type).writeStream.foreachBatch(merge)

@@ -1,8 +1,9 @@
 """Starting streaming jobs, and playing a stored table through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starstream.functions import times
@@ -15,6 +16,9 @@ from starstream.sources.warehouse import Warehouse
 
 TRIGGER_INTERVAL = "30 seconds"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 32 * 2**20
+
 # Starts one streaming query or several on a stream.
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
@@ -50,6 +54,22 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def _state_sized_for(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Give streams started here no more state partitions than the data in ``folder`` can fill.
+
+    Spark fixes their number at the first start and, unlike in batch, never merges empty ones.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    filled = files.size_in_bytes(spark, folder) // _BYTES_PER_STATE_PARTITION
+    useful = max(filled, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(useful, int(configured)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int = 3) -> None:
     """Feed stored rows to a new, draining job as if they arrived live, to rehearse it.
 
@@ -73,4 +93,6 @@ def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.publish(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            await_all(job(read_folder_stream(spark, inbox, table)))
+            with _state_sized_for(spark, folder):
+                queries = job(read_folder_stream(spark, inbox, table))
+            await_all(queries)

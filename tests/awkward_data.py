@@ -48,6 +48,9 @@ ODD_TIMES = [
     *({"$date": "2026-03-01T23:30:00-05:00"}, {"$date": "1772323200000"}, {"$date": 10**17}),
     {"$date": {"$numberLong": "1772323200000"}},
 ]
+ODD_IMAGES = [ABSENT, None, {}, "{}", "", "null", '{"half": ', "{} x", [], 3]
+ODD_MILLIS = [ABSENT, None, 0, "1772323200000", 1772323200000.0, True, -5, 10**17]
+ODD_KEYS = [None, b"", b"\xff\x00"]
 ODD_VALUES = [
     *(None, b"", b" ", b"null", b"5", b'"text"', b"[]", b"{}", b"\xff\xfe", b"\xf0\x9f\x98"),
     *(b'{"payload":null}', b'{"payload":[]}', b'{"payload":""}', b'{"payload":{}}', b"{'a':1}"),
@@ -122,7 +125,7 @@ class Maker(random.Random):
     def field(self, name):
         if name.endswith(("_at", "_ts")):
             moment = self.moment()
-            usual = self.choice([f"{moment.isoformat()}Z", {"$date": _millis(moment)}])
+            usual = self.choice([f"{moment.isoformat()}Z", {"$date": _millis(moment)}, None])
             return self.sometimes(usual, ODD_TIMES, 0.25)
         is_integer = name == "quantity" or name.endswith("_cents")
         return self.sometimes(
@@ -145,20 +148,19 @@ class Maker(random.Random):
         if self.random() < 0.5:
             before = after | dict(list(before.items())[:2])
         images = {"before": None if op == "c" else before, "after": None if op == "d" else after}
-        odd_images = [ABSENT, None, {}, "{}", "", "null", '{"half": ', "{} x", [], 3, json.dumps(after)]
-        odd_millis = [ABSENT, None, 0, "1772323200000", 1772323200000.0, True, -5, 10**17]
+        odd_images = [*ODD_IMAGES, json.dumps(after)]
         committed = _millis(arrived_at) - self.choice([0, 900, 60_000, 60_001, 7_200_000 * 12])
         source = {
             self.choice(["table", "collection"]): self.sometimes(table, [None, "", 5], 0.02),
             self.sometimes("db", ["database"]): self.sometimes("shop", [None, ""]),
-            "ts_ms": self.sometimes(committed, odd_millis, 0.15),
+            "ts_ms": self.sometimes(committed, ODD_MILLIS, 0.15),
         }
         for name in self.sample("lsn scn file pos rs_id ord txId tx_id".split(), self.randrange(3)):
             source[name] = self.sometimes(1, [None, 0, "", "a|b", 1.5], 0.3)
         body = {side: self.sometimes(image, odd_images) for side, image in images.items()}
         if "mongo" in topic:
             body = {side: image and json.dumps(image) for side, image in images.items()}
-        body |= {"op": op, "ts_ms": self.sometimes(committed, odd_millis, 0.15)}
+        body |= {"op": op, "ts_ms": self.sometimes(committed, ODD_MILLIS, 0.15)}
         body |= {"source": self.sometimes(_present(source), [ABSENT, None, "x", []], 0.02)}
         wrapped = {"schema": {"payload": 1}, "payload": _present(body)}
         sent = json.dumps(
@@ -176,7 +178,7 @@ class Maker(random.Random):
             topic, arrived_at = self.choices(list(TOPICS), TOPICS.values())[0], self.moment()
             message = {
                 "topic": topic,
-                "msg_key": self.sometimes(b"k%d" % self.randrange(9), [None, b"", b"\xff\x00"], 0.2),
+                "msg_key": self.sometimes(b"k%d" % self.randrange(9), ODD_KEYS, 0.2),
                 "msg_value": self.value(topic, arrived_at),
             }
             resent = self.sometimes(message, rows or [message])
@@ -206,10 +208,10 @@ class Maker(random.Random):
             return value if name in table.key else self.sometimes(value, [None], 0.1)
 
         rows = [{name: made_up(name) for name in table.columns} for _ in range(150)]
-        logged = [m["row"] for m in judged if (m["stage"], m["target_table"]) == ("write", table.name)]
-        for row in logged[::3]:
+        logged = [m for m in judged if m["stage"] == "write" and m["target_table"] == table.name]
+        for message in logged[::3]:
             altered = self.choice(list(table.columns))
-            rows.append(row | {altered: made_up(altered)})
+            rows.append(message["row"] | {altered: made_up(altered)})
         return last_of_each(rows if table.is_fact else rows[-25:], *table.key)
 
     def source_rows(self):
@@ -234,7 +236,8 @@ class Maker(random.Random):
 
     def source_contracts(self):
         topics = [topic for topic in TOPICS if topic.startswith("cdc.prod")]
-        for number, topic in enumerate([*topics, topics[6], "cdc.prod.shop.mongo.x.customer_events"]):
+        covered_twice, silent = topics[6], "cdc.prod.shop.mongo.engagement.customer_events"
+        for number, topic in enumerate([*topics, covered_twice, silent]):
             *prefix, collection = topic.split(".", 4)
             table = collection.partition(".")[2].lower()
             fields, target = DECLARED_FIELDS[table], loading.TARGETS.get(table)
@@ -270,7 +273,8 @@ class Maker(random.Random):
             "up": (['{"job":"transformer"}', '{"job":"log-exporter"}', "{}"], [0, 1]),
             **dict.fromkeys(("connect_up", "capture_metrics_up"), (["{}"], [0, 1])),
             "dashboard_api_up": (["{}"], [0, 1, 1]),
-            **dict.fromkeys(("connector_running", "connector_task_running"), (connectors, [0, 0, 1])),
+            "connector_running": (connectors, [0, 0, 1]),
+            "connector_task_running": (connectors, [0, 0, 1]),
             "source_lag_milliseconds": (connectors, [-1, 60_000, 60_001]),
             "consumergroup_lag": (
                 [f'{{"consumergroup":"transformer","topic":"{t}"}}' for t in "ab"] + ["[]"],

@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from tests.brute_force.reading import (
     CODES,
     EPOCH,
+    arrival,
     as_dict,
     blank,
     from_millis,
@@ -174,6 +176,20 @@ def change_history(folder):
         yield change | {"changed_fields": _differing(names, *images) if images[1:] else None}
 
 
+def lost_changes(folder):
+    required = {row["source_id"]: _required(row) for row in folder.rows("source_contracts")}
+    changes = sorted(change_history(folder), key=lambda each: (each["event_ts"], arrival(each)))
+    for chain in grouped(changes, "source_id", "row_key"):
+        for previous, change in pairwise(chain):
+            images = previous["images"].get("after"), change["images"].get("before")
+            if None not in images and _differing(required[change["source_id"]], *images):
+                yield change | {
+                    "previous_event_ts": previous["event_ts"],
+                    "previous_position": previous["source_position"],
+                    "differing_fields": _differing(required[change["source_id"]], *images),
+                }
+
+
 def _newest(events):
     return sorted(events, key=lambda event: event["event_ts"])[-1]
 

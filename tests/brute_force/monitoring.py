@@ -132,6 +132,14 @@ def counter_growth_alerts(folder):
         yield from _alerts(name, growing, 0)
 
 
+def mean_write_latency(folder):
+    writes = _increases(folder, "write_latency_seconds_count")
+    for cell, seconds in _increases(folder, "write_latency_seconds_sum").items():
+        place = dict(zip(("deployment", "label_json", "tick_at"), cell))
+        if place["tick_at"].second == 0 and writes.get(cell, 0) > 0:
+            yield place | {"writes": writes[cell], "mean_seconds": seconds / writes[cell]}
+
+
 def write_latency_alerts(folder):
     writes = _increases(folder, "write_latency_seconds_count")
     slow = {

@@ -73,7 +73,8 @@ def log_rows(*changes, gap=timedelta(minutes=2)):
             source = each["source"] | {"lsn": each["source"]["lsn"] or number}
             value = json.dumps({"payload": each["body"] | {"source": source}}).encode()
         place = {"msg_partition": 0, "msg_offset": number, "arrived_at": START + number * gap}
-        rows.append({"topic": each["topic"], "msg_key": b"k%d" % number, "msg_value": value} | place)
+        message = {"topic": each["topic"], "msg_key": b"k%d" % number, "msg_value": value}
+        rows.append(message | place)
     return rows
 
 

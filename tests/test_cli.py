@@ -44,6 +44,16 @@ def test_an_incident_from_detection_to_recovery(run, tmp_path):
     assert len(run("compact", *warehouse)["fact_payment_by_day"]["used"]) == 1
 
 
+def test_a_stream_takes_over_from_a_bounded_run(run, tmp_path):
+    (tmp_path / "log").mkdir()
+    write_table(tmp_path / "log", CHANGE_LOG, log_rows(line(), payment(cents=10_001), payment()))
+    warehouse = ("--warehouse", tmp_path / "w")
+    run("consume", "--data", tmp_path / "log", *warehouse, "--max-messages", 1)
+    totals = run("stream", "--folder", tmp_path / "log", *warehouse, "--drain")
+    assert totals["counters"]["messages_processed_total"] == {"success": 2, "dlq": 1}
+    assert run("status", *warehouse) == totals
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -21,7 +21,8 @@ def test_the_baseline_finds_planted_incidents_and_little_else(spark):
                 incidents.add((topic, day))
                 rate = usual * 1.5 + 0.03
             failed = sum(chance.random() < rate for _ in range(2000))
-            rows.append({"topic": topic, "arrival_day": day, "messages": 2000, "dead_letters": failed})
+            counts = {"messages": 2000, "dead_letters": failed}
+            rows.append({"topic": topic, "arrival_day": day, **counts})
     rows.append({"topic": "new", "arrival_day": DAY, "messages": 5, "dead_letters": 5})
     schema = "topic string, arrival_day date, messages bigint, dead_letters bigint"
 

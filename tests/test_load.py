@@ -87,9 +87,10 @@ def test_rows_are_laid_out_for_their_readers(spark, warehouse):
 
 def test_dead_letters_reveal_content_only_on_request(spark, warehouse):
     log = log_of(spark, payment("", None, -1, payment_status="private", payment_method="cash"))
-    for keep_payloads in (False, True):
-        load.load(log, warehouse, LoadSettings(mappings=BILLING, keep_payloads=keep_payloads))
-    redacted, revealed = warehouse.read(DEAD_LETTERS).sort("key").collect()
+    load.load(log, warehouse, LoadSettings(mappings=BILLING))
+    (redacted,) = warehouse.read(DEAD_LETTERS).collect()
+    load.load(log, warehouse, LoadSettings(mappings=BILLING, keep_payloads=True))
+    (revealed,) = warehouse.read(DEAD_LETTERS).collect()
 
     record = json.loads(redacted.value)
     assert redacted.key is None and "private" not in redacted.value
@@ -117,10 +118,10 @@ def test_a_batch_that_fails_halfway_is_finished_once(spark, warehouse, monkeypat
     rows = log_rows(payment("early", cents=500), line(cents=100), raw(b"?"), payment("late"))
     settings, upsert = LoadSettings(mappings=BILLING), Table.upsert
 
-    def unreliable(table, rows):
+    def unreliable(table, *arguments):
         if table.spec is PAYMENTS:
             raise OSError("storage is down")
-        return upsert(table, rows)
+        return upsert(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "upsert", unreliable)

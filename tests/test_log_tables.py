@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from starstream.plans import history, log_audit
 from starstream.sources.archive import LogArchive
 from starstream.sources.inputs import CHANGE_LOG, SOURCE_CONTRACTS, read_table
@@ -12,7 +14,8 @@ from tests.messages import as_log, line, log_rows, raw
 
 
 def test_pieces_of_the_log_can_be_merged_in_any_order(spark, warehouse, sample_dir):
-    log, contracts = (read_table(spark, sample_dir, each) for each in (CHANGE_LOG, SOURCE_CONTRACTS))
+    log = read_table(spark, sample_dir, CHANGE_LOG)
+    contracts = read_table(spark, sample_dir, SOURCE_CONTRACTS)
     for piece in (log.where("msg_offset % 2 = 1"), log.where("msg_offset % 2 = 0"), log):
         changes = history.record_history(piece, contracts, warehouse)
         state = history.merge_current_state(piece, contracts, warehouse)
@@ -34,7 +37,8 @@ def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
     # The invalid bytes are made up for this test.
     rows = log_rows(raw(None), raw(b""), raw(b"\xff\x00"), line(), gap=timedelta(hours=7))
     archive = LogArchive(spark, str(tmp_path))
-    assert archive.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        archive.read()
     archive.write(as_log(spark, rows + rows))
     assert_same_rows(archive.read().drop("arrival_day"), rows)
     assert len(list(tmp_path.glob("data/run=*/topic=*/arrival_day=2026-03-0[12]"))) == 3

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from starstream.model import REFUNDS, SERVING_TABLES, SUPPORT_CASES
-from starstream.plans import checks, dashboard, saved_snapshots
+from starstream.model import ORDER_LINES, SERVING_TABLES, SUPPORT_CASES
+from starstream.plans import checks, dashboard, quality, saved_snapshots
 from starstream.plans.checks import Figures, QualitySettings, Telemetry
 from starstream.queries import STORED_AS_OF
 from starstream.session import small_frame
@@ -77,15 +77,22 @@ def test_a_failing_report_leaves_the_others_standing(warehouse, sample_dir, tmp_
 
 def test_an_oversized_report_is_linked_whole(spark, warehouse, sample_dir, monkeypatch):
     monkeypatch.setattr(dashboard, "MAX_INLINE_ROWS", 1)
-    snapshot = dashboard.write_snapshot(warehouse.adopt(sample_dir, [REFUNDS]), QualitySettings())
-    listed = spark.read.parquet(snapshot["paymentHealth"][0]["listing"]).collect()
-    assert sum(row.payment_count for row in listed) == warehouse.read(REFUNDS).count()
+    warehouse.adopt(sample_dir, [ORDER_LINES])
+    snapshot = dashboard.write_snapshot(warehouse, QualitySettings())
+    listed = spark.read.parquet(snapshot["revenueByDay"][0]["listing"]).collect()
+    assert sum(row.order_lines for row in listed) == warehouse.read(ORDER_LINES).count()
+
+
+def test_a_warehouse_without_tables_fails(warehouse):
+    report = quality.write_quality_report(warehouse, QualitySettings())
+    assert (report["overallStatus"], report["checks"][0]["observed"]) == ("fail", 5)
 
 
 def test_the_gate_takes_an_age_limit_and_can_allow_warnings(spark):
-    quality = {"overallStatus": "warn", "checks": [{"name": "queue", "status": "warn"}]}
-    body = json.dumps({"generatedAt": 1_772_366_400 - 120, "dataQuality": quality})
-    saved = small_frame(spark, [{"fetched_at": START, "body_json": body}], DASHBOARD_SNAPSHOTS.schema)
+    report = {"overallStatus": "warn", "checks": [{"name": "queue", "status": "warn"}]}
+    body = json.dumps({"generatedAt": 1_772_366_400 - 120, "dataQuality": report})
+    snapshot = {"fetched_at": START, "body_json": body}
+    saved = small_frame(spark, [snapshot], DASHBOARD_SNAPSHOTS.schema)
 
     def failures(**settings):
         return saved_snapshots.gate(saved, **settings).first().failures

@@ -44,7 +44,7 @@ def test_an_empty_or_broad_purge_is_refused(scope):
 
 def test_purging_needs_confirmation_and_can_be_undone(spark, warehouse):
     ids = ["TEST_%1", "TESTx%1", "test_%1"]
-    load(log_of(spark, *(payment(each, cents=1) for each in ids), line(cents=2)), warehouse, BILLING)
+    load(log_of(spark, *(payment(each, cents=1) for each in ids), line(cents=2)), warehouse)
     now = QualitySettings(as_of=START)
     with pytest.raises(ValueError, match="confirmed"):
         purge.purge(warehouse, TEST_PAYMENTS)
@@ -90,7 +90,7 @@ def test_a_snapshot_adds_one_version_and_dedupe_takes_it_back(spark, warehouse):
     for _ in range(2):
         replay.resnapshot(rows, warehouse, ["public.order_items"])
     assert column(warehouse.read(ORDER_LINES), "source_position") == ["lsn:0", "lsn:99"]
-    assert not warehouse.read(DEAD_LETTERS).isEmpty()
+    assert warehouse.read(DEAD_LETTERS).count() == 1
 
     for versions in (2, 1):
         kept = purge.keep_current_facts(warehouse, FACT_TABLES[:1])

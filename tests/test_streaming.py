@@ -95,8 +95,8 @@ def test_a_pending_alert_survives_restarts_and_fires_before_it_ends(warehouse, d
 def test_kafka_records_take_the_columns_of_the_log(spark):
     records = spark.sql(
         """SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset,
-        timestamp_millis(1500) AS timestamp"""
+        timestamp_millis(7000) AS timestamp"""
     )
     log = streams.from_kafka(records)
     assert dict(log.dtypes) == CHANGE_LOG.columns
-    assert tuple(log.first()) == ("t", 3, 4, b"\x01", b"\x02", datetime(1970, 1, 1, 0, 0, 1, 500000))
+    assert tuple(log.first()) == ("t", 3, 4, b"\x01", b"\x02", datetime(1970, 1, 1, 0, 0, 7))

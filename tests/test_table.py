@@ -45,7 +45,7 @@ def test_precedence_beats_the_order_of_writing(spark, warehouse):
 def test_a_failed_write_changes_nothing(spark, warehouse):
     table = warehouse.table(KEYED)
     table.upsert(rows(spark, a=1))
-    failing = spark.range(9).selectExpr("CAST(id AS STRING) AS id", "CAST(8 / (8 - id) AS INT) value")
+    failing = spark.range(9).selectExpr("string(id) AS id", "int(8 / (8 - id)) AS value")
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert contents(table) == [("a", 1)]
@@ -65,13 +65,6 @@ def test_an_adopted_folder_is_left_as_it_is(spark, warehouse, tmp_path):
         table.adopt(str(original))
 
 
-def test_a_batch_is_appended_once(spark, warehouse):
-    table = warehouse.table(replace(KEYED, key=()))
-    for writer, number in [("live", 1), ("live", 1), ("other", 1), ("live", 2), ("live", 1)]:
-        table.append(rows(spark, **{writer: number}), (writer, number))
-    assert contents(table) == [("live", 1), ("live", 2), ("other", 1)]
-
-
 @pytest.mark.parametrize(("share", "folders"), [(0, 1), (1000, 2)])
 def test_many_small_writes_are_folded(spark, warehouse, monkeypatch, share, folders):
     monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
@@ -85,6 +78,20 @@ def test_many_small_writes_are_folded(spark, warehouse, monkeypatch, share, fold
     assert contents(table) == [("b", 2), ("c", 4)]
 
 
+def test_a_rewrite_keeps_what_is_upserted_meanwhile(spark, warehouse):
+    table = warehouse.table(KEYED)
+    table.upsert(rows(spark, a=1, b=2))
+
+    def without_a(stored):
+        warehouse.table(KEYED).upsert(rows(spark, c=3))
+        return stored.where("id != 'a'")
+
+    table.transform(without_a)
+    assert contents(table) == [("b", 2), ("c", 3)]
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        table.transform(lambda stored: warehouse.table(KEYED).rewrite(stored))
+
+
 def test_a_compacted_table_is_plain_parquet(spark, warehouse):
     table = warehouse.table(KEYED)
     table.upsert(rows(spark, a=1))
