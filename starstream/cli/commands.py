@@ -29,7 +29,7 @@ from starstream.sources.archive import LogArchive
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import aggregates, lag_notices, legacy, runner, star
 
-ROWS_SHOWN = 20
+REFUSALS_SHOWN = 20
 
 Report = dict[str, Any]
 Command = Callable[[Call], Report | None]
@@ -49,15 +49,18 @@ def command(name: str, *accepted: Option) -> Callable[[Command], Command]:
     "query",
     options.option("name", "a name that `queries` lists", choices=all_queries(), metavar="NAME"),
     DATA,
-    options.option("--output", "new folder for the whole result as Parquet"),
+    options.OUTPUT,
 )
 def run_query(call: Call) -> None:
     """Run a named query and show its first rows, or write them all."""
-    result = all_queries()[call.args.name](call.spark, call.args.data)
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        result.show(ROWS_SHOWN)
+    call.present(all_queries()[call.args.name](call.spark, call.args.data))
+
+
+@command("sql", options.option("statement", "a Spark SQL query"), WAREHOUSE, options.OUTPUT)
+def run_sql(call: Call) -> None:
+    """Query the serving tables by their names."""
+    call.warehouse.create_views()
+    call.present(call.spark.sql(call.args.statement))
 
 
 @command("adopt", DATA, WAREHOUSE)
@@ -72,7 +75,7 @@ def run_load(call: Call) -> Report:
     return load.load(call.log(), call.warehouse, call.load_settings(), call.args.bulk).counters
 
 
-@command("consume", LOG, *LOADING, options.number("--max-messages", "when to stop; 0 for never", 0))
+@command("consume", LOG, *LOADING, options.MAX_MESSAGES)
 def run_consume(call: Call) -> Report:
     """Load the messages that earlier runs have not, and remember how far this one got."""
     transformer = Transformer(call.warehouse, call.load_settings())
@@ -129,10 +132,14 @@ def run_stream_notices(call: Call) -> None:
     options.moment("--since", "first arrival time"),
     options.moment("--until", "arrival time to stop before"),
     options.option("--key", "only messages with this key", type=str.encode),
+    options.MAX_MESSAGES,
 )
 def run_replay(call: Call) -> Report:
     """Load some topics, a time range or one key again, and compare the tables before and after."""
-    scope = replay.ReplayScope(since=call.args.since, until=call.args.until, msg_key=call.args.key)
+    args = call.args
+    scope = replay.ReplayScope(
+        since=args.since, until=args.until, msg_key=args.key, max_messages=args.max_messages
+    )
     comparison = replay.replay_and_compare(call.log(), call.warehouse, scope, call.load_settings())
     return {"tables": [row.asDict() for row in comparison.collect()]}
 
@@ -242,7 +249,7 @@ def run_gate(call: Call) -> Report:
         "status": "passed" if total and not refused else "failed",
         "snapshots": total,
         "refused": refused,
-        "examples": [row.asDict() for row in judged.where("NOT passed").take(ROWS_SHOWN)],
+        "examples": [row.asDict() for row in judged.where("NOT passed").take(REFUSALS_SHOWN)],
     }
 
 

@@ -67,6 +67,8 @@ DATA = option("--data", _DATA_HELP, required=True)
 LOG = either(option("--data", _DATA_HELP), option("--archive", "log archive to read instead"))
 WAREHOUSE = option("--warehouse", "folder of the tables, reports and job state", required=True)
 METRICS = option("--metrics", "folder with metric_samples.parquet; else the live job's totals")
+OUTPUT = option("--output", "new folder for the whole result as Parquet")
+MAX_MESSAGES = number("--max-messages", "stop after this many messages; 0 for no limit", 0)
 DRAIN = switch("--drain", "stop when caught up instead of running for ever")
 LIVE_LOG = (
     either(
@@ -128,6 +130,12 @@ class Call:
         connector_options = dict(self.args.kafka_option)
         return streams.read_kafka_stream(self.spark, self.args.kafka, topics, connector_options)
 
+    def present(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show()
+
     def load_settings(self, topics: tuple[str, ...] = SUBSCRIBED_TOPICS) -> LoadSettings:
         return LoadSettings(
             topics=tuple(self.args.topic) or topics,

@@ -1,7 +1,7 @@
 """Judging payments against the orders and customers that were known when they arrived.
 
 All functions take checked messages without repeats and read them more than once, so these should
-be stored. ``knowledge`` is what earlier batches left behind, in the shape of ``KNOWLEDGE``.
+be stored. ``recalled`` is what :func:`recall` found for them in earlier batches.
 """
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ GUARDED_COLUMNS = {
     "gross_amount_cents": "bigint",
     "amount_cents": "bigint",
 }
-# One row per item (with its order and amount), per order (amount 0) and per customer seen so far.
+# One row per item, order and customer seen so far. Only items have an amount other than 0.
 KNOWLEDGE = TableSpec(
     name="knowledge",
     columns={**strings("kind", "id", "order_id"), "cents": "bigint"},
@@ -46,6 +46,9 @@ KNOWLEDGE = TableSpec(
 _OF_OTHER_TABLES = sorted(
     {name for table in SERVING_TABLES for name in table.source_columns} - set(PAYMENTS.columns)
 )
+_ITEM = "struct('item' AS kind, order_item_id AS id)"
+_ORDER = "struct('order' AS kind, order_id AS id)"
+_CUSTOMER = "struct('customer' AS kind, customer_id AS id)"
 _NAMES_CUSTOMER = f"{is_accepted(ORDER_LINES)} OR ({is_accepted(CUSTOMERS)} AND op != 'd')"
 
 
@@ -60,15 +63,16 @@ def _lines(checked: DataFrame) -> DataFrame:
     return project(lines, *ARRIVAL_ORDER, "order_item_id", "order_id", cents="gross_amount_cents")
 
 
-def order_changes(checked: DataFrame, knowledge: DataFrame | None = None) -> DataFrame:
+def order_changes(checked: DataFrame, recalled: DataFrame | None = None) -> DataFrame:
     """``delta_cents`` per accepted order line and order that it affects.
 
     A line replaces what its item had before; if the item moved, the order it left gets a row too.
     """
     lines = _lines(checked)
-    if knowledge is not None:
-        items = project(knowledge.where("kind = 'item'"), "order_id", "cents", order_item_id="id")
-        lines = union_all([lines, items.join(lines, "order_item_id", "left_semi")])
+    if recalled is not None:
+        items = recalled.where("kind = 'item'")
+        opening = project(items, "order_id", order_item_id="id", cents=money.as_cents("cents"))
+        lines = union_all([lines, opening])
     version = f"struct({', '.join(ARRIVAL_ORDER)}, order_id, cents)"
     return with_preceding(lines, "old", F.max, version, ["order_item_id"]).selectExpr(
         *ARRIVAL_ORDER,
@@ -91,26 +95,24 @@ def running_order_totals(checked: DataFrame) -> DataFrame:
     return totals.drop("order_total_cents")
 
 
-def payments_with_order_totals(checked: DataFrame, knowledge: DataFrame | None = None) -> DataFrame:
+def payments_with_order_totals(checked: DataFrame, recalled: DataFrame | None = None) -> DataFrame:
     """The valid payments with ``order_total_cents`` at their arrival; null for unknown orders."""
     payments = checked.where(is_accepted(PAYMENTS)).drop(*_OF_OTHER_TABLES)
-    timeline = [payments, order_changes(checked, knowledge)]
-    if knowledge is not None:
-        held = knowledge.join(payments.select("order_id").distinct(), "order_id", "left_semi")
-        timeline.append(summarize(held, "order_id", delta_cents=money.total("cents")))
+    timeline = [payments, order_changes(checked, recalled)]
+    if recalled is not None:
+        timeline.append(project(recalled.where("kind = 'order'"), "order_id", delta_cents="cents"))
     judged = _with_total_so_far(union_all(timeline)).where("delta_cents IS NULL")
     return judged.selectExpr(*payments.columns, "order_total_cents")
 
 
 def with_known_customers(
-    payments: DataFrame, checked: DataFrame, knowledge: DataFrame | None = None
+    payments: DataFrame, checked: DataFrame, recalled: DataFrame | None = None
 ) -> DataFrame:
     """Add ``customer_known``: whether an order line or a live customer row named it earlier."""
     sightings = project(checked.where(_NAMES_CUSTOMER), "customer_id", *ARRIVAL_ORDER)
-    if knowledge is not None:
-        payers = checked.where(is_accepted(PAYMENTS)).select("customer_id").distinct()
-        known = project(knowledge.where("kind = 'customer'"), customer_id="id")
-        sightings = union_all([sightings, known.join(payers, "customer_id", "left_semi")])
+    if recalled is not None:
+        known = project(recalled.where("kind = 'customer'"), customer_id="id")
+        sightings = union_all([sightings, known])
     arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
     first_seen = summarize(sightings, "customer_id", first_seen=f"min({arrival})")
     return extend(
@@ -120,16 +122,16 @@ def with_known_customers(
 
 
 def judge_payments(
-    checked: DataFrame, settings: LoadSettings, knowledge: DataFrame | None = None
+    checked: DataFrame, settings: LoadSettings, recalled: DataFrame | None = None
 ) -> DataFrame:
     """The valid payments, with ``issues`` and ``stage`` (guardrail or write) as judged.
 
     Payments change nothing that is known, so each is judged on its own and no verdict depends on
     another.
     """
-    payments, rules = payments_with_order_totals(checked, knowledge), []
+    payments, rules = payments_with_order_totals(checked, recalled), []
     if settings.is_strict:
-        payments = with_known_customers(payments, checked, knowledge)
+        payments = with_known_customers(payments, checked, recalled)
         rules.append(("order_total_cents IS NULL", issue("unknown_order_reference", "order_id")))
         rules.append(("NOT customer_known", issue("unknown_customer_reference", "customer_id")))
     overpaid = issue("payment_amount_exceeds_order_total", "amount_cents")
@@ -146,16 +148,34 @@ def with_verdicts(checked: DataFrame, judged_payments: DataFrame) -> DataFrame:
 
 def learn(checked: DataFrame) -> DataFrame:
     """What the messages make known, as rows to upsert into the knowledge table."""
-    lines = _lines(checked)
-    items = latest_per_key(lines, ["order_item_id"])
-    orders = lines.select("order_id").distinct()
-    customers = checked.where(_NAMES_CUSTOMER).select("customer_id").distinct()
-    return union_all(
-        [
-            project(items, "order_id", "cents", kind="'item'", id="order_item_id"),
-            project(orders, "order_id", cents="0L", kind="'order'", id="order_id"),
-            project(customers, kind="'customer'", id="customer_id"),
-        ]
+    is_line = is_accepted(ORDER_LINES)
+    subjects = all_matches([(is_line, _ITEM), (is_line, _ORDER), (_NAMES_CUSTOMER, _CUSTOMER)])
+    statements = project(
+        checked.selectExpr("*", f"inline({subjects})"),
+        *KNOWLEDGE.key,
+        *ARRIVAL_ORDER,
+        order_id="IF(kind = 'customer', NULL, order_id)",
+        cents="IF(kind = 'item', gross_amount_cents, 0)",
+    )
+    return latest_per_key(statements, KNOWLEDGE.key).drop(*ARRIVAL_ORDER)
+
+
+def recall(knowledge: DataFrame, checked: DataFrame) -> DataFrame:
+    """From one scan of ``knowledge``, the little that the messages depend on.
+
+    That is the items that their lines replace, and the customers and order totals of their
+    payments. An order's total is not stored: it is added up from the items that it has now.
+    """
+    is_line, is_payment = is_accepted(ORDER_LINES), is_accepted(PAYMENTS)
+    subjects = all_matches([(is_line, _ITEM), (is_payment, _ORDER), (is_payment, _CUSTOMER)])
+    wanted = checked.selectExpr(f"inline({subjects})").distinct()
+    bears_on = all_matches([("true", "struct(kind, id)"), ("kind = 'item'", _ORDER)])
+    entries = knowledge.selectExpr(f"inline({bears_on})", "order_id", "cents")
+    return summarize(
+        look_up(entries, wanted, *KNOWLEDGE.key, how="left_semi"),
+        *KNOWLEDGE.key,
+        order_id="max(order_id)",
+        cents=money.total("cents"),
     )
 
 

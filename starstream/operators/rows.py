@@ -112,13 +112,13 @@ def with_preceding(
     )
 
 
-def look_up(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows``, which may be skewed, to an aggregate with one row per ``key``.
+def look_up(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, which may be skewed, to an aggregate with one row per ``keys``.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
     and an aggregate on the join key does not. Rebalancing it restores that.
     """
-    return rows.join(totals.hint("rebalance"), key, "left")
+    return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
 def count_messages(

@@ -9,9 +9,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starstream.functions import times
-from starstream.functions.text import quote
-from starstream.model import ARRIVAL_ORDER
 from starstream.operators import guardrails
 from starstream.operators.rows import extend, summarize, union_all
 from starstream.plans import load
@@ -45,17 +42,6 @@ class Progress:
         return {name: vars(self)[name] for name in ("batch", "counters", "write_latency_seconds")}
 
 
-def first_messages(log: DataFrame, count: int) -> DataFrame:
-    """The rows of the first ``count`` messages in arrival order."""
-    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-    firsts = log.select(*ARRIVAL_ORDER).distinct().orderBy(*ARRIVAL_ORDER).limit(count)
-    last = firsts.selectExpr(f"max({arrival})").first()[0]
-    if last is None:
-        return log
-    place = f"{quote(last.topic)}, {last.msg_partition}, {last.msg_offset}L"
-    return log.where(f"{arrival} <= struct({times.literal(last.arrived_at)}, {place})")
-
-
 class Consumer:
     """Judges each message of the log once, however often it is stopped or a batch is repeated.
 
@@ -90,14 +76,17 @@ class Consumer:
             progress = self._finish(progress, *self._read_journal(progress))
         fresh = self._unconsumed(load.subscribed(log, self.settings), progress)
         if max_messages:
-            fresh = first_messages(fresh, max_messages)
+            fresh = load.first_messages(fresh, max_messages)
 
         number = progress.batch + 1
         journal = f"journal/{number:010d}-{uuid.uuid4().hex}"
         checked = load.without_repeats(load.check_messages(fresh, self.settings))
         checked = self._store(checked, f"{journal}/messages")
-        knowledge = self._knowledge.read() if progress.batch else None
-        verdicts = guardrails.judge_payments(checked, self.settings, knowledge)
+        recalled = None
+        if progress.batch:
+            recalled = guardrails.recall(self._knowledge.read(), checked)
+            recalled = self._store(recalled, f"{journal}/recalled")
+        verdicts = guardrails.judge_payments(checked, self.settings, recalled)
         verdicts = self._store(verdicts, f"{journal}/verdicts")
         begun = self._save(replace(progress, batch=number, journal=journal, pending=True))
         return self._finish(begun, checked, verdicts)

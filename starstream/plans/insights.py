@@ -19,7 +19,7 @@ from starstream.model import (
     ServingTable,
     TableSpec,
 )
-from starstream.operators.rows import extend, look_up, project, summarize, top_ranked, union_all
+from starstream.operators.rows import extend, look_up, project, summarize, union_all, with_preceding
 from starstream.operators.versions import current_facts
 from starstream.plans.reports import NET_UNITS
 from starstream.sources.inputs import TableReader
@@ -246,12 +246,23 @@ def _customer_cases(read: TableReader, as_of: datetime) -> DataFrame:
     return summarize(activity, "customer_id", **totals)
 
 
+def _ranked_by_risk(customers: DataFrame) -> DataFrame:
+    """Number all rows, counting within slices of similar value rather than in a single task."""
+    counted = with_preceding(
+        extend(customers, safety="-value_at_risk"),
+        "riskier",
+        F.sum,
+        "1",
+        keys=[],
+        order=["safety", "customer_id"],
+        slice_by="-floor(100 * log1p(value_at_risk))",
+    )
+    ranked = counted.selectExpr("coalesce(riskier, 0) + 1 AS risk_rank", *customers.columns)
+    return ranked.orderBy("risk_rank")
+
+
 def unhealthy_key_customers(
-    read: TableReader,
-    as_of: datetime,
-    key_share: float = 0.2,
-    tolerance: float = 1.25,
-    limit: int = 100,
+    read: TableReader, as_of: datetime, key_share: float = 0.2, tolerance: float = 1.25
 ) -> DataFrame:
     """Rank the most valuable customers whose operations go clearly worse than everyone's.
 
@@ -294,4 +305,4 @@ def unhealthy_key_customers(
         "trouble_index",
         value_at_risk="round(order_value * (1 - 1 / trouble_index), 2)",
     )
-    return top_ranked(listed, limit, [F.desc("value_at_risk"), F.asc("customer_id")], "risk_rank")
+    return _ranked_by_risk(listed)

@@ -13,8 +13,8 @@ from starstream.operators.mapping import Mapping, serving_rows
 from starstream.operators.rows import extend, project, summarize, union_all
 from starstream.operators.snapshots import snapshot_messages
 from starstream.operators.versions import side_by_side
-from starstream.plans.load import Loaded, judge_messages, load
-from starstream.settings import LoadSettings
+from starstream.plans.load import Loaded, first_messages, judge_messages, load, subscribed
+from starstream.settings import LoadSettings, require_whole_number
 from starstream.sources.inputs import TableReader
 from starstream.sources.warehouse import Warehouse
 
@@ -27,8 +27,10 @@ class ReplayScope:
     since: datetime | None = None
     until: datetime | None = None
     msg_key: bytes | None = None
+    max_messages: int = 0
 
     def __post_init__(self) -> None:
+        require_whole_number("max_messages", self.max_messages)
         if self.since and self.until and times.as_utc(self.since) >= times.as_utc(self.until):
             raise ValueError("the time range of a replay must end after it starts")
 
@@ -41,7 +43,7 @@ class ReplayScope:
             log = log.where(f"arrived_at < {times.literal(self.until)}")
         if self.msg_key is not None:
             log = log.where(f"msg_key = X'{self.msg_key.hex()}'")
-        return log
+        return first_messages(log, self.max_messages) if self.max_messages else log
 
 
 def replay(
@@ -55,8 +57,8 @@ def replay(
     Fact ids are stable, so rows that were right stay as they are. The guardrails know only the
     order lines inside the scope, and no job's progress is touched.
     """
-    topics = scope.topics or settings.topics
-    return load(scope.select(log), warehouse, replace(settings, topics=topics))
+    settings = replace(settings, topics=scope.topics or settings.topics)
+    return load(scope.select(subscribed(log, settings)), warehouse, settings)
 
 
 def _measures(warehouse: Warehouse, tables: Iterable[ServingTable], when: str) -> DataFrame:

@@ -68,7 +68,7 @@ DASHBOARD_SNAPSHOTS = TableSpec(
     },
     key=("snapshot_id",),
 )
-REGIONS = TableSpec(name="region", columns={"r_regionkey": "bigint", "r_name": "string"})
+REGIONS = TableSpec(name="region", columns={"r_regionkey": "int", "r_name": "string"})
 
 _ROW_GROUP_BYTES = 128 * 2**20
 

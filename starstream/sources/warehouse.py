@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starstream.functions import times
-from starstream.model import TableSpec
+from starstream.model import SERVING_TABLES, TableSpec
 from starstream.sources import files, inputs, scratch
 from starstream.sources.table import Table
 
@@ -43,6 +43,11 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} has no table {spec.name}")
         return table.read()
 
+    def create_views(self, specs: Iterable[TableSpec] = SERVING_TABLES) -> None:
+        """Let ``spark.sql`` see the tables, as they are now, under their names."""
+        for spec in specs:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     def job_folder(self, job: str) -> str:
         """Where a resumable job keeps its checkpoint and state."""
         return f"{self.root}/jobs/{job}"

@@ -52,6 +52,7 @@ def test_a_stream_takes_over_from_a_bounded_run(run, tmp_path):
     totals = run("stream", "--folder", tmp_path / "log", *warehouse, "--drain")
     assert totals["counters"]["messages_processed_total"] == {"success": 2, "dlq": 1}
     assert run("status", *warehouse) == totals
+    assert "10000" in run("sql", "SELECT sum(amount_cents) FROM fact_payment_by_day", *warehouse)
 
 
 @pytest.mark.parametrize(

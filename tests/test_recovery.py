@@ -67,6 +67,7 @@ def test_a_replay_scope_selects_by_time_topic_and_key(spark):
         (replay.ReplayScope(since=START + two_minutes, until=START + 3 * two_minutes), [1, 2]),
         (replay.ReplayScope(topics=(line()["topic"],)), [0, 2]),
         (replay.ReplayScope(msg_key=b"k3"), [3]),
+        (replay.ReplayScope(since=START + two_minutes, max_messages=2), [1, 2]),
     ]
     for scope, offsets in expected:
         assert column(scope.select(log), "msg_offset") == offsets
