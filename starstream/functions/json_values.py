@@ -40,12 +40,14 @@ def parse(text: str, shape: str) -> str:
     """JSON text as a struct or map of type ``shape``; null unless it is one well-formed object.
 
     On its own, ``from_json`` ignores whatever follows the first value and hands back the readable
-    part of a broken document. The frame around the text makes it read to the end and own up.
+    part of a broken document. So the text is framed as the only entry of a list, and counts only
+    if the parser reaches the end of the frame without a flaw.
     """
-    framed = f"""concat('{{"root":[', {text}, ']}}')"""
-    parsed = f"from_json({framed}, 'root ARRAY<{shape}>, flaw STRING', {_STRICT})"
-    whole = "IF(frame.flaw IS NULL AND size(frame.root) = 1, get(frame.root, 0), NULL)"
-    return bind("frame", parsed, whole)
+    framed = f"""concat('{{"root":[', {text}, '],"end_of_frame":true}}')"""
+    frame = f"root ARRAY<{shape}>, end_of_frame BOOLEAN, flaw STRING"
+    is_whole = "frame.end_of_frame AND frame.flaw IS NULL AND size(frame.root) = 1"
+    parsed = f"from_json({framed}, '{frame}', {_STRICT})"
+    return bind("frame", parsed, f"IF({is_whole}, get(frame.root, 0), NULL)")
 
 
 def is_object(text: str) -> str:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from starstream.functions import json_values as js
 from starstream.functions.text import all_matches, first_match, lossy_utf8
-from starstream.model import ARRIVAL_COLUMNS, MESSAGE_ID, TableSpec
+from starstream.model import ARRIVAL_COLUMNS, MESSAGE_ID, TableSpec, strings
 from starstream.operators.rows import extend, project, summarize
 from starstream.operators.validation import IS_DEAD_LETTER
 
@@ -22,19 +23,12 @@ DEAD_LETTERS = TableSpec(
     key=MESSAGE_ID,
 )
 
-_RECORD = {
-    "error_code": "string",
+# What a record holds beside the message's identity.
+_DETAILS = {
+    **strings("msg_key", "msg_value", "stage", "error_code", "target_table", "field_name"),
+    "issues": "array<string>",
     "error_text": "string",
     "failed_at": "timestamp",
-    "field_name": "string",
-    "issues": "array<string>",
-    "msg_key": "string",
-    "msg_offset": "bigint",
-    "msg_partition": "int",
-    "msg_value": "string",
-    "stage": "string",
-    "target_table": "string",
-    "topic": "string",
 }
 
 
@@ -76,7 +70,8 @@ def dead_letter_records(messages: DataFrame, keep_payloads: bool = False) -> Dat
     }
     for name in ("msg_key", "msg_value"):
         members[name] = lossy_utf8(name if keep_payloads else redacted(f"{name} IS NULL"))
-    record = ", ".join(f"{members.get(name, name)} AS {name}" for name in sorted(_RECORD))
+    names = sorted([*MESSAGE_ID, *_DETAILS])
+    record = ", ".join(f"{members.get(name, name)} AS {name}" for name in names)
     return project(
         failed,
         *MESSAGE_ID,
@@ -87,10 +82,8 @@ def dead_letter_records(messages: DataFrame, keep_payloads: bool = False) -> Dat
 
 def open_records(records: DataFrame) -> DataFrame:
     """Stored dead letters with the members of their JSON as columns."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _RECORD.items())
-    others = [name for name in _RECORD if name not in MESSAGE_ID]
-    opened = records.selectExpr(f"inline(array(from_json(value, '{schema}')))")
-    return opened.select(*MESSAGE_ID, *others)
+    members = f"from_json(value, '{js.struct_of(_DETAILS)}')"
+    return records.selectExpr(*MESSAGE_ID, f"inline(array({members}))")
 
 
 def _counter(metric_name: str, label: str) -> str:

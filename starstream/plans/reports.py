@@ -25,6 +25,7 @@ READING_ORDERS = {
     "revenueByDay": (("order_day",), ()),
     "paymentHealth": (("payment_day",), ("payment_status",)),
     "supportRisk": (("opened_day", "ticket_count"), ("priority", "status")),
+    "supportByCustomer": (("opened_day", "ticket_count"), ("customer_id", "priority", "status")),
     "inventory": ((), ("net_units", "product_id")),
     "orderToCash": (
         ("open_amount", "first_order_day"),

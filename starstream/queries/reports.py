@@ -28,7 +28,7 @@ def payment_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def support_risk_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support cases per customer, day, priority and status, newest and largest first."""
     cases = read_table(spark, data_dir, SUPPORT_CASES)
-    return _shown(reports.support_risk_by_customer(cases), "supportRisk")
+    return _shown(reports.support_risk_by_customer(cases), "supportByCustomer")
 
 
 def support_risk_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,17 +167,7 @@ def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letters_redacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters as written by default: what was wrong, but nothing of the content."""
-    return _written_dead_letters(spark, data_dir, keep_payloads=False).select(
-        *MESSAGE_ID,
-        "msg_key",
-        "msg_value",
-        "stage",
-        "error_code",
-        "target_table",
-        "field_name",
-        "issues",
-        "error_text",
-    )
+    return _written_dead_letters(spark, data_dir, keep_payloads=False).drop("failed_at")
 
 
 def dead_letters_with_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

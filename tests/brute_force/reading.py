@@ -105,7 +105,7 @@ def decoded(message):
     body = as_dict(root.get("payload", root)) or {}
     source = as_dict(body.get("source")) or {}
     sent = {side: body[side] for side in ("before", "after") if body.get(side) is not None}
-    images = {side: json_object(text(value)) for side, value in sent.items()}
+    images = {side: row if type(row) is dict else json_object(row) for side, row in sent.items()}
     names = [name for name in map(text, map(source.get, ("table", "collection"))) if name]
     if not names or None in images.values():
         return message | {"kind": "undecodable"}

@@ -2,6 +2,18 @@
 
 import json
 import math
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Collected:
+    """Stands in for a DataFrame whose rows have already been fetched."""
+
+    columns: list
+    rows: list
+
+    def collect(self):
+        return self.rows
 
 
 def rows_of(frame):
@@ -28,13 +40,14 @@ def _equal(one, other):
     return type(one) is type(other) and one == other
 
 
-def assert_same_rows(frame, expected):
-    """``frame`` holds just the ``expected`` dicts, in any order, judged on its own columns."""
-    actual, wanted = (_in_order(rows, frame.columns) for rows in (rows_of(frame), expected))
+def assert_same_rows(frame, expected, columns=None):
+    """``frame`` holds just the ``expected`` dicts, in any order; by default all columns count."""
+    columns = columns or frame.columns
+    actual, wanted = (_in_order(rows, columns) for rows in (rows_of(frame), expected))
     if len(actual) == len(wanted) and all(all(map(_equal, *pair)) for pair in zip(actual, wanted)):
         return
     got, want = set(map(repr, actual)), set(map(repr, wanted))
     raise AssertionError(
-        f"{len(actual)} rows, expected {len(wanted)}, of {frame.columns}"
+        f"{len(actual)} rows, expected {len(wanted)}, of {columns}"
         f"\nunexpected: {sorted(got - want)[:3]}\nmissing: {sorted(want - got)[:3]}"
     )

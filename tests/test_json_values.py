@@ -39,7 +39,7 @@ def test_reader_agrees_with_brute_force(spark, member_type, read, expected):
 
 def test_only_one_whole_object_parses(spark):
     # Deliberately corrupted JSON, made up for this test.
-    broken = ["", "null", "[{}]", '{"a":1', '{"a":1}}', "{} {}", "{},{}", "{'a':1}", '{},"b":2']
+    broken = ["", "null", "[{}]", '{"a":1', "{'a':1}", "{}}", "{}]}", "{} {}", "{},{}", '{},"b":2']
     texts = small_frame(spark, [{"doc": doc} for doc in [*broken, " {} "]], "doc string")
     assert [row.doc for row in texts.where(js.is_object("doc")).collect()] == [" {} "]
 

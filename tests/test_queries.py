@@ -1,6 +1,7 @@
 """Every query against its SQL or its brute-force version. ``--data`` chooses the input folders."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ from starstream.queries.catalog import all_queries
 from starstream.sources.inputs import table_path
 from tests.awkward_data import INPUT_TABLES
 from tests.brute_force import auditing, loading, monitoring
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import Collected, assert_same_rows, rows_of
 
 QUERIES = all_queries()
 SQL = {
@@ -54,13 +55,32 @@ def run_sql(folder, sql):
         return columns, [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+@pytest.fixture(scope="module")
+def run_query(request, spark, folder):
+    """Gives a query's result. Those of the selected tests are worked out a few at a time."""
+
+    def compute(name):
+        result = QUERIES[name](spark, folder.path)
+        return Collected(result.columns, result.collect())
+
+    selected = [
+        item.callspec.params.get("name")
+        for item in request.session.items
+        if "run_query" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=3)
+    started = {name: pool.submit(compute, name) for name in dict.fromkeys(selected) if name}
+    yield lambda name: started[name].result() if name in started else compute(name)
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_checked():
     assert set(QUERIES) == {*SQL, *BRUTE_FORCE, *NOT_EXACT}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_agrees_with_its_sql(spark, folder, name):
-    result = QUERIES[name](spark, folder.path)
+def test_query_agrees_with_its_sql(run_query, folder, name):
+    result = run_query(name)
     columns, expected = run_sql(folder, SQL[name])
     assert result.columns == columns
     assert_same_rows(result, expected)
@@ -71,14 +91,15 @@ def test_query_agrees_with_its_sql(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_agrees_with_brute_force(spark, folder, name):
-    result = QUERIES[name](spark, folder.path)
-    assert_same_rows(result.drop("error_text"), BRUTE_FORCE[name](folder))
+def test_query_agrees_with_brute_force(run_query, folder, name):
+    result = run_query(name)
+    fixed = [column for column in result.columns if column != "error_text"]
+    assert_same_rows(result, BRUTE_FORCE[name](folder), fixed)
 
 
-def test_lag_percentiles_lie_within_half_a_percent_of_their_rank(spark, folder):
+def test_lag_percentiles_lie_within_half_a_percent_of_their_rank(run_query, folder):
     exact = auditing.capture_lags(folder)
-    rows = rows_of(QUERIES["capture_lag_percentiles"](spark, folder.path))
+    rows = rows_of(run_query("capture_lag_percentiles"))
     assert len(rows) == len(exact)
     for row in rows:
         lags = exact[row["topic"], row["arrival_day"]]
@@ -89,9 +110,9 @@ def test_lag_percentiles_lie_within_half_a_percent_of_their_rank(spark, folder):
             assert row[f"p{percent}_lag_ms"] in lags[lowest - 1 : highest]
 
 
-def test_key_estimates_lie_within_five_percent(spark, folder):
+def test_key_estimates_lie_within_five_percent(run_query, folder):
     exact = auditing.key_counts(folder)
-    rows = rows_of(QUERIES["distinct_changed_keys"](spark, folder.path))
+    rows = rows_of(run_query("distinct_changed_keys"))
     assert len(rows) == len(exact)
     for row in rows:
         messages, that_day, to_date = exact[row["topic"], row["arrival_day"]]
@@ -100,16 +121,16 @@ def test_key_estimates_lie_within_five_percent(spark, folder):
         assert row["keys_to_date"] == pytest.approx(to_date, rel=0.05)
 
 
-def test_baseline_covers_the_same_days_as_the_queue(spark, folder):
-    result = QUERIES["dead_letter_rate_baseline"](spark, folder.path)
-    days = result.select("topic", "arrival_day", "messages", "dead_letters")
-    assert_same_rows(days, loading.dead_letters_by_day(folder))
+def test_baseline_covers_the_same_days_as_the_queue(run_query, folder):
+    result = run_query("dead_letter_rate_baseline")
+    counts = ["topic", "arrival_day", "messages", "dead_letters"]
+    assert_same_rows(result, loading.dead_letters_by_day(folder), counts)
     for row in rows_of(result):
         assert not row["is_alert"] or row["dead_letter_rate"] > row["baseline_rate"]
 
 
-def test_unhealthy_customers_are_ranked_by_value_at_risk(spark, folder):
-    rows = rows_of(QUERIES["unhealthy_key_customers"](spark, folder.path))
+def test_unhealthy_customers_are_ranked_by_value_at_risk(run_query):
+    rows = rows_of(run_query("unhealthy_key_customers"))
     assert [row["risk_rank"] for row in rows] == list(range(1, len(rows) + 1))
     at_risk = [row["value_at_risk"] for row in rows]
     assert at_risk == sorted(at_risk, reverse=True)
