@@ -60,15 +60,22 @@ def has_member(text: str, name: str) -> str:
     return f"array_contains(json_object_keys({text}), {quote(name)})"
 
 
-def render(entries: str) -> str:
-    """Map entries of values as a JSON object; unlike ``to_json``, it leaves ``5.0`` as it is."""
-    fraction = f"IF(schema_of_variant(member.value) RLIKE r'{_WHOLE_DECIMAL_TYPE}', '.0', '')"
-    member = (
-        "concat(to_json(CAST(member.key AS VARIANT)), ':',"
-        f" coalesce(to_json(member.value), 'null'), {fraction})"
-    )
-    members = f"transform({entries}, member -> {member})"
-    return f"concat('{{', array_join({members}, ','), '}}')"
+def take_apart(text: str) -> str:
+    """An object's members as an array of ``key`` and ``value``, the value being JSON text.
+
+    Spark would print a value with its members sorted and ``5.0`` as ``5``; both are avoided.
+    """
+    kind = "schema_of_variant(value)"
+    fraction = f"IF({kind} RLIKE r'{_WHOLE_DECIMAL_TYPE}', '.0', '')"
+    as_json = f"IF(contains({kind}, '<'), text, coalesce(to_json(value), 'null') || {fraction})"
+    both = f"{parse(text, ALL_AS_TEXT)}, {parse(text, ALL_AS_VALUES)}"
+    return f"map_entries(map_zip_with({both}, (name, text, value) -> {as_json}))"
+
+
+def put_together(members: str) -> str:
+    """The JSON object with the members that :func:`take_apart` gives."""
+    pairs = f"transform({members}, m -> concat(to_json(CAST(m.key AS VARIANT)), ':', m.value))"
+    return f"concat('{{', array_join({pairs}, ','), '}}')"
 
 
 def is_null(value: str) -> str:

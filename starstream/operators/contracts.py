@@ -1,11 +1,14 @@
 """Tying log messages to the source contracts that cover their topics."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstream.functions import json_values as js
 from starstream.operators.envelope import decode_events
 from starstream.operators.rows import extend
 
+MAX_BROADCAST_TOPICS = 5_000
+
 
 def as_set(entries: str) -> str:
     """SQL for a list of a contract without its null and repeated entries."""
@@ -24,8 +27,15 @@ def covered_topics(contracts: DataFrame) -> DataFrame:
 
 
 def covered_messages(log: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The log's rows beside each contract that covers their topic."""
-    return log.join(covered_topics(contracts), "topic")
+    """The log's rows beside each contract that covers their topic.
+
+    Up to a limit on their number, the covered topics are broadcast and also filter the scan.
+    """
+    covered = covered_topics(contracts)
+    topics = [topic for (topic,) in covered.select("topic").take(MAX_BROADCAST_TOPICS + 1)]
+    if len(topics) > MAX_BROADCAST_TOPICS:
+        return log.join(covered, "topic")
+    return log.where(log.topic.isin(topics)).join(F.broadcast(covered), "topic")
 
 
 def covered_events(

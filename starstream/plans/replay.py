@@ -35,12 +35,14 @@ class ReplayScope:
             raise ValueError("the time range of a replay must end after it starts")
 
     def select(self, log: DataFrame) -> DataFrame:
+        """The rows in scope. Of an archive, only the folders of the days in scope are read."""
         if self.topics:
             log = log.where(log.topic.isin(*self.topics))
-        if self.since:
-            log = log.where(f"arrived_at >= {times.literal(self.since)}")
-        if self.until:
-            log = log.where(f"arrived_at < {times.literal(self.until)}")
+        for bound, by_time, by_day in ((self.since, ">=", ">="), (self.until, "<", "<=")):
+            if bound:
+                log = log.where(f"arrived_at {by_time} {times.literal(bound)}")
+            if bound and "arrival_day" in log.columns:
+                log = log.where(f"arrival_day {by_day} DATE'{times.as_utc(bound).date()}'")
         if self.msg_key is not None:
             log = log.where(f"msg_key = X'{self.msg_key.hex()}'")
         return first_messages(log, self.max_messages) if self.max_messages else log

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starstream.functions import json_values as js
-from starstream.functions.text import is_one_of, quote
+from starstream.functions.text import bind, is_one_of, quote
 from starstream.model import strings
 from starstream.operators.rows import extend, fence, project, summarize, union_all
 from starstream.plans.purge import require_narrow_prefix
@@ -31,10 +31,10 @@ class Backfill:
 
     def takes(self, name: str) -> str:
         """SQL for whether a row, whose fields are ``own``, takes a field that is ``offered``."""
-        lacks = {each: js.is_null(f"own['{each}']") for each in self.fields}
         if self.as_a_group:
-            return f"(parent_found IS TRUE AND ({' OR '.join(lacks.values())}))"
-        return f"({lacks[name]} AND NOT {js.is_null(f'offered.{name}')})"
+            lacks_any = " OR ".join(f"own['{each}'] IS NULL" for each in self.fields)
+            return f"(parent_json IS NOT NULL AND ({lacks_any}))"
+        return f"(own['{name}'] IS NULL AND offered.{name} IS NOT NULL)"
 
 
 ORDER_ITEM_CONTEXT = Backfill(
@@ -59,37 +59,41 @@ def _of_collection(source_rows: DataFrame, collection: str) -> DataFrame:
     return source_rows.where(f"data_collection = {quote(collection)}")
 
 
+def _filled_json(rule: Backfill) -> str:
+    def member(name: str) -> str:
+        found = f"filter(IF({rule.takes(name)}, theirs, mine), member -> member.key = '{name}')"
+        return f"struct('{name}' AS key, coalesce(get({found}, 0).value, 'null') AS value)"
+
+    others = f"filter(mine, member -> NOT {is_one_of('member.key', rule.fields)})"
+    filled = js.put_together(f"concat({others}, array({', '.join(map(member, rule.fields))}))")
+    with_parent = bind("theirs", js.take_apart("parent_json"), filled)
+    return bind("mine", js.take_apart("row_json"), with_parent)
+
+
 def fill_from_parents(source_rows: DataFrame, rule: Backfill) -> DataFrame:
     """The collection's rows, filled; ``backfilled`` and ``rewritten`` say what happened to each.
 
     Absent fields are added even where there is nothing to fill them with. A row that needs no
     change, or is no JSON object, keeps its text.
     """
-    link = js.parse("row_json", js.struct_of(strings(rule.link)))
     children = extend(
-        _of_collection(source_rows, rule.collection),
-        own=js.parse("row_json", js.ALL_AS_VALUES),
-        parent_key=f"{link}.{rule.link}",
+        _of_collection(source_rows, rule.collection), own=js.parse("row_json", js.ALL_AS_TEXT)
     )
     parents = project(
         _of_collection(source_rows, rule.parent),
         parent_key="row_key",
-        parent_found="true",
-        offered=js.parse("row_json", js.struct_of(dict.fromkeys(rule.fields, "variant"))),
-    )
-    filled = ", ".join(
-        f"'{name}', IF({rule.takes(name)}, offered.{name}, own['{name}'])" for name in rule.fields
+        parent_json="row_json",
+        offered=js.parse("row_json", js.struct_of(strings(*rule.fields))),
     )
-    others = f"filter(map_entries(own), member -> NOT {is_one_of('member.key', rule.fields)})"
+    linked = extend(fence(children, "own"), parent_key=f"own['{rule.link}']")
     backfilled = " OR ".join(dict.fromkeys(map(rule.takes, rule.fields)))
-    incomplete = " OR ".join(f"own['{name}'] IS NULL" for name in rule.fields)
-    rewritten = f"own IS NOT NULL AND ({backfilled} OR {incomplete})"
-    rendered = js.render(f"concat({others}, map_entries(map({filled})))")
+    complete = " AND ".join(f"map_contains_key(own, '{name}')" for name in rule.fields)
+    rewritten = f"own IS NOT NULL AND ({backfilled} OR NOT ({complete}))"
     return extend(
-        fence(children, "parent_key").join(parents, "parent_key", "left"),
+        linked.join(parents, "parent_key", "left"),
         backfilled=backfilled,
         rewritten=rewritten,
-        row_json=f"IF({rewritten}, {rendered}, row_json)",
+        row_json=f"coalesce(IF({rewritten}, {_filled_json(rule)}, NULL), row_json)",
     ).select(*SOURCE_ROWS.columns, "backfilled", "rewritten")
 
 

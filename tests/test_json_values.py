@@ -49,9 +49,9 @@ def test_the_last_of_two_equal_members_wins(spark):
     assert spark.sql(f"SELECT {parsed}.a").first()[0] == "new"
 
 
-def test_rendering_keeps_types_and_escapes(spark):
-    text = '{"n":5.0,"i":5,"q\\"":"é\\n","z":null,"o":{"k":[true]}}'
-    rendered = js.render(f"map_entries({js.parse(quote(text), js.ALL_AS_VALUES)})")
+def test_an_object_survives_being_taken_apart(spark):
+    text = '{"n":5.0,"q\\"":"é\\n","z":null,"o":{"k":[1.0],"a":true},"d":0.12345678901234567891}'
+    rendered = js.put_together(js.take_apart(quote(text)))
     assert spark.range(1).selectExpr(rendered).first()[0] == text
 
 

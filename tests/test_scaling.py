@@ -1,19 +1,22 @@
 """Properties of the plans that small inputs would never reveal."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from starstream.model import ORDER_LINES
-from starstream.operators import mapping, series
+from starstream.operators import contracts, mapping, series
 from starstream.operators.rows import look_up, summarize, with_preceding
 from starstream.plans.load import check_messages, load
+from starstream.plans.replay import ReplayScope
 from starstream.queries import reports, transform
 from starstream.settings import LoadSettings
 from starstream.sources import scratch
-from starstream.sources.inputs import CHANGE_LOG, read_table
-from tests.messages import START, line, log_of
+from starstream.sources.archive import LogArchive
+from starstream.sources.inputs import CHANGE_LOG, SOURCE_CONTRACTS, read_table
+from tests.messages import START, as_log, column, line, log_of, log_rows
 
 
 def plan_of(frame):
@@ -65,6 +68,24 @@ def test_a_day_filter_prunes_the_folders_of_a_changed_table(spark, warehouse, co
     assert pruning and all("2026-03-01" in each for each in pruning)
 
 
+def test_a_replay_from_the_archive_reads_only_its_days(spark, tmp_path, configure):
+    archive = LogArchive(spark, str(tmp_path))
+    archive.write(as_log(spark, log_rows(*[line()] * 4, gap=timedelta(hours=12))))
+    scope = ReplayScope(since=START + timedelta(hours=12), until=START + timedelta(hours=25))
+    selected = scope.select(archive.read())
+    assert column(selected, "msg_offset") == [1, 2]
+    assert re.search(r"PartitionFilters: \[.*>= 2026-03-02.*<= 2026-03-02", plan_of(selected))
+
+
+def test_covered_topics_filter_the_scan_unless_they_are_too_many(spark, sample_dir, monkeypatch):
+    inputs = [read_table(spark, sample_dir, table) for table in (CHANGE_LOG, SOURCE_CONTRACTS)]
+    filtered = contracts.covered_messages(*inputs)
+    monkeypatch.setattr(contracts, "MAX_BROADCAST_TOPICS", 1)
+    joined = contracts.covered_messages(*inputs)
+    assert "In(topic" in plan_of(filtered) and "In(topic" not in plan_of(joined)
+    assert filtered.count() == joined.count() > 0
+
+
 def test_the_history_of_a_hot_key_is_scanned_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).selectExpr(
