@@ -97,6 +97,14 @@ def run_status(call: Call) -> Report:
     return Transformer(call.warehouse).progress().totals()
 
 
+@command("stream-verdicts", *options.LIVE_LOG, *LOADING)
+def run_stream_verdicts(call: Call) -> None:
+    """Record how each payment fares in deferred and in strict mode, without loading it."""
+    settings = call.load_settings()
+    log = call.live_log(settings.topics)
+    runner.await_all(star.judge_stream(log, call.warehouse, settings, call.args.drain))
+
+
 @command("stream-totals", *options.LIVE_LOG, WAREHOUSE)
 def run_stream_totals(call: Call) -> None:
     """Keep daily revenue and the throughput per topic up to date."""

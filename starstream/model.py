@@ -19,15 +19,11 @@ OUTBOUND_MOVEMENTS = ("shipment", "adjustment_out")
 UNRESOLVED_STATUSES = ("open", "waiting_customer")
 
 # What identifies a message of the change log, and the order in which messages take effect.
-MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
-ARRIVAL_ORDER = ("arrived_at", *MESSAGE_ID)
+MESSAGE_COLUMNS = {"topic": "string", "msg_partition": "int", "msg_offset": "bigint"}
+ARRIVAL_COLUMNS = {"arrived_at": "timestamp_ntz", **MESSAGE_COLUMNS}
+MESSAGE_ID = tuple(MESSAGE_COLUMNS)
+ARRIVAL_ORDER = tuple(ARRIVAL_COLUMNS)
 ARRIVAL_DAY = "CAST(arrived_at AS DATE)"
-ARRIVAL_COLUMNS = {
-    "arrived_at": "timestamp_ntz",
-    "topic": "string",
-    "msg_partition": "int",
-    "msg_offset": "bigint",
-}
 
 LINEAGE = {"source_topic": "string", "source_position": "string", "event_ts": "timestamp_ntz"}
 

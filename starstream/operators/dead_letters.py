@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from starstream.functions import json_values as js
 from starstream.functions.text import all_matches, first_match, lossy_utf8
-from starstream.model import ARRIVAL_COLUMNS, MESSAGE_ID, TableSpec, strings
+from starstream.model import MESSAGE_COLUMNS, MESSAGE_ID, TableSpec, strings
 from starstream.operators.rows import extend, project, summarize
 from starstream.operators.validation import IS_DEAD_LETTER
 
@@ -15,11 +15,7 @@ ISSUES_IN_TEXT = 3
 # `value` as they are.
 DEAD_LETTERS = TableSpec(
     name="dead_letters",
-    columns={
-        **{name: ARRIVAL_COLUMNS[name] for name in MESSAGE_ID},
-        "key": "binary",
-        "value": "string",
-    },
+    columns={**MESSAGE_COLUMNS, "key": "binary", "value": "string"},
     key=MESSAGE_ID,
 )
 

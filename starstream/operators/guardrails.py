@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starstream.functions import money
-from starstream.functions.text import all_matches
+from starstream.functions.text import all_matches, quote
 from starstream.model import (
     ARRIVAL_ORDER,
     CUSTOMERS,
@@ -143,7 +143,9 @@ def judge_payments(
 def with_verdicts(checked: DataFrame, judged_payments: DataFrame) -> DataFrame:
     """All messages, the valid payments being replaced by their judged form."""
     others = checked.where(f"NOT {is_accepted(PAYMENTS)}")
-    return union_all([others, judged_payments.drop("order_total_cents", "customer_known")])
+    # With the table as a constant, Spark leaves this branch out for readers of any other table.
+    payments = extend(judged_payments, target_table=quote(PAYMENTS.name))
+    return union_all([others, payments.drop("order_total_cents", "customer_known")])
 
 
 def learn(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Consuming the log batch by batch, with progress and guardrail knowledge that outlive a stop."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -9,7 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starstream.operators import guardrails
+from starstream.functions import money
+from starstream.model import MESSAGE_COLUMNS, MESSAGE_ID, TableSpec
+from starstream.operators import guardrails, mapping
 from starstream.operators.rows import extend, summarize, union_all
 from starstream.plans import load
 from starstream.session import run_together, small_frame
@@ -21,6 +24,17 @@ from starstream.sources.warehouse import Warehouse
 _POSITIONS = """topic string, msg_partition int, max_offset bigint,
     last_arrived_at timestamp_ntz, last_offset bigint"""
 
+PAYMENT_VERDICTS = TableSpec(
+    name="payment_verdicts",
+    columns={
+        **MESSAGE_COLUMNS,
+        "payment_id": "string",
+        **dict.fromkeys(("amount_cents", "order_total_cents"), "bigint"),
+        **dict.fromkeys(("customer_known", "passes_deferred", "passes_strict"), "boolean"),
+    },
+    key=MESSAGE_ID,
+)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -42,7 +56,7 @@ class Progress:
         return {name: vars(self)[name] for name in ("batch", "counters", "write_latency_seconds")}
 
 
-class Consumer:
+class Consumer(ABC):
     """Judges each message of the log once, however often it is stopped or a batch is repeated.
 
     A batch and its verdicts are first stored in a journal. Every effect is derived from there and
@@ -98,13 +112,9 @@ class Consumer:
             for done in self._finished_batches()
         )
 
-    def verdicts(self) -> DataFrame:
-        """Every valid payment so far, with what was known when it arrived."""
-        return union_all(self._read_journal(done)[1] for done in self._finished_batches())
-
-    def write(self, messages: DataFrame) -> list[float]:
-        """Store a judged batch, repeatably, and return the seconds that each write took."""
-        return []
+    @abstractmethod
+    def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
+        """Store a batch's results, repeatably, and return the seconds that each write took."""
 
     def _save(self, progress: Progress) -> Progress:
         """Each batch has two documents: an odd one when it is begun, an even one when finished."""
@@ -159,7 +169,7 @@ class Consumer:
         done = run_together(
             self._spark,
             {
-                "seconds": partial(self.write, messages),
+                "seconds": partial(self.write, checked, verdicts),
                 "knowledge": lambda: self._knowledge.upsert(guardrails.learn(checked)),
                 "counters": partial(load.collect_counters, messages),
                 "positions": partial(self._advance_positions, begun, checked),
@@ -182,5 +192,27 @@ class Consumer:
 class Transformer(Consumer):
     """The consumer that keeps the serving tables and the dead letters up to date."""
 
-    def write(self, messages: DataFrame) -> list[float]:
+    def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
+        messages = guardrails.with_verdicts(checked, verdicts)
         return load.write_messages(messages, self.warehouse, self.settings)
+
+
+class PaymentJudge(Consumer):
+    """The consumer that loads nothing and records how each valid payment fares in either mode.
+
+    Run beside the live load, it shows what a switch to strict mode would reject.
+    """
+
+    def __init__(self, warehouse: Warehouse, settings: LoadSettings = LoadSettings()):
+        mappings = (mapping.CUSTOMERS, mapping.ORDER_ITEMS, mapping.PAYMENTS)
+        strict = replace(settings, reference_mode="strict", mappings=mappings)
+        super().__init__(warehouse, strict, job=PAYMENT_VERDICTS.name)
+
+    def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
+        rows = extend(
+            verdicts,
+            order_total_cents=money.as_cents("order_total_cents"),
+            passes_deferred=f"NOT {guardrails.is_overpaid(self.settings.overpay_tolerance_cents)}",
+            passes_strict="stage = 'write'",
+        )
+        return [load.timed(partial(self.warehouse.table(PAYMENT_VERDICTS).upsert, rows))]

@@ -107,7 +107,8 @@ def judge_messages(log: DataFrame, settings: LoadSettings, whole_rows: bool = Tr
     return guardrails.with_verdicts(checked, guardrails.judge_payments(checked, settings))
 
 
-def _timed(write: Callable[[], Any]) -> float:
+def timed(write: Callable[[], Any]) -> float:
+    """Run ``write`` and return the seconds that it took."""
     started = time.perf_counter()
     write()
     return time.perf_counter() - started
@@ -134,7 +135,7 @@ def write_messages(
         records = dead_letter_records(messages, settings.keep_payloads)
         warehouse.table(DEAD_LETTERS).upsert(records)
 
-    writes = {each: partial(_timed, partial(write_rows, each)) for each in settings.mappings}
+    writes = {each: partial(timed, partial(write_rows, each)) for each in settings.mappings}
     results = run_together(warehouse.spark, {**writes, DEAD_LETTERS: write_dead_letters})
     return [results[mapping] for mapping in writes]
 

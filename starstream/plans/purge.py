@@ -76,6 +76,11 @@ class Purged:
         return {**counts, "deleted_rows": self.rows_before - self.rows_after}
 
 
+def _require_consent(given: bool) -> None:
+    if not given:
+        raise ValueError("deleting facts has to be confirmed; try a dry run first")
+
+
 def _purge_table(
     warehouse: Warehouse, spec: ServingTable, scope: PurgeScope, dry_run: bool
 ) -> Purged:
@@ -107,8 +112,7 @@ def purge(
 
     The plan holds the doomed facts whole, so upserting it undoes the purge.
     """
-    if not (confirm or dry_run):
-        raise ValueError("deleting facts has to be confirmed; try a dry run first")
+    _require_consent(confirm or dry_run)
     purged = run_together(
         warehouse.spark,
         {table: partial(_purge_table, warehouse, table, scope, dry_run) for table in tables},
@@ -131,6 +135,7 @@ def purge_and_report(
 
     The recovery has passed if the gate accepts the tables afterwards.
     """
+    _require_consent(confirm or dry_run)
     before = quality.inspect(warehouse, settings).quality
     purged = purge(warehouse, scope, confirm=confirm, dry_run=dry_run)
     after = before if dry_run else quality.inspect(warehouse, settings).quality

@@ -112,7 +112,7 @@ def backfill(warehouse: Warehouse, rule: Backfill) -> DataFrame:
 
 
 def purge_source_rows(warehouse: Warehouse, prefixes: Mapping[str, str]) -> DataFrame:
-    """Delete the source rows whose key has their collection's prefix, and count what is left."""
+    """Write the source rows without those whose key has their collection's prefix, and count."""
     if not prefixes:
         raise ValueError("a purge needs at least one prefix")
     for prefix in prefixes.values():
@@ -123,7 +123,7 @@ def purge_source_rows(warehouse: Warehouse, prefixes: Mapping[str, str]) -> Data
     )
     table = warehouse.table(SOURCE_ROWS)
     before = table.read()
-    table.delete(before.where(in_scope))
+    table.transform(lambda rows: rows.where(f"NOT ({in_scope})"))
     return summarize(
         union_all([extend(before, remains="false"), extend(table.read(), remains="true")]),
         "data_collection",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starstream.model import ARRIVAL_ORDER, SERVING_TABLES
 from starstream.operators.rows import amounts_as_double
+from starstream.plans.consumer import PAYMENT_VERDICTS
 from starstream.plans.legacy import PRODUCT_TOPICS, USERS_TOPIC
 from starstream.queries.loads import all_serving_rows
 from starstream.settings import SUBSCRIBED_TOPICS
@@ -39,9 +40,9 @@ def star_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live verdict on every valid payment, in deferred and in strict mode."""
-    judge = star.payment_judge(Warehouse.sandbox(spark))
-    _play_log(spark, data_dir, partial(star.follow, judge), SUBSCRIBED_TOPICS)
-    return star.payment_verdicts(judge)
+    warehouse = Warehouse.sandbox(spark)
+    _play_log(spark, data_dir, partial(star.judge_stream, warehouse=warehouse), SUBSCRIBED_TOPICS)
+    return warehouse.read(PAYMENT_VERDICTS)
 
 
 def stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

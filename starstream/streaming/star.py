@@ -1,16 +1,10 @@
 """The live load of the serving tables, and live payment verdicts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starstream.functions import money
-from starstream.model import MESSAGE_ID
-from starstream.operators.guardrails import is_overpaid
-from starstream.operators.mapping import CUSTOMERS, ORDER_ITEMS, PAYMENTS
-from starstream.operators.rows import project
-from starstream.plans.consumer import Consumer, Transformer
+from starstream.plans.consumer import Consumer, PaymentJudge, Transformer
+from starstream.plans.load import about_mapped_tables
 from starstream.settings import LoadSettings
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import runner
@@ -40,21 +34,12 @@ def load_stream(
     return follow(Transformer(warehouse, settings), log, drain)
 
 
-def payment_judge(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> Consumer:
-    """A consumer that loads nothing and only records a verdict on each payment."""
-    strict = replace(settings, reference_mode="strict", mappings=(CUSTOMERS, ORDER_ITEMS, PAYMENTS))
-    return Consumer(warehouse, strict, job="payment_guardrails")
-
-
-def payment_verdicts(judge: Consumer) -> DataFrame:
-    """What was known of each valid payment at its arrival, and whether it passes in either mode."""
-    return project(
-        judge.verdicts(),
-        *MESSAGE_ID,
-        "payment_id",
-        "amount_cents",
-        order_total_cents=money.as_cents("order_total_cents"),
-        customer_known="customer_known",
-        passes_deferred=f"NOT {is_overpaid(judge.settings.overpay_tolerance_cents)}",
-        passes_strict="stage = 'write'",
-    )
+def judge_stream(
+    log: DataFrame,
+    warehouse: Warehouse,
+    settings: LoadSettings = LoadSettings(),
+    drain: bool = True,
+) -> StreamingQuery:
+    """Record a verdict on each valid payment in the batch in which it arrives."""
+    judge = PaymentJudge(warehouse, settings)
+    return follow(judge, about_mapped_tables(log, judge.settings), drain)
