@@ -3,8 +3,9 @@ import json
 import pytest
 
 from starstream.cli import main
-from starstream.sources.inputs import CHANGE_LOG
+from starstream.sources.inputs import CHANGE_LOG, METRIC_SAMPLES
 from tests.awkward_data import write_table
+from tests.brute_force.reading import Folder
 from tests.messages import line, log_rows, movement, payment, ticket
 
 RECENT_ENOUGH = ("--max-event-age-seconds", str(10**10))
@@ -55,6 +56,33 @@ def test_a_stream_takes_over_from_a_bounded_run(run, tmp_path):
     assert "10000" in run("sql", "SELECT sum(amount_cents) FROM fact_payment_by_day", *warehouse)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "written"),
+    [
+        ("stream-verdicts", CHANGE_LOG, {"payment_verdicts"}),
+        ("stream-totals", CHANGE_LOG, {"daily_revenue", "topic_throughput"}),
+        ("stream-legacy", CHANGE_LOG, {"legacy_product_history", "legacy_users"}),
+        ("stream-notices", METRIC_SAMPLES, {"lag_notices"}),
+    ],
+)
+def test_each_stream_drains_a_folder(run, sample_dir, tmp_path, command, table, written):
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox", table, Folder(sample_dir).rows(table.name))
+    regions = ("--data", sample_dir) if command == "stream-legacy" else ()
+    run(command, "--folder", tmp_path / "inbox", "--warehouse", tmp_path, "--drain", *regions)
+    assert {path.name for path in (tmp_path / "tables").iterdir()} == written
+
+
+def test_adopted_tables_can_be_checked_and_repaired(run, sample_dir, tmp_path):
+    data, warehouse = ("--data", sample_dir), ("--warehouse", tmp_path)
+    run("adopt", *data, *warehouse)
+    checks = run("quality", *warehouse, "--metrics", sample_dir, status=1)["checks"]
+    assert checks[0]["status"] == "pass" and checks[6]["details"]["telemetryAvailable"]
+    loaded = run("resnapshot", *data, *warehouse, "--collection", "ERP.PRODUCTS")
+    assert loaded["rows_written_total"][""] > 0
+    assert 0 < run("gate", *data, status=1)["refused"]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
