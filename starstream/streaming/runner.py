@@ -1,5 +1,6 @@
 """Starting streaming jobs, and playing a stored table through them."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,9 +16,18 @@ from starstream.sources.streams import read_folder_stream
 from starstream.sources.warehouse import Warehouse
 
 TRIGGER_INTERVAL = "30 seconds"
+# By default, Hadoop starts a dozen helper processes per checkpoint file on a local disk.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_STATE_PARTITION = 32 * 2**20
+_changing_settings = threading.Lock()
 
 # Starts one streaming query or several on a stream.
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
@@ -54,20 +64,34 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_sized_for(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Give streams started here no more state partitions than the data in ``folder`` can fill.
+def _rehearsal_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Settings that fit a stream to the data in ``folder``.
 
-    Spark fixes their number at the first start and, unlike in batch, never merges empty ones.
+    It gets no more state partitions than it can fill: Spark fixes their number at the first start
+    and, unlike in batch, never merges empty ones.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
     filled = files.size_in_bytes(spark, folder) // _BYTES_PER_STATE_PARTITION
     useful = max(filled, spark.sparkContext.defaultParallelism)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(useful, int(configured)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    is_local = files.absolute(spark, folder).startswith("file:")
+    return {_SHUFFLE_PARTITIONS: str(partitions), **(LOCAL_DISK_SETTINGS if is_local else {})}
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int = 3) -> None:
@@ -90,9 +114,10 @@ def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int
         )
         extend(rows, delivery=delivery).write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, inbox)
+    settings = _rehearsal_settings(spark, folder)
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.publish(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            with _state_sized_for(spark, folder):
+            with _starting_with(spark, settings):
                 queries = job(read_folder_stream(spark, inbox, table))
             await_all(queries)

@@ -4,6 +4,7 @@ import pytest
 
 from starstream.session import build_session
 from starstream.sources.warehouse import Warehouse
+from starstream.streaming.runner import LOCAL_DISK_SETTINGS
 from tests import awkward_data
 from tests.brute_force.reading import Folder
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",

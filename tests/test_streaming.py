@@ -14,7 +14,7 @@ from starstream.sources import streams
 from starstream.sources.inputs import CHANGE_LOG, METRIC_SAMPLES
 from starstream.streaming import aggregates, lag_notices, runner, star
 from tests.awkward_data import write_table
-from tests.messages import column, line, log_rows, payment, raw
+from tests.messages import column, line, log_of, log_rows, payment, raw
 
 BILLING = LoadSettings(mappings=(mapping.ORDER_ITEMS, mapping.PAYMENTS))
 
@@ -92,6 +92,20 @@ def test_a_pending_alert_survives_restarts_and_fires_before_it_ends(warehouse, d
     assert after(20, metric="up") == [("firing", 5), ("resolved", 13)]
 
 
+def test_a_rehearsal_delivers_in_time_order_and_restores_the_session(spark, warehouse):
+    batches, settings = [], spark.conf.getAll
+
+    def record(batch, batch_id):
+        batches.append(column(batch, "msg_offset"))
+
+    def job(log):
+        return runner.start(log.writeStream.foreachBatch(record), warehouse, "rehearsal", True)
+
+    runner.play(log_of(spark, *[line()] * 6), CHANGE_LOG, "arrived_at", job)
+    assert batches == [[0, 1], [2, 3], [4, 5]]
+    assert spark.conf.getAll == settings
+
+
 def test_kafka_records_take_the_columns_of_the_log(spark):
     records = spark.sql(
         """SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset,
