@@ -6,6 +6,7 @@ apart what the sources keep apart: an absent member is SQL null, a JSON null is
 and ``5``, ``5.0`` and ``"5"`` are three different things.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from starstream.functions import times
@@ -19,6 +20,13 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'flaw')"
 )
+_FRAME = f"frame_{secrets.token_hex(8)}"
+_LAST_OF_EACH_NAME = """IF(size(array_distinct(map_keys(members))) < size(members),
+    map_from_entries(filter(map_entries(members), (member, place) ->
+        NOT array_contains(slice(map_keys(members), place + 2, size(members)), member.key))),
+    members)"""
+# Spark's spelling of the numbers from 0.0001 to 1e16 that JSON writers spell plainly.
+_SCIENTIFIC = r"^-?\d\.\d{1,17}E(-4|[7-9]|1[0-5])\z"
 _INTEGER_TEXT = rf"^{WHITE_SPACE}([+-]?\d++){WHITE_SPACE}\z"
 _NUMBER_TEXT = rf"^{WHITE_SPACE}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){WHITE_SPACE}\z"
 _UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
@@ -40,14 +48,25 @@ def parse(text: str, shape: str) -> str:
     """JSON text as a struct or map of type ``shape``; null unless it is one well-formed object.
 
     On its own, ``from_json`` ignores whatever follows the first value and hands back the readable
-    part of a broken document. So the text is framed as the only entry of a list, and counts only
-    if the parser reaches the end of the frame without a flaw.
+    part of a broken document. So the text is framed as the first of two members, and counts only if
+    the parser meets the second right after it, without a flaw. The names in the frame are secret,
+    so no text can close the frame itself or open it anew. Of equally named members, the last wins.
     """
-    framed = f"""concat('{{"root":[', {text}, '],"end_of_frame":true}}')"""
-    frame = f"root ARRAY<{shape}>, end_of_frame BOOLEAN, flaw STRING"
-    is_whole = "frame.end_of_frame AND frame.flaw IS NULL AND size(frame.root) = 1"
-    parsed = f"from_json({framed}, '{frame}', {_STRICT})"
-    return bind("frame", parsed, f"IF({is_whole}, get(frame.root, 0), NULL)")
+    framed = f"""concat('{{"{_FRAME}":{{"":', {text}, ',"{_FRAME}":null}}}}')"""
+    parsed = f"from_json({framed}, '{_FRAME} MAP<STRING, {shape}>, flaw STRING', {_STRICT})"
+    is_whole = f"frame.flaw IS NULL AND map_keys(frame.{_FRAME}) = array('', '{_FRAME}')"
+    value = bind("frame", parsed, f"IF({is_whole}, frame.{_FRAME}[''], NULL)")
+    return bind("members", value, _LAST_OF_EACH_NAME) if shape.startswith("MAP") else value
+
+
+def plainly_spelled(text: str, document: str) -> str:
+    """A member of ``document`` read as text, without an exponent that only Spark gave it.
+
+    Spark spells 12345678.5 as ``1.23456785E7``; in an id or a position, that changes the fact id.
+    """
+    respelled = f"{text} RLIKE r'{_SCIENTIFIC}' AND NOT contains({document}, {text})"
+    digits = f"CAST(CAST({text} AS DECIMAL(38, 21)) AS STRING)"
+    return rf"IF({respelled}, regexp_replace({digits}, r'(?<!\.)0+\z', ''), {text})"
 
 
 def is_object(text: str) -> str:

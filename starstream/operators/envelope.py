@@ -9,6 +9,7 @@ from starstream.functions import times
 from starstream.functions.text import bind, first_match, first_non_empty, quote, strict_utf8
 from starstream.model import strings
 from starstream.operators.rows import extend, fence
+from starstream.session import accept_repeated_members
 
 # The parts of a source position, in order, and the members of `source` that can hold each.
 POSITION_PARTS = {
@@ -34,6 +35,11 @@ _IMAGE = "IF(body.op = 'd', body.before, body.after)"
 OTHER_IMAGE = "IF(body.op = 'd', body.after, body.before)"
 
 
+def as_sent(text: str) -> str:
+    """SQL for a member of a message that was read as text, a number keeping its plain spelling."""
+    return js.plainly_spelled(text, "CAST(msg_value AS STRING)")
+
+
 def _may_hold(text: str, names: Iterable[str]) -> str:
     """False only if JSON text cannot hold any of the plain ``names``, not even escaped."""
     traces = (f"contains({text}, {quote(trace)})" for trace in (*names, r"\u"))
@@ -72,10 +78,12 @@ def _envelope() -> str:
 
 
 def _position() -> str:
-    parts = ", ".join(
-        f"concat('{name}:', coalesce({', '.join(f'body.source.{each}' for each in members)}))"
-        for name, members in POSITION_PARTS.items()
+    names = ", ".join(quote(f"{name}:") for name in POSITION_PARTS)
+    values = ", ".join(
+        f"coalesce({', '.join(f'body.source.{each}' for each in members)})"
+        for members in POSITION_PARTS.values()
     )
+    parts = f"zip_with(array({names}), array({values}), (part, at) -> part || {as_sent('at')})"
     return first_non_empty(f"concat_ws('|', {parts})", "'unknown'")
 
 
@@ -107,6 +115,7 @@ def decode(log: DataFrame, image_shape: str = js.NO_MEMBERS) -> DataFrame:
     and ``fields`` (the image parsed as ``image_shape``). An event without a time of its own takes
     its arrival time, so that a replay gives the same result.
     """
+    accept_repeated_members(log.sparkSession)
     captured, committed = _stated_time("body.ts_ms"), _stated_time("body.source.ts_ms")
     opened = extend(log, _is_tombstone="msg_value IS NULL", _envelope=_envelope())
     parts = extend(

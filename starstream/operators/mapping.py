@@ -14,7 +14,7 @@ from starstream import model
 from starstream.functions import json_values as js
 from starstream.functions.text import all_matches, first_match, is_one_of, quote
 from starstream.model import ARRIVAL_ORDER, ServingTable, strings
-from starstream.operators.envelope import decode
+from starstream.operators.envelope import as_sent, decode
 from starstream.operators.rows import extend, latest_per_key, project
 
 
@@ -33,7 +33,7 @@ class Id:
         return {self.name: "string"}
 
     def columns(self, target: ServingTable) -> dict[str, str]:
-        return {self.name: f"fields.{self.name}"}
+        return {self.name: as_sent(f"fields.{self.name}")}
 
     def errors(self) -> list[tuple[str, str]]:
         absent = f"{self.name} IS NULL AND NOT {js.has_member('image', self.name)}"
@@ -113,7 +113,7 @@ class Mapping:
 
     def columns(self) -> dict[str, str]:
         """SQL for the target's columns that are read from the parsed image, ``fields``."""
-        columns = {name: f"fields.{name}" for name in self.target.text_columns}
+        columns = {name: as_sent(f"fields.{name}") for name in self.target.text_columns}
         for read in self.reads:
             columns.update(read.columns(self.target))
         return columns | {name: sql.format(**columns) for name, sql in self.computed.items()}

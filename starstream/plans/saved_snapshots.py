@@ -12,7 +12,7 @@ from starstream.functions import times
 from starstream.functions.text import all_matches, first_match, first_non_empty, quote
 from starstream.operators.rows import extend, fence, project
 from starstream.plans.checks import STATUSES
-from starstream.session import small_frame
+from starstream.session import accept_repeated_members, small_frame
 from starstream.settings import require_whole_number
 from starstream.sources import files
 from starstream.sources.inputs import DASHBOARD_SNAPSHOTS
@@ -38,6 +38,7 @@ def _stated(holder: str, member: str) -> str:
 
 def _opened(snapshots: DataFrame) -> DataFrame:
     """Add ``document``, ``quality``, ``overall`` and ``checks``; mistyped parts become null."""
+    accept_repeated_members(snapshots.sparkSession)
     check = f"""IF(entry IS NULL, NULL, struct(
         {_stated("entry", "name")} AS name,
         {_stated("entry", "status")} AS status,

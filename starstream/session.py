@@ -18,15 +18,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One batch of the load generates more classes than Spark's default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -36,6 +31,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("starstream").config(map=configuration).getOrCreate()
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON that is read as VARIANT name a member twice, the last one winning.
+
+    Spark has no option for this but the session's, and calls such JSON broken without it. Every
+    reader of VARIANT calls this, so that no result depends on who built the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:

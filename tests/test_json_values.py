@@ -6,10 +6,12 @@ import pytest
 
 from starstream.functions import json_values as js
 from starstream.functions.text import is_blank, quote
+from starstream.operators.mapping import map_messages
 from starstream.operators.rows import extend
 from starstream.session import small_frame
 from tests.awkward_data import ABSENT, ODD_INTEGERS, ODD_TEXTS, ODD_TIMES
 from tests.brute_force import reading
+from tests.messages import log_of, payment
 
 VALUES = [value for value in (*ODD_TEXTS, *ODD_INTEGERS, *ODD_TIMES) if value is not ABSENT]
 
@@ -40,13 +42,23 @@ def test_reader_agrees_with_brute_force(spark, member_type, read, expected):
 def test_only_one_whole_object_parses(spark):
     # Deliberately corrupted JSON, made up for this test.
     broken = ["", "null", "[{}]", '{"a":1', "{'a':1}", "{}}", "{}]}", "{} {}", "{},{}", '{},"b":2']
+    broken += ['{}],"x":[1', '{}],"end_of_frame":true} junk', '{},"b":null}} x', '{}},"b":{"":{}']
+    broken += ['{},"":{}', '{},"b":{', '{"a":{', "5", '""']
     texts = small_frame(spark, [{"doc": doc} for doc in [*broken, " {} "]], "doc string")
     assert [row.doc for row in texts.where(js.is_object("doc")).collect()] == [" {} "]
 
 
-def test_the_last_of_two_equal_members_wins(spark):
-    parsed = js.parse(quote('{"a":"old","a":"new"}'), js.struct_of({"a": "string"}))
-    assert spark.sql(f"SELECT {parsed}.a").first()[0] == "new"
+@pytest.mark.parametrize("shape", [js.struct_of({"a": "string"}), js.ALL_AS_TEXT, js.ALL_AS_VALUES])
+def test_the_last_of_two_equal_members_wins(spark, shape):
+    parsed = js.parse(quote('{"a":"old","b":1,"a":"new"}'), shape)
+    assert spark.sql(f"SELECT string({parsed}.a)").first()[0] == "new"
+
+
+def test_numbers_in_ids_and_positions_keep_their_plain_spelling(spark):
+    sent = [12345678.5, -1e15, 0.00025, 7.0, "1.5E7"]
+    log = log_of(spark, *(payment(each, position=each) for each in sent))
+    rows = map_messages(log).sort("msg_offset").select("payment_id", "source_position").collect()
+    assert rows == [(str(each), f"lsn:{each}") for each in sent]
 
 
 def test_an_object_survives_being_taken_apart(spark):
