@@ -37,9 +37,10 @@ def strings(*names: str) -> dict[str, str]:
 class TableSpec:
     """A table's columns, primary key and layout on storage.
 
-    ``partition_by`` columns become folders. ``cluster_by`` columns have too many values for that:
-    their rows lie together inside the files, in descending order of ``newest_first``. Of two rows
-    with the same key, the one greater in ``precedence`` stands, and then the one written later.
+    ``partition_by`` columns become folders, and a key must always fall into the same one.
+    ``cluster_by`` columns are a part of the key with too many values for that: their rows lie
+    together inside the files, in descending order of ``newest_first``. Of two rows with the same
+    key, the one greater in ``precedence`` stands, and then the one written later.
     """
 
     name: str

@@ -1,9 +1,11 @@
 """Judging payments against the orders and customers that were known when they arrived.
 
 All functions take checked messages without repeats and read them more than once, so these should
-be stored. ``recalled`` is what :func:`recall` found for them in earlier batches.
+be stored. ``recalled`` holds the rows of the knowledge table that they depend on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from starstream.operators.rows import (
     with_preceding,
 )
 from starstream.settings import LoadSettings
+from starstream.sources.scratch import stage
+
+# Writes rows that have several readers, and returns them as written.
+Store = Callable[[DataFrame], DataFrame]
 
 # The typed columns of a checked message that the guardrails and the reports on them use.
 GUARDED_COLUMNS = {
@@ -36,10 +42,11 @@ GUARDED_COLUMNS = {
     "gross_amount_cents": "bigint",
     "amount_cents": "bigint",
 }
-# One row per item, order and customer seen so far. Only items have an amount other than 0.
+# One row per item, order and customer seen so far: an item's order and amount, an order's total,
+# and the batch that last changed it.
 KNOWLEDGE = TableSpec(
     name="knowledge",
-    columns={**strings("kind", "id", "order_id"), "cents": "bigint"},
+    columns={**strings("kind", "id", "order_id"), "cents": "decimal(38, 0)", "batch": "int"},
     key=("kind", "id"),
 )
 
@@ -91,16 +98,19 @@ def _with_total_so_far(rows: DataFrame) -> DataFrame:
 def running_order_totals(checked: DataFrame) -> DataFrame:
     """:func:`order_changes` with ``total_cents``, the order's total after each."""
     afterwards = money.as_cents("coalesce(order_total_cents, 0) + delta_cents")
-    totals = extend(_with_total_so_far(order_changes(checked)), total_cents=afterwards)
+    totals = extend(_with_total_so_far(stage(order_changes(checked))), total_cents=afterwards)
     return totals.drop("order_total_cents")
 
 
-def payments_with_order_totals(checked: DataFrame, recalled: DataFrame | None = None) -> DataFrame:
+def payments_with_order_totals(
+    checked: DataFrame, recalled: DataFrame | None = None, store: Store = stage
+) -> DataFrame:
     """The valid payments with ``order_total_cents`` at their arrival; null for unknown orders."""
     payments = checked.where(is_accepted(PAYMENTS)).drop(*_OF_OTHER_TABLES)
-    timeline = [payments, order_changes(checked, recalled)]
+    timeline = [payments, store(order_changes(checked, recalled).drop("order_item_id"))]
     if recalled is not None:
-        timeline.append(project(recalled.where("kind = 'order'"), "order_id", delta_cents="cents"))
+        orders = recalled.where("kind = 'order'")
+        timeline.append(project(orders, order_id="id", delta_cents="cents"))
     judged = _with_total_so_far(union_all(timeline)).where("delta_cents IS NULL")
     return judged.selectExpr(*payments.columns, "order_total_cents")
 
@@ -122,14 +132,17 @@ def with_known_customers(
 
 
 def judge_payments(
-    checked: DataFrame, settings: LoadSettings, recalled: DataFrame | None = None
+    checked: DataFrame,
+    settings: LoadSettings,
+    recalled: DataFrame | None = None,
+    store: Store = stage,
 ) -> DataFrame:
     """The valid payments, with ``issues`` and ``stage`` (guardrail or write) as judged.
 
     Payments change nothing that is known, so each is judged on its own and no verdict depends on
     another.
     """
-    payments, rules = payments_with_order_totals(checked, recalled), []
+    payments, rules = payments_with_order_totals(checked, recalled, store), []
     if settings.is_strict:
         payments = with_known_customers(payments, checked, recalled)
         rules.append(("order_total_cents IS NULL", issue("unknown_order_reference", "order_id")))
@@ -148,46 +161,55 @@ def with_verdicts(checked: DataFrame, judged_payments: DataFrame) -> DataFrame:
     return union_all([others, payments.drop("order_total_cents", "customer_known")])
 
 
-def learn(checked: DataFrame) -> DataFrame:
-    """What the messages make known, as rows to upsert into the knowledge table."""
-    is_line = is_accepted(ORDER_LINES)
-    subjects = all_matches([(is_line, _ITEM), (is_line, _ORDER), (_NAMES_CUSTOMER, _CUSTOMER)])
-    statements = project(
-        checked.selectExpr("*", f"inline({subjects})"),
-        *KNOWLEDGE.key,
-        *ARRIVAL_ORDER,
-        order_id="IF(kind = 'customer', NULL, order_id)",
-        cents="IF(kind = 'item', gross_amount_cents, 0)",
-    )
-    return latest_per_key(statements, KNOWLEDGE.key).drop(*ARRIVAL_ORDER)
+def needed_knowledge(checked: DataFrame) -> DataFrame:
+    """The keys of the items that the lines replace, and of the payments' orders and customers."""
+    is_line, is_payment = is_accepted(ORDER_LINES), is_accepted(PAYMENTS)
+    subjects = all_matches([(is_line, _ITEM), (is_payment, _ORDER), (is_payment, _CUSTOMER)])
+    return checked.selectExpr(f"inline({subjects})").distinct()
 
 
-def recall(knowledge: DataFrame, checked: DataFrame) -> DataFrame:
-    """From one scan of ``knowledge``, the little that the messages depend on.
+def _named_customers(checked: DataFrame) -> DataFrame:
+    return project(checked.where(_NAMES_CUSTOMER), kind="'customer'", id="customer_id")
 
-    That is the items that their lines replace, and the customers and order totals of their
-    payments. An order's total is not stored: it is added up from the items that it has now.
-    """
-    is_line, is_payment = is_accepted(ORDER_LINES), is_accepted(PAYMENTS)
-    subjects = all_matches([(is_line, _ITEM), (is_payment, _ORDER), (is_payment, _CUSTOMER)])
-    wanted = checked.selectExpr(f"inline({subjects})").distinct()
-    bears_on = all_matches([("true", "struct(kind, id)"), ("kind = 'item'", _ORDER)])
-    entries = knowledge.selectExpr(f"inline({bears_on})", "order_id", "cents")
+
+def news(checked: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a batch and its :func:`order_changes` say about each item, order and customer."""
+    items = extend(_lines(checked), kind="'item'").withColumnRenamed("order_item_id", "id")
+    orders = project(changes, kind="'order'", id="order_id", cents="delta_cents")
+    return union_all([items, orders, _named_customers(checked)])
+
+
+def remember(known: DataFrame, news: DataFrame, batch: int) -> DataFrame:
+    """The knowledge after a batch's :func:`news`. Rows that have had this batch stay as is."""
+    rows = union_all([extend(known, is_known="true"), extend(news, batch=str(batch))])
+    newest = f"struct(batch, is_known, {', '.join(ARRIVAL_ORDER)})"
+    adds_up = f"kind = 'order' AND count_if(is_known AND batch = {batch}) = 0"
     return summarize(
-        look_up(entries, wanted, *KNOWLEDGE.key, how="left_semi"),
+        rows,
         *KNOWLEDGE.key,
-        order_id="max(order_id)",
-        cents=money.total("cents"),
+        order_id=f"max_by(order_id, {newest})",
+        cents=f"IF({adds_up}, sum(cents), max_by(cents, {newest}))",
+        batch="max(batch)",
     )
 
 
+def final_knowledge(checked: DataFrame) -> DataFrame:
+    """The orders with their totals, and the customers, that the messages leave known."""
+    lines = _lines(checked)
+    # An order stays known when all its items have moved away.
+    amounts = [latest_per_key(lines, ["order_item_id"]), project(lines, "order_id", cents="0L")]
+    totals = summarize(union_all(amounts), "order_id", cents=money.total("cents"))
+    orders = extend(totals, kind="'order'", id="order_id")
+    return union_all([orders, _named_customers(checked).distinct()])
+
+
 def recheck_deferred_payments(checked: DataFrame) -> DataFrame:
     """Judge the captured payments that came before their order against its final total."""
     early = payments_with_order_totals(checked).where(
         "payment_status = 'captured' AND order_total_cents IS NULL"
     )
-    orders = learn(checked).where("kind != 'customer'")
-    totals = summarize(orders, "order_id", final_total=money.total("cents"))
+    orders = final_knowledge(checked).where("kind = 'order'")
+    totals = project(orders, order_id="id", final_total="cents")
     return extend(
         look_up(early, totals, "order_id"),
         final_total_cents=money.as_cents("final_total"),

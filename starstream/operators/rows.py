@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starstream.functions import times
+from starstream.functions.text import quote
 from starstream.model import ARRIVAL_ORDER
 
-SLICE_SECONDS = 300
+SLICES_PER_TASK = 8
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
@@ -72,6 +72,21 @@ def amounts_as_double(rows: DataFrame) -> DataFrame:
     return extend(rows, **{name: f"CAST({name} AS DOUBLE)" for name in amounts})
 
 
+def even_slices(rows: DataFrame, order: Sequence[str]) -> str:
+    """SQL for a number that ascends with ``order`` and gives each value about as many rows.
+
+    The cuts are a sample of the rows, a few for each task, and a row finds its own by bisection.
+    """
+    count = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = rows.select(*order).dropna()
+    texts = places.orderBy(F.xxhash64(*order)).selectExpr(*(f"string({name})" for name in order))
+    cuts = [f"struct({', '.join(map(quote, row))})" for row in texts.take(count)]
+    listed = f"sort_array(CAST(array({', '.join(cuts)}) AS ARRAY<{places.schema.simpleString()}>))"
+    steps = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
+    is_past = f"get({listed}, passed + step - 1) <= struct({', '.join(order)})"
+    return f"aggregate(array({steps}), 0, (passed, step) -> IF({is_past}, passed + step, passed))"
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,
@@ -87,16 +102,16 @@ def with_preceding(
     slices. Each slice is scanned on its own, starting from one extra row that carries the
     aggregate of all slices before it.
 
-    A slice is five minutes of the first ``order`` column, unless ``slice_by`` gives other SQL that
-    ascends with it. Rows where that column is null are opening balances: they count before all
-    others and are left out of the result.
+    Slices are :func:`even_slices`, which split a burst too, unless ``slice_by`` gives other SQL
+    that ascends with ``order``. Rows whose first ``order`` column is null are opening balances:
+    they count before all others and are left out of the result. ``rows`` is read more than once.
     """
 
     def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by)
         return aggregate("_value").over(frame.rowsBetween(Window.unboundedPreceding, -1))
 
-    slice_by = slice_by or times.period_number(order[0], SLICE_SECONDS)
+    slice_by = slice_by or even_slices(rows, order)
     sliced = extend(rows, _slice=slice_by, _value=value)
     carried = (
         sliced.groupBy(*keys, "_slice")

@@ -24,8 +24,11 @@ BLOCK_TICKS = 120 * TICKS_PER_MINUTE
 
 IS_USABLE = "abs(sample_value) < double('infinity')"
 IS_COUNTER = r"metric_name RLIKE r'_(total|sum|count)\z'"
-# The first tick whose range holds the sample.
-SAMPLE_TICK = "-" + times.floor_divide(f"-{times.epoch_micros('scraped_at')}", TICK_SECONDS * 10**6)
+
+
+def first_tick(moment: str) -> str:
+    """SQL for the first tick whose range holds ``moment``."""
+    return "-" + times.floor_divide(f"-{times.epoch_micros(moment)}", TICK_SECONDS * 10**6)
 
 
 def tick_time(tick: str) -> str:
@@ -38,6 +41,11 @@ def label(name: str, labels: str = "labels") -> str:
     return f"coalesce({labels}[{quote(name)}], '')"
 
 
+def label_text(names: Sequence[str]) -> str:
+    """SQL for the values of some labels as one text."""
+    return f"concat_ws({', '.join([quote('|'), *map(label, names)])})"
+
+
 def _block(tick: str) -> str:
     return times.floor_divide(tick, BLOCK_TICKS)
 
@@ -71,7 +79,7 @@ def step(previous: str, value: str = "sample_value") -> str:
 
 def values_at_ticks(samples: DataFrame, every: int = 1) -> DataFrame:
     """Per series and ``tick``, its ``value``: the latest usable sample in range, if any."""
-    usable = extend(samples.where(IS_USABLE), sample_tick=SAMPLE_TICK)
+    usable = extend(samples.where(IS_USABLE), sample_tick=first_tick("scraped_at"))
     latest = summarize(usable, *SERIES, "sample_tick", value="max_by(sample_value, scraped_at)")
     next_tick = f"lead(sample_tick) {_along_series('sample_tick')}"
     followed = extend(_in_blocks(latest), next_tick=next_tick)
@@ -84,7 +92,7 @@ def increases_at_ticks(samples: DataFrame, every: int = 1) -> DataFrame:
 
     The increase adds up the steps inside the range; nothing is extrapolated to its edges.
     """
-    usable = extend(samples.where(IS_USABLE).distinct(), sample_tick=SAMPLE_TICK)
+    usable = extend(samples.where(IS_USABLE).distinct(), sample_tick=first_tick("scraped_at"))
     paired = extend(
         _in_blocks(usable),
         previous=f"lag(struct(sample_tick, sample_value)) {_along_series('scraped_at')}",
@@ -117,8 +125,7 @@ class Expression:
         return " AND ".join([is_one_of("metric_name", self.metrics), *labelled])
 
     def group(self) -> str:
-        label_text = f"concat_ws({', '.join([quote('|'), *map(label, self.by)])})"
-        return f"struct({quote(self.name)} AS name, {label_text} AS label_text)"
+        return f"struct({quote(self.name)} AS name, {label_text(self.by)} AS label_text)"
 
 
 def of_metrics(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame
 from starstream.model import ServingTable
 from starstream.operators.rows import extend, latest_per_key, project, union_all
 
+# The columns that describe a row of any serving table.
+ROW_DESCRIPTION = (
+    "target_table",
+    "row_id",
+    "business_id",
+    "row_day",
+    "measure",
+    "source_position",
+    "event_ts",
+    "is_delete",
+)
+
 
 def current_facts(facts: DataFrame, table: ServingTable, *columns: str) -> DataFrame:
     """The latest version of each source row, unless that is a delete, and its ``versions``.

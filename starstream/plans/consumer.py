@@ -4,26 +4,23 @@ import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starstream.functions import money
-from starstream.model import MESSAGE_COLUMNS, MESSAGE_ID, TableSpec
+from starstream.model import ARRIVAL_DAY, MESSAGE_COLUMNS, MESSAGE_ID, TableSpec
 from starstream.operators import guardrails, mapping
-from starstream.operators.rows import extend, summarize, union_all
+from starstream.operators.rows import extend
 from starstream.plans import load
-from starstream.session import run_together, small_frame
+from starstream.session import run_together
 from starstream.settings import LoadSettings, require_whole_number
 from starstream.sources.files import DocumentLog
+from starstream.sources.offsets import ConsumedOffsets
 from starstream.sources.table import Table
 from starstream.sources.warehouse import Warehouse
 
-_POSITIONS = """topic string, msg_partition int, max_offset bigint,
-    last_arrived_at timestamp_ntz, last_offset bigint"""
-
 PAYMENT_VERDICTS = TableSpec(
     name="payment_verdicts",
     columns={
@@ -31,8 +28,10 @@ PAYMENT_VERDICTS = TableSpec(
         "payment_id": "string",
         **dict.fromkeys(("amount_cents", "order_total_cents"), "bigint"),
         **dict.fromkeys(("customer_known", "passes_deferred", "passes_strict"), "boolean"),
+        "arrival_day": "date",
     },
     key=MESSAGE_ID,
+    partition_by=("arrival_day",),
 )
 
 
@@ -40,14 +39,13 @@ PAYMENT_VERDICTS = TableSpec(
 class Progress:
     """How far a consumer has got, and its totals since the first batch.
 
-    ``positions`` has one entry per topic and partition. ``journal`` is the folder of the newest
-    batch, which is ``pending`` until all of its effects are stored.
+    ``journal`` names the entry of the newest batch, which is ``pending`` until all of its effects
+    are stored.
     """
 
     batch: int = 0
     journal: str | None = None
     pending: bool = False
-    positions: list[dict[str, Any]] = field(default_factory=list)
     counters: dict[str, dict[str, int]] = field(default_factory=dict)
     write_latency_seconds: dict[str, float] = field(default_factory=dict)
 
@@ -56,28 +54,51 @@ class Progress:
         return {name: vars(self)[name] for name in ("batch", "counters", "write_latency_seconds")}
 
 
-class Consumer(ABC):
-    """Judges each message of the log once, however often it is stopped or a batch is repeated.
+class JournalEntry:
+    """The named tables in which one batch is worked out, before it has any effect."""
 
-    A batch and its verdicts are first stored in a journal. Every effect is derived from there and
-    can be repeated harmlessly, and progress moves only when all are stored; a batch that was
-    interrupted is finished before the next begins. As with any consumer of a log, the messages of
-    one partition have to be delivered in order.
+    def __init__(self, spark: SparkSession, folder: str, entry: str):
+        self._spark = spark
+        self._folder = folder
+        self._entry = entry
+        self._stored: dict[str, DataFrame] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{name}/{self._entry}"
+        rows.write.parquet(path)
+        self._stored[name] = self._spark.read.schema(rows.schema).parquet(path)
+        return self._stored[name]
 
-    What is known of orders lives in a table rather than in per-key streaming state, so that a
-    batch runs the very plan of the one-off load and a hot order still spreads over many tasks.
+    def read(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]
+        return self._spark.read.parquet(f"{self._folder}/{name}/{self._entry}")
+
+
+class Consumer(ABC):
+    """Takes each message of the log once, however late or often it comes and the job is stopped.
+
+    A batch is first worked out in a journal. Every effect is derived from there and can be repeated
+    harmlessly, and progress moves only when all are stored; a batch that was interrupted is
+    finished before the next begins.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, settings: LoadSettings = LoadSettings(), job: str = "live"
-    ):
+    def __init__(self, warehouse: Warehouse, job: str):
         self.warehouse = warehouse
-        self.settings = settings
         self.job = job
         self.folder = warehouse.job_folder(job)
         self._spark = warehouse.spark
+        self._journal = f"{self.folder}/journal"
         self._progress = DocumentLog(self._spark, f"{self.folder}/progress")
-        self._knowledge = Table(self._spark, f"{self.folder}/knowledge", guardrails.KNOWLEDGE)
+        self._offsets = ConsumedOffsets(self._spark, f"{self.folder}/offsets")
+
+    @abstractmethod
+    def prepare(self, fresh: DataFrame, entry: JournalEntry) -> None:
+        """Work out a batch, storing at least its distinct ``messages``."""
+
+    @abstractmethod
+    def apply(self, entry: JournalEntry, begun: Progress) -> Progress:
+        """Store a batch's effects, repeatably, and return the progress with its new totals."""
 
     def progress(self) -> Progress:
         return Progress(**self._progress.read(self._progress.last_number()))
@@ -87,109 +108,107 @@ class Consumer(ABC):
         require_whole_number("max_messages", max_messages)
         progress = self.progress()
         if progress.pending:
-            progress = self._finish(progress, *self._read_journal(progress))
-        fresh = self._unconsumed(load.subscribed(log, self.settings), progress)
+            progress = self._finish(progress, self._entry(progress))
+        fresh = self._offsets.without(log)
         if max_messages:
             fresh = load.first_messages(fresh, max_messages)
 
         number = progress.batch + 1
-        journal = f"journal/{number:010d}-{uuid.uuid4().hex}"
-        checked = load.without_repeats(load.check_messages(fresh, self.settings))
-        checked = self._store(checked, f"{journal}/messages")
-        recalled = None
-        if progress.batch:
-            recalled = guardrails.recall(self._knowledge.read(), checked)
-            recalled = self._store(recalled, f"{journal}/recalled")
-        verdicts = guardrails.judge_payments(checked, self.settings, recalled)
-        verdicts = self._store(verdicts, f"{journal}/verdicts")
-        begun = self._save(replace(progress, batch=number, journal=journal, pending=True))
-        return self._finish(begun, checked, verdicts)
-
-    def messages(self) -> DataFrame:
-        """Every message consumed so far, as judged, with the number of its ``batch``."""
-        return union_all(
-            extend(guardrails.with_verdicts(*self._read_journal(done)), batch=str(done.batch))
-            for done in self._finished_batches()
-        )
+        name = f"batch={number}/attempt=a{uuid.uuid4().hex}"
+        begun = replace(progress, batch=number, journal=name, pending=True)
+        entry = self._entry(begun)
+        self.prepare(fresh, entry)
+        return self._finish(self._save(begun), entry)
+
+    def journalled(self, name: str) -> DataFrame:
+        """One table of all finished batches, with the number of its ``batch``."""
+        numbers = range(2, self._progress.last_number() + 1, 2)
+        if not numbers:
+            raise LookupError(f"job {self.job!r} has not finished a batch yet")
+        folder = f"{self._journal}/{name}"
+        paths = (f"{folder}/{self._progress.read(number)['journal']}" for number in numbers)
+        return self._spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
-    @abstractmethod
-    def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
-        """Store a batch's results, repeatably, and return the seconds that each write took."""
+    def _entry(self, progress: Progress) -> JournalEntry:
+        return JournalEntry(self._spark, self._journal, progress.journal)
 
     def _save(self, progress: Progress) -> Progress:
         """Each batch has two documents: an odd one when it is begun, an even one when finished."""
         self._progress.write(2 * progress.batch - progress.pending, asdict(progress))
         return progress
 
-    def _finished_batches(self) -> list[Progress]:
-        numbers = range(2, self._progress.last_number() + 1, 2)
-        if not numbers:
-            raise LookupError(f"job {self.job!r} has not finished a batch yet")
-        return [Progress(**self._progress.read(number)) for number in numbers]
+    def _finish(self, begun: Progress, entry: JournalEntry) -> Progress:
+        effects = {
+            "applied": partial(self.apply, entry, begun),
+            "offsets": partial(self._offsets.record, entry.read("messages")),
+        }
+        return self._save(replace(run_together(self._spark, effects)["applied"], pending=False))
 
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _read_journal(self, progress: Progress) -> tuple[DataFrame, DataFrame]:
-        read, journal = self._spark.read.parquet, f"{self.folder}/{progress.journal}"
-        return read(f"{journal}/messages"), read(f"{journal}/verdicts")
-
-    def _positions(self, progress: Progress) -> DataFrame:
-        rows = [
-            {**each, "last_arrived_at": datetime.fromisoformat(each["last_arrived_at"])}
-            for each in progress.positions
-        ]
-        return small_frame(self._spark, rows, _POSITIONS)
-
-    def _unconsumed(self, log: DataFrame, progress: Progress) -> DataFrame:
-        """A message is new if it lies beyond its partition's position by offset or by arrival."""
-        if not progress.positions:
-            return log
-        beyond = """max_offset IS NULL OR msg_offset > max_offset
-            OR (arrived_at, msg_offset) > (last_arrived_at, last_offset)"""
-        placed = log.join(self._positions(progress), ["topic", "msg_partition"], "left")
-        return placed.where(beyond).selectExpr(*log.columns)
-
-    def _advance_positions(self, progress: Progress, checked: DataFrame) -> list[dict[str, Any]]:
-        reached = checked.select("topic", "msg_partition", "msg_offset", "arrived_at", "msg_offset")
-        positions = summarize(
-            self._positions(progress).union(reached),
-            "topic",
-            "msg_partition",
-            max_offset="max(max_offset)",
-            last_arrived_at="CAST(max(last_arrived_at) AS STRING)",
-            last_offset="max_by(last_offset, (last_arrived_at, last_offset))",
+
+class GuardedConsumer(Consumer):
+    """A consumer that checks the subscribed messages and holds payments against what it knows.
+
+    What is known lives in a bucketed table rather than in per-key streaming state, so that a batch
+    runs the very plan of the one-off load and a hot order still spreads over many tasks. A batch
+    reads and replaces only the buckets of its own items, orders and customers. A message that is
+    delivered after later ones takes effect after them.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, settings: LoadSettings = LoadSettings(), job: str = "live"
+    ):
+        super().__init__(warehouse, job)
+        self.settings = settings
+        self.knowledge = Table(self._spark, f"{self.folder}/knowledge", guardrails.KNOWLEDGE)
+
+    @abstractmethod
+    def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
+        """Store a batch's results, repeatably, and return the seconds that each write took."""
+
+    def consume(self, log: DataFrame, max_messages: int = 0) -> Progress:
+        return super().consume(load.subscribed(log, self.settings), max_messages)
+
+    def messages(self) -> DataFrame:
+        """Every message consumed so far, as judged, with the number of its ``batch``."""
+        return guardrails.with_verdicts(self.journalled("messages"), self.journalled("verdicts"))
+
+    def prepare(self, fresh: DataFrame, entry: JournalEntry) -> None:
+        checked = load.without_repeats(load.check_messages(fresh, self.settings))
+        checked, recalled = entry.store("messages", checked), None
+        if self.knowledge.exists():
+            wanted = guardrails.needed_knowledge(checked)
+            known = self.knowledge.read(touching=wanted).join(wanted, wanted.columns, "left_semi")
+            recalled = entry.store("recalled", known)
+        verdicts = guardrails.judge_payments(
+            checked, self.settings, recalled, store=partial(entry.store, "order_changes")
         )
-        return [row.asDict() for row in positions.collect()]
+        entry.store("verdicts", verdicts)
 
-    def _finish(self, begun: Progress, checked: DataFrame, verdicts: DataFrame) -> Progress:
+    def apply(self, entry: JournalEntry, begun: Progress) -> Progress:
+        checked, verdicts = entry.read("messages"), entry.read("verdicts")
         messages = guardrails.with_verdicts(checked, verdicts)
+        news = guardrails.news(checked, entry.read("order_changes"))
+        remember = partial(guardrails.remember, news=news, batch=begun.batch)
         done = run_together(
             self._spark,
             {
                 "seconds": partial(self.write, checked, verdicts),
-                "knowledge": lambda: self._knowledge.upsert(guardrails.learn(checked)),
+                "knowledge": partial(self.knowledge.transform, remember, touching=news),
                 "counters": partial(load.collect_counters, messages),
-                "positions": partial(self._advance_positions, begun, checked),
             },
         )
         counters = {name: Counter(totals) for name, totals in begun.counters.items()}
         for name, totals in done["counters"].items():
             counters.setdefault(name, Counter()).update(totals)
         latency = load.latency_summary(done["seconds"], begun.write_latency_seconds)
-        finished = replace(
+        return replace(
             begun,
-            pending=False,
-            positions=done["positions"],
             counters={name: dict(totals) for name, totals in counters.items()},
             write_latency_seconds=latency,
         )
-        return self._save(finished)
 
 
-class Transformer(Consumer):
+class Transformer(GuardedConsumer):
     """The consumer that keeps the serving tables and the dead letters up to date."""
 
     def write(self, checked: DataFrame, verdicts: DataFrame) -> list[float]:
@@ -197,7 +216,7 @@ class Transformer(Consumer):
         return load.write_messages(messages, self.warehouse, self.settings)
 
 
-class PaymentJudge(Consumer):
+class PaymentJudge(GuardedConsumer):
     """The consumer that loads nothing and records how each valid payment fares in either mode.
 
     Run beside the live load, it shows what a switch to strict mode would reject.
@@ -214,5 +233,6 @@ class PaymentJudge(Consumer):
             order_total_cents=money.as_cents("order_total_cents"),
             passes_deferred=f"NOT {guardrails.is_overpaid(self.settings.overpay_tolerance_cents)}",
             passes_strict="stage = 'write'",
+            arrival_day=ARRIVAL_DAY,
         )
         return [load.timed(partial(self.warehouse.table(PAYMENT_VERDICTS).upsert, rows))]

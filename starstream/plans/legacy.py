@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from starstream.functions import json_values as js
 from starstream.functions import times
 from starstream.functions.text import strict_utf8
-from starstream.model import ARRIVAL_ORDER, MESSAGE_ID, TableSpec, strings
+from starstream.model import ARRIVAL_DAY, ARRIVAL_ORDER, MESSAGE_ID, TableSpec, strings
 from starstream.operators.envelope import decode_events
 from starstream.operators.rows import extend, fence, latest_per_key, project
+from starstream.session import accept_repeated_members
 
 PRODUCT_TOPIC_PREFIX = "legacy.public.his_"
 USERS_TOPIC = "legacy.public.users"
@@ -42,6 +43,7 @@ CURRENT_PRODUCTS = TableSpec(
 
 def _new_rows(log: DataFrame, topic: str, fields: dict[str, str]) -> DataFrame:
     """The messages of a topic that bring a new row: ``after``, ``op`` and ``ts_ms``."""
+    accept_repeated_members(log.sparkSession)
     payload = js.struct_of({"after": js.struct_of(fields), "op": "string", "ts_ms": "variant"})
     wrapper = js.parse(strict_utf8("msg_value"), js.struct_of({"payload": payload}))
     parsed = fence(extend(log.where(log.topic == topic), payload=f"{wrapper}.payload"), "payload")
@@ -55,18 +57,22 @@ def _new_rows(log: DataFrame, topic: str, fields: dict[str, str]) -> DataFrame:
 
 
 def product_versions(log: DataFrame, product_type: str) -> DataFrame:
-    """The dated versions of one type of product, in the columns that all four types share."""
+    """The versions of one type of product that state a time, in the columns that all four share.
+
+    ``ts_ms`` is null where ``stated_millis`` is no date, as when microseconds were sent.
+    """
     fields = PRODUCT_TYPES[product_type]
     rows = _new_rows(log, PRODUCT_TOPIC_PREFIX + product_type, strings(*fields))
     shared = {
         name: f"after.{name}" if name in fields else "CAST(NULL AS STRING)" for name in DRUG_FIELDS
     }
-    versions = project(rows, *ARRIVAL_ORDER, "op", ts_ms=times.from_epoch_millis("ts_ms"), **shared)
-    return versions.where("product_id IS NOT NULL AND ts_ms IS NOT NULL")
+    timed = {"stated_millis": "ts_ms", "ts_ms": times.from_epoch_millis("ts_ms")}
+    versions = project(rows, *ARRIVAL_ORDER, "op", **timed, **shared)
+    return versions.where("product_id IS NOT NULL AND stated_millis IS NOT NULL")
 
 
 def user_versions(log: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every version of every user, with the gender spelled out and the region by name."""
+    """The user version in each row, with the gender spelled out and the region by name."""
     users = project(
         _new_rows(log, USERS_TOPIC, _USER_FIELDS),
         *MESSAGE_ID,
@@ -76,12 +82,10 @@ def user_versions(log: DataFrame, regions: DataFrame) -> DataFrame:
         username="after.user_name",
         genre="CASE after.genre WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'Unknown' END",
         r_regionkey=js.as_strict_integer("after.region_id"),
+        arrival_day=ARRIVAL_DAY,
     )
-    return (
-        users.dropDuplicates(list(MESSAGE_ID))
-        .join(regions, "r_regionkey", "left")
-        .selectExpr("user_id", "username", "genre", "r_name AS region", "ts_ms", "op")
-    )
+    named = users.join(regions, "r_regionkey", "left")
+    return named.drop("r_regionkey").withColumnRenamed("r_name", "region")
 
 
 def current_products(log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstream.functions import times
 from starstream.functions.text import quote
@@ -20,7 +21,7 @@ from starstream.operators.dead_letters import (
 )
 from starstream.operators.envelope import may_name_table
 from starstream.operators.mapping import Mapping, is_accepted, map_messages, row_versions
-from starstream.operators.rows import project
+from starstream.operators.rows import project, with_preceding
 from starstream.operators.validation import IS_DEAD_LETTER, validate
 from starstream.session import run_together
 from starstream.settings import LoadSettings
@@ -37,8 +38,9 @@ def subscribed(log: DataFrame, settings: LoadSettings) -> DataFrame:
 def first_messages(log: DataFrame, count: int) -> DataFrame:
     """The rows of the first ``count`` messages in arrival order."""
     arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-    firsts = log.select(*ARRIVAL_ORDER).distinct().orderBy(*ARRIVAL_ORDER).limit(count)
-    last = firsts.selectExpr(f"max({arrival})").first()[0]
+    places = stage(log.select(*ARRIVAL_ORDER).distinct())
+    numbered = with_preceding(places, "earlier", F.sum, "1", keys=[])
+    last = numbered.where(f"coalesce(earlier, 0) = {count - 1}").first()
     if last is None:
         return log
     place = f"{quote(last.topic)}, {last.msg_partition}, {last.msg_offset}L"
@@ -115,10 +117,7 @@ def timed(write: Callable[[], Any]) -> float:
 
 
 def write_messages(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    settings: LoadSettings,
-    bulk: bool = False,
+    messages: DataFrame, warehouse: Warehouse, settings: LoadSettings
 ) -> list[float]:
     """Write the serving rows and dead letters of judged messages, all tables side by side.
 
@@ -127,9 +126,7 @@ def write_messages(
     """
 
     def write_rows(mapping: Mapping) -> None:
-        table = warehouse.table(mapping.target)
-        upsert = table.bulk_upsert if bulk else table.upsert
-        upsert(row_versions(messages, mapping), ARRIVAL_ORDER)
+        warehouse.table(mapping.target).upsert(row_versions(messages, mapping), ARRIVAL_ORDER)
 
     def write_dead_letters() -> None:
         records = dead_letter_records(messages, settings.keep_payloads)
@@ -168,17 +165,11 @@ class Loaded:
     counters: dict[str, dict[str, int]]
 
 
-def load(
-    log: DataFrame,
-    warehouse: Warehouse,
-    settings: LoadSettings = LoadSettings(),
-    bulk: bool = False,
-) -> Loaded:
+def load(log: DataFrame, warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> Loaded:
     """Apply a stretch of the log to the warehouse in one run.
 
     The run starts without any knowledge of orders and keeps no progress, so it does not disturb a
-    live job. With ``bulk``, meant for loads that are large next to what is stored, each table is
-    left as one compact folder. The counters go to a ``load`` report.
+    live job. The counters go to a ``load`` report.
     """
     messages = stage_messages(log, settings)
     if _can_reject_payments(settings):
@@ -189,7 +180,7 @@ def load(
         {
             "counters": partial(collect_counters, messages),
             "write_latency_seconds": lambda: latency_summary(
-                write_messages(messages, warehouse, settings, bulk=bulk)
+                write_messages(messages, warehouse, settings)
             ),
         },
     )

@@ -42,7 +42,7 @@ def stream_payment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live verdict on every valid payment, in deferred and in strict mode."""
     warehouse = Warehouse.sandbox(spark)
     _play_log(spark, data_dir, partial(star.judge_stream, warehouse=warehouse), SUBSCRIBED_TOPICS)
-    return warehouse.read(PAYMENT_VERDICTS)
+    return warehouse.read(PAYMENT_VERDICTS).drop("arrival_day")
 
 
 def stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, deletes and late events per topic and five minutes, as the stream leaves them."""
     warehouse = Warehouse.sandbox(spark)
     _play_log(spark, data_dir, partial(aggregates.throughput_stream, warehouse=warehouse))
-    return warehouse.read(aggregates.TOPIC_THROUGHPUT)
+    return warehouse.read(aggregates.TOPIC_THROUGHPUT).drop("event_week")
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = lag_notices.with_end_of_input(read_table(spark, data_dir, METRIC_SAMPLES))
     job = partial(lag_notices.notice_stream, warehouse=warehouse)
     runner.play(samples, METRIC_SAMPLES, "scraped_at", job)
-    return runner.read_appended(warehouse, lag_notices.LAG_NOTICES)
+    return warehouse.read(lag_notices.LAG_NOTICES).drop("block")
 
 
 def legacy_product_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def legacy_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, regions = Warehouse.sandbox(spark), read_table(spark, data_dir, REGIONS)
     job = partial(legacy.user_stream, regions=regions, warehouse=warehouse)
     _play_log(spark, data_dir, job, [USERS_TOPIC])
-    return runner.read_appended(warehouse, legacy.USERS)
+    return warehouse.read(legacy.USERS).drop(*legacy.USERS.key)

@@ -1,48 +1,35 @@
 """A file archive of the raw log, from which tables can be rebuilt after the log has expired."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starstream.model import ARRIVAL_DAY
-from starstream.operators.rows import extend, summarize
-from starstream.sources.files import DocumentLog
+from starstream.model import ARRIVAL_DAY, MESSAGE_ID, TableSpec
+from starstream.operators.rows import extend
 from starstream.sources.inputs import CHANGE_LOG
+from starstream.sources.table import Table
 
-_FOLDERS = ("topic", "arrival_day")
+_ARCHIVE = TableSpec(
+    name="log_archive",
+    columns={**CHANGE_LOG.columns, "arrival_day": "date"},
+    key=MESSAGE_ID,
+    partition_by=("topic", "arrival_day"),
+    cluster_by=("msg_partition", "msg_offset"),
+)
 
 
 class LogArchive:
-    """Every message once, byte for byte, in ``run=.../topic=.../arrival_day=...`` folders."""
+    """Every message once, byte for byte, in folders by topic and day of arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._data = f"{path}/data"
-        self._versions = DocumentLog(spark, f"{path}/versions")
+        self._path = path
+        self._table = Table(spark, path, _ARCHIVE)
 
     def write(self, log: DataFrame) -> None:
-        """Archive whole days of the log; each replaces what was archived for its topic and day."""
-        number = self._versions.last_number()
-        run = f"run={number + 1:010d}-{uuid.uuid4().hex}"
-        messages = extend(log.distinct(), arrival_day=ARRIVAL_DAY)
-        arranged = messages.hint("rebalance", *_FOLDERS).sortWithinPartitions(
-            *_FOLDERS, "msg_partition", "msg_offset"
-        )
-        arranged.write.partitionBy(*_FOLDERS).parquet(f"{self._data}/{run}")
-        self._versions.write(number + 1, {"runs": [*self._runs(number), run]})
+        """Add the log's messages. Their days are written anew, and lose nothing that they had."""
+        messages = extend(log, arrival_day=ARRIVAL_DAY).selectExpr(*_ARCHIVE.columns)
+        self._table.transform(lambda stored: stored.union(messages).distinct(), touching=messages)
 
     def read(self) -> DataFrame:
         """The archive in the log's own columns, plus ``arrival_day`` to prune by."""
-        runs = self._runs(self._versions.last_number())
-        if not runs:
-            raise FileNotFoundError(f"nothing is archived in {self._data}")
-        schema = f"{CHANGE_LOG.schema}, arrival_day date, run string"
-        reader = self._spark.read.schema(schema).option("basePath", self._data)
-        messages = reader.parquet(*(f"{self._data}/{run}" for run in runs))
-        if len(runs) > 1:
-            newest = summarize(messages, *_FOLDERS, run="max(run)")
-            messages = messages.join(newest, [*_FOLDERS, "run"], "left_semi")
-        return messages.select(*CHANGE_LOG.columns, "arrival_day")
-
-    def _runs(self, number: int) -> list[str]:
-        return self._versions.read(number).get("runs", [])
+        if not self._table.exists():
+            raise FileNotFoundError(f"nothing is archived in {self._path}")
+        return self._table.read()

@@ -3,10 +3,12 @@
 import bisect
 import json
 import uuid
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,11 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -77,15 +74,27 @@ def to_json(document: Any) -> str:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a new JSON file that appears whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    """Write a new JSON file that appears whole or not at all.
+
+    Its draft has a fixed name and is created exclusively, so of two writers only one gets through,
+    even where a rename would overwrite.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}"
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
     try:
-        stream.write(f"{to_json(document)}\n".encode())
-    finally:
-        stream.close()
-    publish(spark, draft, path)
+        stream = file_system.create(location, False)
+    except Py4JJavaError as error:
+        if not file_system.exists(location):
+            raise
+        raise FileExistsError(f"another writer holds {draft}; remove it if that died") from error
+    try:
+        with closing(stream):
+            stream.write(f"{to_json(document)}\n".encode())
+        publish(spark, draft, path)
+    except BaseException:
+        file_system.delete(location, False)
+        raise
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

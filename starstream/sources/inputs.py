@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starstream.model import MESSAGE_ID, TableSpec, strings
-from starstream.sources import files
 
 # Jobs that span several tables take one of these, so they run on a folder and a warehouse alike.
 TableReader = Callable[[TableSpec], DataFrame]
@@ -70,7 +69,7 @@ DASHBOARD_SNAPSHOTS = TableSpec(
 )
 REGIONS = TableSpec(name="region", columns={"r_regionkey": "int", "r_name": "string"})
 
-_ROW_GROUP_BYTES = 128 * 2**20
+PARSE_TASKS_SETTING = "spark.starstream.parse.tasks"
 
 
 def table_path(data_dir: str, table: TableSpec) -> str:
@@ -85,15 +84,12 @@ def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFram
 def read_for_parsing(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """Read a table whose JSON is about to be parsed, which costs far more than reading it.
 
-    A table with too few row groups to occupy even half of the cores is dealt out to all of them
-    first. Any larger one is parsed where it is read, without a shuffle.
+    It is parsed where it is read, without a shuffle. For input in too few files or row groups to
+    occupy the cores, ``PARSE_TASKS_SETTING`` deals it out to that many tasks first.
     """
     rows = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, table_path(data_dir, table))
-    if size / _ROW_GROUP_BYTES < cores / 2 and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores, *table.key)
-    return rows
+    tasks = spark.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), *table.key) if tasks else rows
 
 
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

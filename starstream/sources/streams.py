@@ -8,10 +8,21 @@ from starstream.functions import times
 from starstream.model import TableSpec
 from starstream.operators.rows import project
 
+# By default, Spark skips a file that is a week older than the newest one.
+_ANY_AGE = "365000d"
 
-def read_folder_stream(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    """The files that appear anywhere under ``folder``, as a stream of ``table``'s rows."""
-    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
+
+def read_folder_stream(
+    spark: SparkSession, folder: str, table: TableSpec, max_batch_bytes: int = 0
+) -> DataFrame:
+    """The files that appear anywhere under ``folder``, however old, as a stream of rows.
+
+    A batch takes the oldest waiting files up to about ``max_batch_bytes``, or with 0 all of them.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
+    if max_batch_bytes:
+        options["maxBytesPerTrigger"] = max_batch_bytes
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -27,22 +38,27 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def kafka_options(servers: str, topics: Sequence[str] | None) -> dict[str, str]:
+    """Read only committed messages, from the earliest on; without ``topics``, those of all."""
+    # The broker's own topics begin with two underscores.
+    chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
+    return {
+        "kafka.bootstrap.servers": servers,
+        "kafka.isolation.level": "read_committed",
+        "startingOffsets": "earliest",
+        **chosen,
+    }
+
+
 def read_kafka_stream(
     spark: SparkSession,
     servers: str,
-    topics: Sequence[str],
+    topics: Sequence[str] | None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The topics as one change-log stream; needs Spark's Kafka connector on the class path.
 
-    Only committed messages are read, from the earliest one on a first start. ``options`` go to the
-    connector, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    ``options`` go to the connector, such as ``maxOffsetsPerTrigger`` or a security protocol.
     """
-    standard = {
-        "kafka.bootstrap.servers": servers,
-        "kafka.isolation.level": "read_committed",
-        "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
-    }
-    reader = spark.readStream.format("kafka").options(**standard).options(**(options or {}))
-    return from_kafka(reader.load())
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics))
+    return from_kafka(reader.options(**(options or {})).load())

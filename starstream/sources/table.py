@@ -1,179 +1,175 @@
-"""Upserts and deletes on plain Parquet.
+"""Keyed tables as plain Parquet folders, changed by replacing whole partitions.
 
 Every job writes through this class, so it is the one place to change for a table format with MERGE.
 """
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starstream.model import TableSpec
-from starstream.operators.rows import extend, latest_per_key, project, union_all
+from starstream.operators.rows import extend, latest_per_key, union_all
 from starstream.session import small_frame
 from starstream.sources import files
 
-MAX_CHANGE_FOLDERS = 16
-# Changes are folded into the base once they reach this share of its size.
-REBASE_SHARE = 0.25
+Change = Callable[[DataFrame], DataFrame]
 
-_committing = threading.Lock()
+# Spark's folder name for a partition value that is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_writers: dict[str, threading.RLock] = {}
 
 
 @dataclass(frozen=True)
-class _Contents:
-    """The folders that make up a table: its own by name, an adopted one by its whole path."""
+class _Listing:
+    """Which write holds each partition's files; or the adopted folder that holds all rows."""
 
-    base: str | None = None
-    changes: list[str] = field(default_factory=list)
+    buckets: int
+    number: int = 0
+    writes: dict[str, str] = field(default_factory=dict)
+    adopted: str | None = None
 
 
 class Table:
-    """A table stored as one base folder and a few folders of later changes.
+    """A table with one folder per value of ``partition_by`` or, without any, per bucket of keys.
 
-    A write costs as much as its own rows, not as the table. It goes to a new folder and becomes
-    visible in one step, so a reader never sees half of it and a failed write leaves no trace in
-    the table. Nothing is overwritten or removed; see :meth:`unused_folders`.
+    A write replaces the partitions that it touches and leaves the others alone. It goes to new
+    folders, which a small listing then points to, so it appears all at once and removes nothing.
+    Writers in one process take turns; one in another process is refused if the table has changed
+    under it.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spec = spec
         self._spark = spark
         self._data = f"{path}/data"
-        self._versions = files.DocumentLog(spark, f"{path}/versions")
+        self._listings = files.DocumentLog(spark, f"{path}/listings")
+        self._writing = _writers.setdefault(path, threading.RLock())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not affect the result."""
-        return self._rows(self._contents())
+    def exists(self) -> bool:
+        return self._listings.last_number() > 0
+
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now: all, or those of the partitions that hold the keys ``touching``."""
+        now = self._listing()
+        return self._scan(now, self._touched(now, touching) or [])
 
     def adopt(self, parquet_path: str) -> None:
-        """Start as a copy of existing Parquet data, which is shared and never modified."""
-        if self.folders():
+        """Start as existing Parquet data, which the first write copies and nothing modifies."""
+        if self.exists():
             raise ValueError(f"{self.spec.name} already has rows")
-        base = files.absolute(self._spark, parquet_path)
-        self._commit(lambda now: _Contents(base))
+        adopted = files.absolute(self._spark, parquet_path)
+        self._listings.write(1, asdict(replace(self._listing(), number=1, adopted=adopted)))
+
+    def transform(
+        self, change: Change, touching: DataFrame | None = None, buckets: int | None = None
+    ) -> None:
+        """Replace what :meth:`read` gives by a function of it, which must stay in its partitions.
+
+        ``touching`` is computed once more for this, so it should be stored. A change of the whole
+        table may give it a new number of ``buckets``.
+        """
+        with self._writing:
+            now = self._listing()
+            if (touched := self._touched(now, touching)) is None:
+                return
+            buckets = buckets or now.buckets
+            written = self._write(change(self._scan(now, touched)), buckets)
+            kept = {name: now.writes[name] for name in now.writes.keys() - set(touched)}
+            listing = _Listing(buckets, now.number + 1, kept | written)
+            self._listings.write(listing.number, asdict(listing))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        folder = self._write(rows.selectExpr(*self.spec.columns))
-        return self._rows(self._commit(lambda now: _Contents(folder)))
-
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the table as a function of its rows, keeping what others write meanwhile."""
-        start = self._contents()
-        folder = self._write(change(self._rows(start)).selectExpr(*self.spec.columns))
-        if not self._fold(start, _Contents(folder)):
-            raise RuntimeError(f"{self.spec.name} was rewritten by another job meanwhile")
+        self.transform(lambda stored: rows)
+        return self.read()
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Let ``rows`` replace or add to the stored ones.
 
         A key may occur in several rows only if there is an ``order``, in which the last wins.
         """
-        latest = latest_per_key(rows, self.spec.key, order) if order else rows
-        self._add_changes(self._write(latest.selectExpr(*self.spec.columns)))
+        key, precedence = list(self.spec.key), self.spec.precedence
+
+        def merge(stored: DataFrame) -> DataFrame:
+            if precedence:
+                both = union_all([extend(rows, _is_new="true"), stored])
+                return latest_per_key(both, key, (*precedence, "_is_new", *order))
+            latest = latest_per_key(rows, key, order) if order else rows
+            return union_all([latest, stored.join(rows.select(key), key, "left_anti")])
 
-    def bulk_upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Upsert rows that are a large share of the table, leaving it as a single folder."""
-        new, ranking = extend(rows, _is_new="true"), (*self.spec.precedence, "_is_new", *order)
-        self.transform(lambda old: latest_per_key(union_all([new, old]), self.spec.key, ranking))
+        self.transform(merge, touching=rows)
 
     def delete(self, keys: DataFrame) -> None:
-        """Delete the rows with the given distinct primary keys."""
-        kept = (*self.spec.key, *self.spec.precedence)
-        markers = {
-            name: name if name in kept else f"CAST(NULL AS {data_type})"
-            for name, data_type in self.spec.columns.items()
-        }
-        self._add_changes(self._write(project(keys, **markers, _removed="true")))
-
-    def compact(self) -> None:
-        """Fold all changes into a new base, which any Parquet reader can use as it is."""
-        start = self._contents()
-        if start.changes:
-            self._fold(start, _Contents(self._write(self._rows(start))))
+        """Delete the rows with the given primary keys."""
+        key = list(self.spec.key)
+        self.transform(lambda stored: stored.join(keys.select(key), key, "left_anti"), keys)
+
+    def resize(self, rows_per_bucket: int) -> None:
+        """Give a table that has grown more buckets, so that a key's bucket stays cheap to reach."""
+        if self.exists() and not self.spec.partition_by:
+            self.transform(lambda rows: rows, buckets=self.read().count() // rows_per_bucket + 1)
 
     def folders(self) -> list[str]:
-        """The folders that the table consists of now, oldest first."""
-        now = self._contents()
-        return [self._path(folder) for folder in (now.base, *now.changes) if folder]
+        """The Parquet folders that the table consists of now."""
+        now = self._listing()
+        return self._paths(now, now.writes)
 
     def unused_folders(self) -> list[str]:
-        """Folders that an operator may expire while no job is using the table."""
-        stored = map(self._path, files.list_names(self._spark, self._data))
-        return sorted(set(stored) - set(self.folders()))
-
-    def _path(self, folder: str) -> str:
-        return folder if "/" in folder else f"{self._data}/{folder}"
-
-    def _size(self, *folders: str) -> int:
-        return sum(files.size_in_bytes(self._spark, self._path(folder)) for folder in folders)
-
-    def _contents(self) -> _Contents:
-        return _Contents(**self._versions.read(self._versions.last_number()))
-
-    def _scan(self, folder: str) -> DataFrame:
-        """A folder's rows; ``_removed`` is true for the markers of deleted keys."""
-        reader = self._spark.read.schema(f"{self.spec.schema}, _removed boolean")
-        return reader.parquet(self._path(folder))
-
-    def _net(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        numbered = union_all(extend(part, _part=str(number)) for number, part in enumerate(parts))
-        order = (*self.spec.precedence, "_part")
-        return latest_per_key(numbered, self.spec.key, order).drop("_part")
-
-    def _rows(self, contents: _Contents) -> DataFrame:
-        """Only changed keys are sorted out; while they are few, the base is not even shuffled."""
-        parts, key = [self._scan(folder) for folder in contents.changes], list(self.spec.key)
-        if contents.base and parts:
-            base, changed = self._scan(contents.base), union_all(parts).selectExpr(*key)
-            contested = [base.join(changed, key, "left_semi")] if self.spec.precedence else []
-            rows = self._net(contested + parts).unionByName(base.join(changed, key, "left_anti"))
-        elif contents.base or parts:
-            rows = self._net(parts or [self._scan(contents.base)])
-        else:
+        """Replaced folders, which an operator may expire while no job is using the table."""
+        stored = self._subfolders(self._data, 1 + len(self._layout(buckets=1)))
+        return sorted({f"{self._data}/{folder}" for folder in stored} - set(self.folders()))
+
+    def _listing(self) -> _Listing:
+        new = {"buckets": self._spark.sparkContext.defaultParallelism}
+        return _Listing(**new | self._listings.read(self._listings.last_number()))
+
+    def _layout(self, buckets: int) -> dict[str, str]:
+        """SQL for each level of folders."""
+        spec = self.spec
+        hashed = (f"CAST({name} AS {spec.columns[name]})" for name in spec.cluster_by or spec.key)
+        by_bucket = {"bucket": f"pmod(xxhash64({', '.join(['0', *hashed])}), {buckets})"}
+        return {name: name for name in spec.partition_by} or by_bucket
+
+    def _touched(self, now: _Listing, rows: DataFrame | None) -> list[str] | None:
+        """The stored partitions that ``rows`` fall into; None if there turn out to be no rows."""
+        if rows is None or not now.number or now.adopted:
+            return list(now.writes)
+        levels = self._layout(now.buckets).values()
+        values = rows.selectExpr(*(f"CAST({sql} AS STRING)" for sql in levels)).distinct().collect()
+        wanted = {tuple(value or _NO_VALUE for value in row) for row in values}
+
+        def is_wanted(folder: str) -> bool:
+            return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")) in wanted
+
+        return list(filter(is_wanted, now.writes)) if wanted else None
+
+    def _paths(self, now: _Listing, partitions: Iterable[str]) -> list[str]:
+        own = [f"{self._data}/{now.writes[name]}/{name}" for name in sorted(partitions)]
+        return [now.adopted] if now.adopted else own
+
+    def _scan(self, now: _Listing, partitions: Iterable[str]) -> DataFrame:
+        if not (paths := self._paths(now, partitions)):
             return small_frame(self._spark, [], self.spec.schema)
-        return rows.where("_removed IS NULL").selectExpr(*self.spec.columns)
-
-    def _write(self, rows: DataFrame) -> str:
-        spec, folder = self.spec, uuid.uuid4().hex
-        if together := (*spec.partition_by, *spec.cluster_by):
-            newest_first = [F.desc(spec.newest_first)] if spec.newest_first else []
-            # Unlike repartitioning, rebalancing splits a crowded day or product over many tasks.
-            rows = rows.hint("rebalance", *together).sortWithinPartitions(*together, *newest_first)
-        rows.write.partitionBy(*spec.partition_by).parquet(self._path(folder))
-        return folder
-
-    def _commit(self, change: Callable[[_Contents], _Contents | None]) -> _Contents | None:
-        with _committing:
-            number = self._versions.last_number()
-            changed = change(_Contents(**self._versions.read(number)))
-            if changed:
-                self._versions.write(number + 1, asdict(changed))
-            return changed
-
-    def _fold(self, start: _Contents, folded: _Contents) -> bool:
-        """Put ``folded`` in place of ``start``, unless another job has already replaced that."""
-        count = len(start.changes)
-
-        def swap(now: _Contents) -> _Contents | None:
-            if _Contents(now.base, now.changes[:count]) != start:
-                return None
-            return _Contents(folded.base, folded.changes + now.changes[count:])
-
-        return self._commit(swap) is not None
-
-    def _add_changes(self, folder: str) -> None:
-        now = self._commit(lambda old: _Contents(old.base, [*old.changes, folder]))
-        if len(now.changes) <= MAX_CHANGE_FOLDERS:
-            return
-        if now.base and self._size(*now.changes) < REBASE_SHARE * self._size(now.base):
-            merged = self._write(self._net([self._scan(each) for each in now.changes]))
-            self._fold(now, _Contents(now.base, [merged]))
-        else:
-            self.compact()
+        options = {} if now.adopted else {"basePath": self._data}
+        reader = self._spark.read.schema(self.spec.schema).options(**options)
+        return reader.parquet(*paths).selectExpr(*self.spec.columns)
+
+    def _subfolders(self, folder: str, depth: int) -> list[str]:
+        names = files.list_names(self._spark, folder)
+        if depth == 1:
+            return names
+        return [f"{n}/{sub}" for n in names for sub in self._subfolders(f"{folder}/{n}", depth - 1)]
+
+    def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
+        spec, layout, write = self.spec, self._layout(buckets), f"write=w{uuid.uuid4().hex}"
+        newest_first = [F.desc(spec.newest_first)] if spec.newest_first else []
+        # Unlike repartitioning, rebalancing splits a crowded day or product over many tasks.
+        placed = extend(rows.selectExpr(*spec.columns), **layout).hint("rebalance", *layout)
+        ordered = placed.sortWithinPartitions(*layout, *spec.cluster_by, *newest_first)
+        ordered.write.partitionBy(*layout).parquet(f"{self._data}/{write}")
+        return dict.fromkeys(self._subfolders(f"{self._data}/{write}", len(layout)), write)

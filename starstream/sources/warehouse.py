@@ -39,7 +39,7 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """A table that has to exist, so that a mistyped path cannot pass for clean data."""
         table = self.table(spec)
-        if not table.folders():
+        if not table.exists():
             raise FileNotFoundError(f"{self.root} has no table {spec.name}")
         return table.read()
 
@@ -62,10 +62,10 @@ class Warehouse:
         files.write_json(self.spark, path, document)
         return path
 
-    def write_listing(self, kind: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def write_listing(self, kind: str, rows: DataFrame, *folders: str) -> tuple[str, DataFrame]:
         """Write rows that may be too many for a report; return the path and the written rows."""
         path = self._new_report_path(kind)
-        rows.write.parquet(path)
+        rows.write.partitionBy(*folders).parquet(path)
         return path, self.spark.read.schema(rows.schema).parquet(path)
 
     def report_paths(self, kind: str) -> list[str]:

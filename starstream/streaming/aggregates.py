@@ -7,13 +7,15 @@ from starstream.functions import times
 from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, MESSAGE_ID, ORDER_LINES, TableSpec
 from starstream.operators.envelope import decode_events
 from starstream.operators.mapping import ORDER_ITEMS, row_versions
-from starstream.operators.rows import project, summarize
+from starstream.operators.rows import extend, project, summarize
+from starstream.plans.consumer import Consumer, JournalEntry, Progress
 from starstream.plans.load import about_mapped_tables, check_messages
 from starstream.plans.reports import revenue_by_day
 from starstream.settings import LoadSettings
 from starstream.sources.table import Table
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import runner
+from starstream.streaming.star import follow
 
 PERIOD_SECONDS = 300
 LATE_AFTER_SECONDS = 60
@@ -37,15 +39,17 @@ TOPIC_THROUGHPUT = TableSpec(
         "event_count": "bigint",
         "delete_count": "bigint",
         "late_count": "bigint",
+        "event_week": "date",
     },
-    key=("topic", "period_start"),
+    key=("event_week", "topic", "period_start"),
+    partition_by=("event_week",),
 )
 _COUNTED = (*ORDER_LINES.key, "quantity", "gross_amount_cents", "event_ts")
 _COUNTED_LINES = TableSpec(
     name="counted_lines",
     columns={name: ORDER_LINES.columns[name] for name in _COUNTED} | ARRIVAL_COLUMNS,
     key=ORDER_LINES.key,
-    cluster_by=("order_day",),
+    partition_by=("order_day",),
     precedence=ARRIVAL_ORDER,
 )
 
@@ -65,46 +69,54 @@ def revenue_stream(
     job = DAILY_REVENUE.name
     counted = Table(warehouse.spark, f"{warehouse.job_folder(job)}/lines", _COUNTED_LINES)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            counted.upsert(batch, ARRIVAL_ORDER)
-            days = [day for (day,) in batch.select("order_day").distinct().collect()]
-        finally:
-            batch.unpersist()
-        facts = counted.read()
-        touched = facts.where(facts.order_day.isin(days))
-        warehouse.table(DAILY_REVENUE).upsert(revenue_by_day(touched))
+    def update(batch: DataFrame) -> None:
+        counted.upsert(batch)
+        with runner.cached(revenue_by_day(counted.read(touching=batch))) as totals:
+            warehouse.table(DAILY_REVENUE).upsert(totals)
 
     lines = row_versions(check_messages(about_mapped_tables(log, settings), settings), ORDER_ITEMS)
-    writer = lines.selectExpr(*_COUNTED_LINES.columns).writeStream.foreachBatch(update)
-    return runner.start(writer, warehouse, job, drain)
+    lines = lines.selectExpr(*_COUNTED_LINES.columns)
+    return runner.each_batch(lines, update, warehouse, job, drain)
+
+
+class ThroughputCounter(Consumer):
+    """Adds each batch's new events to the counts of their periods.
+
+    The sums are journalled before they are stored, so a batch that is repeated adds nothing twice.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, TOPIC_THROUGHPUT.name)
+        self._counts = warehouse.table(TOPIC_THROUGHPUT)
+
+    def prepare(self, fresh: DataFrame, entry: JournalEntry) -> None:
+        key = list(TOPIC_THROUGHPUT.key)
+        period = times.period_number("event_ts", PERIOD_SECONDS)
+        counted = {
+            "event_count": "1L",
+            "delete_count": "bigint(op = 'd')",
+            "late_count": f"bigint(arrived_at - event_ts > INTERVAL {LATE_AFTER_SECONDS} SECONDS)",
+        }
+        events = project(
+            decode_events(fresh),
+            *MESSAGE_ID,
+            period_start=times.from_epoch_seconds(f"{period} * {PERIOD_SECONDS}"),
+            **counted,
+        )
+        events = extend(events.distinct(), event_week="trunc(CAST(period_start AS DATE), 'week')")
+        new = entry.store("messages", events).select(*key, *counted)
+        old = self._counts.read(touching=new).join(new.select(key).distinct(), key, "left_semi")
+        sums = {name: f"sum({name})" for name in counted}
+        entry.store("counts", summarize(new.unionByName(old), *key, **sums))
+
+    def apply(self, entry: JournalEntry, begun: Progress) -> Progress:
+        self._counts.upsert(entry.read("counts"))
+        return begun
 
 
 def throughput_stream(log: DataFrame, warehouse: Warehouse, drain: bool = True) -> StreamingQuery:
     """Keep count of the events, deletes and late events per topic and period of event time.
 
-    No event is too late to count, and a row may be repeated at any time, so there is no watermark:
-    the state store keeps one small entry per message.
+    No event is too late to count, and a row may be repeated at any time.
     """
-    period = times.period_number("event_ts", PERIOD_SECONDS)
-    events = project(
-        decode_events(log),
-        *MESSAGE_ID,
-        period_start=times.from_epoch_seconds(f"{period} * {PERIOD_SECONDS}"),
-        is_delete="op = 'd'",
-        is_late=f"arrived_at - event_ts > INTERVAL {LATE_AFTER_SECONDS} SECONDS",
-    )
-    counts = summarize(
-        events.dropDuplicates(list(MESSAGE_ID)),
-        *TOPIC_THROUGHPUT.key,
-        event_count="count(*)",
-        delete_count="count_if(is_delete)",
-        late_count="count_if(is_late)",
-    )
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        warehouse.table(TOPIC_THROUGHPUT).upsert(changed)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(update)
-    return runner.start(writer, warehouse, TOPIC_THROUGHPUT.name, drain)
+    return follow(ThroughputCounter(warehouse), log, drain)

@@ -1,93 +1,107 @@
-"""Firing and resolved notices for source lag, sent while the samples stream in."""
+"""Firing and resolved notices for source lag, sent while the samples stream in.
+
+Each deployment has its own clock, which is its newest sample of any metric, so one that is
+delivered late still gets its notices. No sample is too late either: the lag samples are kept, and a
+batch judges anew the blocks of time that it bears on, by the rule of the stored-data alert.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starstream.functions import json_values as js
 from starstream.functions import times
-from starstream.functions.text import is_one_of
 from starstream.model import TableSpec, strings
-from starstream.operators.rows import extend, project, summarize
-from starstream.operators.series import (
-    IS_USABLE,
-    RANGE_SECONDS,
-    SAMPLE_TICK,
-    TICK_SECONDS,
-    TICKS_PER_MINUTE,
-    label,
-)
-from starstream.plans.alerts import MAX_SOURCE_LAG_MS, SOURCE_LAG_RULE
+from starstream.operators import series
+from starstream.operators.rows import extend, look_up, project, summarize, union_all
+from starstream.operators.series import RANGE_SECONDS, TICK_SECONDS
+from starstream.plans.alerts import SOURCE_LAG_RULE, rule_alerts
+from starstream.sources.inputs import METRIC_SAMPLES
+from starstream.sources.table import Table
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import runner
 
 LAG_NOTICES = TableSpec(
     name="lag_notices",
-    columns={**strings("deployment", "connector", "notice"), "notice_at": "timestamp_ntz"},
+    columns={
+        **strings("deployment", "connector", "notice"),
+        "notice_at": "timestamp_ntz",
+        "block": "bigint",
+    },
+    key=("deployment", "connector", "notice_at"),
+    partition_by=("block",),
 )
-# How far a sample may trail the newest one and still count.
+# How long a notice waits for stragglers. A sample that is later still corrects the table.
 ALLOWED_DELAY_SECONDS = 60
 
-# Whether a notice is due at a tick shows in the ticks of the hold time and one on either side.
-_PATTERN_TICKS = SOURCE_LAG_RULE.hold_minutes * TICKS_PER_MINUTE + 2
-# One bit per tick at which the lag is high, the oldest tick in the lowest bit.
-_ALL_BUT_NEWEST = (1 << (_PATTERN_TICKS - 1)) - 1
-_ALL_BUT_OLDEST = _ALL_BUT_NEWEST << 1
+_LAG_SAMPLES = TableSpec(
+    name="lag_samples",
+    columns={**METRIC_SAMPLES.columns, "block": "bigint"},
+    key=METRIC_SAMPLES.key,
+    partition_by=("block",),
+)
+_CLOCKS = TableSpec(
+    name="clocks", columns={"deployment": "string", "clock": "timestamp_ntz"}, key=("deployment",)
+)
+# How long after a sample a notice can still depend on it.
+_REACH_SECONDS = RANGE_SECONDS + 60 * SOURCE_LAG_RULE.hold_minutes + 2 * TICK_SECONDS
+_SCOPE = ["deployment", "block"]
 
 
-def _sliding(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-    return rows.select("*", F.window(time, f"{seconds} seconds", f"{TICK_SECONDS} seconds"))
+def _block(moment: str, seconds_later: int = 0) -> str:
+    shifted = f"timestampadd(SECOND, {seconds_later}, {moment})"
+    return times.period_number(shifted, series.BLOCK_TICKS * TICK_SECONDS)
 
 
 def lag_notices(samples: DataFrame) -> DataFrame:
-    """Notices from a stream of samples.
-
-    Two sliding windows do the work. The first finds each series' value at every tick. The second
-    collects, per connector, the pattern of recent ticks at which any value was high. The watermark
-    closes both, so the state never holds more than a few minutes of ticks.
-    """
-    timed = extend(samples, seen_at=f"timestamp_seconds({SAMPLE_TICK} * {TICK_SECONDS})")
-    clocked = timed.withWatermark("seen_at", f"{ALLOWED_DELAY_SECONDS} seconds")
-    # A filter on the event time stays behind the watermark, so any sample moves the clock.
-    counts = f"{is_one_of('metric_name', SOURCE_LAG_RULE.metrics)} AND {IS_USABLE}"
-    lags = clocked.where(f"IF({counts}, seen_at, NULL) = seen_at")
-    values = summarize(
-        _sliding(lags, "seen_at", RANGE_SECONDS),
-        "deployment",
-        "label_json",
-        "window",
-        value="max_by(sample_value, scraped_at)",
-    )
-    high = project(
-        values.where(f"value > {MAX_SOURCE_LAG_MS}"),
-        "deployment",
-        connector=label("connector", js.parse("label_json", js.ALL_AS_TEXT)),
-        high_at="window_time(window)",
-    )
-    place = f"CAST((unix_seconds(high_at) - unix_seconds(window.start)) DIV {TICK_SECONDS} AS INT)"
-    patterns = summarize(
-        _sliding(high, "high_at", _PATTERN_TICKS * TICK_SECONDS),
+    """The notices that stored samples give if no further one comes."""
+    return rule_alerts(samples, [SOURCE_LAG_RULE]).selectExpr(
         "deployment",
-        "connector",
-        "window",
-        pattern=f"bit_or(shiftleft(1L, {place}))",
-    )
-    return project(
-        patterns.where(f"pattern IN ({_ALL_BUT_OLDEST}, {_ALL_BUT_NEWEST})"),
-        "deployment",
-        "connector",
-        notice=f"IF(pattern = {_ALL_BUT_OLDEST}, 'firing', 'resolved')",
-        notice_at=times.from_epoch_seconds(f"unix_seconds(window.end) - {TICK_SECONDS}"),
+        "label_text AS connector",
+        f"""stack(2, 'firing', fired_at,
+            'resolved', timestampadd(SECOND, {TICK_SECONDS}, last_active_at))
+            AS (notice, notice_at)""",
     )
 
 
 def with_end_of_input(samples: DataFrame) -> DataFrame:
-    """Stored samples and a last one without a value, late enough to resolve every open alert."""
+    """Stored samples and, per deployment, one without a value that resolves every open alert."""
     silence = RANGE_SECONDS + ALLOWED_DELAY_SECONDS + 2 * TICK_SECONDS
-    marker = samples.selectExpr(f"timestampadd(SECOND, {silence}, max(scraped_at)) AS scraped_at")
-    return samples.unionByName(marker.dropna(), allowMissingColumns=True)
+    last = f"timestampadd(SECOND, {silence}, max(scraped_at))"
+    return union_all([samples, summarize(samples, "deployment", scraped_at=last)])
+
+
+def _take_batch(batch: DataFrame, kept: Table, clocks: Table, notices: Table) -> None:
+    """The clocks move last, so a batch that is repeated after a failure has the same scope."""
+    lags = series.of_metrics(batch, SOURCE_LAG_RULE.metrics).where(series.IS_USABLE)
+    kept.upsert(extend(lags.distinct(), block=_block("scraped_at")))
+
+    seen = project(batch, "deployment", clock="scraped_at")
+    before = clocks.read().join(seen.select("deployment").distinct(), "deployment", "left_semi")
+    now = summarize(seen.union(before), "deployment", clock="max(clock)")
+    # Notices may change soon after a new sample, and those around the old clock may have come due.
+    near = f"{_block('clock', -ALLOWED_DELAY_SECONDS)}, {_block('clock', _REACH_SECONDS)}"
+    moments = project(lags, "deployment", clock="scraped_at").union(before)
+    scope = project(moments, "deployment", block=f"explode(sequence({near}))").distinct()
+
+    with runner.cached(scope.join(now, "deployment")) as scope:
+        context = project(scope, "deployment", block="explode(array(block - 1, block))")
+        samples = kept.read(touching=context).join(context, _SCOPE, "left_semi").drop("block")
+        judged = extend(lag_notices(samples), block=_block("notice_at"))
+        due = look_up(judged, scope, *_SCOPE, how="inner").where(
+            f"timestampadd(SECOND, {ALLOWED_DELAY_SECONDS}, notice_at) <= clock"
+        )
+        notices.transform(
+            lambda stored: union_all([stored.join(scope, _SCOPE, "left_anti"), due]), touching=scope
+        )
+    clocks.upsert(now)
 
 
 def notice_stream(samples: DataFrame, warehouse: Warehouse, drain: bool = True) -> StreamingQuery:
-    """Append each notice exactly once; a pending alert survives a restart in the checkpoint."""
-    return runner.append_to(lag_notices(samples), warehouse, LAG_NOTICES, drain)
+    """Add each notice once; a pending alert survives a restart in the samples that are kept."""
+    folder = warehouse.job_folder(LAG_NOTICES.name)
+    kept = Table(warehouse.spark, f"{folder}/samples", _LAG_SAMPLES)
+    clocks = Table(warehouse.spark, f"{folder}/clocks", _CLOCKS)
+
+    def take(batch: DataFrame) -> None:
+        _take_batch(batch, kept, clocks, warehouse.table(LAG_NOTICES))
+
+    return runner.each_batch(samples, take, warehouse, LAG_NOTICES.name, drain)

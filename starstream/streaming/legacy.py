@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, TableSpec, strings
-from starstream.plans.legacy import PRODUCT_TYPES, product_versions, user_versions
+from starstream.model import (
+    ARRIVAL_COLUMNS,
+    ARRIVAL_ORDER,
+    MESSAGE_COLUMNS,
+    MESSAGE_ID,
+    TableSpec,
+    strings,
+)
+from starstream.plans.legacy import DRUG_FIELDS, PRODUCT_TYPES, product_versions, user_versions
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import runner
 
@@ -20,6 +27,12 @@ PRODUCT_HISTORY = TableSpec(
     key=("product_id", "ts_ms"),
     precedence=ARRIVAL_ORDER,
 )
+# The versions whose time is no date of the years 1 to 9999, with the number as it was sent.
+UNDATED_PRODUCTS = TableSpec(
+    name="legacy_undated_products",
+    columns={**strings(*DRUG_FIELDS, "op"), "stated_millis": "bigint", **ARRIVAL_COLUMNS},
+    key=MESSAGE_ID,
+)
 USERS = TableSpec(
     name="legacy_users",
     columns={
@@ -27,21 +40,30 @@ USERS = TableSpec(
         **strings("username", "genre", "region"),
         "ts_ms": "bigint",
         "op": "string",
+        **MESSAGE_COLUMNS,
+        "arrival_day": "date",
     },
+    key=("arrival_day", *MESSAGE_ID),
+    partition_by=("arrival_day",),
 )
 
 
 def product_streams(
     log: DataFrame, warehouse: Warehouse, drain: bool = True
 ) -> list[StreamingQuery]:
-    """Start one stream per type of product, side by side, all writing to the product history."""
+    """Start one stream per type of product, side by side, all writing to the product history.
+
+    A version that cannot be dated has no place there, and is set aside in a table of its own.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table(PRODUCT_HISTORY).upsert(batch, ARRIVAL_ORDER)
+    def merge(batch: DataFrame) -> None:
+        warehouse.table(PRODUCT_HISTORY).upsert(batch.where("ts_ms IS NOT NULL"))
+        if not (undated := batch.where("ts_ms IS NULL")).isEmpty():
+            warehouse.table(UNDATED_PRODUCTS).upsert(undated.distinct())
 
     def start(product_type: str) -> StreamingQuery:
-        writer = product_versions(log, product_type).writeStream.foreachBatch(merge)
-        return runner.start(writer, warehouse, f"legacy_{product_type}", drain)
+        versions = product_versions(log, product_type)
+        return runner.each_batch(versions, merge, warehouse, f"legacy_{product_type}", drain)
 
     return [start(product_type) for product_type in PRODUCT_TYPES]
 
@@ -49,5 +71,12 @@ def product_streams(
 def user_stream(
     log: DataFrame, regions: DataFrame, warehouse: Warehouse, drain: bool = True
 ) -> StreamingQuery:
-    """Append every user version, enriched from the static ``regions``, to the users table."""
-    return runner.append_to(user_versions(log, regions), warehouse, USERS, drain)
+    """Add every user version, enriched from the static ``regions``, to the users table.
+
+    A repeated message lands on its own row, so the stream needs no state.
+    """
+
+    def add(batch: DataFrame) -> None:
+        warehouse.table(USERS).upsert(batch.distinct())
+
+    return runner.each_batch(user_versions(log, regions), add, warehouse, USERS.name, drain)

@@ -1,10 +1,9 @@
 """Starting streaming jobs, and playing a stored table through them."""
 
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starstream.functions import times
@@ -16,18 +15,6 @@ from starstream.sources.streams import read_folder_stream
 from starstream.sources.warehouse import Warehouse
 
 TRIGGER_INTERVAL = "30 seconds"
-# By default, Hadoop starts a dozen helper processes per checkpoint file on a local disk.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_STATE_PARTITION = 32 * 2**20
-_changing_settings = threading.Lock()
 
 # Starts one streaming query or several on a stream.
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
@@ -40,17 +27,25 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_to(
-    rows: DataFrame, warehouse: Warehouse, table: TableSpec, drain: bool
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a batch reads them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def each_batch(
+    rows: DataFrame, take: Callable[[DataFrame], None], warehouse: Warehouse, job: str, drain: bool
 ) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink, which writes each batch once."""
-    writer = rows.writeStream.format("parquet").option("path", warehouse.table_folder(table))
-    return start(writer, warehouse, table.name, drain)
+    """Start handing each micro-batch, computed once, to ``take``, which must be repeatable."""
 
+    def take_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            take(batch)
 
-def read_appended(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """The rows that :func:`append_to` has written so far."""
-    return warehouse.spark.read.schema(table.schema).parquet(warehouse.table_folder(table))
+    return start(rows.writeStream.foreachBatch(take_cached), warehouse, job, drain)
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -64,36 +59,6 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _rehearsal_settings(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Settings that fit a stream to the data in ``folder``.
-
-    It gets no more state partitions than it can fill: Spark fixes their number at the first start
-    and, unlike in batch, never merges empty ones.
-    """
-    filled = files.size_in_bytes(spark, folder) // _BYTES_PER_STATE_PARTITION
-    useful = max(filled, spark.sparkContext.defaultParallelism)
-    partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    is_local = files.absolute(spark, folder).startswith("file:")
-    return {_SHUFFLE_PARTITIONS: str(partitions), **(LOCAL_DISK_SETTINGS if is_local else {})}
-
-
-@contextmanager
-def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    with _changing_settings:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int = 3) -> None:
     """Feed stored rows to a new, draining job as if they arrived live, to rehearse it.
 
@@ -114,10 +79,7 @@ def play(rows: DataFrame, table: TableSpec, time: str, job: Job, deliveries: int
         )
         extend(rows, delivery=delivery).write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, inbox)
-    settings = _rehearsal_settings(spark, folder)
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.publish(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            with _starting_with(spark, settings):
-                queries = job(read_folder_stream(spark, inbox, table))
-            await_all(queries)
+            await_all(job(read_folder_stream(spark, inbox, table)))

@@ -4,10 +4,20 @@ import pytest
 
 from starstream.session import build_session
 from starstream.sources.warehouse import Warehouse
-from starstream.streaming.runner import LOCAL_DISK_SETTINGS
 from tests import awkward_data
 from tests.brute_force.reading import Folder
 
+# On a local disk, Hadoop starts helper processes for every file and for its checksum file.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starstream.model import ORDER_LINES
 from starstream.operators import contracts, mapping, series
 from starstream.operators.rows import look_up, summarize, with_preceding
+from starstream.plans.consumer import Transformer
 from starstream.plans.load import check_messages, load
 from starstream.plans.replay import ReplayScope
 from starstream.queries import reports, transform
@@ -16,6 +17,7 @@ from starstream.settings import LoadSettings
 from starstream.sources import scratch
 from starstream.sources.archive import LogArchive
 from starstream.sources.inputs import CHANGE_LOG, SOURCE_CONTRACTS, read_table
+from starstream.sources.offsets import ConsumedOffsets
 from tests.messages import START, as_log, column, line, log_of, log_rows
 
 
@@ -61,8 +63,8 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_dir, configure, query):
 
 def test_a_day_filter_prunes_the_folders_of_a_changed_table(spark, warehouse, configure):
     settings = LoadSettings(mappings=(mapping.ORDER_ITEMS,))
-    for bulk in (True, False, False):
-        load(log_of(spark, line()), warehouse, settings, bulk)
+    for day in ("2026-03-01", "2026-03-02", "2026-03-01"):
+        load(log_of(spark, line(ordered_at=day)), warehouse, settings)
     plan = plan_of(warehouse.read(ORDER_LINES).where("order_day = DATE'2026-03-01'"))
     pruning = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
     assert pruning and all("2026-03-01" in each for each in pruning)
@@ -86,12 +88,13 @@ def test_covered_topics_filter_the_scan_unless_they_are_too_many(spark, sample_d
     assert filtered.count() == joined.count() > 0
 
 
-def test_the_history_of_a_hot_key_is_scanned_by_many_tasks(spark, configure):
+@pytest.mark.parametrize("seconds", ["id", "0"], ids=["steady", "burst"])
+def test_the_history_of_a_hot_key_is_scanned_by_many_tasks(spark, configure, seconds):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).selectExpr(
-        "id", "'hot' AS key", f"timestampadd(SECOND, id, TIMESTAMP_NTZ'{START}') AS moment"
+        "id", "'hot' AS key", f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'{START}') AS moment"
     )
-    scanned = with_preceding(rows, "earlier", F.sum, "1", ["key"], ["moment"])
+    scanned = with_preceding(rows, "earlier", F.sum, "1", ["key"], ["moment", "id"])
     per_task = summarize(
         scanned.withColumn("task", F.spark_partition_id()),
         "task",
@@ -102,6 +105,28 @@ def test_the_history_of_a_hot_key_is_scanned_by_many_tasks(spark, configure):
     assert all(row.rows < 15_000 and row.wrong == 0 for row in per_task)
 
 
+def test_a_batch_reads_about_as_much_knowledge_after_a_hundred_times_the_history(spark, warehouse):
+    rows_read = []
+    for items in (300, 30_000):
+        known = spark.range(items).selectExpr(
+            "'item' AS kind", "string(id) AS id", "'O1' AS order_id", "1BD AS cents", "1 AS batch"
+        )
+        table = Transformer(warehouse, job=f"after_{items}").knowledge
+        table.rewrite(known)
+        table.resize(rows_per_bucket=200)
+        rows_read.append(table.read(touching=known.where("id = '7'")).count())
+    assert 0 < rows_read[1] < 2 * rows_read[0]
+
+
+def test_consumed_offsets_take_one_row_for_64_messages(spark, tmp_path):
+    offsets = spark.range(-64, 6400)
+    log = offsets.selectExpr("'t' AS topic", "0 AS msg_partition", "id AS msg_offset")
+    consumed = ConsumedOffsets(spark, str(tmp_path))
+    consumed.record(log.where("msg_offset NOT IN (-1, 63, 64)"))
+    assert column(consumed.without(log), "msg_offset") == [-1, 63, 64]
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 101
+
+
 def test_a_skewed_lookup_is_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

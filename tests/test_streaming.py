@@ -1,5 +1,6 @@
 """The streaming jobs, with batches cut at awkward places and a restart before each."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
@@ -12,7 +13,7 @@ from starstream.operators.dead_letters import DEAD_LETTERS
 from starstream.settings import LoadSettings
 from starstream.sources import streams
 from starstream.sources.inputs import CHANGE_LOG, METRIC_SAMPLES
-from starstream.streaming import aggregates, lag_notices, runner, star
+from starstream.streaming import aggregates, lag_notices, legacy, runner, star
 from tests.awkward_data import write_table
 from tests.messages import column, line, log_of, log_rows, payment, raw
 
@@ -24,10 +25,12 @@ def deliver(spark, tmp_path):
     """Drops rows into an inbox and runs a job until it has caught up."""
     numbers = count()
 
-    def run(job, rows, table=CHANGE_LOG):
+    def run(job, rows, table=CHANGE_LOG, age=timedelta()):
         folder = tmp_path / "inbox" / str(next(numbers))
         folder.mkdir(parents=True)
         write_table(folder, table, rows)
+        for path in folder.iterdir():
+            os.utime(path, ((datetime.now() - age).timestamp(),) * 2)
         runner.await_all(job(streams.read_folder_stream(spark, str(folder.parent), table)))
 
     return run
@@ -71,28 +74,52 @@ def test_revenue_follows_a_fact_that_is_replaced_by_an_older_smaller_one(warehou
 def test_throughput_takes_rows_in_any_order_and_however_late(warehouse, deliver):
     job = partial(aggregates.throughput_stream, warehouse=warehouse)
     rows = log_rows(line(ts_ms=1), line(op="d", ts_ms=299_999), line())
-    for batch in (rows[1:], rows[:2]):
-        deliver(job, batch)
+    deliver(job, rows[1:])
+    deliver(job, rows[:2], age=timedelta(days=8))
     counts = warehouse.read(aggregates.TOPIC_THROUGHPUT).sort("period_start")
-    assert [row[2:] for row in counts.collect()] == [(2, 1, 2), (1, 0, 0)]
-
+    assert [row[2:5] for row in counts.collect()] == [(2, 1, 2), (1, 0, 0)]
 
-def test_a_pending_alert_survives_restarts_and_fires_before_it_ends(warehouse, deliver):
-    start = datetime(2026, 3, 1)
 
-    def after(minutes, metric="source_lag_milliseconds"):
-        series = {"deployment": "east", "metric_name": metric, "label_json": '{"connector":"a"}'}
-        sample = series | {"scraped_at": start + timedelta(minutes=minutes), "sample_value": 9e4}
-        deliver(partial(lag_notices.notice_stream, warehouse=warehouse), [sample], METRIC_SAMPLES)
-        notices = runner.read_appended(warehouse, lag_notices.LAG_NOTICES).collect()
+@pytest.fixture
+def notices_after(warehouse, deliver):
+    """Delivers high lag samples of the given minutes, and lists all notices by their minute."""
+    start = datetime(2026, 3, 1, 1, 53)
+
+    def run(*minutes, metric="source_lag_milliseconds", deployment="east"):
+        series = {"deployment": deployment, "metric_name": metric, "sample_value": 9e4}
+        samples = [
+            series | {"label_json": '{"connector":"a"}', "scraped_at": start + timedelta(minutes=n)}
+            for n in minutes
+        ]
+        deliver(partial(lag_notices.notice_stream, warehouse=warehouse), samples, METRIC_SAMPLES)
+        notices = warehouse.read(lag_notices.LAG_NOTICES).collect()
         return sorted((row.notice, (row.notice_at - start).seconds / 60) for row in notices)
 
-    assert after(0) == after(4) == []
-    assert after(8) == [("firing", 5)]
-    assert after(20, metric="up") == [("firing", 5), ("resolved", 13)]
+    return run
+
+
+def test_a_pending_alert_survives_restarts_and_fires_before_it_ends(notices_after):
+    assert notices_after(0) == notices_after(4) == []
+    assert notices_after(8) == [("firing", 5)]
+    assert notices_after(20, metric="up") == [("firing", 5), ("resolved", 13)]
 
 
-def test_a_rehearsal_delivers_in_time_order_and_restores_the_session(spark, warehouse):
+def test_a_deployment_that_is_delivered_late_gets_its_notices(notices_after):
+    assert notices_after(27, metric="up") == []
+    assert notices_after(0, 4, 7, deployment="west") == [("firing", 5)]
+    assert notices_after(900, metric="up", deployment="west") == [("firing", 5), ("resolved", 12)]
+    assert notices_after(10, deployment="west") == [("firing", 5), ("resolved", 15)]
+
+
+def test_a_legacy_version_whose_time_is_no_date_is_set_aside(warehouse, deliver):
+    versions = [line(ts_ms=stated) for stated in (1_772_323_200_000, 1_772_323_200_000_000)]
+    rows = log_rows(*(each | {"topic": "legacy.public.his_drugs"} for each in versions))
+    deliver(partial(legacy.product_streams, warehouse=warehouse), rows)
+    assert column(warehouse.read(legacy.PRODUCT_HISTORY), "ts_ms") == [datetime(2026, 3, 1)]
+    assert column(warehouse.read(legacy.UNDATED_PRODUCTS), "msg_offset") == [1]
+
+
+def test_a_rehearsal_delivers_in_time_order_and_leaves_the_session_alone(spark, warehouse):
     batches, settings = [], spark.conf.getAll
 
     def record(batch, batch_id):
@@ -114,3 +141,8 @@ def test_kafka_records_take_the_columns_of_the_log(spark):
     log = streams.from_kafka(records)
     assert dict(log.dtypes) == CHANGE_LOG.columns
     assert tuple(log.first()) == ("t", 3, 4, b"\x01", b"\x02", datetime(1970, 1, 1, 0, 0, 7))
+
+
+def test_kafka_is_asked_for_the_named_topics_or_for_all():
+    assert streams.kafka_options("broker", ["a", "b"])["subscribe"] == "a,b"
+    assert "subscribePattern" in streams.kafka_options("broker", None)

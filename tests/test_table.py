@@ -1,12 +1,12 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from starstream.model import TableSpec
 from starstream.session import small_frame
-from starstream.sources import table as table_module
 from starstream.sources.files import DocumentLog
 
 KEYED = TableSpec(name="keyed", columns={"id": "string", "value": "int"}, key=("id",))
@@ -28,9 +28,8 @@ def test_later_writes_replace_whole_rows_and_revive_deleted_ones(spark, warehous
     table.upsert(rows(spark, a=None, d=4))
     table.delete(rows(spark, b=0, d=0))
     assert contents(table) == [("a", None), ("c", 3)]
-    table.bulk_upsert(rows(spark, b=5))
+    table.upsert(rows(spark, b=5))
     assert contents(table) == [("a", None), ("b", 5), ("c", 3)]
-    assert len(table.folders()) == 1 and len(table.unused_folders()) == 3
     assert earlier.count() == 3
 
 
@@ -58,46 +57,45 @@ def test_an_adopted_folder_is_left_as_it_is(spark, warehouse, tmp_path):
     table = warehouse.table(KEYED)
     table.adopt(str(original))
     table.delete(rows(spark, a=0))
-    table.compact()
     assert contents(table) == [("b", 2)]
     assert {path: path.read_bytes() for path in original.iterdir()} == before
     with pytest.raises(ValueError, match="already"):
         table.adopt(str(original))
 
 
-@pytest.mark.parametrize(("share", "folders"), [(0, 1), (1000, 2)])
-def test_many_small_writes_are_folded(spark, warehouse, monkeypatch, share, folders):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
-    monkeypatch.setattr(table_module, "REBASE_SHARE", share)
-    table = warehouse.table(KEYED)
-    table.rewrite(rows(spark, a=1, b=2))
-    table.delete(rows(spark, a=0))
-    table.upsert(rows(spark, c=3))
-    table.upsert(rows(spark, c=4))
-    assert len(table.folders()) == folders
-    assert contents(table) == [("b", 2), ("c", 4)]
+def test_a_write_replaces_only_the_partitions_that_it_touches(spark, warehouse):
+    table, odd = warehouse.table(replace(KEYED, partition_by=("id",))), "a/b=c %41é"
+    table.rewrite(rows(spark, other=1, **{odd: 2}))
+    touched, untouched = table.folders()
+    table.upsert(rows(spark))
+    assert table.folders() == [touched, untouched]
+    table.upsert(rows(spark, **{odd: 3}))
+    assert untouched in table.folders() and table.unused_folders() == [touched]
+    assert contents(table) == [(odd, 3), ("other", 1)]
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_rewrite_keeps_what_is_upserted_meanwhile(spark, warehouse):
+def test_the_current_files_are_plain_parquet_without_deleted_rows(spark, warehouse):
     table = warehouse.table(KEYED)
     table.upsert(rows(spark, a=1, b=2))
-
-    def without_a(stored):
-        warehouse.table(KEYED).upsert(rows(spark, c=3))
-        return stored.where("id != 'a'")
-
-    table.transform(without_a)
-    assert contents(table) == [("b", 2), ("c", 3)]
-    with pytest.raises(RuntimeError, match="meanwhile"):
-        table.transform(lambda stored: warehouse.table(KEYED).rewrite(stored))
+    table.upsert(rows(spark, a=2))
+    table.delete(rows(spark, b=0))
+    stored = [row for folder in table.folders() for row in pq.read_table(folder).to_pylist()]
+    assert stored == [{"id": "a", "value": 2}]
 
 
-def test_a_compacted_table_is_plain_parquet(spark, warehouse):
+def test_a_write_is_refused_if_the_table_has_changed_under_it(spark, warehouse):
     table = warehouse.table(KEYED)
     table.upsert(rows(spark, a=1))
-    table.upsert(rows(spark, a=2))
-    table.compact()
-    assert [tuple(row) for row in spark.read.parquet(*table.folders()).collect()] == [("a", 2)]
+
+    def overtaken(stored):
+        warehouse.table(KEYED).upsert(rows(spark, c=3))
+        return stored.where("id != 'a'")
+
+    with pytest.raises(FileExistsError):
+        table.transform(overtaken)
+    table.upsert(rows(spark, d=4))
+    assert contents(table) == [("a", 1), ("c", 3), ("d", 4)]
 
 
 def test_a_document_is_never_rewritten(spark, tmp_path):
@@ -109,3 +107,6 @@ def test_a_document_is_never_rewritten(spark, tmp_path):
         documents.write(9, {"n": 0})
     assert documents.read(documents.last_number()) == {"n": 9}
     assert len(list(Path(tmp_path).glob("*.json"))) == 9
+    (tmp_path / "_0000000010.json").touch()
+    with pytest.raises(FileExistsError, match="another writer"):
+        documents.write(10, {"n": 0})
