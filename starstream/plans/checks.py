@@ -24,6 +24,12 @@ CHECKS = {
     "dlq_quarantine_thresholds": "Dead letters and rejects stay within their limits.",
     "pipeline_event_freshness": "The newest stored event is recent enough.",
 }
+# The checks that sum findings, and how the names of those begin.
+FINDING_PREFIXES = {
+    "serving_payment_amounts_valid": "negative_",
+    "serving_required_dimensions_present": "null_",
+    "serving_enum_values_known": "unknown_",
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -138,9 +144,7 @@ def assess(
             figures["negative_days"], negativeDays=figures["negative_days"]
         ),
         "order_payment_reconciliation": reconciliation(figures),
-        "serving_payment_amounts_valid": _findings(figures, "negative_"),
-        "serving_required_dimensions_present": _findings(figures, "null_"),
-        "serving_enum_values_known": _findings(figures, "unknown_"),
+        **{name: _findings(figures, prefix) for name, prefix in FINDING_PREFIXES.items()},
         "dlq_quarantine_thresholds": _thresholds(telemetry, settings),
         "pipeline_event_freshness": _freshness(figures, settings),
     }

@@ -19,7 +19,6 @@ HEADLINES = (
     "support_cases",
     "open_amount",
 )
-MAX_INLINE_ROWS = 50_000
 
 
 def write_snapshot(
@@ -29,22 +28,15 @@ def write_snapshot(
 ) -> dict[str, Any]:
     """Write the warehouse's ``dashboard`` report, one JSON document, and return it.
 
-    Each report is stored whole as a listing, and the totals cover all of its rows. The document
-    shows the most open orders and the day-level reports. Those have a few rows per day; should
-    corrupt codes blow one up, the document only points to its listing. A report that fails
-    becomes an error entry.
+    The document holds the twenty most open orders and the whole of the day-level reports, which
+    have a few rows per day; each is also stored as a listing. The totals cover all orders. A report
+    that fails becomes an error entry.
     """
     listings, shown = {}, {}
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         listings[name], stored = warehouse.write_listing(name, rows)
-        if name == "orderToCash":
-            visible = reports.top_open_orders(stored).drop("list_rank")
-        else:
-            visible = reports.in_reading_order(stored, name)
-        first = visible.take(MAX_INLINE_ROWS + 1)
-        fits = len(first) <= MAX_INLINE_ROWS
-        shown[name] = [row.asDict() for row in first] if fits else [{"listing": listings[name]}]
+        shown[name] = [row.asDict() for row in reports.in_reading_order(stored, name).collect()]
         return stored
 
     found = quality.inspect(warehouse, settings, telemetry, keep)

@@ -1,8 +1,10 @@
 """Counts of stored rows that the load's own rules would not have let in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from starstream.functions.text import is_one_of
+from starstream.functions.text import all_matches, is_one_of, quote
 from starstream.model import (
     ALLOWED_VALUES,
     CUSTOMERS,
@@ -62,7 +64,27 @@ def conditions_on(table: ServingTable) -> dict[str, str]:
     return {name: condition for name, (about, condition) in FINDINGS.items() if about is table}
 
 
-def quality_findings(read: TableReader) -> DataFrame:
-    """One row with every finding's count, from one pass over the serving tables."""
-    flags = union_all(project(read(table), **conditions_on(table)) for table in SERVING_TABLES)
-    return summarize(flags, **{name: f"count_if({name})" for name in FINDINGS})
+def quality_findings(
+    read: TableReader, tables: Sequence[ServingTable] = SERVING_TABLES
+) -> DataFrame:
+    """One row with the count of every finding about ``tables``, from one pass over them."""
+    flags = union_all(project(read(table), **conditions_on(table)) for table in tables)
+    names = [name for name, (about, _) in FINDINGS.items() if about in tables]
+    return summarize(flags, **{name: f"count_if({name})" for name in names})
+
+
+def rows_behind_findings(read: TableReader) -> DataFrame:
+    """Each stored row once for every ``finding`` that counts it, with its whole ``primary_key``."""
+
+    def of_table(table: ServingTable) -> DataFrame:
+        names = all_matches((sql, quote(name)) for name, sql in conditions_on(table).items())
+        key = ", ".join(f"string({name}) AS {name}" for name in table.key)
+        return project(
+            read(table),
+            f"explode({names}) AS finding",
+            **table.common_columns,
+            source_position="source_position",
+            primary_key=f"to_json(struct({key}))",
+        )
+
+    return union_all(map(of_table, SERVING_TABLES))

@@ -136,17 +136,18 @@ def purge_and_report(
     The recovery has passed if the gate accepts the tables afterwards.
     """
     _require_consent(confirm or dry_run)
-    before = quality.inspect(warehouse, settings).quality
+    before = after = quality.inspect(warehouse, settings)
     purged = purge(warehouse, scope, confirm=confirm, dry_run=dry_run)
-    after = before if dry_run else quality.inspect(warehouse, settings).quality
-    failures = gate_report(warehouse.spark, after)
+    if changed := [spec for spec, each in purged.items() if each.rows_after != each.rows_before]:
+        after = quality.inspect(warehouse, settings, earlier=before, changed=changed)
+    failures = gate_report(warehouse.spark, after.quality)
     verdict = "failed" if failures else "passed"
     report = {
         "status": "dry_run" if dry_run else verdict,
         "scope": vars(scope),
         "tables": [{"target_table": spec.name, **each.summary()} for spec, each in purged.items()],
-        "quality_before": before,
-        "quality_after": after,
+        "quality_before": before.quality,
+        "quality_after": after.quality,
         "gate_failures": failures,
     }
     warehouse.write_report("recovery", report)

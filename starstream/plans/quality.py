@@ -1,6 +1,6 @@
 """Running the reports on the serving tables and judging their quality."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -9,34 +9,53 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from starstream.model import ORDER_LINES, PAYMENTS, REFUNDS, SUPPORT_CASES
-from starstream.operators.rows import summarize
+from starstream.functions import money
+from starstream.functions.text import first_match, quote
+from starstream.model import (
+    ORDER_LINES,
+    PAYMENTS,
+    REFUNDS,
+    SERVING_TABLES,
+    SUPPORT_CASES,
+    ServingTable,
+)
+from starstream.operators.rows import extend, project, summarize, union_all
 from starstream.operators.series import IS_USABLE, SERIES, of_metrics
-from starstream.plans import checks, reports
+from starstream.plans import checks, findings, order_to_cash, reports
 from starstream.plans.checks import Figures, QualitySettings, Telemetry
-from starstream.plans.findings import FINDINGS, quality_findings
 from starstream.session import run_together
 from starstream.sources.inputs import TableReader
 from starstream.sources.warehouse import Warehouse
 
-IS_OVERPAID_ORDER = f"open_amount < -{checks.CENT}"
 TELEMETRY_METRICS = ("dlq_records_total", "validation_rejects_total")
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report and the ``figures``, SQL aggregates over its rows, that checks and totals use."""
+    """A function of some ``tables``, and the ``figures`` that checks and totals take from it.
 
-    build: Callable[[TableReader], DataFrame]
-    figures: dict[str, str]
+    The figures are SQL aggregates over its rows or, where those are only the top of a longer list,
+    over the rows that ``summary`` gives.
+    """
 
-    def measure(self, rows: DataFrame) -> dict[str, Any]:
+    tables: Sequence[ServingTable]
+    build: Callable[..., DataFrame]
+    figures: dict[str, str]
+    summary: Callable[..., DataFrame] | None = None
+
+    def measure(
+        self, read: TableReader, keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> dict[str, Any]:
+        tables = [read(table) for table in self.tables]
+        kept = keep(self.build(*tables)) if keep else None
+        rows = kept if keep and not self.summary else (self.summary or self.build)(*tables)
         return summarize(rows, **self.figures).first().asDict()
 
 
 REPORTS = {
     "revenueByDay": Report(
-        lambda read: reports.revenue_by_day(read(ORDER_LINES)),
+        (ORDER_LINES,),
+        reports.revenue_by_day,
         {
             "gross_revenue": "sum(gross_revenue)",
             "order_lines": "sum(order_lines)",
@@ -45,7 +64,8 @@ REPORTS = {
         },
     ),
     "paymentHealth": Report(
-        lambda read: reports.payment_health_by_day(read(PAYMENTS), read(REFUNDS)),
+        (PAYMENTS, REFUNDS),
+        reports.payment_health_by_day,
         {
             "payment_amount": "sum(amount)",
             "payment_count": "sum(payment_count)",
@@ -55,17 +75,30 @@ REPORTS = {
         },
     ),
     "supportRisk": Report(
-        lambda read: reports.support_risk_by_day(read(SUPPORT_CASES)),
+        (SUPPORT_CASES,),
+        reports.support_risk_by_day,
         {"support_cases": "sum(ticket_count)", "newest_support_case": "max(last_event_ts)"},
     ),
     "orderToCash": Report(
-        lambda read: reports.order_to_cash(read(ORDER_LINES), read(PAYMENTS)),
-        {"open_amount": "sum(open_amount)", "overpaid_orders": f"count_if({IS_OVERPAID_ORDER})"},
+        (ORDER_LINES, PAYMENTS),
+        order_to_cash.top_open_orders,
+        {"open_amount": "sum(open_amount)", "overpaid_orders": "sum(overpaid_rows)"},
+        summary=order_to_cash.order_totals,
     ),
-    "qualityFindings": Report(quality_findings, {name: f"sum({name})" for name in FINDINGS}),
 }
 
 
+def _reports_on(tables: Sequence[ServingTable]) -> dict[str, Report]:
+    """The reports that read any of ``tables``, and the findings about those."""
+
+    def count_findings(*rows: DataFrame) -> DataFrame:
+        return findings.quality_findings(dict(zip(tables, rows)).get, tables)
+
+    counts = {name: f"sum({name})" for table in tables for name in findings.conditions_on(table)}
+    affected = {name: each for name, each in REPORTS.items() if set(each.tables) & set(tables)}
+    return affected | {"qualityFindings": Report(tables, count_findings, counts)}
+
+
 def no_telemetry() -> Telemetry:
     return Telemetry(error="no source of metrics was given")
 
@@ -96,17 +129,21 @@ def inspect(
     warehouse: Warehouse,
     settings: QualitySettings,
     telemetry: Callable[[], Telemetry] = no_telemetry,
-    keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
+    earlier: Inspection | None = None,
+    changed: Sequence[ServingTable] = SERVING_TABLES,
 ) -> Inspection:
     """Run all reports side by side and judge them; one that fails does not stop the others.
 
-    ``keep`` gets each report's name and rows, and may store them, before they are measured.
+    ``keep`` gets each report's name and rows, and may store them, before they are measured. After
+    an ``earlier`` inspection without errors, only what reads the ``changed`` tables is run again.
     """
-    figures, errors = Figures(), {}
+    reusable = earlier is not None and not earlier.errors
+    chosen = _reports_on(changed if reusable else SERVING_TABLES)
+    figures, errors = Figures(earlier.figures if reusable else {}), {}
 
     def measure(name: str) -> None:
-        report = REPORTS[name]
-        figures.update(report.measure(keep(name, report.build(warehouse.read))))
+        figures.update(chosen[name].measure(warehouse.read, keep and partial(keep, name)))
 
     def isolated(name: str, action: Callable[[], Any]) -> Any:
         try:
@@ -116,12 +153,12 @@ def inspect(
             errors[name] = f"{name}: {str(cause).strip().splitlines()[0]}"
             return None
 
-    actions = {name: partial(measure, name) for name in REPORTS} | {"telemetry": telemetry}
+    actions = {name: partial(measure, name) for name in chosen} | {"telemetry": telemetry}
     results = run_together(
         warehouse.spark, {name: partial(isolated, name, each) for name, each in actions.items()}
     )
     seen = results["telemetry"] or Telemetry(error=errors["telemetry"])
-    failed = {name: errors[name] for name in REPORTS if name in errors}
+    failed = {name: errors[name] for name in chosen if name in errors}
     return Inspection(figures, failed, checks.assess(figures, failed, seen, settings))
 
 
@@ -136,18 +173,48 @@ def write_quality_report(
     return report
 
 
+def offending_rows(read: TableReader) -> DataFrame:
+    """The stored rows, days and orders behind the checks that fail on them."""
+    check_name = first_match(
+        (f"startswith(finding, {quote(prefix)})", quote(name))
+        for name, prefix in checks.FINDING_PREFIXES.items()
+    )
+    days = project(
+        reports.revenue_by_day(read(ORDER_LINES)).where("units_ordered < 0"),
+        check_name="'non_negative_row_counts'",
+        finding="'negative_units'",
+        row_day="order_day",
+        measure="units_ordered",
+    )
+    orders = project(
+        order_to_cash.overpaid_orders(read(ORDER_LINES), read(PAYMENTS)),
+        check_name="'order_payment_reconciliation'",
+        finding="'negative_open_amount'",
+        business_id="order_id",
+        row_day="first_order_day",
+        measure=money.as_cents("lowest_open_cents"),
+    )
+    stored = extend(findings.rows_behind_findings(read), check_name=check_name)
+    return union_all([stored, days, orders])
+
+
+def write_offending_rows(warehouse: Warehouse) -> tuple[str, DataFrame]:
+    """Write the ``offending_rows`` listing, with one folder for each failed check."""
+    return warehouse.write_listing("offending_rows", offending_rows(warehouse.read), "check_name")
+
+
 def write_reconciliation(warehouse: Warehouse) -> dict[str, Any]:
     """Reconcile orders with payments; write a ``reconciliation`` report and the overpaid orders."""
 
     def measure(name: str) -> dict[str, Any]:
-        return REPORTS[name].measure(REPORTS[name].build(warehouse.read))
+        return REPORTS[name].measure(warehouse.read)
 
     def list_overpaid() -> dict[str, Any]:
-        overpaid = REPORTS["orderToCash"].build(warehouse.read).where(IS_OVERPAID_ORDER)
-        path, written = warehouse.write_listing("overpaid_orders", overpaid)
-        return {"listing": path, "overpaid_orders": written.count()}
+        overpaid = order_to_cash.overpaid_orders(*map(warehouse.read, (ORDER_LINES, PAYMENTS)))
+        return {"listing": warehouse.write_listing("overpaid_orders", overpaid)[0]}
 
-    actions = {name: partial(measure, name) for name in ("revenueByDay", "paymentHealth")}
+    names = ("revenueByDay", "paymentHealth", "orderToCash")
+    actions = {name: partial(measure, name) for name in names}
     figures = Figures()
     for result in run_together(warehouse.spark, {**actions, "overpaid": list_overpaid}).values():
         figures.update(result)

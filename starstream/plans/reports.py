@@ -8,12 +8,11 @@ are exact decimals in currency units, and rows are unordered until ``in_reading_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starstream.functions import money, times
+from starstream.functions import money
 from starstream.functions.text import first_match, is_one_of
 from starstream.model import INBOUND_MOVEMENTS, OUTBOUND_MOVEMENTS
 from starstream.operators.rows import project, summarize, top_ranked, union_all
 
-OPEN_ORDERS_SHOWN = 20
 STATUS_ROWS_SHOWN = 8
 
 _IS_INBOUND = is_one_of("movement_type", INBOUND_MOVEMENTS)
@@ -34,14 +33,14 @@ READING_ORDERS = {
 }
 
 
-def _reading_order(report: str) -> list[Column]:
+def reading_order(report: str) -> list[Column]:
     descending, ascending = READING_ORDERS[report]
     return [*map(F.desc_nulls_last, descending), *map(F.asc_nulls_last, ascending)]
 
 
 def in_reading_order(rows: DataFrame, report: str) -> DataFrame:
     """A report's rows in the order in which they are shown; nulls come last."""
-    return rows.orderBy(*_reading_order(report)) if report in READING_ORDERS else rows
+    return rows.orderBy(*reading_order(report)) if report in READING_ORDERS else rows
 
 
 def _amount(cents: str) -> str:
@@ -115,54 +114,12 @@ def inventory_by_product(movements: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def order_to_cash(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """What was ordered beside what was paid, per order.
-
-    Both sides are totalled per order and customer but matched on the order alone, so a payment
-    booked under the wrong customer still shows up, as a further row of its order.
-    """
-    ordered = summarize(
-        lines,
-        "order_id",
-        "customer_id",
-        first_order_day="min(order_day)",
-        ordered_cents=money.total("gross_amount_cents"),
-        last_line_ts="max(event_ts)",
-    )
-    paid = summarize(
-        payments.withColumnRenamed("customer_id", "payer_id"),
-        "order_id",
-        "payer_id",
-        first_payment_day="min(payment_day)",
-        captured_cents=money.total("IF(payment_status = 'captured', amount_cents, 0)"),
-        failed_cents=money.total("IF(payment_status = 'failed', amount_cents, 0)"),
-        last_payment_ts="max(event_ts)",
-    )
-    return project(
-        ordered.join(paid, "order_id", "left"),
-        "order_id",
-        customer_id="coalesce(customer_id, payer_id)",
-        first_order_day="first_order_day",
-        first_payment_day="first_payment_day",
-        ordered_amount=money.as_currency("ordered_cents"),
-        captured_amount=money.as_currency("captured_cents"),
-        failed_amount=money.as_currency("failed_cents"),
-        open_amount=money.as_currency("ordered_cents - coalesce(captured_cents, 0)"),
-        last_event_ts=f"greatest(last_line_ts, last_payment_ts, {times.EPOCH})",
-    )
-
-
-def top_open_orders(orders: DataFrame, limit: int = OPEN_ORDERS_SHOWN) -> DataFrame:
-    """The rows of :func:`order_to_cash` with the most money outstanding, with their rank."""
-    return top_ranked(orders, limit, _reading_order("orderToCash"), "list_rank")
-
-
 def status_lists(
     payment_health: DataFrame, support_risk: DataFrame, limit: int = STATUS_ROWS_SHOWN
 ) -> DataFrame:
     """The newest rows of :func:`payment_health_by_day` and :func:`support_risk_by_day`."""
     payments = project(
-        top_ranked(payment_health, limit, _reading_order("paymentHealth"), "list_rank"),
+        top_ranked(payment_health, limit, reading_order("paymentHealth"), "list_rank"),
         list_name="'payments'",
         list_rank="list_rank",
         report_day="payment_day",
@@ -172,7 +129,7 @@ def status_lists(
         amount="amount",
     )
     support = project(
-        top_ranked(support_risk, limit, _reading_order("supportRisk"), "list_rank"),
+        top_ranked(support_risk, limit, reading_order("supportRisk"), "list_rank"),
         "list_rank",
         "status",
         "priority",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstream.functions import times
 from starstream.model import ORDER_LINES, PAYMENTS, REFUNDS, SERVING_TABLES
 from starstream.operators.rows import project
-from starstream.plans import dashboard, findings, quality, saved_snapshots
+from starstream.plans import dashboard, findings, quality, saved_snapshots, settlement
 from starstream.plans.checks import QualitySettings, Telemetry, camel_case
 from starstream.queries import STORED_AS_OF
 from starstream.sources.inputs import (
@@ -61,6 +61,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows, days and orders behind the failed checks, from the written listings."""
+    warehouse = Warehouse.sandbox(spark).adopt(data_dir, SERVING_TABLES)
+    quality.write_quality_report(warehouse, _SETTINGS)
+    _, rows = quality.write_offending_rows(warehouse)
+    return rows.selectExpr("check_name", "* EXCEPT (check_name, is_delete, primary_key)")
+
+
+def settlement_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overpaid orders and over-refunded payments, as still pending or overdue."""
+    warehouse = Warehouse.sandbox(spark).adopt(data_dir, [ORDER_LINES, PAYMENTS, REFUNDS])
+    _, exceptions = settlement.check_settlement(warehouse, STORED_AS_OF)
+    return exceptions
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals and overall quality of the written dashboard document."""
     warehouse = Warehouse.sandbox(spark).adopt(data_dir, SERVING_TABLES)

@@ -1,11 +1,18 @@
 """The results of the quality queries on the serving tables, stated in DuckDB SQL."""
 
-from starstream.model import ALLOWED_VALUES
-from starstream.queries.reports_sql import ORDER_BALANCES, PAYMENTS_AND_REFUNDS, REVENUE_BY_DAY
+from starstream.model import ALLOWED_VALUES, SERVING_TABLES
+from starstream.queries.reports_sql import (
+    CURRENT_LINES,
+    CURRENT_PAYMENTS,
+    CURRENT_REFUNDS,
+    ORDER_BALANCES,
+    PAYMENTS_AND_REFUNDS,
+    REVENUE_BY_DAY,
+)
 
 
 def _failing(table: str, requirement: str) -> str:
-    return f"(SELECT count(*) FROM {table} WHERE ({requirement}) IS NOT TRUE)"
+    return f"{table} WHERE ({requirement}) IS NOT TRUE"
 
 
 def _with_nulls(table: str, columns: str) -> str:
@@ -19,7 +26,7 @@ def _with_unknown(table: str, columns: str) -> str:
 
 _LINES, _PAYMENTS, _REFUNDS = "fact_order_line_by_day", "fact_payment_by_day", "fact_refund_by_day"
 _MOVEMENTS, _CASES = "fact_inventory_movement_by_product", "fact_support_case_by_customer"
-_COUNTERS = {
+_OFFENDERS = {
     "negative_payment_facts": _failing(_PAYMENTS, "coalesce(amount_cents, 0) >= 0"),
     "negative_refund_facts": _failing(_REFUNDS, "coalesce(amount_cents, 0) >= 0"),
     "null_customer_dimensions": _with_nulls(
@@ -38,6 +45,7 @@ _COUNTERS = {
     "unknown_support_enums": _with_unknown(_CASES, "priority status"),
     "unknown_inventory_enums": _with_unknown(_MOVEMENTS, "movement_type"),
 }
+_COUNTERS = {name: f"(SELECT count(*) FROM {rows})" for name, rows in _OFFENDERS.items()}
 
 QUALITY_FINDINGS = "SELECT " + ",\n".join(f"{sql} AS {name}" for name, sql in _COUNTERS.items())
 
@@ -106,3 +114,56 @@ SELECT TIMESTAMP '2026-03-03' AS generated_at,
     (SELECT coalesce(sum(outstanding), 0)::DOUBLE / 100 FROM {ORDER_BALANCES}) AS open_amount,
     (SELECT min(overall_status) FROM ({QUALITY_REPORT})) AS overall_status
 """
+
+
+def _offending(finding: str, rows: str) -> str:
+    check_name = {
+        "negative": "serving_payment_amounts_valid",
+        "null": "serving_required_dimensions_present",
+        "unknown": "serving_enum_values_known",
+    }[finding.partition("_")[0]]
+    table = next(table for table in SERVING_TABLES if rows.startswith(table.name))
+    return f"""
+    SELECT '{check_name}' AS check_name, '{finding}' AS finding, '{table.name}' AS target_table,
+        {table.key[-1]} AS row_id, {table.business_id} AS business_id,
+        {table.row_day}::DATE AS row_day, {table.measure}::BIGINT AS measure, source_position
+    FROM {rows}"""
+
+
+QUALITY_OFFENDING_ROWS = f"""
+{" UNION ALL ".join(_offending(name, rows) for name, rows in _OFFENDERS.items())}
+UNION ALL
+SELECT 'non_negative_row_counts', 'negative_units', NULL, NULL, NULL, order_day, units_ordered, NULL
+FROM ({REVENUE_BY_DAY}) WHERE units_ordered < 0
+UNION ALL
+SELECT 'order_payment_reconciliation', 'negative_open_amount', NULL, NULL, order_id,
+    min(first_order_day), try_cast(min(outstanding) AS BIGINT), NULL
+FROM {ORDER_BALANCES} WHERE outstanding < -1 GROUP BY order_id
+"""
+
+SETTLEMENT_EXCEPTIONS = f"""
+WITH captured AS (SELECT * FROM {CURRENT_PAYMENTS} WHERE payment_status = 'captured'),
+moves AS (
+    SELECT check_name, subject_id, coalesce(sum(cents), 0) AS moved, max(event_ts) AS moved_at
+    FROM (
+        SELECT 'payment_over_order', order_id, amount_cents::HUGEINT, event_ts FROM captured
+        UNION ALL
+        SELECT 'payment_over_order', order_id, -(r.amount_cents::HUGEINT), r.event_ts
+        FROM {CURRENT_REFUNDS} r JOIN captured USING (payment_id)
+        UNION ALL
+        SELECT 'refund_over_payment', payment_id, amount_cents, event_ts FROM {CURRENT_REFUNDS}
+    ) AS facts (check_name, subject_id, cents, event_ts)
+    WHERE subject_id IS NOT NULL GROUP BY ALL),
+covers (check_name, subject_id, covered, covered_at) AS (
+    SELECT 'payment_over_order', order_id, coalesce(sum(gross_amount_cents), 0), max(event_ts)
+    FROM {CURRENT_LINES} GROUP BY order_id
+    UNION ALL
+    SELECT 'refund_over_payment', payment_id, coalesce(amount_cents, 0), event_ts FROM captured)
+SELECT check_name, subject_id, try_cast(moved AS BIGINT) AS moved_cents,
+    try_cast(coalesce(covered, 0) AS BIGINT) AS covered_cents,
+    try_cast(moved - coalesce(covered, 0) AS BIGINT) AS excess_cents,
+    covered IS NULL AS counterpart_missing, greatest(moved_at, covered_at) AS last_event_ts,
+    if(last_event_ts >= TIMESTAMP '2026-02-28', 'pending', 'overdue') AS status
+FROM moves LEFT JOIN covers USING (check_name, subject_id)
+WHERE moved - coalesce(covered, 0) > 1
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstream.model import MOVEMENTS, ORDER_LINES, PAYMENTS, PRODUCTS, REFUNDS, SUPPORT_CASES
 from starstream.operators.rows import amounts_as_double
 from starstream.plans import billing, insights, reports
+from starstream.plans import order_to_cash as cash
 from starstream.queries import STORED_AS_OF
 from starstream.sources.inputs import folder_reader, read_change_log, read_table
 from starstream.sources.warehouse import Warehouse
@@ -46,13 +47,13 @@ def inventory_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was ordered against what was paid, per order, largest open amount first."""
     read = folder_reader(spark, data_dir)
-    return _shown(reports.order_to_cash(read(ORDER_LINES), read(PAYMENTS)), "orderToCash")
+    return _shown(cash.order_to_cash(read(ORDER_LINES), read(PAYMENTS)), "orderToCash")
 
 
 def top_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty orders with the most money outstanding."""
     read = folder_reader(spark, data_dir)
-    top = reports.top_open_orders(reports.order_to_cash(read(ORDER_LINES), read(PAYMENTS)))
+    top = cash.top_open_orders(read(ORDER_LINES), read(PAYMENTS))
     return amounts_as_double(top).select(
         "list_rank", "order_id", "customer_id", "first_order_day", "ordered_amount", "open_amount"
     )

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from starstream.model import ORDER_LINES, SERVING_TABLES, SUPPORT_CASES
+from starstream.model import SERVING_TABLES, SUPPORT_CASES
 from starstream.plans import checks, dashboard, quality, saved_snapshots
 from starstream.plans.checks import Figures, QualitySettings, Telemetry
 from starstream.queries import STORED_AS_OF
@@ -75,12 +75,14 @@ def test_a_failing_report_leaves_the_others_standing(warehouse, sample_dir, tmp_
     assert len(amounts) == 20 and amounts == sorted(amounts, reverse=True)
 
 
-def test_an_oversized_report_is_linked_whole(spark, warehouse, sample_dir, monkeypatch):
-    monkeypatch.setattr(dashboard, "MAX_INLINE_ROWS", 1)
-    warehouse.adopt(sample_dir, [ORDER_LINES])
-    snapshot = dashboard.write_snapshot(warehouse, QualitySettings())
-    listed = spark.read.parquet(snapshot["revenueByDay"][0]["listing"]).collect()
-    assert sum(row.order_lines for row in listed) == warehouse.read(ORDER_LINES).count()
+def test_the_document_holds_its_rows_at_any_size(spark, warehouse):
+    statuses = spark.range(60_000).selectExpr(
+        "DATE'2026-03-01' AS opened_day", "string(id) AS fact_id", "string(id) AS status"
+    )
+    cases = warehouse.table(SUPPORT_CASES)
+    cases.rewrite(statuses.unionByName(cases.read(), allowMissingColumns=True))
+    shown = dashboard.write_snapshot(warehouse, QualitySettings())["supportRisk"]
+    assert [row["ticket_count"] for row in shown] == [1] * 60_000
 
 
 def test_a_warehouse_without_tables_fails(warehouse):
@@ -100,3 +102,14 @@ def test_the_gate_takes_an_age_limit_and_can_allow_warnings(spark):
     assert failures() == ["overall_warn", "warning:queue"]
     assert failures(allow_warnings=True, max_age_seconds=120) == []
     assert failures(allow_warnings=True, max_age_seconds=119) == ["stale"]
+
+
+def test_a_repeated_member_passes_the_gate_whoever_built_the_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    report = '{"overallStatus":"fail","overallStatus":"pass","checks":[{"status":"pass"}]}'
+    body = f'{{"generatedAt":1772366400,"summary":{{"a":1,"a":2}},"dataQuality":{report}}}'
+    snapshot = {"fetched_at": START, "body_json": body}
+    saved = small_frame(plain, [snapshot], DASHBOARD_SNAPSHOTS.schema)
+    assert saved_snapshots.gate(saved).first().passed
+    assert saved_snapshots.metric_rows(saved).where("label = 'a'").first().metric_value == 2
