@@ -7,7 +7,7 @@ from starstream.functions import json_values as js
 from starstream.functions.text import bind, first_match
 from starstream.model import ARRIVAL_COLUMNS, ARRIVAL_ORDER, TableSpec, strings
 from starstream.operators.contracts import covered_events, with_required_fields
-from starstream.operators.envelope import OTHER_IMAGE
+from starstream.operators.envelope import OTHER_IMAGE, as_sent
 from starstream.operators.rows import (
     extend,
     fence,
@@ -20,126 +20,137 @@ from starstream.operators.rows import (
 from starstream.sources.scratch import stage
 from starstream.sources.warehouse import Warehouse
 
-_ROW = ("source_id", "row_key")
+ROW = ("source_id", "row_key")
 
 CHANGE_HISTORY = TableSpec(
     name="change_history",
     columns={
-        **strings(*_ROW),
+        **strings(*ROW),
         "event_ts": "timestamp_ntz",
         **strings("source_position", "op"),
         "changed_fields": "array<string>",
         "image_json": "string",
         **ARRIVAL_COLUMNS,
+        "event_day": "date",
     },
-    key=(*_ROW, "event_ts", "source_position"),
-    cluster_by=_ROW,
+    key=(*ROW, "event_ts", "source_position"),
+    partition_by=("event_day",),
+    cluster_by=ROW,
     newest_first="event_ts",
+    precedence=ARRIVAL_ORDER,
 )
 CURRENT_STATE = TableSpec(
     name="current_state",
     columns={
-        **strings(*_ROW, "op"),
+        **strings(*ROW, "op"),
         "event_ts": "timestamp_ntz",
         **strings("source_position", "image_json"),
         **ARRIVAL_COLUMNS,
         "last_arrival": js.struct_of({**ARRIVAL_COLUMNS, "event_ts": "timestamp_ntz"}),
     },
-    key=_ROW,
+    key=ROW,
 )
-FINDINGS = ("missing_in_log", "missing_in_source", "deleted_in_log", "differs")
+# A position's numbers, padded so that they sort as text.
+_POSITION_ORDER = r"""array_join(transform(
+    regexp_extract_all(source_position, r'\d+', 0), number -> lpad(number, 40, '0')), '')"""
 
 
 def _row_changes(log: DataFrame, contracts: DataFrame) -> DataFrame:
     events = covered_events(log, contracts, js.ALL_AS_TEXT)
-    keyed = extend(events, row_key="fields[key_field]", image_json="image")
+    keyed = extend(events, row_key=as_sent("fields[key_field]"), image_json="image")
     return fence(keyed, "row_key").where("row_key IS NOT NULL")
 
 
-def _differing(names: str, one: str, other: str) -> str:
+def differing_fields(names: str, one: str, other: str) -> str:
+    """SQL for those of ``names`` under which two maps hold different values."""
     return f"filter({names}, name -> NOT {one}[name] <=> {other}[name])"
 
 
 def record_history(log: DataFrame, contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the log's changes to the history table, and return the whole history.
 
-    A change is identified by row, event time and position, and its last arrival stands. Only what
-    is new to the table is written, so a replay adds nothing.
+    A change is identified by row, event time and position, and its last arrival stands, so a replay
+    adds nothing. Only the days of event time that the log touches are read and written.
     """
     names = "sort_array(array_union(map_keys(fields), map_keys(other)))"
     other = js.parse(OTHER_IMAGE, js.ALL_AS_TEXT)
-    changed = bind("other", other, _differing(names, "fields", "other"))
-    changes = extend(_row_changes(log, contracts), changed_fields=changed)
-    changes = latest_per_key(changes.selectExpr(*CHANGE_HISTORY.columns), CHANGE_HISTORY.key)
-
+    changes = extend(
+        _row_changes(log, contracts),
+        changed_fields=bind("other", other, differing_fields(names, "fields", "other")),
+        event_day="CAST(event_ts AS DATE)",
+    )
     table = warehouse.table(CHANGE_HISTORY)
-    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-    recorded = project(table.read(), *CHANGE_HISTORY.key, recorded=arrival)
-    compared = changes.join(recorded, list(CHANGE_HISTORY.key), "left")
-    table.upsert(compared.where(f"recorded IS NULL OR {arrival} > recorded"))
-    return table.read().drop(*ARRIVAL_ORDER)
+    table.upsert(stage(changes.selectExpr(*CHANGE_HISTORY.columns)))
+    return table.read().drop(*ARRIVAL_ORDER, "event_day")
 
 
 def broken_chains(log: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The changes whose old row is not what the row's previous change left: one was lost between.
+    """The changes that cannot follow their row's previous one, and what was ``lost`` between.
 
-    A row's changes are taken in order of event time, a resent one only once. Only the contract's
-    required fields are compared. Sources that send no old rows cannot be checked this way.
+    A row that lives on after a delete has lost a create, one that is created twice a delete, and
+    one whose old image is not what the previous change left an update. A create that only repeats
+    a snapshot is no loss. Changes are taken by event time, position and first arrival, a resent one
+    only once, and only the contract's required fields are compared.
     """
 
     def required(image: str) -> str:
         values = "transform(required_after_fields, name -> members[name])"
         return bind("members", js.parse(image, js.ALL_AS_TEXT), f"nvl2(members, {values}, NULL)")
 
-    changes = project(
+    arrival = ", ".join(ARRIVAL_ORDER)
+    images = f"{required('body.before')} AS found, {required('body.after')} AS left_behind"
+    firsts = summarize(
         _row_changes(log, contracts),
         *CHANGE_HISTORY.key,
-        *ARRIVAL_ORDER,
-        found=required("body.before"),
-        left_behind=required("body.after"),
+        first=f"min(struct({arrival}, op, {images}))",
     )
-    order = ("event_ts", *ARRIVAL_ORDER)
-    link = f"struct({', '.join(order)}, source_position, left_behind)"
-    once = latest_per_key(changes, CHANGE_HISTORY.key)
-    chained = with_preceding(once, "previous", F.max, link, _ROW, order)
+    once = stage(project(firsts, *CHANGE_HISTORY.key, "first.*", place=_POSITION_ORDER))
+    order = ("event_ts", "place", *ARRIVAL_ORDER)
+    link = f"struct({', '.join(order)}, source_position, op, left_behind)"
+    repeats_snapshot = "previous.op = 'r' AND left_behind <=> previous.left_behind"
+    lost = first_match(
+        [
+            ("previous.op = 'd' AND op != 'c'", "'create'"),
+            (f"previous.op != 'd' AND op = 'c' AND NOT ({repeats_snapshot})", "'delete'"),
+            ("found != previous.left_behind", "'update'"),
+        ]
+    )
+    chained = extend(with_preceding(once, "previous", F.max, link, ROW, order), lost=lost)
     names = with_required_fields(contracts).select("source_id", "required_after_fields")
     return project(
-        chained.where("found != previous.left_behind").join(names, "source_id"),
+        chained.where("lost IS NOT NULL").join(names, "source_id"),
         *CHANGE_HISTORY.key,
+        "lost",
         previous_event_ts="previous.event_ts",
         previous_position="previous.source_position",
-        differing_fields="""filter(required_after_fields,
-            (name, place) -> NOT found[place] <=> previous.left_behind[place])""",
+        differing_fields="""filter(required_after_fields, (name, place) ->
+            lost = 'update' AND NOT found[place] <=> previous.left_behind[place])""",
     )
 
 
+def as_states(changes: DataFrame) -> DataFrame:
+    """Decoded events, with their source and row key, as rows of the current-state table."""
+    last_arrival = f"struct({', '.join(ARRIVAL_ORDER)}, event_ts)"
+    states = extend(changes, last_arrival=last_arrival, image_json="image")
+    return states.selectExpr(*CURRENT_STATE.columns)
+
+
 def _newest(states: DataFrame) -> DataFrame:
     """Reduce to one state per row. The result can be reduced again, together with later ones."""
     order = ("event_ts", *ARRIVAL_ORDER)
-    return latest_per_key(states, _ROW, order, last_arrival="max(last_arrival)")
+    return latest_per_key(states, ROW, order, last_arrival="max(last_arrival)")
 
 
 def latest_states(log: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per source row, the change with the greatest event time; ties go to the last arrival."""
-    last_arrival = f"struct({', '.join(ARRIVAL_ORDER)}, event_ts)"
-    changes = extend(_row_changes(log, contracts), last_arrival=last_arrival)
-    return _newest(changes.selectExpr(*CURRENT_STATE.columns))
+    return _newest(as_states(_row_changes(log, contracts)))
 
 
-def merge_current_state(log: DataFrame, contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge the log into the current-state table, and return the whole state.
-
-    Pieces of the log can be merged in any order and any number of times. ``stale_arrival`` marks
-    the rows that a store in which the last arrival wins would have wrong.
-    """
-    table, states = warehouse.table(CURRENT_STATE), latest_states(log, contracts)
-    if table.folders():
-        states = stage(states)
-        states = _newest(union_all([states, table.read().join(states, list(_ROW), "left_semi")]))
-    table.upsert(states)
+def describe_states(states: DataFrame) -> DataFrame:
+    """``stale_arrival`` marks the rows that a store in which the last arrival wins has wrong."""
     return project(
-        table.read(),
-        *_ROW,
+        states,
+        *ROW,
         last_op="op",
         last_event_ts="event_ts",
         last_source_position="source_position",
@@ -149,45 +160,15 @@ def merge_current_state(log: DataFrame, contracts: DataFrame, warehouse: Warehou
     )
 
 
-def reconcile_with_sources(
-    log: DataFrame, source_rows: DataFrame, contracts: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """The rows on which an export of the sources and the log's latest state disagree.
+def merge_current_state(log: DataFrame, contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge the log into the current-state table, and return the whole state.
 
-    Sources that were not exported are left out. Counts per source go to a
-    ``source_reconciliation`` listing.
+    Pieces of the log can be merged in any order and any number of times.
     """
-    collections = source_rows.select("data_collection").distinct()
-    exported = stage(contracts.join(collections, "data_collection", "left_semi"))
-    in_source = source_rows.join(with_required_fields(exported), "data_collection").select(
-        *_ROW, "row_json", "required_after_fields"
-    )
-    in_log = project(latest_states(log, exported), *_ROW, "image_json", deleted="op = 'd'")
-
-    differing = _differing("required_after_fields", "exported", "logged")
-    differing = bind("exported", js.parse("row_json", js.ALL_AS_TEXT), differing)
-    differing = bind("logged", js.parse("image_json", js.ALL_AS_TEXT), differing)
-    pairs = extend(
-        in_source.join(in_log, list(_ROW), "full"),
-        differing_fields=f"IF(row_json != image_json AND NOT deleted, {differing}, array())",
-    )
-    finding = first_match(
-        [
-            ("deleted IS NULL", "'missing_in_log'"),
-            ("row_json IS NULL", "IF(deleted, NULL, 'missing_in_source')"),
-            ("deleted", "'deleted_in_log'"),
-            ("size(differing_fields) > 0", "'differs'"),
-        ]
-    )
-    sides = {"in_source": "row_json IS NOT NULL", "in_log": "deleted IS NOT NULL"}
-    compared = stage(project(pairs, *_ROW, "differing_fields", finding=finding, **sides))
-    counts = summarize(
-        compared,
-        "source_id",
-        source_rows="count_if(in_source)",
-        log_keys="count_if(in_log)",
-        findings="count(finding)",
-        **{name: f"count_if(finding = '{name}')" for name in FINDINGS},
-    )
-    warehouse.write_listing("source_reconciliation", counts)
-    return compared.where("finding IS NOT NULL").select(*_ROW, "finding", "differing_fields")
+    table, states = warehouse.table(CURRENT_STATE), latest_states(log, contracts)
+    if table.exists():
+        states = stage(states)
+        table.transform(lambda stored: _newest(union_all([states, stored])), touching=states)
+    else:
+        table.rewrite(states)
+    return describe_states(table.read())

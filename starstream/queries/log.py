@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starstream.plans import history, legacy, log_audit
+from starstream.plans import history, legacy, log_audit, source_sync
 from starstream.sources import scratch
 from starstream.sources.archive import LogArchive
 from starstream.sources.inputs import (
@@ -35,7 +35,7 @@ def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on which the source databases and the log disagree."""
-    return history.reconcile_with_sources(
+    return source_sync.reconcile_with_sources(
         read_change_log(spark, data_dir),
         read_table(spark, data_dir, SOURCE_ROWS),
         read_table(spark, data_dir, SOURCE_CONTRACTS),
@@ -43,6 +43,15 @@ def source_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_state_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest state of every source row after it is corrected from the export."""
+    warehouse, contracts = Warehouse.sandbox(spark), read_table(spark, data_dir, SOURCE_CONTRACTS)
+    history.merge_current_state(read_change_log(spark, data_dir), contracts, warehouse)
+    source_rows = read_table(spark, data_dir, SOURCE_ROWS)
+    _, state = source_sync.repair_state(source_rows, contracts, warehouse)
+    return state.drop("stale_arrival", "image_json")
+
+
 def legacy_product_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per product of the older system, with deletes honoured."""
     products = legacy.current_products(read_change_log(spark, data_dir))

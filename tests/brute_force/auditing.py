@@ -1,5 +1,6 @@
 """Queries on the raw log, the source contracts and the exported source rows."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -176,17 +177,33 @@ def change_history(folder):
         yield change | {"changed_fields": _differing(names, *images) if images[1:] else None}
 
 
+def _place(change):
+    numbers = [int(number) for number in re.findall("[0-9]+", change["source_position"])]
+    return change["event_ts"], numbers, arrival(change)
+
+
 def lost_changes(folder):
+    """Replay each row's changes, and note those that do not fit the state they find."""
     required = {row["source_id"]: _required(row) for row in folder.rows("source_contracts")}
-    changes = sorted(change_history(folder), key=lambda each: (each["event_ts"], arrival(each)))
-    for chain in grouped(changes, "source_id", "row_key"):
+    sent = grouped(_row_changes(folder), "source_id", "row_key", "event_ts", "source_position")
+    for chain in grouped(sorted((each[0] for each in sent), key=_place), "source_id", "row_key"):
+        names = required[chain[0]["source_id"]]
         for previous, change in pairwise(chain):
-            images = previous["images"].get("after"), change["images"].get("before")
-            if None not in images and _differing(required[change["source_id"]], *images):
+            left, lost, fields = previous["images"].get("after"), None, []
+            if previous["op"] == "d":
+                lost = change["op"] != "c" and "create"
+            elif change["op"] == "c":
+                is_new = previous["op"] != "r" or _differing(names, left, change["image"])
+                lost = is_new and "delete"
+            if not lost and left is not None and "before" in change["images"]:
+                fields = _differing(names, left, change["images"]["before"])
+                lost = fields and "update"
+            if lost:
                 yield change | {
+                    "lost": lost,
                     "previous_event_ts": previous["event_ts"],
                     "previous_position": previous["source_position"],
-                    "differing_fields": _differing(required[change["source_id"]], *images),
+                    "differing_fields": fields,
                 }
 
 
@@ -232,6 +249,29 @@ def source_log_reconciliation(folder):
                 yield contract | {"row_key": key, "finding": finding, "differing_fields": differing}
 
 
+def repair_state_from_source(folder):
+    untouched = {"finding": None, "repaired": False}
+    states = {(row["source_id"], row["row_key"]): row | untouched for row in current_state(folder)}
+    exports = defaultdict(dict)
+    for row in folder.rows("source_rows"):
+        exports[row["data_collection"]][row["row_key"]] = row
+    for found in source_log_reconciliation(folder):
+        key, export = (found["source_id"], found["row_key"]), exports[found["data_collection"]]
+        vanished = found["finding"] == "missing_in_source"
+        rows = export.values() if vanished else [export[found["row_key"]]]
+        moment = min(row["exported_at"] for row in rows)
+        event = {
+            "op": "d" if vanished else "r",
+            "event_ts": moment.replace(microsecond=moment.microsecond // 1000 * 1000),
+            "source_position": f"lsn:{min(row['log_position'] for row in rows)}",
+        }
+        if key in states and states[key]["event_ts"] > event["event_ts"]:
+            states[key] |= {"finding": found["finding"]}
+        else:
+            states[key] = found | _as_state(event) | {"repaired": True}
+    return states.values()
+
+
 def source_constraint_report(folder):
     counts = Counter()
     for collection, rows in _collections(folder).items():

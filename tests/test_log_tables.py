@@ -4,24 +4,82 @@ from datetime import timedelta
 
 import pytest
 
-from starstream.plans import history, log_audit
+from starstream.plans import history, log_audit, source_sync
+from starstream.session import small_frame
 from starstream.sources.archive import LogArchive
-from starstream.sources.inputs import CHANGE_LOG, SOURCE_CONTRACTS, read_table
+from starstream.sources.inputs import CHANGE_LOG, SOURCE_CONTRACTS, SOURCE_ROWS, read_table
 from tests.brute_force import auditing
 from tests.brute_force.reading import Folder
 from tests.comparing import assert_same_rows, rows_of
-from tests.messages import as_log, line, log_rows, raw
+from tests.messages import START, as_log, line, log_of, log_rows, raw
 
 
-def test_pieces_of_the_log_can_be_merged_in_any_order(spark, warehouse, sample_dir):
+@pytest.fixture
+def contracts(spark, sample_dir):
+    return read_table(spark, sample_dir, SOURCE_CONTRACTS)
+
+
+def test_pieces_of_the_log_can_be_merged_in_any_order(spark, warehouse, sample_dir, contracts):
     log = read_table(spark, sample_dir, CHANGE_LOG)
-    contracts = read_table(spark, sample_dir, SOURCE_CONTRACTS)
     for piece in (log.where("msg_offset % 2 = 1"), log.where("msg_offset % 2 = 0"), log):
         changes = history.record_history(piece, contracts, warehouse)
         state = history.merge_current_state(piece, contracts, warehouse)
     assert_same_rows(changes, auditing.change_history(Folder(sample_dir)))
     assert_same_rows(state, auditing.current_state(Folder(sample_dir)))
-    assert spark.read.parquet(warehouse.table(history.CHANGE_HISTORY).folders()[-1]).isEmpty()
+
+
+def test_a_history_run_leaves_other_days_alone(spark, warehouse, contracts):
+    first, second = log_rows(line(), line(), gap=timedelta(days=1))
+    history.record_history(as_log(spark, [first]), contracts, warehouse)
+    (first_day,) = warehouse.table(history.CHANGE_HISTORY).folders()
+    assert history.record_history(as_log(spark, [second]), contracts, warehouse).count() == 2
+    assert first_day in warehouse.table(history.CHANGE_HISTORY).folders()
+
+
+def life_of(item):
+    """A sound history in which all changes share a millisecond and positions gain a digit."""
+    changes, before = [], None
+    for number, op in enumerate("cuudcu"):
+        change = line(item, cents=number, position=8 + number, ts_ms=1)
+        after = None if op == "d" else change["body"]["after"]
+        change["body"] |= {"op": op, "before": before, "after": after}
+        changes.append(change)
+        before = after
+    return changes
+
+
+def test_changes_removed_from_a_sound_log_are_found_without_false_alarms(spark, contracts):
+    changes = [*life_of("sound"), *life_of("shuffled")[::-1], *life_of("resent")]
+    changes.append(life_of("resent")[1])
+    for item, removed in {"update": 1, "delete": 3, "create": 4}.items():
+        changes += [each for number, each in enumerate(life_of(item)) if number != removed]
+    found = history.broken_chains(log_of(spark, *changes), contracts)
+    found = found.select("row_key", "lost", "source_position", "differing_fields")
+    assert sorted(found.collect()) == [
+        ("create", "create", "lsn:13", []),
+        ("delete", "delete", "lsn:12", []),
+        ("update", "update", "lsn:10", ["unit_price_cents"]),
+    ]
+
+
+def test_a_repair_leaves_only_rows_that_changed_after_the_export(spark, warehouse, contracts):
+    log = log_of(spark, line("vanished"), line("stale"), line("newer"))
+    history.merge_current_state(log, contracts, warehouse)
+    export = {"row_json": "{}", "log_position": 9, "exported_at": START + timedelta(minutes=2)}
+    rows = [
+        export | {"data_collection": collection, "row_key": key}
+        for collection in ("public.order_items", "public.orders")
+        for key in ("stale", "newer", "unseen")
+    ]
+    exported = small_frame(spark, rows, SOURCE_ROWS.schema)
+    report, state = source_sync.repair_state(exported, contracts, warehouse, ["public.order_items"])
+    assert sorted(state.select("row_key", "last_op", "repaired").collect()) == [
+        ("newer", "c", False),
+        ("stale", "r", True),
+        ("unseen", "r", True),
+        ("vanished", "d", True),
+    ]
+    assert [side["findings"] for side in report["before"] + report["after"]] == [4, 1]
 
 
 def test_compaction_keeps_messages_unchanged_and_is_stable(spark, warehouse, sample_dir):
@@ -33,7 +91,7 @@ def test_compaction_keeps_messages_unchanged_and_is_stable(spark, warehouse, sam
     assert_same_rows(warehouse.read(log_audit.COMPACTED_LOG), rows_of(once))
 
 
-def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
+def test_archiving_part_of_a_day_again_hides_and_doubles_nothing(spark, tmp_path):
     # The invalid bytes are made up for this test.
     rows = log_rows(raw(None), raw(b""), raw(b"\xff\x00"), line(), gap=timedelta(hours=7))
     archive = LogArchive(spark, str(tmp_path))
@@ -41,6 +99,6 @@ def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
         archive.read()
     archive.write(as_log(spark, rows + rows))
     assert_same_rows(archive.read().drop("arrival_day"), rows)
-    assert len(list(tmp_path.glob("data/run=*/topic=*/arrival_day=2026-03-0[12]"))) == 3
+    assert len(list(tmp_path.glob("data/*/topic=*/arrival_day=2026-03-0[12]"))) == 3
     archive.write(as_log(spark, rows[1:2]))
-    assert_same_rows(archive.read().drop("arrival_day"), rows[1:])
+    assert_same_rows(archive.read().drop("arrival_day"), rows)
