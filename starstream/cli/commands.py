@@ -7,6 +7,7 @@ from starstream.cli import options
 from starstream.cli.options import DATA, JUDGING, LOADING, LOG, PURGING, WAREHOUSE, Call, Option
 from starstream.functions import times
 from starstream.model import SERVING_TABLES
+from starstream.operators.dead_letters import DEAD_LETTERS
 from starstream.operators.rows import summarize
 from starstream.plans import (
     acceptance,
@@ -14,17 +15,21 @@ from starstream.plans import (
     governance,
     history,
     load,
+    load_metrics,
     purge,
     quality,
+    redrive,
     replay,
     saved_snapshots,
+    settlement,
     source_repair,
+    source_sync,
 )
 from starstream.plans.consumer import Transformer
 from starstream.plans.legacy import PRODUCT_TOPICS, USERS_TOPIC
 from starstream.queries.catalog import all_queries
-from starstream.settings import PAYMENTS_TOPIC, SUBSCRIBED_TOPICS
-from starstream.sources import inputs, streams
+from starstream.settings import PAYMENTS_TOPIC, SUBSCRIBED_TOPICS, require_whole_number
+from starstream.sources import inputs
 from starstream.sources.archive import LogArchive
 from starstream.sources.warehouse import Warehouse
 from starstream.streaming import aggregates, lag_notices, legacy, runner, star
@@ -69,10 +74,13 @@ def run_adopt(call: Call) -> None:
     call.warehouse.adopt(call.args.data, SERVING_TABLES)
 
 
-@command("load", LOG, *LOADING, options.switch("--bulk", "leave each table as one compact folder"))
+@command("load", LOG, *LOADING, options.switch("--publish", "store the counters as metric samples"))
 def run_load(call: Call) -> Report:
     """Apply the whole log to the serving tables in one run."""
-    return load.load(call.log(), call.warehouse, call.load_settings(), call.args.bulk).counters
+    loaded = load.load(call.log(), call.warehouse, call.load_settings())
+    if call.args.publish:
+        load_metrics.publish_counters(loaded.messages, call.warehouse)
+    return loaded.counters
 
 
 @command("consume", LOG, *LOADING, options.MAX_MESSAGES)
@@ -108,9 +116,9 @@ def run_stream_verdicts(call: Call) -> None:
 @command("stream-totals", *options.LIVE_LOG, WAREHOUSE)
 def run_stream_totals(call: Call) -> None:
     """Keep daily revenue and the throughput per topic up to date."""
-    log = call.live_log(SUBSCRIBED_TOPICS)
-    jobs = (aggregates.revenue_stream, aggregates.throughput_stream)
-    runner.await_all([job(log, call.warehouse, drain=call.args.drain) for job in jobs])
+    warehouse, drain = call.warehouse, call.args.drain
+    revenue = aggregates.revenue_stream(call.live_log(SUBSCRIBED_TOPICS), warehouse, drain=drain)
+    runner.await_all([revenue, aggregates.throughput_stream(call.live_log(), warehouse, drain)])
 
 
 @command("stream-legacy", *options.LIVE_LOG, DATA, WAREHOUSE)
@@ -124,12 +132,13 @@ def run_stream_legacy(call: Call) -> None:
 @command(
     "stream-notices",
     options.option("--folder", "folder into which metric samples are dropped", required=True),
+    options.MAX_BATCH_BYTES,
     options.DRAIN,
     WAREHOUSE,
 )
 def run_stream_notices(call: Call) -> None:
     """Append firing and resolved notices for source lag."""
-    samples = streams.read_folder_stream(call.spark, call.args.folder, inputs.METRIC_SAMPLES)
+    samples = call.folder_stream(inputs.METRIC_SAMPLES)
     runner.await_all(lag_notices.notice_stream(samples, call.warehouse, call.args.drain))
 
 
@@ -152,6 +161,14 @@ def run_replay(call: Call) -> Report:
     return {"tables": [row.asDict() for row in comparison.collect()]}
 
 
+@command("redrive", LOG, *LOADING)
+def run_redrive(call: Call) -> Report:
+    """Judge the dead letters again under new limits, and load those that pass now."""
+    settings = call.load_settings()
+    report, _ = redrive.redrive(call.log(), call.warehouse, settings)
+    return report
+
+
 @command("resnapshot", DATA, *LOADING, options.repeated("--collection", "such as public.products"))
 def run_resnapshot(call: Call) -> Report:
     """Load exported source rows as snapshot events."""
@@ -203,7 +220,7 @@ def run_dedupe(call: Call) -> None:
 @command("backfill", DATA, WAREHOUSE)
 def run_backfill(call: Call) -> Report:
     """Fill what old order items and payments lack, in the warehouse's copy of the source rows."""
-    if not call.warehouse.table(inputs.SOURCE_ROWS).folders():
+    if not call.warehouse.table(inputs.SOURCE_ROWS).exists():
         call.warehouse.adopt(call.args.data, [inputs.SOURCE_ROWS])
     return {
         rule.collection: source_repair.backfill(call.warehouse, rule).where("backfilled").count()
@@ -211,23 +228,46 @@ def run_backfill(call: Call) -> Report:
     }
 
 
-@command("compact", WAREHOUSE)
-def run_compact(call: Call) -> Report:
-    """Fold each serving table into one folder, and list the folders that can be expired."""
+@command("resize", WAREHOUSE, options.number("--rows-per-bucket", "size to aim at", 1_000_000))
+def run_resize(call: Call) -> Report:
+    """Fit the tables' buckets to their size, and list the replaced folders that can be expired."""
+    require_whole_number("rows_per_bucket", call.args.rows_per_bucket, minimum=1)
+    tables = map(call.warehouse.table, (*SERVING_TABLES, DEAD_LETTERS, history.CURRENT_STATE))
     report = {}
-    for table in map(call.warehouse.table, SERVING_TABLES):
-        table.compact()
+    for table in (*tables, Transformer(call.warehouse).knowledge):
+        table.resize(call.args.rows_per_bucket)
         report[table.spec.name] = {"used": table.folders(), "unused": table.unused_folders()}
     return report
 
 
-@command("quality", WAREHOUSE, options.METRICS, *JUDGING)
+@command(
+    "quality",
+    WAREHOUSE,
+    options.METRICS,
+    *JUDGING,
+    options.switch("--list-rows", "also write the rows, days and orders behind failed checks"),
+)
 def run_quality(call: Call) -> Report:
     """Run the eight quality checks."""
     report = quality.write_quality_report(call.warehouse, call.quality_settings(), call.telemetry)
+    if call.args.list_rows:
+        report["offendingRows"], _ = quality.write_offending_rows(call.warehouse)
     return {"status": "failed" if report["overallStatus"] == "fail" else "passed", **report}
 
 
+@command(
+    "settlement",
+    WAREHOUSE,
+    options.AS_OF,
+    options.number("--tolerance-hours", "time to settle", settlement.TOLERANCE_HOURS),
+)
+def run_settlement(call: Call) -> Report:
+    """Fail if an order has stayed overpaid, or a payment over-refunded, for too long."""
+    as_of, hours = times.as_utc(call.args.as_of), call.args.tolerance_hours
+    report, _ = settlement.check_settlement(call.warehouse, as_of, hours)
+    return report
+
+
 @command("dashboard", WAREHOUSE, options.METRICS, *JUDGING)
 def run_dashboard(call: Call) -> Report:
     """Write the dashboard document."""
@@ -268,12 +308,28 @@ def run_history(call: Call) -> None:
         merge(call.log(), call.read(inputs.SOURCE_CONTRACTS), call.warehouse)
 
 
-@command("archive", DATA, options.option("--archive", "folder of the archive", required=True))
+@command("repair-state", DATA, WAREHOUSE, options.repeated("--collection", "instead of all"))
+def run_repair_state(call: Call) -> Report:
+    """Correct the current-state table where it disagrees with an export of the sources."""
+    rows, contracts = call.read(inputs.SOURCE_ROWS), call.read(inputs.SOURCE_CONTRACTS)
+    report, _ = source_sync.repair_state(rows, contracts, call.warehouse, call.args.collection)
+    return report
+
+
+@command("archive", DATA, options.ARCHIVE)
 def run_archive(call: Call) -> None:
     """Archive the raw log by topic and day."""
     LogArchive(call.spark, call.args.archive).write(call.read(inputs.CHANGE_LOG))
 
 
+@command("verify-archive", DATA, options.ARCHIVE, *LOADING)
+def run_verify_archive(call: Call) -> Report:
+    """Fill an empty warehouse from the archive, and compare it with a rebuild from the log."""
+    archive, settings = LogArchive(call.spark, call.args.archive), call.load_settings()
+    report, _ = acceptance.verify_archive(archive, call.log(), call.warehouse, settings)
+    return report
+
+
 @command("export", DATA, WAREHOUSE, options.option("--to", "folder for the exports", required=True))
 def run_export(call: Call) -> None:
     """Export facts with masked customer ids; the salt is a setting of the Spark session."""

@@ -67,15 +67,19 @@ DATA = option("--data", _DATA_HELP, required=True)
 LOG = either(option("--data", _DATA_HELP), option("--archive", "log archive to read instead"))
 WAREHOUSE = option("--warehouse", "folder of the tables, reports and job state", required=True)
 METRICS = option("--metrics", "folder with metric_samples.parquet; else the live job's totals")
+ARCHIVE = option("--archive", "folder of the archive", required=True)
+AS_OF = moment("--as-of", "the time to judge at instead of now")
 OUTPUT = option("--output", "new folder for the whole result as Parquet")
 MAX_MESSAGES = number("--max-messages", "stop after this many messages; 0 for no limit", 0)
+MAX_BATCH_BYTES = number("--max-batch-bytes", "files to take at once; 0 for all", 16 * 2**30)
 DRAIN = switch("--drain", "stop when caught up instead of running for ever")
 LIVE_LOG = (
     either(
         option("--kafka", "bootstrap servers"),
-        option("--folder", "folder into which Parquet files of the log are dropped, in order"),
+        option("--folder", "folder into which Parquet files of the log are dropped"),
     ),
     pairs("--kafka-option", "an option of the Kafka source", "NAME=VALUE"),
+    MAX_BATCH_BYTES,
     DRAIN,
 )
 LOADING = (
@@ -92,7 +96,7 @@ LOADING = (
     switch("--keep-payloads", "keep keys and values in dead letters"),
 )
 JUDGING = (
-    moment("--as-of", "the time to judge at instead of now"),
+    AS_OF,
     number("--max-event-age-seconds", "freshness window", QualitySettings.max_event_age_seconds),
     number("--max-dead-letters", "dead letters tolerated", 0),
     number("--max-rejects", "validation rejects tolerated", 0),
@@ -124,9 +128,13 @@ class Call:
             return inputs.read_change_log(self.spark, self.args.data)
         return LogArchive(self.spark, self.args.archive).read()
 
-    def live_log(self, topics: tuple[str, ...]) -> DataFrame:
+    def folder_stream(self, table: TableSpec) -> DataFrame:
+        args = self.args
+        return streams.read_folder_stream(self.spark, args.folder, table, args.max_batch_bytes)
+
+    def live_log(self, topics: tuple[str, ...] | None = None) -> DataFrame:
         if self.args.folder:
-            return streams.read_folder_stream(self.spark, self.args.folder, inputs.CHANGE_LOG)
+            return self.folder_stream(inputs.CHANGE_LOG)
         connector_options = dict(self.args.kafka_option)
         return streams.read_kafka_stream(self.spark, self.args.kafka, topics, connector_options)
 

@@ -1,4 +1,4 @@
-"""End-to-end proofs: that a rebuild is usable, and that deliberately bad rows are kept out."""
+"""End-to-end proofs: that a rebuild or an archive is usable, and that bad rows are kept out."""
 
 from functools import partial
 from typing import Any
@@ -6,17 +6,19 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from starstream import model
-from starstream.functions.text import quote
+from starstream.functions.text import first_match, quote
 from starstream.model import PAYMENTS, SUPPORT_CASES, TableSpec
-from starstream.operators.dead_letters import DEAD_LETTERS
-from starstream.operators.rows import project, summarize, union_all
+from starstream.operators.dead_letters import DEAD_LETTERS, open_records
+from starstream.operators.rows import extend, project, summarize, union_all
 from starstream.operators.validation import OUTCOME
+from starstream.operators.versions import ROW_DESCRIPTION, side_by_side
 from starstream.plans import dashboard, saved_snapshots
 from starstream.plans.checks import QualitySettings
 from starstream.plans.load import load
 from starstream.plans.quality import telemetry_of_load
 from starstream.session import run_together
 from starstream.settings import LoadSettings
+from starstream.sources.archive import LogArchive
 from starstream.sources.warehouse import Warehouse
 
 COUNTED_TABLES = {
@@ -46,6 +48,12 @@ def row_counts(warehouse: Warehouse, *names: str) -> dict[str, int]:
     return run_together(warehouse.spark, counts)
 
 
+def _require_empty(warehouse: Warehouse) -> None:
+    filled = [each.name for each in COUNTED_TABLES.values() if warehouse.table(each).exists()]
+    if filled:
+        raise ValueError(f"a rebuild needs an empty warehouse, but it has {', '.join(filled)}")
+
+
 def rebuild_and_verify(
     log: DataFrame,
     warehouse: Warehouse,
@@ -53,10 +61,8 @@ def rebuild_and_verify(
     settings: LoadSettings = LoadSettings(),
 ) -> dict[str, Any]:
     """Load the log into an empty warehouse, gate its dashboard and write a ``rebuild`` report."""
-    filled = [each.name for each in COUNTED_TABLES.values() if warehouse.table(each).folders()]
-    if filled:
-        raise ValueError(f"a rebuild needs an empty warehouse, but it has {', '.join(filled)}")
-    telemetry = partial(telemetry_of_load, load(log, warehouse, settings, bulk=True).counters)
+    _require_empty(warehouse)
+    telemetry = partial(telemetry_of_load, load(log, warehouse, settings).counters)
     built = run_together(
         warehouse.spark,
         {
@@ -81,6 +87,66 @@ def rebuild_and_verify(
     return report
 
 
+def _compared(table: TableSpec, from_archive: Warehouse, from_log: Warehouse) -> DataFrame:
+    """Each key of either rebuild with its ``comparison``; the archive's row is preferred."""
+
+    def read(warehouse: Warehouse) -> DataFrame:
+        rows = warehouse.read(table)
+        return open_records(rows).drop("failed_at") if table is DEAD_LETTERS else rows
+
+    archived = project(read(from_archive), *table.key, archived="struct(*)")
+    logged = project(read(from_log), *table.key, logged="struct(*)")
+    comparison = first_match(
+        [
+            ("logged IS NULL", "'archive_only'"),
+            ("archived IS NULL", "'log_only'"),
+            ("archived <=> logged", "'same'"),
+        ],
+        default="'differs'",
+    )
+    paired = archived.join(logged, list(table.key), "full")
+    rows = project(paired, row="coalesce(archived, logged)", comparison=comparison)
+    return rows.select("row.*", "comparison")
+
+
+def verify_archive(
+    archive: LogArchive,
+    log: DataFrame,
+    warehouse: Warehouse,
+    settings: LoadSettings = LoadSettings(),
+) -> tuple[dict[str, Any], DataFrame]:
+    """Rebuild an empty warehouse from the archive, and compare it with a rebuild from the log.
+
+    Returns the written ``archive_check`` report, which covers the dead letters too, and the
+    comparison of every serving row.
+    """
+    _require_empty(warehouse)
+    control = Warehouse.sandbox(warehouse.spark)
+    rebuilds = {
+        "archive": partial(load, archive.read(), warehouse, settings),
+        "log": partial(load, log, control, settings),
+    }
+    run_together(warehouse.spark, rebuilds)
+    compared = {table: _compared(table, warehouse, control) for table in model.SERVING_TABLES}
+    path, rows = warehouse.write_listing(
+        "archive_comparison", side_by_side(compared, *ROW_DESCRIPTION, "comparison")
+    )
+    letters = _compared(DEAD_LETTERS, warehouse, control)
+    counts = summarize(
+        union_all([rows, extend(letters, target_table=quote(DEAD_LETTERS.name))]),
+        "target_table",
+        rows="count(*)",
+        differences="count_if(comparison != 'same')",
+    ).collect()
+    report = {
+        "status": "failed" if any(row.differences for row in counts) else "passed",
+        "tables": [row.asDict() for row in counts],
+        "listing": path,
+    }
+    warehouse.write_report("archive_check", report)
+    return report, rows
+
+
 def _probe_results(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     traces = []
     for table, prefix in PROBE_PREFIXES.items():

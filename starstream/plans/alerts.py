@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starstream.functions.text import first_match, quote
 from starstream.operators import series
-from starstream.operators.rows import extend, project
+from starstream.operators.rows import extend, project, summarize
 from starstream.operators.series import TICK_SECONDS, TICKS_PER_MINUTE, Expression, tick_time
 from starstream.plans.monitoring import write_times
 from starstream.plans.saved_snapshots import MAX_SNAPSHOT_AGE_SECONDS
@@ -20,6 +20,7 @@ MAX_CONSUMER_LAG = 1_000
 MAX_SOURCE_LAG_MS = 60_000
 MAX_WRITE_LATENCY_SECONDS = 1
 WRITE_LATENCY_HOLD_MINUTES = 5
+LAG_GROWTH_HOLD_MINUTES = 15
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -110,21 +111,25 @@ GROWTH_ALERTS = {
 }
 
 
-def _alerts(holding: DataFrame, hold_minutes: str, severity: str, *peaks: str) -> DataFrame:
-    """Alerts from the ticks at which each ``alert_name`` holds; hold and severity are SQL."""
+def _spells(holding: DataFrame, hold_minutes: str, severity: str, *peaks: str) -> DataFrame:
+    """The runs of ticks at which each ``alert_name`` holds; hold and severity are SQL."""
     keys = ("deployment", "alert_name", "label_text")
     fires = f"first_tick + {hold_minutes} * {TICKS_PER_MINUTE}"
     return project(
-        series.unbroken_runs(holding, keys, peaks).where(f"last_tick >= {fires}"),
+        series.unbroken_runs(holding, keys, peaks),
         *keys,
         severity=severity,
         active_from=tick_time("first_tick"),
-        fired_at=tick_time(fires),
+        fired_at=f"IF(last_tick >= {fires}, {tick_time(fires)}, NULL)",
         last_active_at=tick_time("last_tick"),
         **{name: name for name in peaks},
     )
 
 
+def _alerts(holding: DataFrame, hold_minutes: str, severity: str, *peaks: str) -> DataFrame:
+    return _spells(holding, hold_minutes, severity, *peaks).where("fired_at IS NOT NULL")
+
+
 def rule_alerts(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The alerts of all ``rules``, from one pass over the samples."""
     holding = extend(series.evaluate(samples, rules).where("result"), alert_name="name")
@@ -145,6 +150,25 @@ def growth_alerts(samples: DataFrame) -> DataFrame:
     return _alerts(holding, "0", "'warning'")
 
 
+def lag_growth_alerts(samples: DataFrame) -> DataFrame:
+    """The spells in which a consumer group's lag was above that of five minutes before.
+
+    One that ended before the hold time stayed pending, and has no ``fired_at``.
+    """
+    # Summed in a fixed order, so that rounding cannot make an unchanged lag seem to grow.
+    total = "aggregate(sort_array(collect_list(value)), 0D, (total, part) -> total + part)"
+    lag = Expression("consumer_lag_growing", ("consumergroup_lag",), total, by=("consumergroup",))
+    keys = ("deployment", "alert_name", "label_text")
+    seen_twice = extend(series.evaluate(samples, [lag]), alert_name="name").selectExpr(
+        *keys,
+        f"""stack(2, tick, result, NULL, tick + {series.RANGE_TICKS}, NULL, result)
+            AS (tick, now, earlier)""",
+    )
+    paired = summarize(seen_twice, *keys, "tick", peak_lag="max(now)", earlier="max(earlier)")
+    growing = paired.where("peak_lag > earlier")
+    return _spells(growing, str(LAG_GROWTH_HOLD_MINUTES), "'warning'", "peak_lag")
+
+
 def write_latency_alerts(samples: DataFrame) -> DataFrame:
     """Alerts for a slow serving store, with ``peak_seconds``, the worst average write time."""
     slow = extend(

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from starstream.functions import json_values as js
 from starstream.functions import times
+from starstream.functions.text import first_match, is_one_of, quote
 from starstream.operators import series
-from starstream.operators.rows import extend, project, summarize
+from starstream.operators.rows import extend, fence, look_up, project, summarize
 from starstream.operators.series import SERIES, TICKS_PER_MINUTE, Expression
 
 PANELS = (
@@ -13,6 +15,13 @@ PANELS = (
     Expression("source_lag", ("source_lag_milliseconds",), "max(value)", by=("connector",)),
     Expression("write_latency_max", ("write_latency_seconds_max",), "max(value)"),
 )
+# The panels that show each series on its own: their metric, and the labels that name a series.
+STATUS_PANELS = {
+    "dashboard_api": ("dashboard_api_up", ()),
+    "connector_tasks": ("connector_task_running", ("connector", "task")),
+    "headline": ("summary_value", ("metric",)),
+}
+HEADLINE_FIGURES = ("grossRevenue", "orderLines", "paymentAmount", "openAmount")
 
 
 def counter_rates(samples: DataFrame) -> DataFrame:
@@ -95,3 +104,33 @@ def panels(samples: DataFrame) -> DataFrame:
         tick_at=series.tick_time("tick"),
         panel_value="result",
     )
+
+
+def status_panels(samples: DataFrame) -> DataFrame:
+    """Each series of the status panels at every whole minute; its last point ``is_latest``."""
+    values = series.values_at_ticks(
+        series.of_metrics(samples, [metric for metric, _ in STATUS_PANELS.values()]),
+        TICKS_PER_MINUTE,
+    )
+    last = summarize(values, *SERIES, last_tick="max(tick)")
+    panel = first_match(
+        (
+            f"metric_name = {quote(metric)}",
+            f"struct({quote(name)} AS panel, {series.label_text(labels)} AS label_text)",
+        )
+        for name, (metric, labels) in STATUS_PANELS.items()
+    )
+    labelled = fence(extend(last, labels=js.parse("label_json", js.ALL_AS_TEXT)), "labels")
+    shown = labelled.selectExpr(*SERIES, "last_tick", f"inline(array({panel}))").where(
+        f"panel != 'headline' OR {is_one_of('label_text', HEADLINE_FIGURES)}"
+    )
+    return project(
+        look_up(values, shown, *SERIES, how="inner"),
+        "deployment",
+        "panel",
+        "label_json",
+        "label_text",
+        tick_at=series.tick_time("tick"),
+        panel_value="value",
+        is_latest="tick = last_tick",
+    )

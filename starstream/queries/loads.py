@@ -1,40 +1,41 @@
 """Whole loads of the log: in one run, in bounded runs, and with a proof at the end."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starstream.model import MESSAGE_ID, SERVING_TABLES
 from starstream.operators.validation import OUTCOME
-from starstream.operators.versions import side_by_side
-from starstream.plans import acceptance
+from starstream.operators.versions import ROW_DESCRIPTION, side_by_side
+from starstream.plans import acceptance, load_metrics
 from starstream.plans.checks import QualitySettings
 from starstream.plans.consumer import Transformer
 from starstream.plans.load import load
+from starstream.plans.replay import ReplayScope
 from starstream.queries import LOG_ENDS_AT
+from starstream.sources import scratch
+from starstream.sources.archive import LogArchive
 from starstream.sources.inputs import read_change_log
 from starstream.sources.warehouse import Warehouse
 
 FIRST_RUN_MESSAGES = 500
+# What the log still held at each of two runs of the archive.
+ARCHIVE_RUNS = (
+    ReplayScope(until=datetime(2026, 3, 20, 12)),
+    ReplayScope(since=datetime(2026, 3, 10, 12)),
+)
 
 
 def all_serving_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of all seven serving tables in their common columns."""
-    return side_by_side(
-        {table: warehouse.read(table) for table in SERVING_TABLES},
-        "target_table",
-        "row_id",
-        "business_id",
-        "row_day",
-        "measure",
-        "source_position",
-        "event_ts",
-        "is_delete",
-    )
+    stored = {table: warehouse.read(table) for table in SERVING_TABLES}
+    return side_by_side(stored, *ROW_DESCRIPTION)
 
 
 def star_load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving tables after the whole log is applied to them in one run."""
     warehouse = Warehouse.sandbox(spark).adopt(data_dir, SERVING_TABLES)
-    load(read_change_log(spark, data_dir), warehouse, bulk=True)
+    load(read_change_log(spark, data_dir), warehouse)
     return all_serving_rows(warehouse)
 
 
@@ -69,3 +70,19 @@ def anomaly_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_change_log(spark, data_dir)
     _, probes = acceptance.run_anomaly_probes(log, Warehouse.sandbox(spark))
     return probes
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each serving row rebuilt from an archive made in two runs, held against that from the log."""
+    log, archive = read_change_log(spark, data_dir), LogArchive(spark, scratch.new_folder(spark))
+    for run in ARCHIVE_RUNS:
+        archive.write(run.select(log))
+    _, rows = acceptance.verify_archive(archive, log, Warehouse.sandbox(spark))
+    return rows
+
+
+def load_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters of a load of the whole log, as the metric samples that it publishes."""
+    warehouse = Warehouse.sandbox(spark)
+    messages = load(read_change_log(spark, data_dir), warehouse).messages
+    return load_metrics.publish_counters(messages, warehouse)

@@ -25,6 +25,11 @@ def monitoring_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.panels(_samples(spark, data_dir))
 
 
+def status_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's state, each connector task's and the headline figures, minute by minute."""
+    return monitoring.status_panels(_samples(spark, data_dir))
+
+
 def mean_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average time that a write to the serving store takes, minute by minute."""
     return monitoring.mean_write_latency(_samples(spark, data_dir))
@@ -50,6 +55,11 @@ def lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rule_alerts(_samples(spark, data_dir), alerts.LAG_RULES)
 
 
+def lag_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a consumer group's lag kept growing, and when they fired, if at all."""
+    return alerts.lag_growth_alerts(_samples(spark, data_dir))
+
+
 def dashboard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the dashboard's data stayed stale, empty or of bad quality."""
     return alerts.rule_alerts(_samples(spark, data_dir), alerts.DASHBOARD_RULES).drop("label_text")

@@ -4,12 +4,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starstream.model import FACT_TABLES, ORDER_LINES, PAYMENTS, SERVING_TABLES, SUPPORT_CASES
+from starstream.model import (
+    FACT_TABLES,
+    MESSAGE_ID,
+    ORDER_LINES,
+    PAYMENTS,
+    SERVING_TABLES,
+    SUPPORT_CASES,
+)
 from starstream.operators import mapping
+from starstream.operators.validation import OUTCOME
 from starstream.operators.versions import side_by_side
-from starstream.plans import purge, replay, source_repair
+from starstream.plans import purge, redrive, replay, source_repair
 from starstream.plans.acceptance import PROBE_PREFIXES
 from starstream.plans.checks import QualitySettings
+from starstream.plans.load import load
 from starstream.queries import STORED_AS_OF
 from starstream.settings import PAYMENTS_TOPIC, LoadSettings
 from starstream.sources.inputs import SOURCE_ROWS, folder_reader, read_change_log, read_for_parsing
@@ -19,6 +28,7 @@ from starstream.sources.warehouse import Warehouse
 FAULTY_RELEASE = replay.ReplayScope(since=datetime(2026, 3, 1), until=datetime(2026, 3, 3))
 BAD_BILLING_POSITION = "file:binlog.000007|pos:4821"
 BAD_POSITIONS = ("lsn:7004821|tx:700", BAD_BILLING_POSITION, "unknown")
+RAISED_LIMITS = LoadSettings(max_payment_cents=25_000_000, overpay_tolerance_cents=500)
 
 
 def log_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +51,23 @@ def replay_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_and_compare(read_change_log(spark, data_dir), warehouse, FAULTY_RELEASE)
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each dead letter of a load when it is judged again under raised limits."""
+    warehouse, log = Warehouse.sandbox(spark), read_change_log(spark, data_dir)
+    load(log, warehouse)
+    _, judged = redrive.redrive(log, warehouse, RAISED_LIMITS)
+    verdicts = judged.selectExpr(
+        *MESSAGE_ID,
+        "first_stage",
+        f"{OUTCOME} AS outcome",
+        "stage",
+        "get(issues, 0).error_code AS error_code",
+    )
+    written = mapping.row_versions(judged, mapping.PAYMENTS)
+    facts = written.select(*MESSAGE_ID, "payment_day", "fact_id", "amount_cents")
+    return verdicts.join(facts, list(MESSAGE_ID), "left")
+
+
 def resnapshot_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line facts after a fresh snapshot of the source table is loaded."""
     warehouse = Warehouse.sandbox(spark).adopt(data_dir, [ORDER_LINES])

@@ -1,8 +1,10 @@
 """The load, one message at a time, and everything that is derived from it."""
 
+import math
+from bisect import bisect
 from collections import Counter, defaultdict, namedtuple
-from datetime import datetime
-from functools import cache
+from datetime import datetime, timedelta
+from functools import cache, partial
 from hashlib import sha256
 
 from tests.brute_force.reading import (
@@ -119,7 +121,7 @@ def _read(event, target):
     return row | {"fact_id": sha256(identity.encode()).hexdigest()}, errors
 
 
-def _issues(row, target):
+def _issues(row, target, cap):
     needed = [target.id] if row["deleted"] and not target.prefix else target.texts.split()
     yield from ((name, "required_field_missing") for name in needed if blank(row[name]))
     for name in ("quantity", "unit_price_cents", "gross_amount_cents", "amount_cents"):
@@ -131,11 +133,11 @@ def _issues(row, target):
     for name, allowed in CODES.items():
         if not blank(row.get(name)) and row[name] not in allowed:
             yield name, "unknown_enum_value"
-    if target.name == PAYMENTS and row["amount_cents"] > 10_000_000:
+    if target.name == PAYMENTS and row["amount_cents"] > cap:
         yield "amount_cents", "payment_amount_exceeds_configured_max"
 
 
-def _checked(message, targets):
+def _checked(message, targets, cap=10_000_000):
     found = message | {"target_table": None, "issues": [], "row": {}}
     if message["kind"] in ("tombstone", "undecodable"):
         return found | {"stage": "decode"}
@@ -146,7 +148,7 @@ def _checked(message, targets):
     found |= {"target_table": target.name, "row": row}
     if errors:
         return found | {"stage": "mapping", "field_name": errors[0][0], "error_code": errors[0][1]}
-    issues = list(_issues(row, target))
+    issues = list(_issues(row, target, cap))
     return found | {"stage": "validation" if issues else "write", "issues": issues}
 
 
@@ -347,9 +349,9 @@ def dead_letters_by_day(folder):
         }
 
 
-def star_load_batch(folder):
+def _described(rows_of):
     for target in TARGETS.values():
-        for row in _loaded(folder, target.name):
+        for row in rows_of(target.name):
             days = [value for name, value in row.items() if name.endswith("_day")]
             days += [row["movement_ts"].date()] if target.name == MOVEMENTS else [None]
             yield row | {
@@ -362,9 +364,59 @@ def star_load_batch(folder):
             }
 
 
+def star_load_batch(folder):
+    return _described(partial(_loaded, folder))
+
+
 star_load_stream = star_load_batch
 
 
+def rebuild_from_archive(folder):
+    rows = _described(partial(_written, message_outcomes(folder)))
+    return [row | {"comparison": "same"} for row in rows]
+
+
+def dead_letter_redrive(folder):
+    finals = {row["order_id"]: row["total_cents"] for row in order_running_totals(folder)}
+    for first in _dead(message_outcomes(folder)):
+        again = _checked(first, TARGETS, cap=25_000_000)
+        row = again["row"]
+        is_captured = again["stage"] == "write" and row["payment_status"] == "captured"
+        if is_captured and row["amount_cents"] > finals.get(row["order_id"], math.inf) + 500:
+            again |= {"stage": "guardrail", "issues": [("amount_cents", OVERPAID)]}
+        fact = row if again["stage"] == "write" else {}
+        yield again | {
+            "first_stage": first["stage"],
+            "outcome": "written" if fact else "dead_letter",
+            "error_code": next((code for _, code in again["issues"]), None),
+            **{name: fact.get(name) for name in ("payment_day", "fact_id", "amount_cents")},
+        }
+
+
+def _raised_series(message):
+    is_dead, topic = message["outcome"] == "dead_letter", {"source_topic": message["topic"]}
+    yield "messages_processed_total", {"result": "dlq" if is_dead else "success"}
+    if message["outcome"] == "written":
+        yield "rows_written_total", {}
+    if is_dead:
+        yield from [("dlq_records_total", topic), ("quality_dlq_records_total", {})]
+    for _, code in message["issues"]:
+        labels = {"error_code": code, **topic, "target_table": message["target_table"]}
+        yield from [("validation_rejects_total", labels), ("quality_quarantine_records_total", {})]
+
+
+def load_metric_samples(folder):
+    tick, rises = timedelta(seconds=15), defaultdict(list)
+    for message in message_outcomes(folder):
+        moment = message["arrived_at"] + (datetime.min - message["arrived_at"]) % tick
+        for metric, labels in _raised_series(message):
+            rises[metric, text(labels)].append(moment)
+    for (metric, labels), moments in rises.items():
+        series = {"deployment": "star-load", "metric_name": metric, "label_json": labels}
+        for moment in {*moments, *(each - tick for each in moments)}:
+            yield series | {"scraped_at": moment, "sample_value": float(bisect(moments, moment))}
+
+
 def bounded_run_resume(folder):
     return [m | {"run_no": 1 + (n >= 500)} for n, m in enumerate(message_outcomes(folder))]
 

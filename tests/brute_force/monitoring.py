@@ -182,6 +182,34 @@ def lag_alerts(folder):
     yield from _source_lag_alerts(folder)
 
 
+def lag_growth_alerts(folder):
+    cells = _cells(folder, "consumergroup_lag", by="consumergroup")
+    lags = {cell: math.fsum(values) for cell, values in cells.items()}
+    growing = [at for at in lags if lags[at] > lags.get((*at[:2], at[2] - RANGE), math.inf)]
+    for spell in _alerts("consumer_lag_growing", growing, 0):
+        due = spell["active_from"] + timedelta(minutes=15)
+        fired_at = due if due <= spell["last_active_at"] else None
+        yield spell | {"fired_at": fired_at, "peak_lag": max(map(lags.get, spell["cells"]))}
+
+
+def status_panels(folder):
+    minutes = [point for point in _points(folder) if point["tick_at"].second == 0]
+    for points in grouped(minutes, "deployment", "metric_name", "label_json"):
+        labels = points[0]["labels"]
+        match points[0]["metric_name"], labels["metric"]:
+            case "dashboard_api_up", _:
+                panel, label_text = "dashboard_api", ""
+            case "connector_task_running", _:
+                panel, label_text = "connector_tasks", f"{labels['connector']}|{labels['task']}"
+            case "summary_value", "grossRevenue" | "orderLines" | "paymentAmount" | "openAmount":
+                panel, label_text = "headline", labels["metric"]
+            case _:
+                continue
+        for point in points:
+            shown = {"panel": panel, "label_text": label_text, "panel_value": point["value"]}
+            yield point | shown | {"is_latest": point is points[-1]}
+
+
 def stream_lag_alerts(folder):
     for alert in _source_lag_alerts(folder):
         about = {"deployment": alert["deployment"], "connector": alert["label_text"]}

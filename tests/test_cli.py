@@ -42,7 +42,9 @@ def test_an_incident_from_detection_to_recovery(run, tmp_path):
     assert "confirmed" in run("purge", *warehouse, *scope, status=2)
     assert run("purge", *warehouse, *scope, "--yes")["status"] == "passed"
     run("gate", "--snapshot", run("dashboard", *warehouse, *RECENT_ENOUGH)["path"])
-    assert len(run("compact", *warehouse)["fact_payment_by_day"]["used"]) == 1
+    assert run("settlement", *warehouse)["overdue"] == 0
+    folders = run("resize", *warehouse)["fact_payment_by_day"]
+    assert (len(folders["used"]), len(folders["unused"])) == (0, 1)
 
 
 def test_a_stream_takes_over_from_a_bounded_run(run, tmp_path):
@@ -89,6 +91,7 @@ def test_adopted_tables_can_be_checked_and_repaired(run, sample_dir, tmp_path):
         ("load", "--max-payment-cents", "-1"),
         ("consume", "--max-messages", "-5"),
         ("replay", "--since", "2026-03-02", "--until", "2026-03-01"),
+        ("redrive", "--overpay-tolerance-cents", "-1"),
         ("resnapshot",),
         ("repair-payments", "--yes"),
     ],

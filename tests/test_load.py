@@ -12,6 +12,7 @@ from starstream.operators import mapping
 from starstream.operators.dead_letters import DEAD_LETTERS
 from starstream.plans import load
 from starstream.plans.consumer import Transformer
+from starstream.plans.load_metrics import publish_counters
 from starstream.queries.loads import all_serving_rows
 from starstream.settings import LoadSettings
 from starstream.sources.inputs import read_change_log
@@ -63,8 +64,8 @@ def test_strict_mode_wants_order_and_customer_first(spark):
 
 def test_loading_the_same_log_again_changes_nothing(spark, warehouse, sample_dir):
     warehouse.adopt(sample_dir, SERVING_TABLES)
-    for bulk in (True, False):
-        load.load(read_change_log(spark, sample_dir), warehouse, bulk=bulk)
+    for _ in range(2):
+        load.load(read_change_log(spark, sample_dir), warehouse)
     assert_same_rows(all_serving_rows(warehouse), loading.star_load_batch(Folder(sample_dir)))
 
 
@@ -77,9 +78,10 @@ def test_rows_are_laid_out_for_their_readers(spark, warehouse):
 
     fact = warehouse.read(ORDER_LINES).first()
     assert (fact.order_day, fact.gross_amount_cents) == (date(2026, 5, 7), 7_500)
-    assert Path(*warehouse.table(ORDER_LINES).folders(), "order_day=2026-05-07").is_dir()
-    stored = pq.read_table(*warehouse.table(MOVEMENTS).folders())
-    assert stored["movement_id"].to_pylist() == ["M4", "M2", "M3", "M1"]
+    assert Path(*warehouse.table(ORDER_LINES).folders()).name == "order_day=2026-05-07"
+    buckets = map(pq.read_table, warehouse.table(MOVEMENTS).folders())
+    stored = [each for bucket in buckets for each in bucket["movement_id"].to_pylist()]
+    assert sorted([stored[:2], stored[2:]]) == [["M3", "M1"], ["M4", "M2"]]
     assert column(warehouse.read(CUSTOMERS), "deleted") == [True]
     report = json.loads(Path(*warehouse.report_paths("load")).read_text())
     assert report["counters"]["rows_written_total"] == {"": 7}
@@ -115,7 +117,8 @@ def test_bounded_runs_share_progress_and_knowledge(spark, warehouse):
 
 
 def test_a_batch_that_fails_halfway_is_finished_once(spark, warehouse, monkeypatch):
-    rows = log_rows(payment("early", cents=500), line(cents=100), raw(b"?"), payment("late"))
+    early, late = payment("early", cents=500), payment("late", cents=101)
+    rows = log_rows(early, line(cents=100), raw(b"?"), late)
     settings, upsert = LoadSettings(mappings=BILLING), Table.upsert
 
     def unreliable(table, *arguments):
@@ -126,7 +129,7 @@ def test_a_batch_that_fails_halfway_is_finished_once(spark, warehouse, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "upsert", unreliable)
         Transformer(warehouse, settings).consume(as_log(spark, rows[:3]))
-    assert Transformer(warehouse, settings).progress().positions == []
+    assert Transformer(warehouse, settings).progress().pending
 
     progress = Transformer(warehouse, settings).consume(as_log(spark, rows))
     assert column(warehouse.read(PAYMENTS), "payment_id") == ["early"]
@@ -143,6 +146,24 @@ def test_a_later_offset_with_an_earlier_timestamp_is_not_skipped(spark, warehous
     assert column(warehouse.read(ORDER_LINES), "order_item_id") == ["I1", "I2"]
 
 
+def test_offsets_that_come_out_of_order_are_all_accounted_for_once(spark, warehouse):
+    rows = log_rows(*(payment(f"PAY-{n}") for n in range(3)))
+    transformer = Transformer(warehouse, LoadSettings(mappings=BILLING))
+    for batch in (rows[::2], rows[1:]):
+        progress = transformer.consume(as_log(spark, batch))
+    assert column(warehouse.read(PAYMENTS), "payment_id") == ["PAY-0", "PAY-1", "PAY-2"]
+    assert progress.counters["messages_processed_total"] == {"success": 3, "dlq": 0}
+
+
+def test_publishing_the_same_load_again_adds_no_samples(spark, warehouse):
+    messages = load.judge_messages(log_of(spark, raw(None)), LoadSettings(mappings=BILLING[:1]))
+    for _ in range(2):
+        samples = publish_counters(messages, warehouse)
+    assert column(samples, "sample_value") == [0, 0, 0, 1, 1, 1]
+    alerts = spark.read.parquet(warehouse.report_paths("load_alerts")[-1])
+    assert column(alerts, "alert_name") == ["dlq_records", "dlq_spike"]
+
+
 @pytest.mark.parametrize("source", [mapping.CUSTOMERS, mapping.PAYMENTS])
 def test_any_choice_of_mappings_can_be_consumed(spark, warehouse, source):
     settings = LoadSettings(mappings=(source,), reference_mode="strict")

@@ -1,21 +1,23 @@
 """Purges, replays, snapshots and backfills: their safeguards, and that repeating them is safe."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from starstream.model import FACT_TABLES, ORDER_LINES, PAYMENTS
 from starstream.operators import mapping
-from starstream.operators.dead_letters import DEAD_LETTERS
-from starstream.plans import purge, replay, source_repair
+from starstream.operators.dead_letters import DEAD_LETTERS, open_records
+from starstream.plans import acceptance, purge, redrive, replay, source_repair
 from starstream.plans.checks import QualitySettings
 from starstream.plans.consumer import Transformer
 from starstream.plans.load import load
 from starstream.session import small_frame
 from starstream.settings import LoadSettings
+from starstream.sources.archive import LogArchive
 from starstream.sources.inputs import SOURCE_ROWS
-from tests.messages import START, column, line, log_of, payment
+from tests.messages import START, column, line, log_of, payment, raw
 
 BILLING = LoadSettings(mappings=(mapping.ORDER_ITEMS, mapping.PAYMENTS))
 TEST_PAYMENTS = purge.PurgeScope(prefixes={PAYMENTS.name: "TEST_%"})
@@ -84,6 +86,31 @@ def test_a_replay_leaves_the_live_job_alone(spark, warehouse):
     assert Transformer(warehouse, BILLING).progress() == progress
 
 
+def test_a_redrive_loads_exactly_what_passes_now_and_can_be_repeated(spark, warehouse):
+    amounts = {"fits": 300, "overpays": 450, "huge": 501}
+    log = log_of(spark, *(payment(name, cents=n) for name, n in amounts.items()), line(cents=400))
+    load(log, warehouse, replace(BILLING, max_payment_cents=100))
+    queues = []
+    for waiting in (3, 2):
+        report, _ = redrive.redrive(log, warehouse, replace(BILLING, max_payment_cents=500))
+        assert (report["queue_before"], report["queue_after"]) == (waiting, 2)
+        assert column(warehouse.read(PAYMENTS), "payment_id") == ["fits"]
+        queues.append(warehouse.table(DEAD_LETTERS).folders())
+    assert queues[0] == queues[1]
+    stages = column(open_records(warehouse.read(DEAD_LETTERS)), "stage")
+    assert stages == ["guardrail", "validation"]
+
+
+def test_an_archive_that_differs_from_the_log_fails_its_check(spark, warehouse, tmp_path):
+    archive = LogArchive(spark, str(tmp_path / "archive"))
+    archive.write(log_of(spark, line("same"), line("differs"), line("archive_only")))
+    log = log_of(spark, line("same"), line("differs", channel="edi"), line("log_only"), raw(None))
+    report, rows = acceptance.verify_archive(archive, log, warehouse)
+    assert [row.comparison for row in rows.collect()] == [row.business_id for row in rows.collect()]
+    differences = {table["target_table"]: table["differences"] for table in report["tables"]}
+    assert (report["status"], differences) == ("failed", {ORDER_LINES.name: 3, "dead_letters": 1})
+
+
 def test_a_snapshot_adds_one_version_and_dedupe_takes_it_back(spark, warehouse):
     load(log_of(spark, line(ts_ms=1)), warehouse, BILLING)
     item = json.dumps(line()["body"]["after"])
