@@ -60,7 +60,8 @@ def test_lines_are_told_apart_and_weighed_by_length(spark):
     labels = label_table(spark, [*((n, n % 2) for n in range(len(texts))), *odd_labels])
     model = fit_quality_model(documents(spark, texts), labels, TrainingSample(70, lines=8))
 
-    lines = [make(n, 30).replace("\n", " ") for n, make in enumerate([prose, prose, junk, junk] * 2)]
+    kinds = [prose, prose, junk, junk] * 2
+    lines = [make(n, 30).replace("\n", " ") for n, make in enumerate(kinds)]
     cases = ["\n\n".join(lines), prose("new", 100_000), junk("new", 100), None, " \n "]
     mixed, *others = by_id(score_quality(documents(spark, cases), model))
     assert np.round(mixed.line_scores).tolist() == [1, 1, 0, 0] * 2

@@ -10,7 +10,8 @@ from starstream.llm.queries import secret_findings
 from starstream.llm.secret_scan import FORMAT_RULES, scan_secrets
 from tests.llm.samples import ODD_TEXTS, by_id, documents, stored_texts
 
-ASSIGNMENT = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "(?ai:password|passwd|secret|token|api_?key)"
+ASSIGNMENT = KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 GENERIC = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 # Every credential in this file is made up for the test.
@@ -53,7 +54,8 @@ def test_findings_equal_those_of_a_backtracking_engine(spark):
 
 
 def test_known_formats_are_found_and_only_values_are_redacted(spark):
-    texts = [*(f"é {secret} é" for secret in FORMATTED), f'é token = "{"a" * 30}", ok', "fine", None]
+    texts = [f"é {secret} é" for secret in FORMATTED]
+    texts += [f'é token = "{"a" * 30}", ok', "fine", None]
     rows = by_id(scan_secrets(documents(spark, texts)))
     for row, rule, secret in zip(rows, FORMAT_RULES, FORMATTED):
         assert row.secrets == [(rule.kind, 2, 2 + len(secret))]
@@ -61,7 +63,9 @@ def test_known_formats_are_found_and_only_values_are_redacted(spark):
     assert [row.redacted_text for row in rows[-3:]] == ['é token = "[REDACTED]", ok', "fine", None]
 
 
-@pytest.mark.parametrize("pattern", ["(a|b)*abb", "a{2,4}b?", "(ab|a)(c|bc)+", "[^a]\\d|(?i:C).", "a(bb)+"])
+@pytest.mark.parametrize(
+    "pattern", ["(a|b)*abb", "a{2,4}b?", "(ab|a)(c|bc)+", "[^a]\\d|(?i:C).", "a(bb)+"]
+)
 def test_both_automata_agree_with_a_backtracking_engine(pattern):
     text = bytes(random.Random(1).choices(b"aabbbc1", k=300)) + b"a" + b"b" * 301
     finder, matcher = automata.compile_finder([pattern]), automata.compile_matcher([pattern])
