@@ -81,15 +81,19 @@ def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFram
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    """Read a table whose JSON is about to be parsed, which costs far more than reading it.
+def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows whose text is about to be parsed, which costs far more than reading it.
 
-    It is parsed where it is read, without a shuffle. For input in too few files or row groups to
-    occupy the cores, ``PARSE_TASKS_SETTING`` deals it out to that many tasks first.
+    They are parsed where they are read, without a shuffle. For input in too few files or row groups
+    to occupy the cores, ``PARSE_TASKS_SETTING`` deals them out to that many tasks first.
     """
-    rows = read_table(spark, data_dir, table)
-    tasks = spark.conf.get(PARSE_TASKS_SETTING, None)
-    return rows.repartition(int(tasks), *table.key) if tasks else rows
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), *key) if tasks else rows
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """Read a table whose JSON is about to be parsed."""
+    return dealt_out(read_table(spark, data_dir, table), *table.key)
 
 
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
