@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from starstream.llm.texts import PORTION_BYTES, text_portions
 from starstream.sources import scratch
+from starstream.sources.inputs import dealt_out
 
 Columns = Mapping[str, Any]
 
@@ -26,7 +27,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return dealt_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
