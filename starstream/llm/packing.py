@@ -9,12 +9,11 @@ pool, and the blend of a mixed corpus is kept.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,8 @@ _COLUMNS = {
 }
 _ID_BYTES = 4
 _PIECES_PER_BATCH = 1024
-_SEQUENCES_PER_PARTITION = 2**32
+# Spark numbers rows with their partition above this many bits; sequences are numbered alike.
+_LOCAL_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,13 @@ def _pack_partition(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, settings: PackingSettings
 ) -> Iterator[corpus.Columns]:
     def placed() -> Iterator[tuple]:
-        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        sequences = _sequences(_pieces(batches, tokenizer, settings), settings)
-        for sequence_id, sequence in enumerate(sequences, first_id):
+        if (first := next(batches, None)) is None:
+            return
+        # The first row tells partitions apart, also where one task runs several of them or Spark
+        # has numbered a small table before dividing it.
+        partition = sum(divmod(first["row"][0].as_py(), 1 << _LOCAL_BITS))
+        sequences = _sequences(_pieces(chain([first], batches), tokenizer, settings), settings)
+        for sequence_id, sequence in enumerate(sequences, partition << _LOCAL_BITS):
             offset = 0
             for piece in sequence:
                 yield *piece, sequence_id, offset
@@ -132,8 +136,9 @@ def pack_documents(
     The package's rules for odd input apply.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
+    row = F.monotonically_increasing_id().alias("row")
     return corpus.map_batches(
-        docs.select(F.col("doc_id").cast("long"), corpus.utf8().alias("text")),
+        docs.select(row, F.col("doc_id").cast("long"), corpus.utf8().alias("text")),
         partial(_pack_partition, tokenizer=tokenizer, settings=settings),
         ", ".join(map(" ".join, _COLUMNS.items())),
     )

@@ -82,6 +82,12 @@ def test_pieces_rebuild_both_the_documents_and_the_sequences(spark, tokenizer):
         assert input_ids == [*ids, *[-1] * (256 - sum(lengths))]
 
 
+def test_sequence_ids_stay_distinct_when_one_task_runs_several_partitions(spark):
+    docs = spark.range(0, 6, numPartitions=3).selectExpr("id AS doc_id", "'word' AS text")
+    rows = pack_documents(docs).coalesce(1).collect()
+    assert len(gapless(rows, "sequence_id", "offset")) == 3
+
+
 def test_the_query_packs_the_stored_documents_with_little_padding(spark, sample_dir, tokenizer):
     rows = packed_pieces(spark, sample_dir).collect()
     by_document = gapless(rows, "doc_id", "start")
