@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starstream.llm import corpus
+from starstream.operators.rows import look_up
 
 
 def star_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,13 +30,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent to that parent's own lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
     moved = F.coalesce("lowest", "parent").alias("parent")
-    return links.join(above, "parent", "left").select("node", moved)
+    return look_up(links, above, "parent").select("node", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its lowest parent only, and hang its other parents under that one."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_lowest_parents(links), "node")
+    joined = look_up(links, _lowest_parents(links), "node", how="inner")
     return joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
@@ -51,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Its parent is then the smallest node that it can reach. The two star steps of Kiveris et al.
     (2014) take a polylogarithmic number of rounds, each written to the shared folder. They are
-    aggregations and joins, so the neighbours of a hub are never gathered in one row.
+    aggregations and joins that Spark can split, so no task has to hold the neighbours of a hub.
     """
     links = corpus.stage(links.distinct())
     while not _only_stars(links):
