@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starstream.llm.arrays import reuse_freed_memory
 from starstream.llm.texts import PORTION_BYTES, text_portions
 from starstream.sources import scratch
 from starstream.sources.inputs import dealt_out
@@ -89,9 +90,12 @@ def map_batches(
     """Turn each partition, as batches of bounded size, into any number of rows."""
     _bound_batches(rows.sparkSession)
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, declared) for columns in compute(batches)), schema
-    )
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        return (_record_batch(columns, declared) for columns in compute(batches))
+
+    return rows.mapInArrow(computed, schema)
 
 
 def with_computed(
@@ -111,6 +115,7 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_freed_memory()
         for batch in map(pa.RecordBatch.from_struct_array, batches):
             for portion in text_portions(batch, portion_bytes) if portion_bytes else [batch]:
                 yield _record_batch(compute(*portion.columns), declared).to_struct_array()
