@@ -1,6 +1,7 @@
 """Multiway number partitioning by the largest differencing method of Karmarkar and Karp."""
 
 import heapq
+import math
 from collections.abc import Sequence
 from operator import itemgetter
 
@@ -38,11 +39,16 @@ def partition(lengths: Sequence[int], count: int) -> list[Window]:
     return heap[0][2] if heap else []
 
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
-    """Partition into as few windows as the total allows, adding one while any is over capacity."""
+def fill_windows(lengths: Sequence[int], capacity: int, slack: float = 1.0) -> list[Window] | None:
+    """Partition into as few windows as the total allows, adding one while any is over capacity.
+
+    The result is None if that takes more extra windows than ``slack`` times the fewest, rounded up.
+    """
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError("every item must have a length from 1 to the capacity")
-    count = -(-sum(lengths) // capacity)
-    while (windows := partition(lengths, count)) and windows[-1][0] > capacity:
-        count += 1
-    return windows
+    fewest = -(-sum(lengths) // capacity)
+    for count in range(fewest, fewest + math.ceil(slack * fewest) + 1):
+        windows = partition(lengths, count)
+        if all(total <= capacity for total, _ in windows):
+            return windows
+    return None

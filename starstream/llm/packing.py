@@ -9,7 +9,7 @@ pool, and the blend of a mixed corpus is kept.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,16 +45,19 @@ class PackingSettings:
     :param grain: differencing needs small items to even out its windows, so a rest of more than
         half a sequence is cut once, at its last multiple of this. With 1, no rest is cut.
     :param pool_pieces: how many pieces are partitioned together.
+    :param max_padding: a pool that needs more than this share of extra sequences, as one of equally
+        long documents may, has its longer pieces halved and is partitioned again.
     """
 
     capacity: int = 2048
     end_id: int = 1
     grain: int = 128
     pool_pieces: int = 512
+    max_padding: float = 0.02
 
     def __post_init__(self):
-        if min(self.capacity, self.grain, self.pool_pieces) < 1:
-            raise ValueError("capacity, grain and pool_pieces must be positive")
+        if min(self.capacity, self.grain, self.pool_pieces, self.max_padding) <= 0:
+            raise ValueError("capacity, grain, pool_pieces and max_padding must be positive")
 
 
 class _Piece(NamedTuple):
@@ -64,14 +67,18 @@ class _Piece(NamedTuple):
     ids: bytes
     doc_tokens: int
 
+    def cut_at(self, *places: int) -> Iterator["_Piece"]:
+        for start, end in pairwise(sorted({0, *places, self.length})):
+            ids = self.ids[start * _ID_BYTES : end * _ID_BYTES]
+            yield self._replace(start=self.start + start, length=end - start, ids=ids)
+
 
 def _cut(doc_id: int | None, ids: bytes, settings: PackingSettings) -> Iterator[_Piece]:
     total = len(ids) // _ID_BYTES
     rest = total % settings.capacity
     filler = rest % settings.grain if 2 * rest > settings.capacity else 0
-    cuts = sorted({*range(0, total, settings.capacity), total - filler, total})
-    for start, end in zip(cuts, cuts[1:]):
-        yield _Piece(doc_id, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES], total)
+    whole = _Piece(doc_id, start=0, length=total, ids=ids, doc_tokens=total)
+    return whole.cut_at(*range(0, total, settings.capacity), total - filler)
 
 
 def _pieces(
@@ -84,11 +91,17 @@ def _pieces(
             yield from _cut(doc_id, own.tobytes() + end, settings)
 
 
-def _sequences(pieces: Iterable[_Piece], settings: PackingSettings) -> Iterator[list[_Piece]]:
-    def balanced(pool: list[_Piece]) -> Iterator[list[_Piece]]:
-        for _, items in fill_windows([piece.length for piece in pool], settings.capacity):
-            yield [pool[item] for item in sorted(items)]
+def _balanced(pool: list[_Piece], settings: PackingSettings) -> list[list[_Piece]]:
+    lengths = [piece.length for piece in pool]
+    windows = fill_windows(lengths, settings.capacity, settings.max_padding)
+    if windows is not None:
+        return [[pool[item] for item in sorted(items)] for _, items in windows]
+    longest = max(lengths)
+    halved = (piece.cut_at(piece.length // 2 * (2 * piece.length > longest)) for piece in pool)
+    return _balanced(list(chain.from_iterable(halved)), settings)
 
+
+def _sequences(pieces: Iterable[_Piece], settings: PackingSettings) -> Iterator[list[_Piece]]:
     pool = []
     for piece in pieces:
         if piece.length == settings.capacity:
@@ -96,9 +109,9 @@ def _sequences(pieces: Iterable[_Piece], settings: PackingSettings) -> Iterator[
             continue
         pool.append(piece)
         if len(pool) == settings.pool_pieces:
-            yield from balanced(pool)
+            yield from _balanced(pool, settings)
             pool = []
-    yield from balanced(pool)
+    yield from _balanced(pool, settings)
 
 
 def _pack_partition(

@@ -44,6 +44,7 @@ def test_every_row_gets_a_result_whatever_its_id_text_and_other_columns(spark, o
     texts = [*ODD_TEXTS, *[prose(1, 60)] * 3, None, "broken"]
     ids = [None, -(2**63), 2**63 - 1, 0, 0, 1, 7, 7, 8, None, 9]
     docs = documents(spark, texts, ids, source=[None, "a"] * len(texts))
+    # Deliberately corrupted text, made up for the test.
     not_utf8 = F.when(F.col("doc_id") == 9, F.lit(b"a\xff\xc3 b").cast("string"))
     docs = docs.withColumn("text", not_utf8.otherwise(F.col("text")))
     result = operator(docs.withColumns({name: F.lit("mine") for name in CLASHING}))

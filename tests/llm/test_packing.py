@@ -60,6 +60,7 @@ def test_differencing_gives_the_textbook_partitions():
 def test_the_window_count_rises_until_everything_fits():
     assert [len(fill_windows([8, 7, 6, 5, 4], capacity)) for capacity in (16, 15, 10)] == [2, 3, 4]
     assert len(fill_windows([6] * 10, 10)) == 10
+    assert fill_windows([6] * 10, 10, slack=0.5) is None
     assert fill_windows([], 10) == []
 
 
@@ -82,6 +83,14 @@ def test_pieces_rebuild_both_the_documents_and_the_sequences(spark, tokenizer):
         assert input_ids == [*ids, *[-1] * (256 - sum(lengths))]
 
 
+@pytest.mark.parametrize("tokens", [700, 1300])
+def test_equally_long_documents_leave_little_padding_too(spark, tokens):
+    rows = pack_documents(documents(spark, [" a" * (tokens - 1)] * 500).coalesce(1)).collect()
+    by_document = gapless(rows, "doc_id", "start")
+    assert [sum(piece.length for piece in own) for own in by_document.values()] == [tokens] * 500
+    assert 500 * tokens > 0.97 * 2048 * len(gapless(rows, "sequence_id", "offset"))
+
+
 def test_sequence_ids_stay_distinct_when_one_task_runs_several_partitions(spark):
     docs = spark.range(0, 6, numPartitions=3).selectExpr("id AS doc_id", "'word' AS text")
     rows = pack_documents(docs).coalesce(1).collect()
