@@ -62,14 +62,18 @@ def spare_name() -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and let Spark free the shuffles that made them."""
+    """Write ``rows`` to the shared folder and let Spark free the shuffles that made them.
+
+    A session that has made its own choice about freeing shuffles keeps it.
+    """
     conf = rows.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
+    if conf.get(_CLEANUP_SETTING, None) is not None:
+        return scratch.stage(rows)
     conf.set(_CLEANUP_SETTING, "true")
     try:
         return scratch.stage(rows)
     finally:
-        conf.set(_CLEANUP_SETTING, before)
+        conf.unset(_CLEANUP_SETTING)
 
 
 def _bound_batches(spark: SparkSession) -> None:
