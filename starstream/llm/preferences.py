@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from starstream.llm import arrays, corpus
 from starstream.llm.tokenizing import SharedTokenizer
+from starstream.operators.rows import look_up
+
+SECTION_TURNS = 1024
 
 _SIDES = ("chosen", "rejected")
 _PARTS = ("prompt", *_SIDES)
@@ -33,27 +36,6 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def pair_conversations(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Turn two tables of (conv_id, turn, role, text) into one row for each ``conv_id``.
-
-    A pair is one training example, and so one row. Its turns are ordered by ``turn``, null last,
-    then by role and text. A repeated row counts once, and a missing side has no turns. Turns with
-    a null ``conv_id`` belong to no conversation and are left out.
-    """
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    sides = [
-        turns.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
-        for side, turns in zip(_SIDES, (chosen, rejected))
-    ]
-
-    def conversation(side: str) -> Column:
-        turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-        return F.transform(turns, lambda turn: turn.dropFields("unnumbered", "turn")).alias(side)
-
-    both = sides[0].unionByName(sides[1]).where("conv_id IS NOT NULL")
-    return both.groupBy("conv_id").agg(*map(conversation, _SIDES))
-
-
 def _tidy(side: str, template: ChatTemplate) -> Column:
     def field(turn: Column, name: str, otherwise: str) -> Column:
         return F.make_valid_utf8(F.coalesce(turn[name], F.lit(otherwise))).alias(name)
@@ -64,7 +46,7 @@ def _tidy(side: str, template: ChatTemplate) -> Column:
     )
 
 
-def _shared_turns(chosen: Column, rejected: Column) -> Column:
+def _shared_turns(chosen: str, rejected: str) -> Column:
     agree = F.zip_with(chosen, rejected, lambda one, other: one.eqNullSafe(other))
     return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
 
@@ -114,13 +96,17 @@ def _encode_pairs(
 
 
 def format_preferences(
-    pairs: DataFrame, tokenizer_file: str | None = None, template: ChatTemplate = ChatTemplate()
+    pairs: DataFrame,
+    tokenizer_file: str | None = None,
+    template: ChatTemplate = ChatTemplate(),
+    forked: Column | bool = False,
 ) -> DataFrame:
     """Format rows whose ``chosen`` and ``rejected`` are arrays of (role, text); no shuffle.
 
     Adds ``n_shared_turns``; ``prompt_text``, ``chosen_text`` and ``rejected_text`` with their
     ``*_ids``; ``chosen_mask`` and ``rejected_mask``, which cover the text and closing marker of the
-    trained role's turns; and ``usable``, true if both completions have such a turn.
+    trained role's turns; and ``usable``, true if both completions have such a turn. A row that is
+    ``forked`` continues conversations which have already parted, and so has no prompt.
 
     A null conversation has no turns, a null text is empty and a null role is the template's unknown
     one. Conversations that tie, or of which one is the beginning of the other, are returned with an
@@ -137,7 +123,7 @@ def format_preferences(
     answered = [F.array_contains(part["role"], template.trained_role) for part in parts[1:]]
     split = (
         pairs.withColumns({name: _tidy(side, template) for name, side in zip(names, _SIDES)})
-        .withColumn("n_shared_turns", _shared_turns(chosen, rejected))
+        .withColumn("n_shared_turns", F.when(F.lit(forked), 0).otherwise(_shared_turns(*names)))
         .withColumn("usable", answered[0] & answered[1])
         .withColumns({f"{name}_text": _render(part, template) for name, part in zip(_PARTS, parts)})
     )
@@ -149,3 +135,48 @@ def format_preferences(
         " rejected_ids array<int>, rejected_mask array<tinyint>",
         portion_bytes=None,
     ).drop(*names)
+
+
+def _sections(chosen: DataFrame, rejected: DataFrame, section_turns: int) -> DataFrame:
+    """Both sides' turns as arrays, in one row for each conversation and range of turn numbers."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
+    section = F.floor(number / section_turns).alias("section")
+    turn = F.struct(number.alias("turn"), "role", "text").alias("turn")
+    sides = [
+        turns.select("conv_id", section, F.lit(side).alias("side"), turn)
+        for side, turns in zip(_SIDES, (chosen, rejected))
+    ]
+
+    def gathered(side: str) -> Column:
+        turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
+        return F.transform(turns, lambda turn: turn.dropFields("turn")).alias(side)
+
+    both = sides[0].unionByName(sides[1]).where("conv_id IS NOT NULL")
+    return both.groupBy("conv_id", "section").agg(*map(gathered, _SIDES))
+
+
+def format_conversations(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    tokenizer_file: str | None = None,
+    template: ChatTemplate = ChatTemplate(),
+    section_turns: int = SECTION_TURNS,
+) -> DataFrame:
+    """:func:`format_preferences` for two tables of (conv_id, turn, role, text), numbered alike.
+
+    A pair is one row, with ``section`` 0. So that no task has to hold an endless conversation, each
+    further ``section_turns`` turn numbers go to another row, whose prompt and completions continue
+    those of the section before.
+
+    A null turn number is 0, and turns that tie are ordered by role and text. A repeated row counts
+    once, and a missing side has no turns. Turns with a null ``conv_id`` belong to no conversation
+    and are left out, as are all other columns.
+    """
+    sections = _sections(chosen, rejected, section_turns)
+    differs = _tidy("chosen", template) != _tidy("rejected", template)
+    forks = sections.groupBy("conv_id").agg(
+        F.min(F.when(differs, F.col("section"))).alias("fork"), F.max("section").alias("last")
+    )
+    placed = look_up(sections, forks.where("fork < last"), "conv_id")
+    formatted = format_preferences(placed, tokenizer_file, template, F.expr("fork < section"))
+    return formatted.drop(*_SIDES, "fork", "last")

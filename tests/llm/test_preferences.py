@@ -1,6 +1,6 @@
 from tokenizers import Tokenizer
 
-from starstream.llm.preferences import format_preferences, pair_conversations
+from starstream.llm.preferences import format_conversations, format_preferences
 from starstream.llm.tokenizing import default_tokenizer_file
 from starstream.session import small_frame
 from tests.llm.samples import prose
@@ -61,12 +61,28 @@ def test_the_shared_turns_are_the_prompt_and_masks_cover_the_answers(spark):
             assert list(masked) == encode(turns[shared:], tokenizer)
 
 
+def turn_table(spark, *rows):
+    names = ["conv_id", "turn", "role", "text"]
+    return small_frame(spark, [dict(zip(names, row)) for row in rows], f"{TURN_ROWS}, side string")
+
+
 def test_turn_rows_are_ordered_and_counted_once(spark):
-    def table(*rows):
-        names = ["conv_id", "turn", "role", "text"]
-        return small_frame(spark, [dict(zip(names, row)) for row in rows], TURN_ROWS)
-
-    chosen = table((1, None, *NO), (1, 1, *AGAIN), (1, 1, *YES), (1, 0, *ASK), (1, 0, *ASK))
-    rows = sorted(pair_conversations(chosen, table((2, 0, *ASK), (None, 0, *ASK))).collect())
-    assert rows == [(1, [ASK, YES, AGAIN, NO], []), (2, [], [ASK])]
-    assert format_preferences(pair_conversations(table(), table())).collect() == []
+    chosen = turn_table(spark, (1, 2, *NO), (1, 1, *AGAIN), (1, 1, *YES), *[(1, None, *ASK)] * 2)
+    rejected = turn_table(spark, (2, 0, *ASK), (None, 0, *ASK))
+    result = format_conversations(chosen, rejected).select("chosen_text", "rejected_text")
+    assert sorted(result.collect()) == [("", render([ASK])), (render([ASK, YES, AGAIN, NO]), "")]
+    assert format_conversations(turn_table(spark), turn_table(spark)).collect() == []
+
+
+def test_the_sections_of_a_long_conversation_add_up_to_the_whole(spark):
+    chosen = [ASK, YES] * 10
+    rejected = [*chosen[:5], NO, *chosen[6:17]]
+    tables = [
+        turn_table(spark, *((1, number, *turn) for number, turn in enumerate(turns)))
+        for turns in (chosen, rejected)
+    ]
+    rows = sorted(format_conversations(*tables, section_turns=4).collect())
+    assert [row.n_shared_turns for row in rows] == [4, 1, 0, 0, 0]
+    parts = {"prompt": chosen[:5], "chosen": chosen[5:], "rejected": rejected[5:]}
+    for part, turns in parts.items():
+        assert "".join(row[f"{part}_text"] for row in rows) == render(turns)
