@@ -17,15 +17,6 @@ _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def reuse_freed_memory() -> None:
-    """Keep the C allocator from handing each working array back to the system.
-
-    glibc does that with blocks above a threshold, so that every step pays for fresh pages. Freeing
-    one block just under 32 MB raises the threshold to its maximum for the rest of the process.
-    """
-    np.empty(31 * 2**20, np.uint8)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, dtype=np.int64, out=offsets[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starstream.llm.arrays import reuse_freed_memory
+from starstream.llm.memory import with_working_memory
 from starstream.llm.texts import PORTION_BYTES, text_portions
 from starstream.sources import scratch
 from starstream.sources.inputs import dealt_out
@@ -96,8 +96,7 @@ def map_batches(
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_freed_memory()
-        return (_record_batch(columns, declared) for columns in compute(batches))
+        return with_working_memory(_record_batch(columns, declared) for columns in compute(batches))
 
     return rows.mapInArrow(computed, schema)
 
@@ -117,13 +116,15 @@ def with_computed(
     result_type = StructType.fromDDL(schema)
     declared = to_arrow_schema(result_type)
 
-    @F.arrow_udf(result_type)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reuse_freed_memory()
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in map(pa.RecordBatch.from_struct_array, batches):
             for portion in text_portions(batch, portion_bytes) if portion_bytes else [batch]:
                 yield _record_batch(compute(*portion.columns), declared).to_struct_array()
 
+    @F.arrow_udf(result_type)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return with_working_memory(results(batches))
+
     result = spare_name()
     arguments = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     # Marked so that Spark does not copy the call into a later filter and run it twice.

@@ -31,7 +31,8 @@ _COLUMNS = {
     "offset": "long",
 }
 _ID_BYTES = 4
-_PIECES_PER_BATCH = 1024
+_PORTION_BYTES = 3 * 2**20
+_PIECES_PER_BATCH = 256
 # Spark numbers rows with their partition above this many bits; sequences are numbered alike.
 _LOCAL_BITS = 33
 
@@ -85,7 +86,7 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, settings: PackingSettings
 ) -> Iterator[_Piece]:
     end = settings.end_id.to_bytes(_ID_BYTES, "little")
-    for batch in batches:
+    for batch in chain.from_iterable(texts.text_portions(each, _PORTION_BYTES) for each in batches):
         ids, offsets = tokenizer.encoder().encode(batch["text"])
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
             yield from _cut(doc_id, own.tobytes() + end, settings)

@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 
 from starstream.llm import arrays, texts
 
-_REMEMBERED_WORDS = 2**20
-_REMEMBERED_BYTES = 2**24
+_REMEMBERED_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**11
 
 # The lead bytes of white space beyond ASCII, by the length of the character.
@@ -33,7 +32,7 @@ def _follows_non_blank(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """A byte-level BPE tokenizer that remembers the words it has seen most recently.
+    """A byte-level BPE tokenizer that remembers a bounded number of the words it has seen.
 
     Such a tokenizer never merges a space with the word before it. A text can therefore be cut there
     into *words*, each with its leading space, whose ids add up to exactly those of the whole text.
@@ -44,8 +43,7 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.binary())
+        self._words = self._ids = pa.chunked_array([], pa.binary())
 
     def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words that could stand side by side share a call."""
@@ -62,19 +60,20 @@ class WordEncoder:
         return texts.binary_array(ids, np.searchsorted(token_offsets, offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct ``words``, which become the newest in the memory."""
-        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = places >= 0
+        """The packed ids of distinct ``words``. A full memory starts over with just these."""
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
         new = np.ones(len(words), bool)
-        new[places[known]] = False
-        ids = pa.concat_arrays([self._ids.filter(known), self._ask_tokenizer(words.filter(new))])
-        ids = ids.take(arrays.sort_order(np.concatenate([places[known], np.flatnonzero(new)])))
-
-        self._words = pa.concat_arrays([words, self._words.filter(~known)])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(~known)])
-        fitting = arrays.owners_at(texts.flatten(self._words)[1], _REMEMBERED_BYTES)
-        kept = min(_REMEMBERED_WORDS, fitting)
-        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        new[known] = False
+        new_words = words.filter(new)
+        new_ids = self._ask_tokenizer(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
+        ids = ids.take(arrays.sort_order(np.concatenate([known, np.flatnonzero(new)])))
+
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = pa.chunked_array([words]), pa.chunked_array([ids])
         return ids
 
     def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:

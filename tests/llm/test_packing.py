@@ -38,7 +38,9 @@ def gapless(rows, owner, position):
     return pieces
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer):
+@pytest.mark.parametrize("memory_bytes", [1000, 10**9])
+def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, monkeypatch, memory_bytes):
+    monkeypatch.setattr("starstream.llm.tokenizing._REMEMBERED_BYTES", memory_bytes)
     chance, encoder = random.Random(0), WordEncoder(tokenizer.to_str())
     for size in (1500, 0, 1, 1500):
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 25))) for _ in range(size)]
