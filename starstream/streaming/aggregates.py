@@ -71,7 +71,8 @@ def revenue_stream(
 
     def update(batch: DataFrame) -> None:
         counted.upsert(batch)
-        with runner.cached(revenue_by_day(counted.read(touching=batch))) as totals:
+        totals = runner.in_few_parts(revenue_by_day(counted.read(touching=batch)))
+        with runner.cached(totals):
             warehouse.table(DAILY_REVENUE).upsert(totals)
 
     lines = row_versions(check_messages(about_mapped_tables(log, settings), settings), ORDER_ITEMS)

@@ -82,7 +82,7 @@ def _take_batch(batch: DataFrame, kept: Table, clocks: Table, notices: Table) ->
     moments = project(lags, "deployment", clock="scraped_at").union(before)
     scope = project(moments, "deployment", block=f"explode(sequence({near}))").distinct()
 
-    with runner.cached(scope.join(now, "deployment")) as scope:
+    with runner.cached(runner.in_few_parts(scope.join(now, "deployment"))) as scope:
         context = project(scope, "deployment", block="explode(array(block - 1, block))")
         samples = kept.read(touching=context).join(context, _SCOPE, "left_semi").drop("block")
         judged = extend(lag_notices(samples), block=_block("notice_at"))

@@ -27,6 +27,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """A small result in one partition per core; Spark does not merge those of a cached one."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a batch reads them several times."""
