@@ -64,7 +64,9 @@ def plainly_spelled(text: str, document: str) -> str:
 
     Spark spells 12345678.5 as ``1.23456785E7``; in an id or a position, that changes the fact id.
     """
-    respelled = f"{text} RLIKE r'{_SCIENTIFIC}' AND NOT contains({document}, {text})"
+    # Looking for the point first spares nearly every field the pattern.
+    scientific = f"contains({text}, '.') AND {text} RLIKE r'{_SCIENTIFIC}'"
+    respelled = f"{scientific} AND NOT contains({document}, {text})"
     digits = f"CAST(CAST({text} AS DECIMAL(38, 21)) AS STRING)"
     return rf"IF({respelled}, regexp_replace({digits}, r'(?<!\.)0+\z', ''), {text})"
 
