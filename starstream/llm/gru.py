@@ -5,6 +5,7 @@ costs about twice the square root of the alphabet. Many sequences advance side b
 Symbols are laid out as (step, lane) and activations as (step, unit, lane).
 """
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -17,6 +18,10 @@ END = 0
 
 _SYMBOLS_PER_WINDOW = 8192
 _MIN_UPDATES = 64
+# Logits are in bits, since powers of two are cheaper than those of e.
+_BITS_PER_NAT = math.log2(math.e)
+# Up to this size of the logits, their powers and the sums of these fit single precision.
+_SAFE_LOGIT = 100
 
 
 class Weights(NamedTuple):
@@ -39,11 +44,15 @@ class Weights(NamedTuple):
 
 
 class _Trace(NamedTuple):
-    """What a window's forward pass leaves for the backward pass."""
+    """What a window's forward pass leaves for the backward pass.
+
+    ``embedded`` ends in a one for the bias. ``recalled`` is what the reset gate let into the
+    candidate.
+    """
 
     embedded: np.ndarray
     before: np.ndarray
-    recurrent: np.ndarray
+    recalled: np.ndarray
     gates: np.ndarray
     after: np.ndarray
 
@@ -73,41 +82,55 @@ def _zero_state(weights: Weights, lanes: int) -> np.ndarray:
 
 
 def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-    units = len(state)
-    embedded = weights.embedding.take(inputs, axis=0)
-    gates = weights.input_gates @ embedded.transpose(0, 2, 1)
-    gates += weights.gate_bias
-    recurrent = np.empty_like(gates)
-    before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
+    units, half = len(state), np.array(0.5, state.dtype)
+    # The logistic function is (tanh(x / 2) + 1) / 2; the inner halving is done on the weights.
+    scale = np.repeat(np.array([0.5, 0.5, 1], state.dtype), units)[:, None]
+    ones = np.ones_like(weights.embedding[:, :1])
+    embedded = np.hstack([weights.embedding, ones]).take(inputs, axis=0)
+    input_gates = scale * np.hstack([weights.input_gates, weights.gate_bias])
+    state_gates = scale * weights.state_gates
+    gates = input_gates @ embedded.transpose(0, 2, 1)
+
+    before, recalled, after = np.empty((3, len(inputs), *state.shape), state.dtype)
+    recurrent = np.empty_like(gates[0])
+    to_switches, to_candidate = recurrent[: 2 * units], recurrent[2 * units :]
     for step, carried in enumerate((inputs != END).astype(state.dtype)):
-        state = np.multiply(state, carried, out=before[step])
-        np.matmul(weights.state_gates, state, out=recurrent[step])
         switches, candidate = gates[step, : 2 * units], gates[step, 2 * units :]
-        switches += recurrent[step, : 2 * units]
-        # The logistic function, in a form that cannot overflow.
-        switches[:] = 0.5 * np.tanh(0.5 * switches) + 0.5
-        candidate += switches[units:] * recurrent[step, 2 * units :]
+        state = np.multiply(state, carried, out=before[step])
+        np.dot(state_gates, state, out=recurrent)
+        switches += to_switches
+        np.tanh(switches, out=switches)
+        switches *= half
+        switches += half
+        candidate += np.multiply(switches[units:], to_candidate, out=recalled[step])
         np.tanh(candidate, out=candidate)
-        state = np.add(candidate, switches[:units] * (state - candidate), out=after[step])
-    return _Trace(embedded, before, recurrent, gates, after)
+        state = np.subtract(state, candidate, out=after[step])
+        state *= switches[:units]
+        state += candidate
+    return _Trace(embedded, before, recalled, gates, after)
 
 
 class _Softmax:
-    """A softmax down each column of ``logits``, which it overwrites, and one chosen row of each."""
+    """A softmax down each column of ``logits``, which it overwrites, and one chosen row of each.
+
+    States lie between -1 and 1, so the ``layer`` that made the logits bounds them. They are shifted
+    only if that bound leaves room for an overflow.
+    """
 
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray):
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray, layer: np.ndarray):
         self._chosen = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
-        logits -= logits.max(axis=0)
+        if np.einsum("...i->...", np.abs(layer)).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
         chosen_logits = logits.take(self._chosen)
-        self._odds = np.exp(logits, out=logits)
-        self._totals = self._odds.sum(axis=0)
-        self.log_probabilities = chosen_logits - np.log(self._totals)
+        self._odds = np.exp2(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
+        self.log_probabilities = chosen_logits / _BITS_PER_NAT - np.log(self._totals)
 
-    def errors(self) -> np.ndarray:
-        """The gradient of the chosen rows' negative log probability by the logits."""
-        errors = self._odds * (1 / self._totals)
-        errors.ravel()[self._chosen] -= 1
-        return errors
+    def into_errors(self) -> np.ndarray:
+        """Turn the odds into the gradient of the chosen rows' negative log probability."""
+        self._odds *= 1 / self._totals
+        self._odds.ravel()[self._chosen] -= 1
+        return self._odds
 
 
 class _Prediction:
@@ -127,18 +150,19 @@ class _Prediction:
         features[..., :-1] = states.transpose(0, 2, 1)
         self._features = features.reshape(-1, width).take(order, axis=0)
         logits = np.empty((class_size, len(order)), states.dtype)
+        to_classes, to_members = weights.classes * _BITS_PER_NAT, weights.members * _BITS_PER_NAT
         for number, rows in self._rows.items():
-            np.matmul(weights.members[number], self._features[rows].T, out=logits[:, rows])
-        self._member = _Softmax(logits, members)
-        self._class = _Softmax(weights.classes @ self._features.T, classes)
+            np.matmul(to_members[number], self._features[rows].T, out=logits[:, rows])
+        self._member = _Softmax(logits, members, to_members)
+        self._class = _Softmax(to_classes @ self._features.T, classes, to_classes)
 
     def log_probabilities(self) -> np.ndarray:
         both = self._class.log_probabilities + self._member.log_probabilities
         return both[self._places].reshape(self._shape)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the summed loss, by the states, the class weights and the member weights."""
-        class_errors, member_errors = self._class.errors(), self._member.errors()
+        """Of the summed loss, by the states, the class weights and the member weights; once."""
+        class_errors, member_errors = self._class.into_errors(), self._member.into_errors()
         by_members = np.zeros_like(self._weights.members)
         by_features = class_errors.T @ self._weights.classes
         for number, rows in self._rows.items():
@@ -166,9 +190,9 @@ def window_gradient(
         by_update, by_reset, by_candidate = by_gates[step].reshape(3, units, -1)
         renewed = flow * (1 - update)
         np.multiply(renewed, 1 - candidate * candidate, out=by_candidate)
-        np.multiply(renewed * update, trace.before[step] - candidate, out=by_update)
+        np.multiply(renewed, trace.after[step] - candidate, out=by_update)
         through_reset = by_candidate * reset
-        np.multiply(through_reset * (1 - reset), trace.recurrent[step, 2 * units :], out=by_reset)
+        np.multiply(by_candidate - through_reset, trace.recalled[step], out=by_reset)
         by_recurrent = np.concatenate([by_update, by_reset, through_reset])
         by_state_gates += by_recurrent @ trace.before[step].T
         flow = (flow * update + weights.state_gates.T @ by_recurrent) * carried[step]
@@ -176,11 +200,12 @@ def window_gradient(
     by_embedded = (weights.input_gates.T @ by_gates).transpose(1, 0, 2).reshape(units, -1)
     read = inputs.ravel().astype(np.intp)
     by_embedding = [np.bincount(read, unit, len(weights.embedding)) for unit in by_embedded]
+    by_inputs = (by_gates @ trace.embedded).sum(axis=0)
     gradient = Weights(
         embedding=np.array(by_embedding, state.dtype).T,
-        input_gates=(by_gates @ trace.embedded).sum(axis=0),
+        input_gates=by_inputs[:, :-1],
         state_gates=by_state_gates,
-        gate_bias=by_gates.sum(axis=0).sum(axis=1, keepdims=True),
+        gate_bias=by_inputs[:, -1:],
         classes=by_classes,
         members=by_members,
     )

@@ -64,6 +64,16 @@ def test_the_state_is_carried_through_a_whole_document_and_no_further(weights):
     )
 
 
+@pytest.mark.parametrize("scale", [1, 15, 150])
+def test_large_output_weights_do_not_overflow_single_precision(weights, scale):
+    large = weights._replace(classes=weights.classes * scale, members=weights.members * scale)
+    single = large.view(large.flat().astype(np.float32))
+    text = np.append(np.random.default_rng(4).integers(1, 12, 200), gru.END)
+    (score,) = gru.log_likelihoods(single, text, offsets_of([len(text)]))
+    expected = step_by_step(large, np.roll(text, 1), text, np.zeros(5))
+    assert score == pytest.approx(expected, rel=1e-4)
+
+
 def assert_counts_are_exact(rows, texts):
     tokens = [[*re.findall(WORD.encode(), (text or "").encode().lower()), None] for text in texts]
     left_out = [zlib.crc32(str(row.doc_id).encode()) % 10 == 0 for row in rows]
