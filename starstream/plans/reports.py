@@ -47,11 +47,12 @@ def _amount(cents: str) -> str:
     return money.as_currency(money.total(cents))
 
 
-def revenue_by_day(lines: DataFrame) -> DataFrame:
-    """Order lines, units, gross revenue and the newest event per order day."""
+def revenue_by_day(lines: DataFrame, *split_by: str) -> DataFrame:
+    """Order lines, units, gross revenue and the newest event per order day and ``split_by``."""
     return summarize(
         lines,
         "order_day",
+        *split_by,
         order_lines="count(*)",
         units_ordered="sum(quantity)",
         gross_revenue=_amount("gross_amount_cents"),

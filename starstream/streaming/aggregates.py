@@ -45,13 +45,31 @@ TOPIC_THROUGHPUT = TableSpec(
     partition_by=("event_week",),
 )
 _COUNTED = (*ORDER_LINES.key, "quantity", "gross_amount_cents", "event_ts")
-_COUNTED_LINES = TableSpec(
+COUNTED_LINES = TableSpec(
     name="counted_lines",
-    columns={name: ORDER_LINES.columns[name] for name in _COUNTED} | ARRIVAL_COLUMNS,
+    columns={
+        **{name: ORDER_LINES.columns[name] for name in _COUNTED},
+        **ARRIVAL_COLUMNS,
+        "log_stretch": "bigint",
+    },
     key=ORDER_LINES.key,
-    partition_by=("order_day",),
+    partition_by=("order_day", "log_stretch"),
     precedence=ARRIVAL_ORDER,
 )
+_SUBTOTALS = TableSpec(
+    name="revenue_subtotals",
+    columns=DAILY_REVENUE.columns | {"log_stretch": "bigint"},
+    key=("order_day", "log_stretch"),
+    cluster_by=("order_day",),
+)
+_FROM_SUBTOTALS = {
+    **{name: f"sum({name})" for name in ("order_lines", "units_ordered", "gross_revenue")},
+    "last_event_ts": "max(last_event_ts)",
+}
+# A stretch is a gibibyte of the database's own log; its number wraps around, which bounds the
+# folders. It is read from the text that the fact id digests, so a fact never changes its stretch.
+_LOG_BYTE = r"regexp_extract(concat_ws(':', order_item_id, source_position), r'lsn:(\d+)', 1)"
+_LOG_STRETCH = f"coalesce(shiftright(try_cast({_LOG_BYTE} AS BIGINT), 30) & 16383, 0)"
 
 
 def revenue_stream(
@@ -63,20 +81,26 @@ def revenue_stream(
     """Keep the daily revenue table up to date, counting a resent change once.
 
     A later arrival can replace a fact with a smaller or older one, which a running total could
-    not take back. So each batch is merged into the facts counted so far, and just the days that it
-    touches are totalled again.
+    not take back. So the facts counted so far are kept by day and by stretch of their database's
+    log, each with a subtotal. A batch lies in few stretches, and only those are merged and totalled
+    again, however large their days have grown. Changes without a log sequence number share one.
     """
     job = DAILY_REVENUE.name
-    counted = Table(warehouse.spark, f"{warehouse.job_folder(job)}/lines", _COUNTED_LINES)
+    counted, subtotals = (
+        Table(warehouse.spark, f"{warehouse.job_folder(job)}/{spec.name}", spec)
+        for spec in (COUNTED_LINES, _SUBTOTALS)
+    )
 
     def update(batch: DataFrame) -> None:
         counted.upsert(batch)
-        totals = runner.in_few_parts(revenue_by_day(counted.read(touching=batch)))
-        with runner.cached(totals):
-            warehouse.table(DAILY_REVENUE).upsert(totals)
+        changed = runner.in_few_parts(revenue_by_day(counted.read(touching=batch), "log_stretch"))
+        with runner.cached(changed):
+            subtotals.upsert(changed)
+            totals = summarize(subtotals.read(touching=changed), "order_day", **_FROM_SUBTOTALS)
+        warehouse.table(DAILY_REVENUE).upsert(totals)
 
     lines = row_versions(check_messages(about_mapped_tables(log, settings), settings), ORDER_ITEMS)
-    lines = lines.selectExpr(*_COUNTED_LINES.columns)
+    lines = extend(lines, log_stretch=_LOG_STRETCH).selectExpr(*COUNTED_LINES.columns)
     return runner.each_batch(lines, update, warehouse, job, drain)
 
 

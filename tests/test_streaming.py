@@ -13,6 +13,7 @@ from starstream.operators.dead_letters import DEAD_LETTERS
 from starstream.settings import LoadSettings
 from starstream.sources import streams
 from starstream.sources.inputs import CHANGE_LOG, METRIC_SAMPLES
+from starstream.sources.table import Table
 from starstream.streaming import aggregates, lag_notices, legacy, runner, star
 from tests.awkward_data import write_table
 from tests.messages import column, line, log_of, log_rows, payment, raw
@@ -71,6 +72,24 @@ def test_revenue_follows_a_fact_that_is_replaced_by_an_older_smaller_one(warehou
     assert totals == [(1, 9, 2), (1, 4, 1), (1, 4, 1)]
 
 
+def test_revenue_leaves_the_earlier_stretches_of_a_day_alone(spark, warehouse, deliver):
+    job = partial(aggregates.revenue_stream, warehouse=warehouse)
+    state = warehouse.job_folder(aggregates.DAILY_REVENUE.name)
+    counted = Table(spark, f"{state}/{aggregates.COUNTED_LINES.name}", aggregates.COUNTED_LINES)
+    early, late, corrected = log_rows(
+        line("I1", cents=900, position=7),
+        line("I2", cents=400, position=2**30),
+        line("I2", cents=100, position=2**30),
+    )
+    deliver(job, [early])
+    (settled,) = counted.folders()
+    for row, revenue in ((late, 13), (corrected, 10)):
+        deliver(job, [row])
+        (day,) = warehouse.read(aggregates.DAILY_REVENUE).collect()
+        assert (day.order_lines, day.gross_revenue) == (2, revenue)
+        assert settled in counted.folders()
+
+
 def test_throughput_takes_rows_in_any_order_and_however_late(warehouse, deliver):
     job = partial(aggregates.throughput_stream, warehouse=warehouse)
     rows = log_rows(line(ts_ms=1), line(op="d", ts_ms=299_999), line())
