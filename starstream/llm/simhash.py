@@ -8,6 +8,9 @@ that can be near. The pairs are verified on the whole fingerprint, and a compone
 Copies share a fingerprint and enter the join as one. The fingerprints with one segment value travel
 as *cells* of bounded size; those of a very common value are compared cell against cell all over the
 cluster, and a task emits a spanning forest of what it found, never all pairs.
+
+Tables that grow with the corpus are joined by merging. Spark would broadcast them by the size of
+their files, which leaves out both the compression and the variants that each row turns into.
 """
 
 from collections.abc import Iterator
@@ -104,13 +107,14 @@ def _near_values(cells: DataFrame, max_distance: int) -> DataFrame:
     near = f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
     promising = f"l.cells * r.cells > 1 OR exists(l.members, a -> exists(r.members, b -> {near}))"
     return left.join(
-        right, F.expr(f"l.variant = r.variant AND l.value <= r.value AND ({promising})")
+        right.hint("merge"),
+        F.expr(f"l.variant = r.variant AND l.value <= r.value AND ({promising})"),
     ).selectExpr("l.low", "l.value", "l.cells", "r.value AS other_value", "r.cells AS other_cells")
 
 
 def _cell_pairs(cells: DataFrame, values: DataFrame) -> DataFrame:
     """The members of each two cells to compare, spread over tasks by cell rather than by value."""
-    own = cells.select("low", "value", "cell", "members")
+    own = cells.select("low", "value", "cell", "members").hint("merge")
     others = own.toDF("low", "other_value", "other_cell", "other_members")
     return (
         values.withColumn("cell", F.expr("explode(sequence(0, cells - 1))"))
@@ -151,7 +155,7 @@ def group_fingerprints(rows: DataFrame, settings: SimHashSettings = SimHashSetti
     )
     parent = corpus.spare_name()
     roots = connected_components(links).toDF("fingerprint", parent)
-    joined = rows.join(roots, "fingerprint", "left")
+    joined = rows.join(roots.hint("merge"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce(parent, "fingerprint")).drop(parent)
 
 
@@ -198,4 +202,4 @@ def drop_near_duplicates(
     key = corpus.spare_name()
     keepers = groups.groupBy("root").agg(F.min("first")["key"].alias(key))
     keyed = docs.withColumn(key, corpus.document_key())
-    return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.join(keepers.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from starstream.llm import corpus
 from starstream.llm.components import connected_components
 from starstream.llm.corpus import WORD
 from starstream.llm.queries import near_duplicates
@@ -17,6 +18,7 @@ from starstream.llm.simhash import (
 )
 from starstream.session import small_frame
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored_texts
+from tests.plans import plan_of
 
 
 def voted_fingerprint(text):
@@ -79,3 +81,12 @@ def test_the_query_groups_the_stored_documents(spark, sample_dir):
     ids = [row.doc_id for row in rows]
     assert [row.fingerprint for row in rows] == [f"{bits:016x}" for bits in fingerprints]
     assert [row.component_id for row in rows] == smallest_reachable(fingerprints, ids) != ids
+
+
+def test_dropping_duplicates_broadcasts_no_variants_cells_or_keepers(spark, monkeypatch):
+    plans, stage = [], corpus.stage
+    monkeypatch.setattr(corpus, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    kept = drop_near_duplicates(documents(spark, [prose(n % 5, 50) for n in range(10)]))
+    (comparing,) = (plan for plan in plans if "variant" in plan)
+    assert len(kept.collect()) == 5
+    assert "Broadcast" not in comparing + plan_of(kept)
