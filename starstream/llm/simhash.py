@@ -186,9 +186,10 @@ def near_duplicate_groups(
     """
     rows, groups = _grouped_documents(docs, settings)
     groups = corpus.stage(groups.select("fingerprint", "root", "first.key.doc_id"))
-    names = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(corpus.stage(names), "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    names = corpus.stage(groups.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    named = groups.join(names.hint("merge"), "root").select("fingerprint", "component_id")
+    joined = rows.join(named.hint("merge"), "fingerprint")
+    return joined.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

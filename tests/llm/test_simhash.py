@@ -90,3 +90,9 @@ def test_dropping_duplicates_broadcasts_no_variants_cells_or_keepers(spark, monk
     (comparing,) = (plan for plan in plans if "variant" in plan)
     assert len(kept.collect()) == 5
     assert "Broadcast" not in comparing + plan_of(kept)
+
+
+def test_naming_groups_broadcasts_no_table_with_a_row_per_document(spark):
+    groups = near_duplicate_groups(documents(spark, [prose(n % 2, 50) for n in range(4)]))
+    assert [row.component_id for row in by_id(groups)] == [0, 1, 0, 1]
+    assert "Broadcast" not in plan_of(groups)
