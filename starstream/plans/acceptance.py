@@ -9,7 +9,7 @@ from starstream import model
 from starstream.functions.text import first_match, quote
 from starstream.model import PAYMENTS, SUPPORT_CASES, TableSpec
 from starstream.operators.dead_letters import DEAD_LETTERS, open_records
-from starstream.operators.rows import extend, project, summarize, union_all
+from starstream.operators.rows import extend, key_hash, project, summarize, treat_apart, union_all
 from starstream.operators.validation import OUTCOME
 from starstream.operators.versions import ROW_DESCRIPTION, side_by_side
 from starstream.plans import dashboard, saved_snapshots
@@ -87,15 +87,27 @@ def rebuild_and_verify(
     return report
 
 
-def _compared(table: TableSpec, from_archive: Warehouse, from_log: Warehouse) -> DataFrame:
-    """Each key of either rebuild with its ``comparison``; the archive's row is preferred."""
+def _doubtful_keys(table: TableSpec, both: DataFrame) -> DataFrame:
+    """Each ``key_hash`` but those with a whole key and one row a side, of the same SHA-256."""
+    columns = [name for name in both.columns if name != "is_archived"]
+    # As bytes, since JSON would round times and mend broken text.
+    values = ", ".join(f"binary(string({name})) AS {name}" for name in columns)
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
+    digest = f"IF({has_key}, unhex(sha2(to_json(struct({values})), 256)), NULL)"
+    sides = summarize(
+        project(both, "is_archived", key_hash=key_hash(table.key), digest=digest),
+        "key_hash",
+        rows="count(*)",
+        archived="max(IF(is_archived, digest, NULL))",
+        logged="max(IF(is_archived, NULL, digest))",
+    )
+    return sides.where("(rows = 2 AND archived = logged) IS NOT TRUE")
 
-    def read(warehouse: Warehouse) -> DataFrame:
-        rows = warehouse.read(table)
-        return open_records(rows).drop("failed_at") if table is DEAD_LETTERS else rows
 
-    archived = project(read(from_archive), *table.key, archived="struct(*)")
-    logged = project(read(from_log), *table.key, logged="struct(*)")
+def _compared_whole(table: TableSpec, both: DataFrame) -> DataFrame:
+    row = "struct(* EXCEPT (is_archived))"
+    archived = project(both.where("is_archived"), *table.key, archived=row)
+    logged = project(both.where("NOT is_archived"), *table.key, logged=row)
     comparison = first_match(
         [
             ("logged IS NULL", "'archive_only'"),
@@ -109,6 +121,25 @@ def _compared(table: TableSpec, from_archive: Warehouse, from_log: Warehouse) ->
     return rows.select("row.*", "comparison")
 
 
+def _compared(table: TableSpec, from_archive: Warehouse, from_log: Warehouse) -> DataFrame:
+    """Each key of either rebuild with its ``comparison``; the archive's row is preferred.
+
+    Digests of all columns meet first, so only the rows that they leave in doubt are shuffled.
+    """
+
+    def read(warehouse: Warehouse, is_archived: str) -> DataFrame:
+        rows = warehouse.read(table)
+        rows = open_records(rows).drop("failed_at") if table is DEAD_LETTERS else rows
+        return extend(rows, is_archived=is_archived)
+
+    def same(rows: DataFrame) -> DataFrame:
+        return project(rows.where("is_archived"), "* EXCEPT (is_archived)", comparison="'same'")
+
+    both = read(from_archive, "true").union(read(from_log, "false"))
+    doubtful = _doubtful_keys(table, both)
+    return treat_apart(both, table.key, doubtful, same, partial(_compared_whole, table))
+
+
 def verify_archive(
     archive: LogArchive,
     log: DataFrame,
@@ -127,11 +158,14 @@ def verify_archive(
         "log": partial(load, log, control, settings),
     }
     run_together(warehouse.spark, rebuilds)
-    compared = {table: _compared(table, warehouse, control) for table in model.SERVING_TABLES}
+    tables = (*model.SERVING_TABLES, DEAD_LETTERS)
+    compared = run_together(
+        warehouse.spark, {table: partial(_compared, table, warehouse, control) for table in tables}
+    )
+    letters = compared.pop(DEAD_LETTERS)
     path, rows = warehouse.write_listing(
         "archive_comparison", side_by_side(compared, *ROW_DESCRIPTION, "comparison")
     )
-    letters = _compared(DEAD_LETTERS, warehouse, control)
     counts = summarize(
         union_all([rows, extend(letters, target_table=quote(DEAD_LETTERS.name))]),
         "target_table",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starstream.functions import times
 from starstream.functions.text import quote
-from starstream.model import ARRIVAL_ORDER, ORDER_LINES, PAYMENTS
+from starstream.model import ARRIVAL_ORDER, MESSAGE_ID, ORDER_LINES, PAYMENTS
 from starstream.operators import guardrails
 from starstream.operators.dead_letters import (
     DEAD_LETTERS,
@@ -21,7 +21,7 @@ from starstream.operators.dead_letters import (
 )
 from starstream.operators.envelope import may_name_table
 from starstream.operators.mapping import Mapping, is_accepted, map_messages, row_versions
-from starstream.operators.rows import project, with_preceding
+from starstream.operators.rows import merge_repeats, project, with_preceding
 from starstream.operators.validation import IS_DEAD_LETTER, validate
 from starstream.session import run_together
 from starstream.settings import LoadSettings
@@ -79,14 +79,22 @@ def about_mapped_tables(log: DataFrame, settings: LoadSettings) -> DataFrame:
     return subscribed(log, settings).where(may_name_table(tables))
 
 
+def _by_table(checked: DataFrame) -> DataFrame:
+    return checked.sortWithinPartitions("target_table", "stage")
+
+
 def without_repeats(checked: DataFrame) -> DataFrame:
     """Each message once, arranged so that the reader of one table can skip the others' rows."""
-    return checked.distinct().sortWithinPartitions("target_table", "stage")
+    return _by_table(checked.distinct())
 
 
 def stage_messages(log: DataFrame, settings: LoadSettings, whole_rows: bool = True) -> DataFrame:
     """The checked messages, stored, so that the log is parsed once for all later steps."""
-    return stage(without_repeats(check_messages(log, settings, whole_rows)))
+    check = partial(check_messages, settings=settings, whole_rows=whole_rows)
+    checked = merge_repeats(
+        subscribed(log, settings), MESSAGE_ID, lambda rows: rows.distinct(), prepare=check
+    )
+    return stage(_by_table(checked))
 
 
 def stage_accepted(log: DataFrame, settings: LoadSettings) -> DataFrame:

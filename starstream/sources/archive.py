@@ -1,10 +1,12 @@
 """A file archive of the raw log, from which tables can be rebuilt after the log has expired."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starstream.model import ARRIVAL_DAY, MESSAGE_ID, TableSpec
-from starstream.operators.rows import extend
+from starstream.operators.rows import extend, merge_repeats, project
 from starstream.sources.inputs import CHANGE_LOG
+from starstream.sources.scratch import stage
 from starstream.sources.table import Table
 
 _ARCHIVE = TableSpec(
@@ -14,6 +16,20 @@ _ARCHIVE = TableSpec(
     partition_by=("topic", "arrival_day"),
     cluster_by=("msg_partition", "msg_offset"),
 )
+_FOLDER = f"struct({', '.join(_ARCHIVE.partition_by)})"
+
+
+def _in_changed_folders(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages of the topics and days to which they add something; no payload is shuffled.
+
+    A message is known by its place in the log. The hash tells one that reuses a place.
+    """
+    content = "xxhash64(arrived_at, msg_key, msg_key IS NULL, msg_value)"
+    message = f"struct({_FOLDER} AS folder, msg_partition, msg_offset, {content} AS content)"
+    sent, known = (project(rows, message=message) for rows in (messages, stored))
+    missing = sent.join(known.hint("merge"), "message", "left_anti")
+    changed = stage(missing.select("message.folder").distinct())
+    return messages.join(F.broadcast(changed), F.expr(f"{_FOLDER} = folder"), "left_semi")
 
 
 class LogArchive:
@@ -24,9 +40,15 @@ class LogArchive:
         self._table = Table(spark, path, _ARCHIVE)
 
     def write(self, log: DataFrame) -> None:
-        """Add the log's messages. Their days are written anew, and lose nothing that they had."""
+        """Add the log's messages. Days that gain any are written anew, and lose nothing."""
         messages = extend(log, arrival_day=ARRIVAL_DAY).selectExpr(*_ARCHIVE.columns)
-        self._table.transform(lambda stored: stored.union(messages).distinct(), touching=messages)
+        if self._table.exists():
+            messages = _in_changed_folders(messages, self._table.read(touching=messages))
+
+        def add(stored: DataFrame) -> DataFrame:
+            return merge_repeats(stored.union(messages), MESSAGE_ID, lambda rows: rows.distinct())
+
+        self._table.transform(add, touching=messages)
 
     def read(self) -> DataFrame:
         """The archive in the log's own columns, plus ``arrival_day`` to prune by."""

@@ -5,20 +5,19 @@ Every job writes through this class, so it is the one place to change for a tabl
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starstream.model import TableSpec
-from starstream.operators.rows import extend, latest_per_key, union_all
+from starstream.operators.rows import Change, extend, latest_per_key, merge_repeats, union_all
 from starstream.session import small_frame
 from starstream.sources import files
 
-Change = Callable[[DataFrame], DataFrame]
-
 # Spark's folder name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _writers: dict[str, threading.RLock] = {}
@@ -99,7 +98,8 @@ class Table:
             if precedence:
                 both = union_all([extend(rows, _is_new="true"), stored])
                 return latest_per_key(both, key, (*precedence, "_is_new", *order))
-            latest = latest_per_key(rows, key, order) if order else rows
+            last_wins = partial(latest_per_key, keys=key, order=order)
+            latest = merge_repeats(rows, key, last_wins) if order else rows
             return union_all([latest, stored.join(rows.select(key), key, "left_anti")])
 
         self.transform(merge, touching=rows)
