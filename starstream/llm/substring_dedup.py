@@ -237,6 +237,8 @@ def _unique_windows(stretches: DataFrame, settings: SubstringSettings) -> DataFr
     # Once the anchor is the whole window, a bucket's pieces are copies and have already collapsed.
     if settings.anchor_bytes < settings.min_bytes and not crowded.isEmpty():
         longer = replace(settings, anchor_bytes=min(3 * settings.anchor_bytes, settings.min_bytes))
+        # Stored apart, the anchors show Spark how few they are, and the pieces need no shuffle.
+        crowded = corpus.stage(crowded.hint("rebalance"))
         too_many = pieces.join(crowded, "anchor", "left_semi").drop("anchor")
         unique = unique.unionByName(_unique_windows(too_many, longer))
         pieces = pieces.join(crowded, "anchor", "left_anti")

@@ -4,9 +4,11 @@ from collections import Counter
 
 import pytest
 
+from starstream.llm import corpus
 from starstream.llm.queries import repeated_passages
 from starstream.llm.substring_dedup import SubstringSettings, remove_repeated_passages
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored_texts
+from tests.plans import plan_of
 
 
 def brute_force(texts, width):
@@ -74,3 +76,15 @@ def test_the_query_equals_counting_every_window(spark, sample_dir):
         (len(spans), hashlib.sha256(kept).hexdigest())
         for spans, kept in brute_force(stored_texts(sample_dir), 200)
     ]
+
+
+def test_a_few_crowded_buckets_are_picked_out_without_shuffling_all_pieces(spark, monkeypatch):
+    plans, stage = [], corpus.stage
+    monkeypatch.setattr(corpus, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    texts = [*(prose(n, 200) for n in range(2000)), *[prose("copy", 60)] * 500]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        remove_repeated_passages(documents(spark, texts), SubstringSettings(bucket_bytes=50_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert set(re.findall(r"(\w+Join) \[anchor", "".join(plans))) == {"BroadcastHashJoin"}
